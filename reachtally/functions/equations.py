@@ -1,0 +1,22 @@
+"""Small systems of linear equations, one per row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def solve(equations: Column) -> Column:
+    """Solve n equations, each an array of n coefficients and its right-hand side.
+
+    This is Gauss-Jordan elimination without pivoting, which is stable for the non-singular,
+    diagonally dominant systems of an absorbing Markov chain. Returns the n unknowns.
+    """
+
+    def eliminate(rows: Column, pivot: Column) -> Column:
+        def reduced(row: Column, position: Column) -> Column:
+            factor = F.when(position == pivot, 0.0).otherwise(row[pivot] / rows[pivot][pivot])
+            return F.zip_with(row, rows[pivot], lambda own, other: own - factor * other)
+
+        return F.transform(rows, reduced)
+
+    diagonal = F.aggregate(F.sequence(F.lit(0), F.size(equations) - 1), equations, eliminate)
+    return F.transform(diagonal, lambda row, position: F.element_at(row, -1) / row[position])

@@ -1,0 +1,58 @@
+"""Running a stream batch by batch, and the table updates that the streaming jobs share."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from reachtally.operators.tally import add_up
+from reachtally.sources.stored_table import StoredTable
+
+# A partition that this many batches have appended to is rewritten as one.
+COMPACT_AFTER = 32
+
+
+def run_stream(
+    rows: DataFrame,
+    update: Callable[[DataFrame, int], object],
+    result: StoredTable,
+    every: str | None,
+    output_mode: str = "append",
+) -> DataFrame:
+    """Pass each batch and its id to `update`, and return the rows of `result` once all are done.
+
+    The stream's checkpoint lies within the result table's folder, so the two stay together.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = (
+        rows.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{result.path}/_checkpoint")
+        .foreachBatch(update)
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return result.read()
+
+
+def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a batch's rows once, keep the table's files few, and return the rows as stored."""
+    added = table.append(rows, batch_id)
+    table.compact(COMPACT_AFTER)
+    return added
+
+
+def remember(seen: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Store and return the distinct non-null `rows` that no earlier batch had.
+
+    Only the partitions of `seen` that the rows fall in are read.
+    """
+    unseen = rows.distinct().join(seen.rows_beside(rows), rows.columns, "left_anti")
+    return append_batch(seen, unseen, batch_id)
+
+
+def add_counts(table: StoredTable, keys: Sequence[str], counts: DataFrame, batch_id: int) -> None:
+    """Add a batch's `counts` once to a table whose size the calendar bounds."""
+    table.replace(add_up(keys, counts, table.rows_beside(counts)), batch_id)

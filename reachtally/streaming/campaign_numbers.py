@@ -1,0 +1,81 @@
+"""The reported campaign numbers, kept current without computing them again every five minutes."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reachtally.functions.dates import week_ending
+from reachtally.functions.outreach import present
+from reachtally.operators.campaign_numbers import weekly_counts
+from reachtally.operators.first_sends import first_send_changes, first_sends
+from reachtally.operators.tally import add_up
+from reachtally.rules import DEFAULT_RULES, Rules
+from reachtally.sources.stored_table import StoredTable, job_table
+from reachtally.sources.tables import ACTIVITIES, DEFAULT_BATCH_BYTES
+from reachtally.sources.workspace import output_folder
+from reachtally.streaming.batches import append_batch, run_stream
+
+
+def update_new_leads(
+    changes: StoredTable, weeks: StoredTable, rules: Rules, batch: DataFrame, batch_id: int
+) -> None:
+    """Log the first sends that a batch adds or overturns, and correct the weekly counts by them.
+
+    An address moves into the week of its new first send and out of the week of its former one.
+    """
+
+    def effect(sent_at: str, is_new_lead: str, sign: int) -> Column:
+        return F.struct(
+            week_ending(sent_at).alias("week_ending"),
+            F.lit(sign).alias("first_sends"),
+            (sign * F.col(is_new_lead).cast("int")).alias("new_leads"),
+        )
+
+    arrived = first_sends(batch, rules)
+    changed = first_send_changes(changes.rows_beside(arrived), arrived)
+    moves = F.array(
+        effect("first_email_sent", "is_new_lead", 1),
+        effect("previous_first_sent", "was_new_lead", -1),
+    )
+    counts = (
+        append_batch(changes, changed, batch_id).select(F.inline(moves)).where(present("week_ending"))
+    )
+    corrected = add_up(["week_ending"], counts, weeks.rows_beside(counts))
+    weeks.replace(corrected.where(F.col("first_sends") > 0), batch_id)
+
+
+def stream_weekly_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Keep a weekly table of the four reported activity counts current as rows arrive.
+
+    The stream's state is one row per week, so no week ever needs to be closed.
+    """
+    weeks = job_table(spark, output_dir, "live_weekly_counts")
+    counts = weekly_counts(ACTIVITIES.stream(spark, data_dir, batch_bytes), rules)
+    # Complete output makes a replayed batch harmless, and the state is saved only if it is read.
+    return run_stream(counts, lambda rows, _: weeks.replace(rows), weeks, every, "complete")
+
+
+def stream_new_leads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Keep the weekly new-lead counts current, correcting them when an earlier send comes late."""
+    output_dir = output_folder(spark, output_dir)
+    changes = job_table(spark, output_dir, "first_send_changes")
+    weeks = job_table(spark, output_dir, "live_new_leads")
+    update = partial(update_new_leads, changes, weeks, rules)
+    return run_stream(ACTIVITIES.stream(spark, data_dir, batch_bytes), update, weeks, every)
