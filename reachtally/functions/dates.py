@@ -5,6 +5,7 @@ Weeks run from Sunday to Saturday and are named by their Saturday. Times are `ti
 and shift those near a clock change, so the jobs use the expressions here in their place.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+_EPOCH = date(1970, 1, 1)
+
 
 def sunday_of(day: date) -> date:
     """The first day of `day`'s week."""
@@ -54,9 +57,14 @@ def hour_start(moment: Column | str) -> Column:
     return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def epoch_seconds(moment: Column | str) -> Column:
+    """The wall-clock seconds since 1970 as an exact decimal, for measuring window frames."""
+    return (_column(moment) - wall_clock(_EPOCH)).cast("decimal(18,6)")
+
+
 def minute_number(moment: Column | str) -> Column:
     """A number shared by the times of one minute, which never falls as time goes on."""
-    return F.floor((_column(moment) - wall_clock(date(1970, 1, 1))).cast("long") / 60)
+    return F.floor((_column(moment) - wall_clock(_EPOCH)).cast("long") / 60)
 
 
 def is_midnight(moment: Column | str) -> Column:
@@ -65,10 +73,15 @@ def is_midnight(moment: Column | str) -> Column:
 
 
 def on_days(moment: Column | str, first: date, last: date) -> Column:
-    """Whether a time falls on the days `first` through `last`, as a range Parquet can prune by."""
+    """Whether a time falls on the days `first` through `last`, as a range that reaches the scan."""
     return (_column(moment) >= wall_clock(first)) & through_day(moment, last)
 
 
+def in_weeks_of(run_dates: Sequence[date], moment: Column | str = "createdat") -> Column:
+    """Whether a time lies in the weeks from the first run date's through the last one's."""
+    return on_days(moment, sunday_of(min(run_dates)), saturday_of(max(run_dates)))
+
+
 def through_day(moment: Column | str, last: date) -> Column:
     """Whether a time falls on the day `last` or earlier."""
     return _column(moment) < wall_clock(last + DAY)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from reachtally.functions.dates import (
     day_of,
     days_from,
+    in_weeks_of,
     on_days,
     saturday_of,
-    sunday_of,
     through_day,
     week_ending,
 )
@@ -28,16 +28,24 @@ def tracked_activities(activities: DataFrame, rules: Rules) -> DataFrame:
     return activities.where(is_tracked(rules) & present("createdat"))
 
 
-def in_weeks_of(run_dates: Sequence[date], moment: str = "createdat") -> Column:
-    """Whether a time lies between the start of the first run date's week and the end of the last's."""
-    return on_days(moment, sunday_of(min(run_dates)), saturday_of(max(run_dates)))
+def of_weeks(activities: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The activities in the weeks from the first run date's through the last one's.
+
+    Spark skips no Parquet data by a `timestamp_ntz` range. A log that is split by `week_ending` is
+    therefore filtered by that column too, and only those weeks of it are read.
+    """
+    if "week_ending" in activities.columns:
+        first, last = saturday_of(min(run_dates)), saturday_of(max(run_dates))
+        activities = activities.where(F.col("week_ending").between(first, last))
+    return activities.where(in_weeks_of(run_dates))
 
 
 def daily_counts(activities: DataFrame, first: date, last: date, rules: Rules) -> DataFrame:
     """The tracked `activities` of each `activity_date` and reported `type`, 0 on a silent day."""
     types = list(COUNTED_TYPES.values())
     counts = (
-        activities.where(is_tracked(rules) & is_type(*types) & on_days("createdat", first, last))
+        of_weeks(activities, [first, last])
+        .where(is_tracked(rules) & is_type(*types) & on_days("createdat", first, last))
         .groupBy(day_of("createdat").alias("activity_date"), "type")
         .agg(F.count("*").alias("activities"))
     )
@@ -45,7 +53,9 @@ def daily_counts(activities: DataFrame, first: date, last: date, rules: Rules) -
     return add_up(["activity_date", "type"], days, counts)
 
 
-def weekly_counts(activities: DataFrame, rules: Rules, week_key: WeekKey = week_ending) -> DataFrame:
+def weekly_counts(
+    activities: DataFrame, rules: Rules, week_key: WeekKey = week_ending
+) -> DataFrame:
     """The four activity counts for each week with a tracked row of any type, batch or stream."""
     week = week_key("createdat").alias("week_ending")
     return tracked_activities(activities, rules).groupBy(week).agg(*type_counts())
@@ -56,7 +66,7 @@ def weekly_numbers(
     rules: Rules,
     keep: Column | None = None,
     week_key: WeekKey = week_ending,
-    known_first_sends: DataFrame | None = None,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """All five numbers for each week with a kept, tracked row of any type.
 
@@ -64,10 +74,10 @@ def weekly_numbers(
         keep: a condition on `createdat`. It limits what is counted, never the search for first
             sends, or every returning lead would look new.
         week_key: what to group `createdat` by.
-        known_first_sends: up-to-date `first_sends` rows, which spare the scan of all history.
+        firsts: the `first_sends` of the whole log, if `activities` are only a part of it.
     """
     keep = F.lit(True) if keep is None else keep
-    firsts = first_sends(activities, rules) if known_first_sends is None else known_first_sends
+    firsts = first_sends(activities, rules) if firsts is None else firsts
     new_leads = (
         firsts.where("is_new_lead")
         .select(F.col("first_email_sent").alias("createdat"))
@@ -83,8 +93,14 @@ def numbers_for_weeks_of(
     activities: DataFrame,
     run_dates: Sequence[date],
     rules: Rules,
-    known_first_sends: DataFrame | None = None,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
-    """`weekly_numbers` for the weeks that the run dates span, without reading anything later."""
-    history = activities.where(through_day("createdat", saturday_of(max(run_dates))))
-    return weekly_numbers(history, rules, in_weeks_of(run_dates), known_first_sends=known_first_sends)
+    """`weekly_numbers` for the weeks that the run dates span.
+
+    Stored, up-to-date `firsts` spare the search of all earlier weeks for first sends.
+    """
+    if firsts is None:
+        history = activities.where(through_day("createdat", saturday_of(max(run_dates))))
+        firsts = first_sends(history, rules)
+    weeks = of_weeks(activities, run_dates)
+    return weekly_numbers(weeks, rules, in_weeks_of(run_dates), firsts=firsts)

@@ -37,29 +37,22 @@ def first_sends(activities: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def earliest_first_sends(candidates: DataFrame) -> DataFrame:
-    """Reduce several `first_sends` rows of an address to one, as if their sends had been pooled."""
-    return candidates.groupBy("email").agg(
-        F.min("first_email_sent").alias("first_email_sent"),
-        first_is_tracked(F.col("first_email_sent"), F.col("is_new_lead")).alias("is_new_lead"),
-    )
-
-
 def first_send_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The `arrived` first sends that add to or overturn the `known` ones.
 
-    Each comes with `previous_first_sent` and `was_new_lead`, null for an unknown address. `known`
-    may also hold rows that were overturned earlier. It is cut down to the arrived addresses
-    first, so that it is scanned but not shuffled when those are few enough to broadcast.
+    Each comes with `previous_first_sent`, null for an unknown address. `known` is cut down to the
+    arrived addresses first, so it is scanned but not shuffled when those are few enough for Spark
+    to broadcast.
     """
-    previous = earliest_first_sends(known.join(arrived, "email", "left_semi")).select(
+    previous = known.join(arrived, "email", "left_semi").select(
         "email",
         F.col("first_email_sent").alias("previous_first_sent"),
         F.col("is_new_lead").alias("was_new_lead"),
     )
     now, before = F.col("first_email_sent"), F.col("previous_first_sent")
     wins_tie = (now == before) & F.col("is_new_lead") & ~F.col("was_new_lead")
-    return arrived.join(previous, "email", "left").where(before.isNull() | (now < before) | wins_tie)
+    compared = arrived.join(previous, "email", "left")
+    return compared.where(before.isNull() | (now < before) | wins_tie).drop("was_new_lead")
 
 
 def first_campaigns(activities: DataFrame) -> DataFrame:

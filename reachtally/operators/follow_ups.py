@@ -49,7 +49,7 @@ def first_follow_ups(
 
 
 def first_replies(activities: DataFrame, **aggregates: Column) -> DataFrame:
-    """Per `email`, its `first_email_sent` and the first reply since, `replied_at`, in any campaign."""
+    """Per `email`, its `first_email_sent` and first reply since (`replied_at`), in any campaign."""
     return first_follow_ups(
         activities.where(is_type(EMAIL_SENT, EMAIL_REPLIED)),
         ["email"],

@@ -1,12 +1,20 @@
-"""Joining many rows per key to one row per key."""
+"""Joins of many rows per key to one row per key, which leave no hot key to a single task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachtally.operators.tally import each_of, total
 
-def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+# A stream broadcasts a fixed table up to this size, and salts its join this many ways beyond it.
+BROADCAST_BYTES = 64 * 2**20
+SALTS = 64
+
+
+def look_up(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows` to a `summary` with one row per key, so that Spark can split a hot key's rows.
 
     Adaptive execution splits an oversized join partition only if the join has shuffles of its
@@ -15,5 +23,20 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     Spark still broadcasts a side whose size it finds to be under its threshold.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(summary.select("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    left, right = rows.select("*", key_hash), summary.select("*", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def stream_semi_join(
+    stream: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of a stream that match a row of the fixed table `keys` in all of its columns.
+
+    A stream with state runs without adaptive execution, so the table is measured here instead.
+    """
+    size = keys.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if size <= broadcast_bytes:
+        return stream.join(F.broadcast(keys), keys.columns, "left_semi")
+    salted = stream.withColumn("_salt", (F.monotonically_increasing_id() % SALTS).cast("int"))
+    copies = keys.distinct().withColumn("_salt", each_of(range(SALTS))).hint("merge")
+    return salted.join(copies, copies.columns, "left_semi").drop("_salt")

@@ -11,9 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachtally.functions.dates import week_ending
+from reachtally.functions.dates import in_weeks_of, week_ending
 from reachtally.functions.outreach import is_direct_message, is_response, present
-from reachtally.operators.campaign_numbers import in_weeks_of
 from reachtally.rules import X_NUMBERS, Rules
 
 SEQUENCE_KEY = ["updated_date", "sequence_id"]
@@ -29,10 +28,15 @@ def sequence_keys(sequences: DataFrame) -> DataFrame:
     return sequences.select("updated_date", F.col("uuid").alias("sequence_id"), "twitter_oauth_id")
 
 
+def selected_keys(sequences: DataFrame, rules: Rules) -> DataFrame:
+    """The `updated_date` and `sequence_id` of each sequence row that a selected account owns."""
+    is_selected = F.col("twitter_oauth_id").isin(list(rules.accounts))
+    return sequence_keys(sequences).where(is_selected).select(*SEQUENCE_KEY)
+
+
 def of_selected_accounts(actions: DataFrame, sequences: DataFrame, rules: Rules) -> DataFrame:
     """The actions whose sequence a selected account owns; repeated sequences multiply nothing."""
-    selected = sequences.where(F.col("twitter_oauth_id").isin(list(rules.accounts)))
-    return actions.join(sequence_keys(selected), SEQUENCE_KEY, "left_semi")
+    return actions.join(selected_keys(sequences, rules), SEQUENCE_KEY, "left_semi")
 
 
 def with_accounts(actions: DataFrame, sequences: DataFrame) -> DataFrame:

@@ -1,121 +1,163 @@
-"""Questions about the order of a key's events, for keys too busy for one task.
+"""Questions about the order of a key's events.
 
-A window over a key sorts all of its events in one task, and a test inbox can hold a third of the
-log. These operators work on two levels instead. One window covers a key's distinct instants within
-a single minute. The other covers the key, but sees only one row per minute, so its size is set by
-the calendar and not by the volume. The results are exact.
+A window over the key answers them with a single shuffle, and that is how nearly all keys are
+handled. But a window sorts all of a key's events in one task, and a test inbox can hold a third of
+the log. Such busy keys are handled on two levels. One window covers the key's distinct instants
+within a minute. The other covers the key but sees only one row per minute, so its size is set by
+the calendar and not by the volume. Both ways give the same, exact result.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reachtally.functions.dates import minute_number
+from reachtally.functions.dates import epoch_seconds, minute_number
 from reachtally.functions.outreach import present
+from reachtally.operators.busy_keys import BUSY_ROWS, by_key_size
 from reachtally.operators.joins import look_up
 from reachtally.operators.tally import stack
 
 
-def join_latest_before(
-    rows: DataFrame, events: DataFrame, key: str, row_time: str, event_columns: Sequence[str]
+def with_latest_event(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    is_event: Column,
+    details: Sequence[str],
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
-    """Add to each row the `event_columns` of its key's latest event at or before `row_time`.
+    """The rows that are no event, each with its key's `latest` event at or before its time.
 
-    The first event column is the event's time; the others break ties in order, the greatest
-    winning and null being lowest. Every row stays, with nulls if it has no such event.
+    `latest` is a struct of the event's time and `details`, or null if there is no such event. The
+    details break ties in their order, the greatest winning and null being lowest.
     """
-    questions = rows.where(present(key, row_time)).select(
-        key, row_time, F.lit(True).alias("_asked")
-    )
-    relevant = look_up(
-        events.where(present(event_columns[0])), questions.select(key).distinct(), [key], "left_semi"
-    ).select(key, F.col(event_columns[0]).alias(row_time), F.struct(*event_columns).alias("_event"))
-    summary = [F.max("_event").alias("_event"), F.max("_asked").alias("_asked")]
-    instants = (
-        stack(relevant, questions)
-        .groupBy(key, row_time)
-        .agg(*summary)
-        .withColumn("_minute", minute_number(row_time))
-    )
+    event = F.when(is_event & present(key, time), F.struct(time, *details))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(key).orderBy(time)
+        return rows.withColumn("latest", F.max(event).over(so_far)).where(~is_event)
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        latest = F.max("latest")
+        instants = _with_minute(rows.groupBy(key, time).agg(F.max(event).alias("latest")), time)
+        # Each minute opens with a row without a time, which brings in the earlier minutes' event.
+        openings = (
+            instants.groupBy(key, "_minute")
+            .agg(latest.alias("latest"))
+            .withColumn("latest", latest.over(_earlier_minutes(key)))
+        )
+        so_far = Window.partitionBy(key, "_minute").orderBy(time)
+        answers = stack(instants, openings).select(key, time, latest.over(so_far).alias("latest"))
+        return rows.where(~is_event).join(answers, [key, time], "left")
 
-    this_minute = Window.partitionBy(key, "_minute").orderBy(row_time)
-    recent = instants.withColumn("_recent", F.max("_event").over(this_minute)).where("_asked")
-    older = (
-        instants.groupBy(key, "_minute")
-        .agg(*summary)
-        .withColumn("_older", F.max("_event").over(_earlier_minutes(key)))
-        .where("_asked")
-    )
-    answers = recent.join(older, [key, "_minute"]).select(
-        key, row_time, F.coalesce("_recent", "_older").alias("_event")
-    )
-    return rows.join(answers, [key, row_time], "left").select(*rows.columns, "_event.*")
+    return by_key_size(rows, [key], whole, by_minute, busy_rows)
 
 
-def with_next_value(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """The distinct non-null events, each with the `next_value` of its key; null for the last.
+def path_steps(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    ends_path: Column,
+    busy_rows: int = BUSY_ROWS,
+) -> DataFrame:
+    """Each key's distinct non-null events before the first that `ends_path`, with the `next_value`.
 
-    A key's events are ordered by time, then by value.
+    A key's events are ordered by time, then by value. `next_value` is null after the last one.
     """
     columns = [*keys, time, value]
-    this_minute = Window.partitionBy(*keys, "_minute").orderBy(time, value)
-    local = (
-        events.where(present(*columns))
-        .select(*columns)
-        .distinct()
-        .withColumn("_minute", minute_number(time))
-        .withColumns(
-            {"_next": F.lead(value).over(this_minute), "_opening": F.first(value).over(this_minute)}
+
+    def whole(events: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(time, value)
+        return (
+            events.repartition(*keys)
+            .distinct()
+            .withColumn("next_value", F.lead(value).over(in_order))
+            .withColumn("_ended", F.bool_or(ends_path).over(in_order))
+            .where(~F.col("_ended"))
+            .drop("_ended")
         )
-    )
-    # Only each minute's last event needs the next minute. The others stay grouped by their own.
-    own_minute = F.when(present("_next"), F.col("_minute"))
-    minute_ends = Window.partitionBy(*keys, own_minute).orderBy("_minute")
-    following = F.coalesce("_next", F.lead("_opening").over(minute_ends))
-    return local.select(*columns, following.alias("next_value"))
+
+    def by_minute(events: DataFrame) -> DataFrame:
+        position, end = F.struct(time, value), F.col("_end")
+        ends = events.where(ends_path).groupBy(*keys).agg(F.min(position).alias("_end"))
+        steps = look_up(events, ends, keys, "left").where(end.isNull() | (position <= end))
+        in_order = Window.partitionBy(*keys, "_minute").orderBy(time, value)
+        local = _with_minute(steps.select(*columns).distinct(), time).withColumns(
+            {"_next": F.lead(value).over(in_order), "_opening": F.first(value).over(in_order)}
+        )
+        # Only each minute's last event needs the next minute. The others stay within their own.
+        own_minute = F.when(present("_next"), F.col("_minute"))
+        minute_ends = Window.partitionBy(*keys, own_minute).orderBy("_minute")
+        following = F.coalesce("_next", F.lead("_opening").over(minute_ends))
+        return local.select(*columns, following.alias("next_value")).where(~ends_path)
+
+    complete = events.where(present(*columns)).select(*columns)
+    return by_key_size(complete, keys, whole, by_minute, busy_rows)
 
 
-def fullest_windows(events: DataFrame, key: str, time: str, length: timedelta) -> DataFrame:
-    """Per key, the most events in any span of `length` that excludes its start and includes its end.
+def fullest_spans(
+    events: DataFrame, key: str, time: str, length: timedelta, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
+    """Per key, the most distinct rows in any span of `length`, its end included but not its start.
 
-    Columns: the key, `peak`, `peak_at` (the earliest end of a span that full) and `events`. An
-    event raises a running count at its time and lowers it `length` later, so the peak is the
-    count's maximum and no event is compared with another.
+    Columns: the key, `peak`, `peak_at` (the earliest end of a span that full) and all `events`.
+    Both ways use running counts, so no event is compared with another.
     """
-    changes = F.array(
-        F.struct(F.col(time).alias("at"), F.lit(1).alias("change")),
-        F.struct((F.col(time) + F.lit(length)).alias("at"), F.lit(-1).alias("change")),
-    )
-    instants = (
-        events.select(key, F.inline(changes))
-        .groupBy(key, "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("events"))
-        .withColumn("_minute", minute_number("at"))
-    )
-    this_minute = Window.partitionBy(key, "_minute").orderBy("at")
-    minutes = _peaks(instants.withColumn("level", F.sum("change").over(this_minute)), key, "_minute")
-    carried = F.coalesce(F.sum("change").over(_earlier_minutes(key)), F.lit(0))
-    return _peaks(minutes.withColumn("level", F.col("level") + carried), key).select(
-        key, F.col("level").alias("peak"), F.col("at").alias("peak_at"), "events"
-    )
 
+    def whole(events: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(key).orderBy("_second")
+        expired = so_far.rangeBetween(Window.unboundedPreceding, -int(length.total_seconds()))
+        return (
+            events.repartition(key)
+            .distinct()
+            .withColumn("_second", epoch_seconds(time))
+            .withColumn("level", F.count("*").over(so_far) - F.count("*").over(expired))
+            .transform(_peaks, [key], time, F.count("*").alias("events"))
+        )
 
-def _peaks(levels: DataFrame, *keys: str) -> DataFrame:
-    """Per group, the highest `level`, the first time it is reached, and the group's totals."""
-    is_peak = F.col("level") == F.max("level").over(Window.partitionBy(*keys))
-    return (
-        levels.withColumn("at", F.when(is_peak, F.col("at")))
-        .groupBy(*keys)
-        .agg(
-            F.max("level").alias("level"),
-            F.min("at").alias("at"),
-            F.sum("change").alias("change"),
-            F.sum("events").alias("events"),
+    def by_minute(events: DataFrame) -> DataFrame:
+        change, count = F.sum("change"), F.sum("events").alias("events")
+        # An event raises the level at its time, and lowers it `length` later.
+        moves = F.stack(
+            F.lit(2),
+            *(F.col(time), F.lit(1), F.lit(1)),
+            *(F.col(time) + F.lit(length), F.lit(-1), F.lit(0)),
+        )
+        so_far = Window.partitionBy(key, "_minute").orderBy(time)
+        carried = F.coalesce(change.over(_earlier_minutes(key)), F.lit(0))
+        return (
+            events.distinct()
+            .select(key, moves.alias(time, "change", "events"))
+            .groupBy(key, time)
+            .agg(change.alias("change"), count)
+            .transform(_with_minute, time)
+            .withColumn("level", change.over(so_far))
+            .transform(_peaks, [key, "_minute"], time, change.alias("change"), count)
+            .withColumn("level", F.col("level") + carried)
+            .transform(_peaks, [key], time, count)
         )
+
+    peaks = by_key_size(events, [key], whole, by_minute, busy_rows)
+    return peaks.select(key, F.col("level").alias("peak"), F.col(time).alias("peak_at"), "events")
+
+
+def _peaks(levels: DataFrame, keys: Sequence[str], time: str, *totals: Column) -> DataFrame:
+    """Per group, the highest `level`, the first `time` it is reached, and the given totals."""
+    highest_first = F.struct((-F.col("level")).alias("depth"), time)
+    return (
+        levels.groupBy(*keys)
+        .agg(F.min(highest_first).alias("_peak"), *totals)
+        .withColumns({"level": -F.col("_peak.depth"), time: F.col("_peak")[time]})
+        .drop("_peak")
     )
 
 
-def _earlier_minutes(key: str):
+def _with_minute(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("_minute", minute_number(time))
+
+
+def _earlier_minutes(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)

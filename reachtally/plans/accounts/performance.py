@@ -19,9 +19,8 @@ def account_weeks(actions: DataFrame, sequences: DataFrame, run_date: date) -> D
     """
     dated = snapshot(actions, run_date).where(present("created_at"))
     owned = with_accounts(dated, snapshot(sequences, run_date))
-    return lead_counts(
-        owned.withColumn("week_ending", week_ending("created_at")), "twitter_oauth_id", "week_ending"
-    )
+    weeks = owned.withColumn("week_ending", week_ending("created_at"))
+    return lead_counts(weeks, "twitter_oauth_id", "week_ending")
 
 
 def best_sequences(

@@ -1,4 +1,4 @@
-"""What becomes of a campaign's emails: the stages that leads reach, and the send behind each reply."""
+"""What becomes of a campaign's emails: the stages leads reach, and the send behind each reply."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reachtally.functions.dates import hours_between
 from reachtally.functions.outreach import is_type
 from reachtally.operators.follow_ups import first_follow_ups
-from reachtally.operators.timelines import join_latest_before
+from reachtally.operators.timelines import with_latest_event
 from reachtally.rules import (
     EMAIL_OPENED,
     EMAIL_REPLIED,
@@ -56,22 +56,17 @@ def attribute_replies(activities: DataFrame) -> DataFrame:
     Sends at one instant are ranked by id, campaign name and step. A reply without an earlier send
     stays, with nulls.
     """
-    replies = activities.where(is_type(EMAIL_REPLIED)).select(
-        F.col("activity_id").alias("reply_id"), "email", F.col("createdat").alias("replied_at")
-    )
-    sends = activities.where(is_type(EMAIL_SENT)).withColumnsRenamed(
-        {"activity_id": "send_id", "createdat": "sent_at"}
-    )
-    matched = join_latest_before(
-        replies, sends, "email", "replied_at", ["sent_at", "send_id", "campaignname", "sequencestep"]
-    )
-    return matched.select(
-        *replies.columns,
-        "send_id",
-        "sent_at",
-        "campaignname",
-        "sequencestep",
-        hours_between("sent_at", "replied_at").alias("hours_to_reply"),
+    details = ["activity_id", "campaignname", "sequencestep"]
+    emails = activities.where(is_type(EMAIL_SENT, EMAIL_REPLIED))
+    return with_latest_event(emails, "email", "createdat", is_type(EMAIL_SENT), details).select(
+        F.col("activity_id").alias("reply_id"),
+        "email",
+        F.col("createdat").alias("replied_at"),
+        F.col("latest.activity_id").alias("send_id"),
+        F.col("latest.createdat").alias("sent_at"),
+        "latest.campaignname",
+        "latest.sequencestep",
+        hours_between("latest.createdat", "createdat").alias("hours_to_reply"),
     )
 
 

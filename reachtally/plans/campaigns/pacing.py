@@ -1,4 +1,4 @@
-"""How a week's numbers build up, for comparing a midweek report with the same point of other weeks."""
+"""How a week's numbers build up, to compare a midweek report with that point of other weeks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachtally.functions.dates import WEEK, week_ending
+from reachtally.functions.dates import WEEK, in_weeks_of, week_ending
 from reachtally.functions.outreach import is_tracked, is_type, present, type_counts
-from reachtally.operators.campaign_numbers import in_weeks_of
 from reachtally.operators.first_sends import first_campaigns
 from reachtally.operators.tally import add_up
 from reachtally.plans.defaults import DAILY_RUN_DATE
@@ -47,28 +46,36 @@ def total_segments(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     A segment is the one tracked word in the campaign's name, in lower case; `both` if there are
     several and `other` if there is none. Subtotals have the segment `all` or a null week.
     """
-    name = F.col("campaignname")
-    found = [F.when(name.contains(word), word.lower()) for word in rules.campaign_words]
-    several = sum(word.isNotNull().cast("int") for word in found) > 1
-    segment = F.when(several, "both").otherwise(F.coalesce(*found, F.lit("other")))
-    # The cube copies each row four times, so the rows shrink to one per lead first.
-    leads = (
-        activities.where(is_type(EMAIL_SENT, EMAIL_REPLIED) & present("createdat"))
-        .groupBy(
-            segment.alias("segment"),
-            week_ending("createdat").alias("week_ending"),
-            F.when(is_type(EMAIL_SENT), F.col("email")).alias("lead"),
-        )
-        .agg(*type_counts("emails_sent", "replies"))
+    segments = [*dict.fromkeys(word.lower() for word in rules.campaign_words), "both", "other"]
+    emails = activities.where(is_type(EMAIL_SENT, EMAIL_REPLIED) & present("createdat")).select(
+        "type",
+        _segment(rules).alias("segment"),
+        week_ending("createdat").alias("week_ending"),
+        F.when(is_type(EMAIL_SENT), F.col("email")).alias("lead"),
     )
-    return (
-        leads.cube("segment", "week_ending")
-        .agg(
-            F.sum("emails_sent").alias("emails_sent"),
-            F.sum("replies").alias("replies"),
-            F.count_distinct("lead").alias("leads_mailed"),
+    members = {name: F.col("segment") == name for name in segments} | {"all": F.lit(True)}
+    counts, totals = [], []
+    for index, (name, is_member) in enumerate(members.items()):
+        sent, replied = f"sent_{index}", f"replied_{index}"
+        counts.append(F.count_if(is_member & is_type(EMAIL_SENT)).alias(sent))
+        counts.append(F.count_if(is_member & is_type(EMAIL_REPLIED)).alias(replied))
+        totals.append(
+            F.struct(
+                F.lit(name).alias("segment"),
+                "week_ending",
+                F.sum(sent).alias("emails_sent"),
+                F.sum(replied).alias("replies"),
+                F.count_if(present("lead") & (F.col(sent) > 0)).alias("leads_mailed"),
+            )
         )
-        .fillna({"segment": "all"})
+    # With the segments side by side, the leads are shuffled once, by week and over all weeks.
+    return (
+        emails.groupingSets([["lead", "week_ending"], ["lead"]], "lead", "week_ending")
+        .agg(*counts)
+        .groupBy("week_ending")
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
+        .where(F.col("emails_sent") + F.col("replies") > 0)
     )
 
 
@@ -123,3 +130,10 @@ def campaign_movers(
 ) -> DataFrame:
     """Explain the weekly change in emails sent by the campaigns that rose and fell most."""
     return rank_movers(ACTIVITIES.read(spark, data_dir), run_date, places, rules)
+
+
+def _segment(rules: Rules) -> Column:
+    name = F.col("campaignname")
+    found = [F.when(name.contains(word), word.lower()) for word in rules.campaign_words]
+    several = sum(word.isNotNull().cast("int") for word in found) > 1
+    return F.when(several, "both").otherwise(F.coalesce(*found, F.lit("other")))

@@ -36,10 +36,12 @@ def frequent_addresses(activities: DataFrame, min_share: float) -> DataFrame:
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("sends").alias("total_sends"),
     )
+    # Fewer addresses than this can reach the share, even with every estimate at its highest.
     most = F.lit(2 * math.ceil(1 / min_share))
+    leading = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return (
         whole.where(present("total_sends"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)), "total_sends")
+        .select(F.inline(leading), "total_sends")
         .toDF("email", "sends", "total_sends")
         .where(F.col("sends") >= min_share * F.col("total_sends"))
     )

@@ -7,7 +7,7 @@ from reachtally.functions.dates import WEEK
 from reachtally.functions.outreach import is_type, normalised_address, present
 from reachtally.operators.first_sends import dated_sends
 from reachtally.operators.joins import look_up
-from reachtally.operators.timelines import fullest_windows
+from reachtally.operators.timelines import fullest_spans
 from reachtally.rules import EMAIL_SENT, EMAIL_UNSUBSCRIBED
 from reachtally.sources.tables import ACTIVITIES
 
@@ -17,9 +17,9 @@ def contact_peaks(activities: DataFrame, min_sends: int) -> DataFrame:
 
     A reloaded row counts once. `peak_at` is when the fullest such span was first completed.
     """
-    sends = dated_sends(activities).select("activity_id", "email", "createdat").distinct()
+    sends = dated_sends(activities).select("activity_id", "email", "createdat")
     return (
-        fullest_windows(sends, "email", "createdat", WEEK)
+        fullest_spans(sends, "email", "createdat", WEEK)
         .where(F.col("peak") >= min_sends)
         .withColumnsRenamed({"peak": "peak_sends", "events": "total_sends"})
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import saturday_of, to_utc, week_ending
-from reachtally.operators.campaign_numbers import in_weeks_of, tracked_activities
+from reachtally.operators.campaign_numbers import of_weeks, tracked_activities
 from reachtally.rules import DEFAULT_RULES, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES
@@ -56,8 +56,8 @@ def store_weeks(
         table.replace(derive(activities))
         return
     saturdays = [saturday_of(day) for day in weeks]
-    wanted = in_weeks_of(weeks) & week_ending("createdat").isin(saturdays)
-    table.replace_partitions(derive(activities.where(wanted)), saturdays)
+    wanted = of_weeks(activities, weeks).where(week_ending("createdat").isin(saturdays))
+    table.replace_partitions(derive(wanted), saturdays)
 
 
 def tracked_activity_table(
@@ -83,4 +83,5 @@ def activity_deduplication(
 ) -> DataFrame:
     """Store the activity log with one row per event, since reloaded rows inflate the counts."""
     table = job_table(spark, output_dir, "deduplicated_activities")
-    return table.replace(latest_loads(ACTIVITIES.read(spark, data_dir)))
+    table.replace(latest_loads(ACTIVITIES.read(spark, data_dir)))
+    return table.read()

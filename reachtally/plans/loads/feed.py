@@ -4,38 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import week_ending
+from reachtally.operators.joins import look_up
 from reachtally.operators.tally import stack
-from reachtally.sources.deliveries import is_accepted, parse_deliveries, rejected_deliveries
+from reachtally.sources.deliveries import (
+    is_accepted,
+    latest_deliveries,
+    parse_deliveries,
+    rejected_deliveries,
+)
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES, DELIVERIES
-from reachtally.sources.workspace import cached, output_folder
+from reachtally.sources.workspace import cached, materialise, output_folder
 
 _SHOWN = ("activity_id", "createdat", "type", "email", "campaignname")
 
 
-def ingest_deliveries(deliveries: DataFrame, accepted: StoredTable, quarantine: StoredTable) -> None:
+def ingest_deliveries(
+    deliveries: DataFrame, accepted: StoredTable, quarantine: StoredTable
+) -> None:
     """Add usable deliveries to `accepted` as typed rows, and the others to `quarantine` as sent.
 
-    Each table takes only the delivery ids that it lacks, so a repeated or resumed load adds nothing
-    twice. A retry has an id of its own and is kept.
+    A delivery that either table holds already is not even parsed, so a repeated or resumed load
+    adds nothing twice. A retry has an id of its own and is kept.
     """
+    for table in (accepted, quarantine):
+        if table.version:
+            deliveries = deliveries.join(table.read(), "delivery_id", "left_anti")
     with cached(parse_deliveries(deliveries)) as parsed:
-        _add_missing(accepted, parsed.where(is_accepted()).drop("payload"))
-        _add_missing(quarantine, rejected_deliveries(parsed))
-
-
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each activity as its last usable delivery states it, loaded at the time that was received."""
-    values = [name for name in ACTIVITIES.columns if name not in ("activity_id", "loaded_at")]
-    latest = F.max(F.struct(F.col("received_at").alias("loaded_at"), "delivery_id", *values))
-    return (
-        parse_deliveries(deliveries)
-        .where(is_accepted())
-        .groupBy("activity_id")
-        .agg(latest.alias("latest"))
-        .select("activity_id", "latest.*")
-        .select(*ACTIVITIES.columns)
-    )
+        accepted.append(parsed.where(is_accepted()).drop("payload"))
+        quarantine.append(rejected_deliveries(parsed))
 
 
 def copy_activities(table: StoredTable, activities: DataFrame) -> None:
@@ -52,17 +49,18 @@ def merge_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
     table are read, and only the weeks that gain or lose a row are rewritten.
     """
     delivered = latest_deliveries(deliveries).withColumn("week_ending", week_ending("createdat"))
-    stored_ids = table.read().select("activity_id", "week_ending")
-    with (
-        cached(delivered),
-        cached(stored_ids.join(delivered, "activity_id", "left_semi").distinct()) as replaced,
-    ):
+    with cached(delivered):
+        stored_ids = table.read().select("activity_id", "week_ending")
+        matched = look_up(stored_ids, delivered.select("activity_id"), ["activity_id"], "left_semi")
+        replaced = materialise(matched.distinct())
         known = replaced.select("activity_id", F.lit("updated").alias("origin")).distinct()
         rows = delivered.join(known, "activity_id", "left").fillna({"origin": "inserted"})
         table.upsert(rows, ["activity_id"], moved_from=table.partitions_of(replaced))
 
 
-def delivery_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def delivery_ingest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Turn the raw feed into typed rows, and quarantine the bad deliveries with their reason."""
     output_dir = output_folder(spark, output_dir)
     accepted = job_table(spark, output_dir, "accepted_deliveries")
@@ -71,14 +69,12 @@ def delivery_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return stack(accepted.read(), quarantine.read()).select("delivery_id", "verdict", *_SHOWN)
 
 
-def delivery_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def delivery_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed into a stored copy of the log, so that new and amended events count once."""
     table = job_table(spark, output_dir, "merged_activities", partition_by="week_ending")
     if not table.version:
         copy_activities(table, ACTIVITIES.read(spark, data_dir))
     merge_deliveries(table, DELIVERIES.read(spark, data_dir))
     return table.read().select(*_SHOWN, "origin")
-
-
-def _add_missing(table: StoredTable, deliveries: DataFrame) -> None:
-    table.append(deliveries.join(table.rows_beside(deliveries), "delivery_id", "left_anti"))

@@ -16,7 +16,7 @@ from reachtally.plans.defaults import INCREMENT_START
 from reachtally.rules import DEFAULT_RULES, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES
-from reachtally.sources.workspace import cached
+from reachtally.sources.workspace import cached, materialise
 
 
 def first_send_table(spark: SparkSession, output_dir: str | None) -> StoredTable:
@@ -29,7 +29,9 @@ def read_first_sends(spark: SparkSession, output_dir: str, run_dates: Sequence[d
     return first_send_table(spark, output_dir).read(map(saturday_of, run_dates))
 
 
-def merge_first_sends(table: StoredTable, increment: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+def merge_first_sends(
+    table: StoredTable, increment: DataFrame, rules: Rules = DEFAULT_RULES
+) -> None:
     """Bring the table up to date from newly loaded activities alone, in one commit.
 
     Only weeks that gain or lose an address are rewritten. Increments may overlap or be repeated,
@@ -40,7 +42,7 @@ def merge_first_sends(table: StoredTable, increment: DataFrame, rules: Rules = D
     if not table.version:
         table.replace(arrived.select("*", week))
         return
-    with cached(first_send_changes(table.read(), arrived)) as changes:
+    with cached(first_send_changes(table.read(), materialise(arrived))) as changes:
         vacated = changes.where(present("previous_first_sent")).select(
             week_ending("previous_first_sent").alias("week_ending")
         )
@@ -49,7 +51,7 @@ def merge_first_sends(table: StoredTable, increment: DataFrame, rules: Rules = D
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every address of `after`, as `inserted`, `moved` to an earlier time or `kept` since `before`."""
+    """Each address of `after` as `inserted`, `moved` to an earlier time or `kept` as it was."""
     now, previous = F.col("first_email_sent"), F.col("previous_first_sent")
     outcome = F.when(previous.isNull(), "inserted").when(now < previous, "moved").otherwise("kept")
     return after.join(

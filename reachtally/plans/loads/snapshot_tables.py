@@ -1,11 +1,12 @@
 """Compact tables that say what the daily full snapshots say, without their repetition."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachtally.functions.outreach import present
 from reachtally.operators.snapshots import snapshot_calendar
-from reachtally.operators.tally import each_of
 from reachtally.sources.stored_table import job_table
 from reachtally.sources.tables import ACTIONS, SEQUENCES
 
@@ -40,21 +41,24 @@ def snapshot_changes(actions: DataFrame) -> DataFrame:
     """The actions `added`, `removed` or `changed` in each snapshot since the one before it.
 
     An action with several rows in a snapshot is unchanged only if their set is. Each distinct row
-    is compared on its own, so no action's rows are ever gathered in one place.
+    is followed through the snapshots on its own, so no action's rows are ever gathered in one
+    place, and its values are shuffled only once.
     """
     calendar = snapshot_calendar(actions)
-    age = F.col("age")
-    # Every row is looked at in its own snapshot, and again in the next as that one's past.
+    shown_in, position = F.col("shown_in"), F.col("position")
+    # A row matters in the snapshots that show it, and in the one after each of them.
+    matters_in = F.array_union(shown_in, F.transform(shown_in, lambda shown: shown + 1))
     rows = (
         actions.join(calendar, "updated_date")
-        .withColumn("age", each_of([0, 1]))
-        .groupBy((F.col("position") + age).alias("position"), "action_id", *ACTION_STATE)
-        .agg(F.bool_or(age == 0).alias("now"), F.bool_or(age == 1).alias("before"))
+        .groupBy("action_id", *ACTION_STATE)
+        .agg(F.collect_set(position).alias("shown_in"))
+        .select("action_id", shown_in, F.explode(matters_in).alias("position"))
     )
+    now, before = F.array_contains(shown_in, position), F.array_contains(shown_in, position - 1)
     kind = (
-        F.when(~F.bool_or("before"), "added")
-        .when(~F.bool_or("now"), "removed")
-        .when(F.bool_or(F.col("now") != F.col("before")), "changed")
+        F.when(~F.bool_or(before), "added")
+        .when(~F.bool_or(now), "removed")
+        .when(F.bool_or(now != before), "changed")
     )
     return (
         rows.groupBy("position", "action_id")
@@ -95,15 +99,28 @@ def action_latest_state(
 ) -> DataFrame:
     """Compact the snapshots into a stored table with each action in its last known state."""
     table = job_table(spark, output_dir, "latest_actions")
-    return table.replace(latest_states(ACTIONS.read(spark, data_dir)))
+    table.replace(latest_states(ACTIONS.read(spark, data_dir)))
+    return table.read()
 
 
 def action_snapshot_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, since: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a daily feed of added, removed and changed actions, split by snapshot date."""
+    """Store a daily feed of added, removed and changed actions, split by snapshot date.
+
+    With `since`, only the changes from that date on are worked out and rewritten, so that a daily
+    run compares two snapshots.
+    """
     table = job_table(spark, output_dir, "action_changes", partition_by="updated_date")
-    return table.replace(snapshot_changes(ACTIONS.read(spark, data_dir)))
+    actions = ACTIONS.read(spark, data_dir)
+    if since is None:
+        table.replace(snapshot_changes(actions))
+    else:
+        dates = table.partitions_of(actions.where(present("updated_date")))
+        previous = max((day for day in dates if day < since), default=since)
+        changes = snapshot_changes(actions.where(F.col("updated_date") >= previous))
+        table.replace_partitions(changes, [day for day in dates if day >= since])
+    return table.read()
 
 
 def sequence_owner_history(
@@ -111,4 +128,5 @@ def sequence_owner_history(
 ) -> DataFrame:
     """Store the periods in which each account owned each sequence."""
     table = job_table(spark, output_dir, "sequence_owners")
-    return table.replace(ownership_periods(SEQUENCES.read(spark, data_dir)))
+    table.replace(ownership_periods(SEQUENCES.read(spark, data_dir)))
+    return table.read()

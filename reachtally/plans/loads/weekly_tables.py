@@ -18,7 +18,7 @@ _METRIC_KEY = ["week_ending", "metric"]
 
 
 def weeks_with_changes(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every week's five numbers, and how sends and new leads differ from the calendar week before."""
+    """Every week's five numbers, and how sends and new leads differ from the week before."""
     own = F.col("days_later") == 0
     numbers = [total(F.when(own, F.col(name))).alias(name) for name in CAMPAIGN_NUMBERS]
     changes = [
@@ -42,7 +42,9 @@ def metric_values(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return weeks.unpivot("week_ending", CAMPAIGN_NUMBERS, "metric", "value").where("value > 0")
 
 
-def restate_metrics(table: StoredTable, activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def restate_metrics(
+    table: StoredTable, activities: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Upsert the stored `metric_values` that `activities` no longer bear out, and no others.
 
     Returns each value before and after. All weeks are computed anew, because a late send can take
@@ -55,8 +57,8 @@ def restate_metrics(table: StoredTable, activities: DataFrame, rules: Rules = DE
         .where(F.greatest("value_before", "value_after") > 0)
         .withColumn("restated", F.col("value_before") != F.col("value_after"))
     )
-    restated = comparison.where("restated").select(*_METRIC_KEY, F.col("value_after").alias("value"))
-    table.upsert(restated, _METRIC_KEY)
+    restated = comparison.where("restated").withColumnRenamed("value_after", "value")
+    table.upsert(restated.select(*_METRIC_KEY, "value"), _METRIC_KEY)
     return comparison
 
 
@@ -69,7 +71,8 @@ def weekly_metric_history(
 ) -> DataFrame:
     """Backfill a table of every week's campaign numbers and their week-on-week changes."""
     table = job_table(spark, output_dir, "weekly_metric_history")
-    return table.replace(weeks_with_changes(ACTIVITIES.read(spark, data_dir), rules))
+    table.replace(weeks_with_changes(ACTIVITIES.read(spark, data_dir), rules))
+    return table.read()
 
 
 def weekly_metrics_restatement(

@@ -83,7 +83,8 @@ def _with_expected_counts(days: DataFrame) -> DataFrame:
     def on_other_days(count: str) -> Column:
         return F.sum(count).over(Window.partitionBy("campaignname")) - F.col(count)
 
-    shares = (((F.sum(kind) + 1) / (F.sum("activities") + len(KINDS))).alias(kind) for kind in KINDS)
+    everything = F.sum("activities") + len(KINDS)
+    shares = (((F.sum(kind) + 1) / everything).alias(kind) for kind in KINDS)
     days = days.withColumn("overall", days.agg(F.struct(*shares)).scalar())
     evidence = on_other_days("activities") + PRIOR_ACTIVITIES
     usual = {
@@ -96,11 +97,13 @@ def _with_expected_counts(days: DataFrame) -> DataFrame:
 
 def _departure() -> Column:
     """The G statistic, discounted where the day outweighs the evidence it is compared with."""
-    terms = (
-        F.when(F.col(kind) > 0, F.col(kind) * F.ln(F.col(kind) / F.col(f"expected_{kind}"))).otherwise(0.0)
-        for kind in KINDS
-    )
-    return F.greatest(2 * sum(terms), F.lit(0.0)) / (1 + F.col("activities") / F.col("evidence"))
+
+    def term(kind: str) -> Column:
+        seen, expected = F.col(kind), F.col(f"expected_{kind}")
+        return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
+
+    statistic = F.greatest(2 * sum(map(term, KINDS)), F.lit(0.0))
+    return statistic / (1 + F.col("activities") / F.col("evidence"))
 
 
 def _main_signal() -> Column:

@@ -92,6 +92,6 @@ def volume_forecast_backtest(
     weeks: int = 12,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Measure the forecast on the finished weeks before the run date, to know how far to trust it."""
+    """Measure the forecast on the weeks before the run date's, to know how far to trust it."""
     past = [run_date - back * WEEK for back in range(1, weeks + 1)]
     return forecast_errors(forecast_weeks(ACTIVITIES.read(spark, data_dir), past, rules))

@@ -1,7 +1,8 @@
 """How likely a newly mailed lead is to reply within two weeks.
 
 A logistic regression learns from what is known when the first email goes out: the kind of address,
-the campaign and the time. Features are hashed, so the model's size does not grow with the data.
+the campaign and the time. It weighs a fixed number of the commonest such traits, so its size does
+not grow with the data, and Newton's method fits it in a handful of passes.
 """
 
 import json
@@ -10,10 +11,9 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +22,17 @@ from reachtally.functions.outreach import is_type, normalised_address, present
 from reachtally.operators.follow_ups import first_replies
 from reachtally.operators.tally import expected_keys
 from reachtally.rules import EMAIL_SENT
-from reachtally.sources.files import Folder
+from reachtally.sources.files import Revisions
 from reachtally.sources.tables import ACTIVITIES
-from reachtally.sources.workspace import materialise, output_folder
+from reachtally.sources.workspace import cached, materialise, output_folder
 
 log = logging.getLogger(__name__)
 
 REPLY_WITHIN = 2 * WEEK
-FEATURE_SLOTS = 2**14
+
+# The model has a weight for this many traits, each of which at least this many leads must share.
+WEIGHTS = 400
+MIN_LEADS_PER_TRAIT = 20
 
 # The penalty on the weights: a normal prior with this precision, which more leads outweigh.
 PRIOR_PRECISION = 10.0
@@ -49,19 +52,23 @@ def lead_outcomes(activities: DataFrame) -> DataFrame:
 def fit_reply_model(leads: DataFrame) -> PipelineModel:
     """Learn from `lead_outcomes` whose two weeks are over."""
     # Laplace's rule: one featureless example of each outcome keeps the fit defined on any input.
-    smoothing = expected_keys(leads.sparkSession, replied=[0.0, 1.0]).withColumn("traits", F.array())
-    examples = leads.select("replied", _traits().alias("traits")).unionByName(smoothing)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
-    regression = LogisticRegression(
-        labelCol="replied", regParam=PRIOR_PRECISION / examples.count(), standardization=False
-    )
-    return PipelineModel([hashing, regression.fit(hashing.transform(examples))])
+    smoothing = expected_keys(leads.sparkSession, replied=[0.0, 1.0], traits=[[]])
+    with cached(leads.select("replied", _traits().alias("traits")).union(smoothing)) as examples:
+        encoding = CountVectorizerModel.from_vocabulary(
+            _common_traits(examples) or ["none"], "traits", "features", binary=True
+        )
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            labelCol="replied",
+            predictionCol="score",
+            regParam=PRIOR_PRECISION / examples.count(),
+        )
+        return PipelineModel([encoding, regression.fit(encoding.transform(examples))])
 
 
 def score_leads(model: PipelineModel, leads: DataFrame) -> DataFrame:
     """Add a `score` from 0 to 1 to rows with `email`, `first_email_sent` and `campaignname`."""
-    scored = model.transform(leads.withColumn("traits", _traits()))
-    return scored.select(*leads.columns, vector_to_array("probability")[1].alias("score"))
+    return model.transform(leads.withColumn("traits", _traits())).select(*leads.columns, "score")
 
 
 def ranking_quality(scored: DataFrame) -> dict:
@@ -82,13 +89,13 @@ def save_reply_model(
     """Store a model with its quality; it becomes the current one only once it is written whole."""
     name = f"model-{uuid4().hex}"
     model.save(f"{output_dir}/reply_model/{name}")
-    versions = Folder(spark, f"{output_dir}/reply_model", "json")
+    versions = Revisions(spark, f"{output_dir}/reply_model", "json")
     versions.add(versions.latest()[0] + 1, json.dumps({"model": name, "quality": quality}))
 
 
 def load_reply_model(spark: SparkSession, output_dir: str) -> tuple[PipelineModel, dict]:
     """The current stored model and its quality, for scoring later leads with `score_leads`."""
-    _, text = Folder(spark, f"{output_dir}/reply_model", "json").latest()
+    _, text = Revisions(spark, f"{output_dir}/reply_model", "json").latest()
     if text is None:
         raise FileNotFoundError(f"no reply model has been stored in {output_dir}")
     record = json.loads(text)
@@ -120,6 +127,12 @@ def reply_propensity(
     return scored.select("email", "first_email_sent", "score")
 
 
+def _common_traits(examples: DataFrame) -> list[str]:
+    counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    common = counts.where(F.col("count") >= MIN_LEADS_PER_TRAIT).orderBy(F.desc("count"), "trait")
+    return [row.trait for row in common.take(WEIGHTS)]
+
+
 def _traits() -> Column:
     address = normalised_address()
     mailbox = F.substring_index(address, "@", 1)

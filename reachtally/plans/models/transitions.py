@@ -8,33 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.equations import solve
-from reachtally.functions.outreach import is_type, present
-from reachtally.operators.joins import look_up
+from reachtally.functions.outreach import is_type
 from reachtally.operators.tally import total
-from reachtally.operators.timelines import with_next_value
+from reachtally.operators.timelines import path_steps
 from reachtally.rules import EMAIL_REPLIED, LI_REPLIED
 from reachtally.sources.tables import ACTIVITIES
 
 REPLY_TYPES = (EMAIL_REPLIED, LI_REPLIED)
 
-_PATH = ["campaignname", "leadid"]
-
 
 def count_transitions(activities: DataFrame) -> DataFrame:
     """Per campaign, how often each `type` is followed by each `next_type`, null being silence.
 
     A path is an enrolment's distinct activities by time and type, up to its first reply.
     """
-    steps = activities.where(present(*_PATH, "createdat", "type"))
-    position = F.struct("createdat", "type")
-    cuts = steps.where(is_type(*REPLY_TYPES)).groupBy(*_PATH).agg(F.min(position).alias("cut"))
-    paths = look_up(steps, cuts, _PATH, "left").where(F.isnull("cut") | (position <= F.col("cut")))
-    return (
-        with_next_value(paths, _PATH, "createdat", "type")
-        .where(~is_type(*REPLY_TYPES))
-        .groupBy("campaignname", "type", F.col("next_value").alias("next_type"))
-        .count()
-    )
+    enrolment = ["campaignname", "leadid"]
+    steps = path_steps(activities, enrolment, "createdat", "type", ends_path=is_type(*REPLY_TYPES))
+    return steps.groupBy("campaignname", "type", F.col("next_value").alias("next_type")).count()
 
 
 def reply_chances(transitions: DataFrame) -> DataFrame:
@@ -72,5 +62,5 @@ def reply_chances(transitions: DataFrame) -> DataFrame:
 
 
 def reply_chance_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give per campaign the chance that a lead whose latest activity has a given type will reply."""
+    """Give per campaign the chance that a lead will reply, by the type of its latest activity."""
     return reply_chances(count_transitions(ACTIVITIES.read(spark, data_dir)))

@@ -46,7 +46,7 @@ def audit_send_counts(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def audit_new_leads(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per week, new leads as `reported`, and as `normalised` when case and outer spaces are ignored."""
+    """Per week, new leads as `reported`, and as `normalised` without case and outer spaces."""
     normalised = F.col("normalised")
     lead = F.when(normalised, normalised_address()).otherwise(F.col("email")).alias("lead")
     leads = (
@@ -65,7 +65,9 @@ def audit_new_leads(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def send_count_audit(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def send_count_audit(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Show per week how repeats, midnight stamps, the zone and name case change the emails sent."""
     return audit_send_counts(ACTIVITIES.read(spark, data_dir), rules)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachtally.functions.dates import DAY, days_from
 from reachtally.functions.outreach import present
+from reachtally.operators.joins import look_up
 from reachtally.operators.snapshots import SEQUENCE_KEY, sequence_keys
 from reachtally.operators.tally import add_up, each_of, expected_keys
 from reachtally.plans.defaults import FIRST_RUN_DATE, LATEST_RUN_DATE
@@ -16,7 +17,9 @@ from reachtally.sources.tables import ACTIONS, SEQUENCES
 TOLERATED_LOSS_ONE_IN = 10
 
 
-def assess_snapshots(actions: DataFrame, sequences: DataFrame, first: date, last: date) -> DataFrame:
+def assess_snapshots(
+    actions: DataFrame, sequences: DataFrame, first: date, last: date
+) -> DataFrame:
     """One row per `run_date` from `first` through `last`, with the snapshots' sizes and `state`.
 
     The state is the first that applies of `missing` (either table has no rows), `short` (too many
@@ -59,10 +62,9 @@ def find_orphans(actions: DataFrame, sequences: DataFrame) -> DataFrame:
     A null `sequence_id` is always an orphan. `last_seen` is the latest earlier snapshot that did
     hold the sequence, which tells a deleted sequence from one that never existed.
     """
-    known = sequence_keys(sequences)
+    known = sequence_keys(sequences).select(*SEQUENCE_KEY).distinct()
     orphans = (
-        actions.where(present("updated_date"))
-        .join(known, SEQUENCE_KEY, "left_anti")
+        look_up(actions.where(present("updated_date")), known, SEQUENCE_KEY, "left_anti")
         .groupBy(*SEQUENCE_KEY)
         .agg(F.count("*").alias("action_rows"), F.count_distinct("lead_id").alias("leads"))
     )

@@ -43,8 +43,8 @@ def extract_actions(
     actions: DataFrame, sequences: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The selected accounts' actions in the run date's snapshot, each with its report week."""
-    selected = of_selected_accounts(snapshot(actions, run_date), snapshot(sequences, run_date), rules)
-    return selected.select(
+    current = snapshot(actions, run_date)
+    return of_selected_accounts(current, snapshot(sequences, run_date), rules).select(
         "action_id",
         "sequence_id",
         "lead_id",

@@ -1,15 +1,14 @@
-"""The wording of the daily and weekly messages, and their publication."""
+"""The wording of the daily and weekly messages."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import saturday_of, sunday_of
 from reachtally.rules import CAMPAIGN_NUMBERS, X_NUMBERS
-from reachtally.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -39,46 +38,26 @@ class Report:
     def render(self, numbers: DataFrame) -> DataFrame:
         """The seven numbers under this report's names, and their lines as `message`."""
         renamed = (F.col(number).alias(self.column(number)) for number in self.labels)
-        return numbers.select(*renamed, self._lines(self.labels).alias("message"))
+        lines = F.format_string("\n".join(map(self._line, self.labels)), *self.labels)
+        return numbers.select(*renamed, lines.alias("message"))
 
-    def publish(self, numbers: DataFrame, run_date: date, reports_dir: str) -> "Publication":
-        """Write the run date's message to `<reports_dir>/<name>/<run date>/`, whole or not at all.
+    def page(self, numbers: Row) -> str:
+        """The text to publish for one `run_date`: a heading, then a campaign and an X section."""
 
-        A rerun with other numbers adds the next numbered file; one with the same adds nothing.
-        """
-        heading = (
+        def section(names: Sequence[str]) -> str:
+            shown = (number for number in self.labels if number in names)
+            return "\n".join(self._line(number) % numbers[number] for number in shown)
+
+        run_date = numbers.run_date
+        return (
             f"{self.name.capitalize()} outreach report for {run_date} "
-            f"(week of {sunday_of(run_date)} to {saturday_of(run_date)})"
-        )
-        page = F.format_string(
-            "%s\n\nCampaigns:\n%s\n\nX:\n%s\n",
-            F.lit(heading),
-            self._lines(CAMPAIGN_NUMBERS),
-            self._lines(X_NUMBERS),
+            f"(week of {sunday_of(run_date)} to {saturday_of(run_date)})\n\n"
+            f"Campaigns:\n{section(CAMPAIGN_NUMBERS)}\n\n"
+            f"X:\n{section(X_NUMBERS)}\n"
         )
-        [(text,)] = numbers.where(F.col("run_date") == run_date).select(page).collect()
-        destination = Folder(numbers.sparkSession, f"{reports_dir}/{self.name}/{run_date}")
-        revision, published = destination.latest()
-        if is_new := text != published:
-            revision += 1
-            destination.add(revision, text)
-        return Publication(self.name, run_date, destination.path_of(revision), text, is_new)
-
-    def _lines(self, numbers: Iterable[str]) -> Column:
-        shown = [number for number in self.labels if number in numbers]
-        template = "\n".join(f"- {self.prefix} {self.labels[number]}: %d" for number in shown)
-        return F.format_string(template, *shown)
-
 
-@dataclass(frozen=True)
-class Publication:
-    """A message that is in its destination; `is_new` is false if an earlier run had put it there."""
-
-    report: str
-    run_date: date
-    path: str
-    text: str
-    is_new: bool
+    def _line(self, number: str) -> str:
+        return f"- {self.prefix} {self.labels[number]}: %d"
 
 
 # The labels of the two messages, in the order that readers see them.
@@ -110,3 +89,10 @@ WEEKLY = Report(
     weekdays=(0,),
 )
 REPORTS = (DAILY, WEEKLY)
+
+
+def due_reports(numbers: DataFrame) -> DataFrame:
+    """The numbers of each `run_date`, once for every `report` that is due on it."""
+    due = (F.when(F.weekday("run_date").isin(*report.weekdays), report.name) for report in REPORTS)
+    report = F.explode(F.array_compact(F.array(*due))).alias("report")
+    return numbers.select("run_date", report, *CAMPAIGN_NUMBERS, *X_NUMBERS)

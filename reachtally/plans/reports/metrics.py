@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import saturday_of
-from reachtally.operators.campaign_numbers import in_weeks_of, numbers_for_weeks_of, weekly_counts
+from reachtally.operators.campaign_numbers import numbers_for_weeks_of, of_weeks, weekly_counts
 from reachtally.operators.snapshots import x_numbers
 from reachtally.operators.tally import total
 from reachtally.plans.defaults import DAILY_RUN_DATE, WEEKLY_RUN_DATE
@@ -30,7 +30,7 @@ def campaign_metric(
     """
     dates = list(run_dates.values())
     if number in COUNTED_TYPES:
-        weeks = weekly_counts(activities.where(in_weeks_of(dates)), rules)
+        weeks = weekly_counts(of_weeks(activities, dates), rules)
     else:
         weeks = numbers_for_weeks_of(activities, dates, rules)
     return weeks.agg(

@@ -1,69 +1,21 @@
-"""The report jobs: check the sources, compute the numbers, publish, and only then signal success."""
+"""The report jobs: check the sources, compute the numbers, publish, and then signal success.
 
-import logging
-from collections.abc import Callable, Sequence
+With `first_sends_dir`, the output folder of `first_touch_incremental`, a job takes its new leads
+from the table stored there and does not search all history for first sends.
+"""
+
+from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reachtally.plans.defaults import DAILY_RUN_DATE, RUN_DATES, WEEKLY_RUN_DATE
 from reachtally.plans.loads.first_send_table import read_first_sends
-from reachtally.plans.reports.messages import DAILY, REPORTS, WEEKLY, Publication, Report
+from reachtally.plans.reports.messages import DAILY, WEEKLY, due_reports
 from reachtally.plans.reports.numbers import ReportSources, report_numbers
-from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, X_NUMBERS, Rules
-from reachtally.sources.workspace import materialise, output_folder
-
-log = logging.getLogger(__name__)
-
-OnPublished = Callable[[Publication], None]
-
-
-def log_publication(publication: Publication) -> None:
-    """The default success signal: a log line that names the published file."""
-    log.info("%s report for %s is at %s", publication.report, publication.run_date, publication.path)
-
-
-class ReportRun:
-    """Publishes the reports of some run dates from one computation of their numbers."""
-
-    def __init__(
-        self, plan: Callable[[], DataFrame], reports_dir: str, on_published: OnPublished
-    ) -> None:
-        self._plan = plan
-        self._reports_dir = reports_dir
-        self._on_published = on_published
-
-    @cached_property
-    def numbers(self) -> DataFrame:
-        """The numbers, fixed so that what is returned is what was published.
-
-        A failure is not remembered, so the next report tries again.
-        """
-        return materialise(self._plan())
-
-    def publish(self, report: Report, run_date: date) -> None:
-        """Publish one report and signal it; if it fails, log the error and raise it."""
-        try:
-            publication = report.publish(self.numbers, run_date, self._reports_dir)
-        except Exception:
-            log.exception("%s report for %s failed and was not published", report.name, run_date)
-            raise
-        self._on_published(publication)
-
-    def publish_due(self, run_dates: Sequence[date]) -> None:
-        """Publish every report due on these dates, and raise the failures once all were tried."""
-        failures = []
-        for run_date in run_dates:
-            for report in (report for report in REPORTS if report.is_due(run_date)):
-                try:
-                    self.publish(report, run_date)
-                except Exception as error:
-                    error.add_note(f"{report.name} report for {run_date}")
-                    failures.append(error)
-        if failures:
-            raise ExceptionGroup(f"reports failed, the first with: {failures[0]}", failures)
+from reachtally.plans.reports.publishing import OnPublished, Publisher, log_publication
+from reachtally.rules import DEFAULT_RULES, Rules
+from reachtally.sources.workspace import output_folder
 
 
 def daily_report(
@@ -76,13 +28,9 @@ def daily_report(
     rules: Rules = DEFAULT_RULES,
     on_published: OnPublished = log_publication,
 ) -> DataFrame:
-    """Publish the daily message: the seven outreach numbers of the run date's week so far.
-
-    With `first_sends_dir`, the output folder of `first_touch_incremental`, new leads come from the
-    table stored there and the report reads one week of the log in place of all history.
-    """
-    run = _run(spark, data_dir, [run_date], output_dir, first_sends_dir, rules, on_published)
-    run.publish(DAILY, run_date)
+    """Publish the daily message: the seven outreach numbers of the run date's week so far."""
+    run = _publisher(spark, data_dir, [run_date], output_dir, first_sends_dir, rules)
+    run.publish(DAILY, run_date, on_published)
     return DAILY.render(run.numbers)
 
 
@@ -98,10 +46,10 @@ def weekly_report(
 ) -> DataFrame:
     """Publish the weekly message: the seven numbers of the week that contains the run date.
 
-    On a Monday that week has only begun. To report a finished week, pass one of its days.
+    On a Monday that week has only begun; `closed_week_summary` covers the one just finished.
     """
-    run = _run(spark, data_dir, [run_date], output_dir, first_sends_dir, rules, on_published)
-    run.publish(WEEKLY, run_date)
+    run = _publisher(spark, data_dir, [run_date], output_dir, first_sends_dir, rules)
+    run.publish(WEEKLY, run_date, on_published)
     return WEEKLY.render(run.numbers)
 
 
@@ -120,24 +68,21 @@ def scheduled_monitoring(
     This is what a scheduler calls, usually with one date. Missed dates are not caught up unless
     they are passed. A failed report blocks no other. Returns one row per published report.
     """
-    run = _run(spark, data_dir, run_dates, output_dir, first_sends_dir, rules, on_published)
-    run.publish_due(sorted(set(run_dates)))
-    due = (F.when(F.weekday("run_date").isin(*report.weekdays), report.name) for report in REPORTS)
-    report = F.explode(F.array_compact(F.array(*due))).alias("report")
-    return run.numbers.select("run_date", report, *CAMPAIGN_NUMBERS, *X_NUMBERS)
+    run = _publisher(spark, data_dir, run_dates, output_dir, first_sends_dir, rules)
+    run.publish_due(run_dates, on_published)
+    return due_reports(run.numbers)
 
 
-def _run(
+def _publisher(
     spark: SparkSession,
     data_dir: str,
     run_dates: Sequence[date],
     output_dir: str | None,
     first_sends_dir: str | None,
     rules: Rules,
-    on_published: OnPublished,
-) -> ReportRun:
+) -> Publisher:
     def plan() -> DataFrame:
-        known = read_first_sends(spark, first_sends_dir, run_dates) if first_sends_dir else None
-        return report_numbers(ReportSources.read(spark, data_dir), run_dates, rules, known)
+        firsts = read_first_sends(spark, first_sends_dir, run_dates) if first_sends_dir else None
+        return report_numbers(ReportSources.read(spark, data_dir), run_dates, rules, firsts)
 
-    return ReportRun(plan, f"{output_folder(spark, output_dir)}/reports", on_published)
+    return Publisher(plan, output_folder(spark, output_dir))

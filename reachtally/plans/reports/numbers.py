@@ -10,7 +10,7 @@ from reachtally.functions.dates import week_ending
 from reachtally.operators.campaign_numbers import numbers_for_weeks_of
 from reachtally.operators.snapshots import x_numbers
 from reachtally.operators.tally import add_up, each_of, expected_keys
-from reachtally.rules import DEFAULT_RULES, Rules
+from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, Rules
 from reachtally.sources.tables import ACTIONS, ACTIVITIES, SEQUENCES
 
 
@@ -39,23 +39,30 @@ def report_numbers(
     sources: ReportSources,
     run_dates: Sequence[date],
     rules: Rules = DEFAULT_RULES,
-    known_first_sends: DataFrame | None = None,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per `run_date` with the seven numbers of its week; a count of nothing is 0.
 
     The campaign numbers cover the whole Sunday-to-Saturday week, days after the run date included.
-    The X numbers come from the run date's own snapshots. More dates add no scans.
+    The X numbers come from the run date's own snapshots. More dates add no scans. Stored first
+    sends can be passed as `firsts`.
     """
+    weeks = numbers_for_weeks_of(sources.activities, run_dates, rules, firsts)
+    x = x_numbers(sources.actions, sources.sequences, run_dates, rules)
+    return numbers_by_run_date(weeks, x, run_dates)
+
+
+def numbers_by_run_date(weeks: DataFrame, x: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each run date's campaign numbers, given by `week_ending`, beside its own X numbers."""
     run_dates = sorted(set(run_dates))
     campaigns = (
-        numbers_for_weeks_of(sources.activities, run_dates, rules, known_first_sends)
-        .withColumn("run_date", each_of(run_dates))
+        weeks.withColumn("run_date", each_of(run_dates))
         .where(week_ending("run_date") == F.col("week_ending"))
-        .drop("week_ending")
+        .select("run_date", *CAMPAIGN_NUMBERS)
     )
     return add_up(
         ["run_date"],
-        expected_keys(sources.spark, run_date=run_dates),
+        expected_keys(weeks.sparkSession, run_date=run_dates),
         campaigns,
-        x_numbers(sources.actions, sources.sequences, run_dates, rules),
+        x.where(F.col("run_date").isin(run_dates)),
     )

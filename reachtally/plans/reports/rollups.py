@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import (
+    in_weeks_of,
     is_midnight,
     saturday_of,
     since_rolling_cutoff,
@@ -18,7 +19,7 @@ from reachtally.functions.dates import (
     week_ending,
     week_ending_moment,
 )
-from reachtally.operators.campaign_numbers import WeekKey, in_weeks_of, weekly_numbers
+from reachtally.operators.campaign_numbers import WeekKey, weekly_numbers
 from reachtally.plans.defaults import DAILY_RUN_DATE
 from reachtally.plans.reports.messages import DAILY
 from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, Rules
@@ -39,7 +40,9 @@ def recent_weeks(
     return weekly_numbers(activities, rules, recent, week_key)
 
 
-def midnight_totals(activities: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def midnight_totals(
+    activities: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row with the week's numbers over midnight rows alone; all null if there is none."""
     history = activities.where(through_day("createdat", saturday_of(run_date)))
     week = weekly_numbers(history, rules, in_weeks_of([run_date]) & is_midnight("createdat"))

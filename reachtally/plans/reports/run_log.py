@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reachtally.functions.dates import saturday_of, sunday_of, through_day, wall_clock
 from reachtally.functions.outreach import is_tracked, type_counts
-from reachtally.operators.campaign_numbers import in_weeks_of
+from reachtally.operators.campaign_numbers import of_weeks
 from reachtally.operators.first_sends import dated_sends, first_is_tracked
 from reachtally.operators.snapshots import x_numbers
 from reachtally.operators.tally import add_up, each_of, expected_keys
@@ -38,7 +38,8 @@ def numbers_by_run(
         .where((loaded_at <= runs[-1]) & through_day("createdat", saturday_of(run_date)))
     )
     counts = (
-        seen.where(is_tracked(rules) & in_weeks_of([run_date]))
+        of_weeks(seen, [run_date])
+        .where(is_tracked(rules))
         .groupBy(F.greatest(loaded_at, runs[0]).alias("loaded_at"))
         .agg(*type_counts())
         .withColumn("run_at", each_of(runs))
@@ -88,7 +89,7 @@ class RunLog:
         self._table.replace_partitions(reports.withColumn("run_date", F.lit(run_date)), [run_date])
 
     def resume(self, run_date: date, until: time = time.max) -> list[time]:
-        """Carry out the day's runs up to `until` that are not stored yet, and return their times."""
+        """Carry out the day's runs up to `until` that are not stored yet; return their times."""
         stored = self.read(run_date).select("run_at").collect() if self._table.version else []
         finished = {row.run_at.time() for row in stored}
         pending = [at for at in RUN_TIMES if at <= until and at not in finished]

@@ -20,7 +20,9 @@ selected AS (
     )
 ),
 runs AS (
-    SELECT CAST(day AS DATE) AS run_date, CAST(day AS DATE) + CAST(6 - dayofweek(day) AS INTEGER) AS saturday
+    SELECT
+        CAST(day AS DATE) AS run_date,
+        CAST(day AS DATE) + CAST(6 - dayofweek(day) AS INTEGER) AS saturday
     FROM generate_series(DATE '2024-08-13', DATE '2024-08-21', INTERVAL 1 DAY) AS days(day)
 ),
 campaigns AS (

@@ -1,5 +1,6 @@
 """The codes that the source systems write, and the team's choice of what to report on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # Values of the activity log's `type` column.
@@ -14,7 +15,10 @@ LI_REPLIED = "linkedinReplied"
 
 # Values of the X actions' `action_type`, `status` and `trigger_type` columns.
 X_DIRECT_MESSAGE = "SEND_TWITTER_DM"
+X_PENDING = "PENDING"
 X_SUCCESS = "SUCCESS"
+X_FAILED = "FAILED"
+X_SKIPPED = "SKIPPED"
 X_REPLIED = "REPLIED"
 
 # The activity type behind each reported count. Completed invitations are reported as messages.
@@ -39,13 +43,13 @@ class Rules:
         local_zone: the zone of the activity log's wall-clock times.
     """
 
-    campaign_words: tuple[str, ...] = ("Web3", "Web2")
-    accounts: tuple[int, ...] = (411, 522)
+    campaign_words: Sequence[str] = ("Web3", "Web2")
+    accounts: Sequence[int] = (411, 522)
     local_zone: str = "America/Los_Angeles"
 
     def __post_init__(self) -> None:
         if isinstance(self.campaign_words, str) or not self.campaign_words:
-            raise ValueError("campaign_words must be a non-empty tuple of words")
+            raise ValueError("campaign_words must be a non-empty sequence of words")
 
 
 DEFAULT_RULES = Rules()

@@ -47,9 +47,9 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     return typed.withColumn("verdict", verdict).select(
         "delivery_id",
         "received_at",
-        "verdict",
-        F.when(~is_accepted(), F.col("payload")).alias("payload"),
         *(F.when(is_accepted(), F.col(column)).alias(column) for column in columns),
+        F.when(~is_accepted(), F.col("payload")).alias("payload"),
+        "verdict",
     )
 
 
@@ -61,3 +61,17 @@ def is_accepted() -> Column:
 def rejected_deliveries(parsed: DataFrame) -> DataFrame:
     """The parsed deliveries to quarantine, each with its whole payload and its verdict."""
     return parsed.where(~is_accepted()).select("delivery_id", "received_at", "verdict", "payload")
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each activity as its last usable delivery states it; `loaded_at` is when that came."""
+    values = [name for name in ACTIVITIES.columns if name not in ("activity_id", "loaded_at")]
+    latest = F.max(F.struct(F.col("received_at").alias("loaded_at"), "delivery_id", *values))
+    return (
+        parse_deliveries(deliveries)
+        .where(is_accepted())
+        .groupBy("activity_id")
+        .agg(latest.alias("latest"))
+        .select("activity_id", "latest.*")
+        .select(*ACTIVITIES.columns)
+    )

@@ -5,35 +5,47 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-class Folder:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    files, location = _resolve(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a path with wildcards."""
+    files, location = _resolve(spark, pattern)
+    return [entry.getPath().getName() for entry in files.globStatus(location)]
+
+
+class Revisions:
     """A folder of numbered text files, each of which appears whole or not at all.
 
-    The file with the highest number is the current one. Published messages and the commit records
-    of stored tables are kept this way, so that neither is ever overwritten.
+    The file with the highest number is the current one. Published messages, stored models and the
+    commit records of stored tables are kept this way, so that none is ever overwritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, suffix: str = "txt") -> None:
-        self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = "txt") -> None:
+        self._spark = spark
+        self._folder = folder
         self._suffix = suffix
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern))]
+    def path_of(self, number: int) -> str:
+        """The path of the file with this number."""
+        return f"{self._folder}/{number:09d}.{self._suffix}"
 
     def latest(self) -> tuple[int, str | None]:
         """The highest number and its file's text; `(0, None)` if there is no file yet."""
-        in_order = self._files.globStatus(self._child(f"{'[0-9]' * 9}.{self._suffix}"))
+        files, pattern = _resolve(self._spark, f"{self._folder}/{'[0-9]' * 9}.{self._suffix}")
+        in_order = files.globStatus(pattern)
         if not in_order:
             return 0, None
-        path = in_order[len(in_order) - 1].getPath()
-        stream = self._files.open(path)
+        newest = in_order[len(in_order) - 1].getPath()
+        stream = files.open(newest)
         try:
             text = bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-        return int(path.getName().partition(".")[0]), text
+        return int(newest.getName().partition(".")[0]), text
 
     def add(self, number: int, text: str) -> None:
         """Write `text` under a hidden name, then rename it to its number.
@@ -41,21 +53,18 @@ class Folder:
         Raises:
             FileExistsError: if another writer took the number first.
         """
-        draft, target = self._child(f"_draft-{uuid4().hex}"), self._numbered(number)
-        stream = self._files.create(draft, False)
+        files, draft = _resolve(self._spark, f"{self._folder}/_draft-{uuid4().hex}")
+        _, target = _resolve(self._spark, self.path_of(number))
+        stream = files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
-
-    def path_of(self, number: int) -> str:
-        """The path of the file with this number."""
-        return self._numbered(number).toString()
+        if files.exists(target) or not files.rename(draft, target):
+            raise FileExistsError(f"{self.path_of(number)} was written by another job")
 
-    def _numbered(self, number: int):
-        return self._child(f"{number:09d}.{self._suffix}")
 
-    def _child(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path for a location; PySpark has no file API of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

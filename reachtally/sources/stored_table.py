@@ -5,26 +5,27 @@ into itself. Here each change is an ordinary Parquet write to a new folder, foll
 commit record that lists the folders making up the table:
 
     <table>/write=<id>/[<partition column>=<value>/]part-*.parquet
-    <table>/_commits/000000001.json
+    <table>/commits/000000001.json
 
 A job that stops before its commit leaves the previous table as it was. No file is ever changed or
 removed, so a DataFrame keeps showing the version it was read from. One job writes at a time.
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachtally.sources.files import Folder
+from reachtally.operators.joins import look_up
+from reachtally.sources.files import Revisions, names_matching
 from reachtally.sources.workspace import output_folder
 
+Dates = Iterable[date | None]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,15 +37,14 @@ class _Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batch_id: int = -1
-    batch_folders: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at `path`, optionally split by the calendar column `partition_by`.
+    """The table at `path`, optionally split by the date column `partition_by`.
 
-    The writing methods take the `batch_id` of a stream. A batch that the table already includes
-    is skipped, which makes a batch replayed after a stop count once.
+    A stream passes its `batch_id` when it writes. A batch that the table already includes is
+    skipped, which makes a batch replayed after a stop count once.
     """
 
     spark: SparkSession
@@ -56,80 +56,73 @@ class StoredTable:
         """The number of changes committed so far; 0 if the table does not exist yet."""
         return self._current().version
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Dates | None = None) -> DataFrame:
         """The current rows. With `partitions`, no other partition's files are even listed."""
         current = self._current()
         if not current.version:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         folders = current.folders
         if partitions is not None:
-            folders = list(filter(_is_among(partitions), folders))
-        return self._read(current.schema, folders)
+            folders = filter(_is_among(partitions), folders)
+        schema = StructType.fromJson(current.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+    def partitions_of(self, rows: DataFrame) -> list[date | None]:
         """The partitions that `rows` belong to: at most one value per calendar day."""
-        values = rows.select(self.partition_by).distinct()
-        return [row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()]
-
-    def rows_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions of `rows`; none if the table does not exist yet."""
-        if not self.version:
-            return rows.limit(0)
-        return self.read(self.partitions_of(rows) if self.partition_by else None)
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._commit(rows, lambda folder: True, batch_id)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._commit(rows, lambda folder: True, batch_id)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, batch_id: int | None = None
-    ) -> DataFrame:
+        self, rows: DataFrame, partitions: Dates, batch_id: int | None = None
+    ) -> None:
         """Put `rows` in the place of these partitions, leaving the others' files untouched."""
-        return self._commit(rows, _is_among(partitions), batch_id)
+        self._commit(rows, _is_among(partitions), batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add `rows` and return them as stored; for a replayed batch, the rows it added then."""
-        return self._commit(rows, lambda folder: False, batch_id)
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to the table."""
+        self._commit(rows, lambda folder: False, None)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], moved_from: Iterable = ()) -> None:
-        """Let `rows` replace all stored rows with the same non-null keys.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], moved_from: Dates = ()) -> None:
+        """Let `rows` replace all rows of a split table that have the same non-null keys.
 
         Only the partitions of `rows` are rewritten, and those that their keys are `moved_from`.
-        Nothing is committed if there are none. `rows` are read more than once, so cache costly ones.
+        Nothing is committed if there are none. `rows` are read more than once; cache costly ones.
         """
-        if not self.version:
-            self.replace(rows)
-        elif partitions := {*self.partitions_of(rows), *moved_from}:
-            others = self.read(partitions).join(rows, list(keys), "left_anti")
+        if partitions := {*self.partitions_of(rows), *moved_from}:
+            others = look_up(self.read(partitions), rows.select(*keys), keys, "left_anti")
             self.replace_partitions(rows.unionByName(others), partitions)
 
-    def compact(self, max_folders: int) -> None:
-        """Rewrite each partition that appends have spread over more than `max_folders` folders."""
-        spread = Counter(map(_partition_of, self._current().folders))
-        if crowded := [value for value, folders in spread.items() if folders > max_folders]:
-            self.replace_partitions(self.read(crowded), crowded)
+    def unused_folders(self) -> list[str]:
+        """The folders that the current version does not read, for a retention job to clear."""
+        used = {folder.partition("/")[0] for folder in self._current().folders}
+        written = names_matching(self.spark, f"{self.path}/write=*")
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
     def _commit(
         self, rows: DataFrame, supersedes: Callable[[str], bool], batch_id: int | None
-    ) -> DataFrame:
+    ) -> None:
         current = self._current()
+        if batch_id == current.batch_id:
+            # A stream saves its state only while its batch is being computed.
+            rows.write.format("noop").mode("append").save()
+            return
         if batch_id is not None and batch_id < current.batch_id:
             raise ValueError(
                 f"{self.path} includes batch {current.batch_id} but was given batch {batch_id}: "
                 "the stream's checkpoint does not belong to this table"
             )
-        if batch_id == current.batch_id:
-            return self._read(current.schema, current.batch_folders)
-        written = self._write(rows)
+        kept = [folder for folder in current.folders if not supersedes(folder)]
         commit = _Commit(
             version=current.version + 1,
             schema=rows.schema.jsonValue(),
-            folders=[folder for folder in current.folders if not supersedes(folder)] + written,
+            folders=kept + self._write(rows),
             batch_id=current.batch_id if batch_id is None else batch_id,
-            batch_folders=current.batch_folders if batch_id is None else written,
         )
         self._commits().add(commit.version, json.dumps(asdict(commit)))
-        return self._read(commit.schema, written)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={uuid4().hex}"
@@ -138,21 +131,17 @@ class StoredTable:
             rows.write.parquet(target)
             return [folder]
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        rows.hint("rebalance", self.partition_by).write.parquet(target, partitionBy=self.partition_by)
-        partitions = Folder(self.spark, target).names(f"{self.partition_by}=*")
+        balanced = rows.hint("rebalance", self.partition_by)
+        balanced.write.partitionBy(self.partition_by).parquet(target)
+        partitions = names_matching(self.spark, f"{target}/{self.partition_by}=*")
         return [f"{folder}/{partition}" for partition in partitions]
 
-    def _read(self, schema: dict, folders: Sequence[str]) -> DataFrame:
-        columns = StructType.fromJson(schema)
-        reader = self.spark.read.schema(columns).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*columns.names)
-
     def _current(self) -> _Commit:
         _, record = self._commits().latest()
         return _Commit(**json.loads(record)) if record else _Commit()
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_commits", "json")
+    def _commits(self) -> Revisions:
+        return Revisions(self.spark, f"{self.path}/commits", "json")
 
 
 def job_table(
@@ -162,11 +151,6 @@ def job_table(
     return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", partition_by)
 
 
-def _partition_of(folder: str) -> str:
-    """The partition value in a folder's name; empty in a table that is not split."""
-    return unquote(folder.partition("/")[2].partition("=")[2])
-
-
-def _is_among(partitions: Iterable) -> Callable[[str], bool]:
+def _is_among(partitions: Dates) -> Callable[[str], bool]:
     values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return lambda folder: _partition_of(folder) in values
+    return lambda folder: folder.rpartition("=")[2] in values

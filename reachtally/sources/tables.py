@@ -1,9 +1,11 @@
 """The four source tables: their declared schemas, and readers that enforce them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachtally.sources.files import is_folder
+
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
@@ -13,11 +15,18 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table's name, its columns with their types, and the columns that the reports read."""
+    """The declaration of a source table.
+
+    Attributes:
+        columns: each column with its type.
+        report_columns: the columns that the reports read.
+        split_by: a further date column, by which the table's files may be split.
+    """
 
     name: str
     columns: dict[str, str]
     report_columns: tuple[str, ...] = ()
+    split_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -27,7 +36,7 @@ class SourceTable:
     def for_reports(self, *further: str) -> "SourceTable":
         """The same table, declared with only the reports' columns and any `further` ones."""
         kept = {column: self.columns[column] for column in (*self.report_columns, *further)}
-        return SourceTable(self.name, kept, self.report_columns)
+        return replace(self, columns=kept)
 
     def check(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, matched ignoring case; other columns are left out.
@@ -36,15 +45,17 @@ class SourceTable:
             SchemaError: naming the table and every column that is missing or mistyped.
         """
         found = {column.lower(): (column, kind) for column, kind in rows.dtypes}
+        declared = self.columns | ({self.split_by: "date"} if self.split_by in found else {})
         problems = []
-        for column, kind in self.columns.items():
+        for column, kind in declared.items():
             if column not in found:
                 problems.append(f"{self.name}.{column} is missing")
             elif found[column][1] != kind:
                 problems.append(f"{self.name}.{column} is {found[column][1]}, expected {kind}")
         if problems:
             raise SchemaError("; ".join(problems))
-        return rows.selectExpr(*(f"`{found[column][0]}` AS {column}" for column in self.columns))
+        renamed = {found[column][0]: column for column in declared if found[column][0] != column}
+        return rows.withColumnsRenamed(renamed).select(*declared)
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in `data_dir`, as one Parquet file or a folder of them."""
@@ -57,8 +68,14 @@ class SourceTable:
     def stream(
         self, spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES
     ) -> DataFrame:
-        """The table's files as they arrive, in batches of about `batch_bytes` at most."""
+        """The table's files as they arrive, in batches of about `batch_bytes` at most.
+
+        The files that are there are checked first, as a stream reads a missing column as nulls.
+        """
+        self.read(spark, data_dir)
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        if is_folder(spark, self.path(data_dir)):
+            return reader.parquet(self.path(data_dir))
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
@@ -77,6 +94,7 @@ ACTIVITIES = SourceTable(
         "loaded_at": "timestamp_ntz",
     },
     report_columns=("createdat", "type", "email", "campaignname"),
+    split_by="week_ending",
 )
 
 ACTIONS = SourceTable(

@@ -1,10 +1,9 @@
 """Streaming jobs that keep stored tables current as source files arrive.
 
 Rows can be weeks late and must still count, and some are dated far ahead, so no job has a
-watermark. State that would therefore never expire is kept in stored tables, most of them split by
-date, and not in the executors. Every table commits once per batch, so a job can be stopped at any
-point and started again with the same `output_dir`.
+watermark. Their state therefore never expires, and is kept on disk in RocksDB. A job can be stopped
+at any point and started again with the same `output_dir`.
 
-Without `every`, an entry point handles the files that are there and returns its table. With it,
-such as `every="5 minutes"`, it keeps running.
+Without `every`, an entry point handles the files that are new since its last call and returns its
+table. With it, such as `every="5 minutes"`, it keeps running.
 """

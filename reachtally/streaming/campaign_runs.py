@@ -12,7 +12,7 @@ from reachtally.rules import DEFAULT_RULES, EMAIL_SENT, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES, DEFAULT_BATCH_BYTES
 from reachtally.sources.workspace import cached
-from reachtally.streaming.batches import COMPACT_AFTER, run_stream
+from reachtally.streaming.running import each_batch, run_streams
 
 
 def sending_days(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,9 +57,9 @@ def update_runs(runs: StoredTable, rules: Rules, batch: DataFrame, batch_id: int
     touches are rewritten.
     """
     last_week = week_ending("ended_at").alias("last_week")
-    arrived = merge_runs(sending_days(batch, rules))
+    arrived = merge_runs(sending_days(batch, rules)).select("*", last_week)
     if not runs.version:
-        runs.replace(arrived.select("*", last_week), batch_id)
+        runs.replace(arrived, batch_id)
         return
     with cached(arrived):
         stored = runs.read()
@@ -68,10 +68,9 @@ def update_runs(runs: StoredTable, rules: Rules, batch: DataFrame, batch_id: int
             & (stored.started_at <= arrived.ended_at + F.lit(DAY))
             & (arrived.started_at <= stored.ended_at + F.lit(DAY))
         )
-        weeks = runs.partitions_of(stored.join(arrived, touches, "left_semi"))
-        merged = merge_runs(arrived.unionByName(runs.read(weeks).drop("last_week")))
+        weeks = runs.partitions_of(stored.join(arrived, touches, "left_semi").union(arrived))
+        merged = merge_runs(runs.read(weeks).union(arrived))
         runs.replace_partitions(merged.select("*", last_week), weeks, batch_id)
-    runs.compact(COMPACT_AFTER)
 
 
 def stream_campaign_runs(
@@ -86,4 +85,6 @@ def stream_campaign_runs(
     """Keep a table of each tracked campaign's sending runs, which a gap of over 24 hours ends."""
     runs = job_table(spark, output_dir, "live_campaign_runs", partition_by="last_week")
     activities = ACTIVITIES.stream(spark, data_dir, batch_bytes)
-    return run_stream(activities, partial(update_runs, runs, rules), runs, every).drop("last_week")
+    update = partial(update_runs, runs, rules)
+    run_streams(spark, [each_batch(activities, "append", update, runs)], every)
+    return runs.read().drop("last_week")

@@ -1,50 +1,42 @@
-"""Hourly activity counts straight from the raw feed."""
+"""Hourly activity counts straight from the raw feed.
 
-from functools import partial
+One stream parses each payload once and stores it under its verdict, so that the folders other than
+`verdict=ok` are the quarantine, with whole payloads. A second stream counts the accepted rows.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from reachtally.functions.dates import hour_start, week_ending
+from reachtally.functions.dates import hour_start
 from reachtally.functions.outreach import is_tracked, present
-from reachtally.operators.tally import stack
+from reachtally.operators.tally import add_up
 from reachtally.rules import DEFAULT_RULES, Rules
-from reachtally.sources.deliveries import is_accepted, parse_deliveries, rejected_deliveries
-from reachtally.sources.stored_table import StoredTable, job_table
+from reachtally.sources.deliveries import is_accepted, parse_deliveries
+from reachtally.sources.stored_table import job_table
 from reachtally.sources.tables import DEFAULT_BATCH_BYTES, DELIVERIES
-from reachtally.sources.workspace import cached, output_folder
-from reachtally.streaming.batches import add_counts, append_batch, remember, run_stream
+from reachtally.sources.workspace import output_folder
+from reachtally.streaming.running import first_arrivals, rows_into, run_streams, totals_into
 
 _HOUR_KEY = ["hour_start", "type"]
 
 
-def update_delivery_counts(
-    quarantine: StoredTable,
-    counted: StoredTable,
-    hours: StoredTable,
-    rules: Rules,
-    batch: DataFrame,
-    batch_id: int,
-) -> None:
-    """Quarantine a batch's bad deliveries, and add its tracked ones to the hourly counts.
+def hourly_counts(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per hour and type, the accepted deliveries of tracked campaigns.
 
     `deliveries` counts retries too. `activities` counts an id once per hour and type, however
     long after the first delivery a retry comes.
     """
-    with cached(parse_deliveries(batch).drop("email", "leadid", "sequencestep", "detail")) as parsed:
-        append_batch(quarantine, rejected_deliveries(parsed), batch_id)
-        kept = parsed.where(is_accepted() & is_tracked(rules) & present("type")).select(
-            week_ending("createdat").alias("week_ending"),
-            hour_start("createdat").alias("hour_start"),
-            "type",
-            "activity_id",
-        )
-        unseen = remember(counted, kept, batch_id)
-        counts = stack(
-            kept.groupBy(*_HOUR_KEY).agg(F.count("*").alias("deliveries")),
-            unseen.groupBy(*_HOUR_KEY).agg(F.count("*").alias("activities")),
-        )
-        add_counts(hours, _HOUR_KEY, counts, batch_id)
+    kept = parsed.where(is_accepted() & is_tracked(rules) & present("type")).select(
+        hour_start("createdat").alias("hour_start"), "type", "activity_id"
+    )
+    return add_up(
+        _HOUR_KEY,
+        kept.select(*_HOUR_KEY, F.lit(1).alias("deliveries")),
+        first_arrivals(kept).select(*_HOUR_KEY, F.lit(1).alias("activities")),
+    )
 
 
 def stream_delivery_counts(
@@ -58,8 +50,18 @@ def stream_delivery_counts(
 ) -> DataFrame:
     """Count tracked activities per hour from the feed, retries once and bad deliveries aside."""
     output_dir = output_folder(spark, output_dir)
-    quarantine = job_table(spark, output_dir, "live_quarantine")
-    counted = job_table(spark, output_dir, "counted_deliveries", partition_by="week_ending")
+    by_verdict = f"{output_dir}/live_deliveries"
     hours = job_table(spark, output_dir, "live_hourly_counts")
-    update = partial(update_delivery_counts, quarantine, counted, hours, rules)
-    return run_stream(DELIVERIES.stream(spark, data_dir, batch_bytes), update, hours, every)
+    parsed = parse_deliveries(DELIVERIES.stream(spark, data_dir, batch_bytes))
+
+    def streams() -> Iterator[DataStreamWriter]:
+        yield rows_into(parsed, by_verdict).partitionBy("verdict")
+        # The folder can be read only once the first stream has started.
+        stored = spark.readStream.schema(parsed.schema).option("maxBytesPerTrigger", batch_bytes)
+        yield totals_into(hourly_counts(stored.parquet(by_verdict), rules), hours)
+
+    run_streams(spark, streams(), every)
+    if not hours.version:
+        # An empty feed gives the second stream no batch.
+        hours.replace(hourly_counts(spark.createDataFrame([], parsed.schema), rules))
+    return hours.read()

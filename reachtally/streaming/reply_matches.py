@@ -1,60 +1,44 @@
 """Replies matched to the recent emails of their enrolment, whichever of the two arrives first."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachtally.functions.dates import WEEK, day_of, week_ending
+from reachtally.functions.dates import WEEK, week_ending
 from reachtally.functions.outreach import is_type, present
 from reachtally.operators.tally import each_of
 from reachtally.rules import EMAIL_REPLIED, EMAIL_SENT
-from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES, DEFAULT_BATCH_BYTES
 from reachtally.sources.workspace import output_folder
-from reachtally.streaming.batches import append_batch, remember, run_stream
+from reachtally.streaming.running import first_arrivals, rows_into, run_streams
+
+# A week of an enrolment's sends is spread over this many keys. A change needs a new checkpoint.
+SEND_SALTS = 4
 
 
-def match_replies(sends: DataFrame, replies: DataFrame) -> DataFrame:
+def match_replies(activities: DataFrame) -> DataFrame:
     """Each send with each reply of the same `leadid` from 0 to 168 hours after it, inclusive.
 
-    The join is on the day of the send too, so a busy enrolment is spread over its days and a reply
-    is compared only with the sends of the eight days that it can match.
+    The join is also on the week of the send and on a salt. So a busy enrolment is spread over many
+    tasks, and a reply meets only the sends of its own week and the week before.
     """
-    sent = sends.where(is_type(EMAIL_SENT)).select(
-        "leadid",
-        F.col("activity_id").alias("send_id"),
-        F.col("createdat").alias("sent_at"),
-        day_of("createdat").alias("send_day"),
-    )
-    days = (F.date_sub(day_of("createdat"), back) for back in range(WEEK.days + 1))
-    replied = replies.where(is_type(EMAIL_REPLIED)).select(
-        "leadid",
-        F.col("activity_id").alias("reply_id"),
-        F.col("createdat").alias("replied_at"),
-        each_of(days).alias("send_day"),
-    )
-    in_time = F.col("replied_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(WEEK))
-    return sent.join(replied, ["leadid", "send_day"]).where(in_time).drop("send_day")
 
+    def distinct_events(activity_type: str, *names: str) -> DataFrame:
+        events = activities.where(is_type(activity_type) & present("leadid", "createdat"))
+        return first_arrivals(events.select("leadid", "activity_id", "createdat").toDF(*names))
 
-def update_matches(
-    events: StoredTable, matches: StoredTable, batch: DataFrame, batch_id: int
-) -> None:
-    """Store a batch's unseen sends and replies, and append the matches that they complete.
-
-    A match is made in the batch that brings the later of its two rows, and so exactly once. Only
-    the stored weeks next to those of the new rows are read.
-    """
-    arrived = batch.where(is_type(EMAIL_SENT, EMAIL_REPLIED) & present("leadid", "createdat")).select(
-        "leadid", "activity_id", "createdat", "type", week_ending("createdat").alias("week_ending")
+    sends = (
+        distinct_events(EMAIL_SENT, "leadid", "send_id", "sent_at")
+        .withColumn("week", week_ending("sent_at"))
+        .withColumn("salt", F.pmod(F.hash("send_id", "sent_at"), F.lit(SEND_SALTS)))
     )
-    new = remember(events, arrived, batch_id)
-    adjacent = each_of(F.date_add("week_ending", days) for days in (-7, 0, 7))
-    nearby = events.rows_beside(new.select(adjacent.alias("week_ending")))
-    earlier_replies = nearby.join(new.where(is_type(EMAIL_REPLIED)), new.columns, "left_anti")
-    completed = match_replies(nearby, new).unionByName(match_replies(new, earlier_replies))
-    append_batch(matches, completed, batch_id)
+    reply_week = week_ending("replied_at")
+    replies = (
+        distinct_events(EMAIL_REPLIED, "leadid", "reply_id", "replied_at")
+        .withColumn("week", each_of([reply_week, F.date_sub(reply_week, WEEK.days)]))
+        .withColumn("salt", each_of(range(SEND_SALTS)))
+    )
+    in_time = F.col("replied_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(WEEK))
+    return sends.join(replies, ["leadid", "week", "salt"]).where(in_time).drop("week", "salt")
 
 
 def stream_reply_matches(
@@ -66,8 +50,7 @@ def stream_reply_matches(
     batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Match replies to their enrolment's emails of the seven days before, as both arrive."""
-    output_dir = output_folder(spark, output_dir)
-    events = job_table(spark, output_dir, "matchable_events", partition_by="week_ending")
-    matches = job_table(spark, output_dir, "live_reply_matches")
-    update = partial(update_matches, events, matches)
-    return run_stream(ACTIVITIES.stream(spark, data_dir, batch_bytes), update, matches, every)
+    path = f"{output_folder(spark, output_dir)}/live_reply_matches"
+    matches = match_replies(ACTIVITIES.stream(spark, data_dir, batch_bytes))
+    run_streams(spark, [rows_into(matches, path)], every)
+    return spark.read.schema(matches.schema).parquet(path)

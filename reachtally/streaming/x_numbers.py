@@ -3,43 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachtally.operators.snapshots import (
-    in_snapshot_week,
-    lead_flags,
-    of_selected_accounts,
-    snapshot,
-)
-from reachtally.operators.tally import stack
-from reachtally.rules import DEFAULT_RULES, Rules
-from reachtally.sources.stored_table import StoredTable, job_table
+from reachtally.functions.outreach import is_direct_message, is_response
+from reachtally.operators.joins import stream_semi_join
+from reachtally.operators.snapshots import in_snapshot_week, selected_keys
+from reachtally.rules import DEFAULT_RULES, X_NUMBERS, Rules
+from reachtally.sources.stored_table import job_table
 from reachtally.sources.tables import ACTIONS, DEFAULT_BATCH_BYTES, SEQUENCES
-from reachtally.sources.workspace import cached, output_folder
-from reachtally.streaming.batches import add_counts, remember, run_stream
+from reachtally.streaming.running import first_arrivals, run_streams, totals_into
 
 
-def update_x_numbers(
-    counted: StoredTable,
-    numbers: StoredTable,
-    sequences: DataFrame,
-    rules: Rules,
-    batch: DataFrame,
-    batch_id: int,
-) -> None:
-    """Add to each snapshot's numbers the leads of a batch that were not `counted` for it before."""
-    current = batch.where(in_snapshot_week())
-    dates = [F.lit(day).cast("date") for day in counted.partitions_of(current)]
-    kept = of_selected_accounts(current, snapshot(sequences, *dates), rules)
-    with cached(lead_flags(kept, "updated_date")) as leads:
-        roles = leads.unpivot(["updated_date", "lead_id"], ["messaged", "responded"], "role", "holds")
-        counts = (
-            remember(counted, roles.where("holds").drop("holds"), batch_id)
-            .groupBy("updated_date")
-            .agg(
-                F.count_if(F.col("role") == "messaged").alias("unique_x_dms"),
-                F.count_if(F.col("role") == "responded").alias("x_responses"),
-            )
+def running_x_numbers(
+    actions: DataFrame, sequences: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per snapshot with a selected action in its week, the distinct leads behind each X number.
+
+    The state is one row per snapshot, number and lead.
+    """
+    lead = F.col("lead_id")
+    leads = (
+        stream_semi_join(actions.where(in_snapshot_week()), selected_keys(sequences, rules))
+        .select(
+            "updated_date",
+            F.when(is_direct_message(), lead).alias("unique_x_dms"),
+            F.when(is_response(), lead).alias("x_responses"),
         )
-        add_counts(numbers, ["updated_date"], stack(counts, leads.select("updated_date")), batch_id)
+        .unpivot("updated_date", X_NUMBERS, "number", "lead_id")
+    )
+    counts = (F.count(F.when(F.col("number") == name, lead)).alias(name) for name in X_NUMBERS)
+    return first_arrivals(leads).groupBy("updated_date").agg(*counts)
 
 
 def stream_x_metrics(
@@ -47,19 +38,16 @@ def stream_x_metrics(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    every: str | None = None,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep a table of each snapshot's exact X numbers current as its actions stream in.
 
-    The sequences are read anew for every batch, and must be there before the day's actions.
+    A running stream would never see a new day's sequences, so this job is called again and again
+    instead. A day's sequences must be in place before its actions are.
     """
-    output_dir = output_folder(spark, output_dir)
-    counted = job_table(spark, output_dir, "counted_x_leads", partition_by="updated_date")
-    numbers = job_table(spark, output_dir, "live_x_numbers")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        update_x_numbers(counted, numbers, SEQUENCES.read(spark, data_dir), rules, batch, batch_id)
-
-    return run_stream(ACTIONS.stream(spark, data_dir, batch_bytes), update, numbers, every)
+    actions = ACTIONS.stream(spark, data_dir, batch_bytes)
+    numbers = running_x_numbers(actions, SEQUENCES.read(spark, data_dir), rules)
+    table = job_table(spark, output_dir, "live_x_numbers")
+    run_streams(spark, [totals_into(numbers, table)])
+    return table.read()
