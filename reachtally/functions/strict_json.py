@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -17,19 +17,21 @@ _WALL_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 def parse_object(text: Column, members: Iterable[str]) -> Column:
     """The named top-level members as a struct of variants; null unless `text` is one JSON object.
 
-    Spark's parsers stop after the first value and ignore whatever follows. So the text is put in
-    an envelope that closes with the text's own hash, which the parser reaches only by reading the
-    text to its end.
+    Spark's parsers stop after the first value and ignore whatever follows. So the text is put in a
+    map between two keys made of its own hash, which it cannot forge. The map has exactly those keys
+    only if the text is a single value.
     """
     body = StructType([StructField(name, VariantType()) for name in members])
-    envelope = StructType().add("body", body).add("seal", "long").add("malformed", "string")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = StructType().add("map", MapType(StringType(), body)).add("malformed", "string")
+    seals = [F.concat(F.lit(end), F.xxhash64(text).cast("string")) for end in ("start", "end")]
+    sealed = F.concat(
+        F.lit('{"map":{"'), seals[0], F.lit('":'), text, F.lit(',"'), seals[1], F.lit('":null}}')
+    )
     intact = F.filter(
         F.array(F.from_json(sealed, envelope, _STANDARD_JSON)),
-        lambda parsed: parsed["malformed"].isNull() & (parsed["seal"] == seal),
+        lambda read: read["malformed"].isNull() & (F.map_keys(read["map"]) == F.array(*seals)),
     )
-    return F.get(intact, 0)["body"]
+    return F.get(F.map_values(F.get(intact, 0)["map"]), 0)
 
 
 def as_text(member: Column) -> Column:

@@ -30,13 +30,13 @@ def look_up(
 def stream_semi_join(
     stream: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """The rows of a stream that match a row of the fixed table `keys` in all of its columns.
+    """The rows of a stream that match one of the distinct rows of the fixed table `keys`.
 
     A stream with state runs without adaptive execution, so the table is measured here instead.
     """
     size = keys.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size <= broadcast_bytes:
         return stream.join(F.broadcast(keys), keys.columns, "left_semi")
-    salted = stream.withColumn("_salt", (F.monotonically_increasing_id() % SALTS).cast("int"))
-    copies = keys.distinct().withColumn("_salt", each_of(range(SALTS))).hint("merge")
+    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = keys.withColumn("_salt", each_of(range(SALTS))).hint("merge")
     return salted.join(copies, copies.columns, "left_semi").drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reachtally.functions.dates import in_weeks_of, week_ending
 from reachtally.functions.outreach import is_direct_message, is_response, present
+from reachtally.operators.joins import look_up
 from reachtally.rules import X_NUMBERS, Rules
 
 SEQUENCE_KEY = ["updated_date", "sequence_id"]
@@ -29,14 +30,14 @@ def sequence_keys(sequences: DataFrame) -> DataFrame:
 
 
 def selected_keys(sequences: DataFrame, rules: Rules) -> DataFrame:
-    """The `updated_date` and `sequence_id` of each sequence row that a selected account owns."""
+    """The distinct `updated_date` and `sequence_id` of the sequences of the selected accounts."""
     is_selected = F.col("twitter_oauth_id").isin(list(rules.accounts))
-    return sequence_keys(sequences).where(is_selected).select(*SEQUENCE_KEY)
+    return sequence_keys(sequences).where(is_selected).select(*SEQUENCE_KEY).distinct()
 
 
 def of_selected_accounts(actions: DataFrame, sequences: DataFrame, rules: Rules) -> DataFrame:
     """The actions whose sequence a selected account owns; repeated sequences multiply nothing."""
-    return actions.join(selected_keys(sequences, rules), SEQUENCE_KEY, "left_semi")
+    return look_up(actions, selected_keys(sequences, rules), SEQUENCE_KEY, "left_semi")
 
 
 def with_accounts(actions: DataFrame, sequences: DataFrame) -> DataFrame:

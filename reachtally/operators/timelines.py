@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from reachtally.functions.dates import epoch_seconds, minute_number
 from reachtally.functions.outreach import present
 from reachtally.operators.busy_keys import BUSY_ROWS, by_key_size
-from reachtally.operators.joins import look_up
 from reachtally.operators.tally import stack
 
 
@@ -69,30 +68,30 @@ def path_steps(
     """
     columns = [*keys, time, value]
 
-    def whole(events: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(time, value)
+    def follow(steps: DataFrame, *path: str) -> DataFrame:
+        in_order = Window.partitionBy(*path).orderBy(time, value)
         return (
-            events.repartition(*keys)
-            .distinct()
-            .withColumn("next_value", F.lead(value).over(in_order))
+            steps.withColumn("next_value", F.lead(value).over(in_order))
             .withColumn("_ended", F.bool_or(ends_path).over(in_order))
             .where(~F.col("_ended"))
-            .drop("_ended")
         )
 
+    def whole(events: DataFrame) -> DataFrame:
+        return follow(events.repartition(*keys).distinct(), *keys).select(*columns, "next_value")
+
     def by_minute(events: DataFrame) -> DataFrame:
-        position, end = F.struct(time, value), F.col("_end")
-        ends = events.where(ends_path).groupBy(*keys).agg(F.min(position).alias("_end"))
-        steps = look_up(events, ends, keys, "left").where(end.isNull() | (position <= end))
-        in_order = Window.partitionBy(*keys, "_minute").orderBy(time, value)
-        local = _with_minute(steps.select(*columns).distinct(), time).withColumns(
-            {"_next": F.lead(value).over(in_order), "_opening": F.first(value).over(in_order)}
+        steps = _with_minute(events.distinct(), time)
+        opening = F.min(F.struct(time, value))[value]
+        minutes = (
+            steps.groupBy(*keys, "_minute")
+            .agg(opening.alias("_opening"), F.bool_or(ends_path).alias("_ends"))
+            .withColumn("_next_opening", F.lead("_opening").over(_minutes(*keys)))
+            .withColumn("_earlier_ends", F.count_if("_ends").over(_earlier_minutes(*keys)))
+            .where(F.col("_earlier_ends") == 0)
+        )
+        return follow(steps.join(minutes, [*keys, "_minute"]), *keys, "_minute").select(
+            *columns, F.coalesce("next_value", "_next_opening").alias("next_value")
         )
-        # Only each minute's last event needs the next minute. The others stay within their own.
-        own_minute = F.when(present("_next"), F.col("_minute"))
-        minute_ends = Window.partitionBy(*keys, own_minute).orderBy("_minute")
-        following = F.coalesce("_next", F.lead("_opening").over(minute_ends))
-        return local.select(*columns, following.alias("next_value")).where(~ends_path)
 
     complete = events.where(present(*columns)).select(*columns)
     return by_key_size(complete, keys, whole, by_minute, busy_rows)
@@ -140,7 +139,7 @@ def fullest_spans(
             .transform(_peaks, [key], time, count)
         )
 
-    peaks = by_key_size(events, [key], whole, by_minute, busy_rows)
+    peaks = by_key_size(events.where(present(key, time)), [key], whole, by_minute, busy_rows)
     return peaks.select(key, F.col("level").alias("peak"), F.col(time).alias("peak_at"), "events")
 
 
@@ -159,5 +158,9 @@ def _with_minute(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("_minute", minute_number(time))
 
 
-def _earlier_minutes(key: str) -> WindowSpec:
-    return Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+def _minutes(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_minute")
+
+
+def _earlier_minutes(*keys: str) -> WindowSpec:
+    return _minutes(*keys).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,48 +1,38 @@
 """The few addresses, such as test inboxes, whose share of all sends distorts the totals."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.outreach import is_type, present
 from reachtally.rules import EMAIL_SENT
 from reachtally.sources.tables import ACTIVITIES
+from reachtally.sources.workspace import materialise
 
-# With this many counters, a sketch overstates an address by under 0.05% of all sends.
-COUNTERS = 6000
-
-# The partitions' sketches are merged in this many groups first, so that no task merges them all.
-MERGE_GROUPS = 256
+# A sketch with this many counters, which reports this many of them, is off for any address by
+# under 0.05% of the sends that it saw.
+COUNTERS = 10_000
+REPORTED = 5_000
 
 
 def frequent_addresses(activities: DataFrame, min_share: float) -> DataFrame:
     """The addresses whose estimated `sends` are at least `min_share` of the exact `total_sends`.
 
-    One scan feeds a frequent-items sketch per partition; the addresses are never shuffled.
+    One scan feeds a frequent-items sketch per partition, and only the sketches' leading addresses
+    are added up. Their errors add up to the same share of the whole as each is of its part.
     """
     if not 0.001 <= min_share <= 1:
         raise ValueError("min_share must be from 0.001 to 1; the sketch cannot resolve less")
-    counters = F.lit(COUNTERS)
-    groups = (
+    leading = F.call_function("approx_top_k", F.col("email"), F.lit(REPORTED), F.lit(COUNTERS))
+    parts = materialise(
         activities.where(is_type(EMAIL_SENT) & present("email"))
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("email"), counters).alias("sketch"),
-            F.count("*").alias("sends"),
-        )
-    )
-    whole = groups.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-        F.sum("sends").alias("total_sends"),
+        .groupBy(F.spark_partition_id().alias("part"))
+        .agg(leading.alias("leading"), F.count("*").alias("sends"))
     )
-    # Fewer addresses than this can reach the share, even with every estimate at its highest.
-    most = F.lit(2 * math.ceil(1 / min_share))
-    leading = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return (
-        whole.where(present("total_sends"))
-        .select(F.inline(leading), "total_sends")
-        .toDF("email", "sends", "total_sends")
+        parts.select(F.inline("leading").alias("email", "sends"))
+        .groupBy("email")
+        .agg(F.sum("sends").alias("sends"))
+        .withColumn("total_sends", parts.agg(F.sum("sends")).scalar())
         .where(F.col("sends") >= min_share * F.col("total_sends"))
     )
 

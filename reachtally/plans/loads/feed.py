@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import week_ending
-from reachtally.operators.joins import look_up
 from reachtally.operators.tally import stack
 from reachtally.sources.deliveries import (
     is_accepted,
@@ -48,14 +47,14 @@ def merge_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
     Its `origin` is `updated` if there were any and `inserted` if not. Only the ids of the whole
     table are read, and only the weeks that gain or lose a row are rewritten.
     """
-    delivered = latest_deliveries(deliveries).withColumn("week_ending", week_ending("createdat"))
-    with cached(delivered):
-        stored_ids = table.read().select("activity_id", "week_ending")
-        matched = look_up(stored_ids, delivered.select("activity_id"), ["activity_id"], "left_semi")
-        replaced = materialise(matched.distinct())
-        known = replaced.select("activity_id", F.lit("updated").alias("origin")).distinct()
-        rows = delivered.join(known, "activity_id", "left").fillna({"origin": "inserted"})
-        table.upsert(rows, ["activity_id"], moved_from=table.partitions_of(replaced))
+    delivered = materialise(
+        latest_deliveries(deliveries).withColumn("week_ending", week_ending("createdat"))
+    )
+    stored_ids = table.read().select("activity_id", "week_ending").distinct()
+    replaced = materialise(stored_ids.join(delivered, "activity_id", "left_semi"))
+    known = replaced.groupBy("activity_id").agg(F.lit("updated").alias("origin"))
+    rows = delivered.join(known, "activity_id", "left").fillna({"origin": "inserted"})
+    table.upsert(rows, ["activity_id"], moved_from=table.partitions_of(replaced))
 
 
 def delivery_ingest(

@@ -26,19 +26,19 @@ PRIOR_REPLIES = 50
 def slot_results(activities: DataFrame) -> DataFrame:
     """Per campaign, `weekday` (Monday is 0) and `hour`: the distinct `sends` and those `answered`.
 
-    A reply answers the last email before it. Sends stamped at midnight have lost their time of day
-    and say nothing about it.
+    A reply answers the last email before it. Sends stamped at midnight have lost their time of day,
+    so their hour is null: they count for the campaign, but for no slot.
     """
 
     def by_slot(sends: DataFrame, name: str) -> DataFrame:
         return (
-            sends.where(present("campaignname") & ~is_midnight("sent_at"))
+            sends.where(present("campaignname"))
             .select("campaignname", "send_id", "sent_at")
             .distinct()
             .groupBy(
                 "campaignname",
                 F.weekday(day_of("sent_at")).alias("weekday"),
-                F.hour("sent_at").alias("hour"),
+                F.when(~is_midnight("sent_at"), F.hour("sent_at")).alias("hour"),
             )
             .agg(F.count("*").alias(name))
         )
@@ -63,12 +63,11 @@ def recommend_slots(results: DataFrame) -> DataFrame:
     campaign = Window.partitionBy("campaignname")
     own_rate = F.sum("answered").over(campaign) / F.sum("sends").over(campaign)
     results = results.withColumn("expected", F.col("sends") * own_rate)
+    tried = F.struct(_slot(), F.struct("sends", "answered", "expected"))
     campaigns = results.groupBy("campaignname").agg(
         F.sum("sends").alias("sends"),
         F.sum("answered").alias("answered"),
-        F.map_from_entries(
-            F.collect_list(F.struct(_slot(), F.struct("sends", "answered", "expected")))
-        ).alias("own"),
+        F.map_from_entries(F.collect_list(F.when(present("hour"), tried))).alias("own"),
     )
 
     def candidate(pooled: Column) -> Column:
@@ -110,7 +109,8 @@ def _pooled_lifts(results: DataFrame) -> DataFrame:
         return _shrunk(F.sum("answered").over(alike), F.sum("expected").over(alike), F.lit(1.0))
 
     return (
-        results.groupBy("weekday", "hour")
+        results.where(present("hour"))
+        .groupBy("weekday", "hour")
         .agg(F.sum("answered").alias("answered"), F.sum("expected").alias("expected"))
         .select(_slot(), (effect("hour") * effect("weekday")).alias("lift"))
         .agg(F.collect_list(F.struct("slot", "lift")))
