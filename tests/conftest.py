@@ -39,7 +39,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Ten times as many rows: enough to judge a model or a sketch by."""
+    """Ten times as many rows: enough to measure a model or a sketch on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

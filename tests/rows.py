@@ -130,7 +130,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             "campaignname": campaign(),
             "leadid": any_of(rng.randrange(8), *(rng.randrange(5000) for _ in range(4))),
             "sequencestep": any_of(0, 1, 2),
-            "loaded_at": at("2024-08-14") + timedelta(minutes=rng.choice([-9, -9, 0, 25, 27, 1440])),
+            "loaded_at": at("2024-08-14") + timedelta(minutes=rng.choice([-9, 0, 25, 27, 1440])),
         }
         for _ in range(700)
     ]
