@@ -1,37 +1,32 @@
 """Reading JSON text strictly: no trailing text, no dialects and no coercion between types."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+_WHITE_SPACE = " \t\r\n"
 _WALL_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
-def parse_object(text: Column, members: Iterable[str]) -> Column:
-    """The named top-level members as a struct of variants; null unless `text` is one JSON object.
+def parse_sealed(text: Column) -> Column:
+    """`text` parsed as the first item of a JSON array that closes with the text's own hash.
 
-    Spark's parsers stop after the first value and ignore whatever follows. So the text is put in a
-    map between two keys made of its own hash, which it cannot forge. The map has exactly those keys
-    only if the text is a single value.
+    Spark's parsers stop after the first value and ignore whatever follows. But the hash, which the
+    text cannot forge, comes out as the second item only if the text is exactly one value.
     """
-    body = StructType([StructField(name, VariantType()) for name in members])
-    envelope = StructType().add("map", MapType(StringType(), body)).add("malformed", "string")
-    seals = [F.concat(F.lit(end), F.xxhash64(text).cast("string")) for end in ("start", "end")]
-    sealed = F.concat(
-        F.lit('{"map":{"'), seals[0], F.lit('":'), text, F.lit(',"'), seals[1], F.lit('":null}}')
-    )
-    intact = F.filter(
-        F.array(F.from_json(sealed, envelope, _STANDARD_JSON)),
-        lambda read: read["malformed"].isNull() & (F.map_keys(read["map"]) == F.array(*seals)),
-    )
-    return F.get(F.map_values(F.get(intact, 0)["map"]), 0)
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def is_one_object(text: Column, sealed: Column) -> Column:
+    """Whether `text`, parsed as `sealed`, is one well-formed JSON object without repeated names."""
+    is_one_value = F.try_variant_get(sealed, "$[1]", "long") == F.xxhash64(text)
+    is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+    return F.coalesce(is_one_value & is_object, F.lit(False))
+
+
+def member_of(sealed: Column, name: str) -> Column:
+    """A top-level member of the parsed object, as a variant; null if it is missing."""
+    return F.try_variant_get(sealed, f"$[0].{name}", "variant")
 
 
 def as_text(member: Column) -> Column:

@@ -25,6 +25,13 @@ def first_is_tracked(sent_at: Column, tracked: Column) -> Column:
     return F.coalesce(F.min(F.when(tracked, sent_at)) == F.min(sent_at), F.lit(False))
 
 
+def first_campaign_name() -> Column:
+    """An aggregate: the smallest campaign name among the earliest sends; null if none has one."""
+    name = F.col("campaignname")
+    is_send = is_type(EMAIL_SENT) & present("createdat")
+    return F.min(F.when(is_send, F.struct("createdat", name.isNull(), name)))["campaignname"]
+
+
 def first_sends(activities: DataFrame, rules: Rules) -> DataFrame:
     """One row per mailed address: `email`, `first_email_sent` and `is_new_lead`."""
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.outreach import present
-from reachtally.operators.first_sends import dated_sends, first_campaigns
+from reachtally.operators.first_sends import dated_sends, first_campaign_name
 from reachtally.operators.joins import look_up
 from reachtally.sources.tables import ACTIVITIES
 
@@ -17,14 +17,10 @@ def shared_leads(activities: DataFrame) -> DataFrame:
     `share_of_other` relates the count to all addresses that the other campaign mailed.
     """
     other = F.col("other_campaign")
-    firsts = (
-        first_campaigns(activities)
-        .groupBy("email")
-        .agg(F.min("campaignname").alias("first_campaign"))
-    )
+    sends = dated_sends(activities)
+    firsts = sends.groupBy("email").agg(first_campaign_name().alias("first_campaign"))
     mailed = (
-        dated_sends(activities)
-        .where(present("campaignname"))
+        sends.where(present("campaignname"))
         .select("email", F.col("campaignname").alias("other_campaign"))
         .distinct()
     )

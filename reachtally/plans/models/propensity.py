@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reachtally.functions.dates import WEEK, day_of, on_days, wall_clock
 from reachtally.functions.outreach import is_type, normalised_address, present
+from reachtally.operators.first_sends import first_campaign_name
 from reachtally.operators.follow_ups import first_replies
 from reachtally.operators.tally import expected_keys
 from reachtally.rules import EMAIL_SENT
@@ -40,12 +41,13 @@ PRIOR_PRECISION = 10.0
 
 def lead_outcomes(activities: DataFrame) -> DataFrame:
     """One row per mailed `email`: its first send's time and campaign, and whether it `replied`."""
-    name = F.col("campaignname")
-    send = F.when(is_type(EMAIL_SENT), F.struct("createdat", name.isNull(), name))
-    leads = first_replies(activities, campaignname=F.min(send)["campaignname"])
+    leads = first_replies(activities, campaignname=first_campaign_name())
     in_time = F.col("replied_at") <= F.col("first_email_sent") + F.lit(REPLY_WITHIN)
     return leads.where(present("first_email_sent")).select(
-        "email", "first_email_sent", name, F.when(in_time, 1.0).otherwise(0.0).alias("replied")
+        "email",
+        "first_email_sent",
+        "campaignname",
+        F.when(in_time, 1.0).otherwise(0.0).alias("replied"),
     )
 
 

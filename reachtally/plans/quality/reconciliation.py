@@ -4,35 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import day_of
-from reachtally.operators.joins import look_up
-from reachtally.operators.tally import add_up
+from reachtally.functions.outreach import present
+from reachtally.operators.tally import stack
 from reachtally.sources.deliveries import latest_deliveries
 from reachtally.sources.tables import ACTIVITIES, DELIVERIES
-from reachtally.sources.workspace import materialise
 
 
 def reconcile(activities: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per `received_date`, the activities last `delivered` then, by what the log has of them.
 
     An activity is `matching` if a row with its id agrees in every column that the reports read,
-    `differing` if it has rows but none agrees, and otherwise `missing`.
+    `differing` if it has rows but none agrees, and otherwise `missing`. Both tables are grouped
+    together instead of being joined, so that the copies of an id combine before they are shuffled.
     """
-    values, agrees = F.struct(*ACTIVITIES.report_columns), F.col("agrees")
-    delivered = materialise(
-        latest_deliveries(deliveries).select(
-            "activity_id", day_of("loaded_at").alias("received_date"), values.alias("delivered")
+    columns = ["activity_id", *ACTIVITIES.report_columns]
+    logged, agrees = F.col("logged"), F.col("agrees")
+    received = F.max("received_date").alias("received_date")
+    delivered = latest_deliveries(deliveries).withColumn("received_date", day_of("loaded_at"))
+    return (
+        stack(activities.select(*columns), delivered.select(*columns, "received_date"))
+        .groupBy(*columns)
+        .agg(received, F.bool_or(F.isnull("received_date")).alias("logged"))
+        .groupBy("activity_id")
+        .agg(
+            received,
+            F.bool_or(logged).alias("logged"),
+            F.bool_or(logged & present("received_date")).alias("agrees"),
         )
-    )
-    found = (
-        look_up(activities, delivered, ["activity_id"])
-        .groupBy("received_date", "activity_id")
-        .agg(F.bool_or(values == F.col("delivered")).alias("agrees"))
+        .where(present("received_date"))
         .groupBy("received_date")
-        .agg(F.count_if(agrees).alias("matching"), F.count_if(~agrees).alias("differing"))
+        .agg(
+            F.count("*").alias("delivered"),
+            F.count_if(agrees).alias("matching"),
+            F.count_if(logged & ~agrees).alias("differing"),
+            F.count_if(~logged).alias("missing"),
+        )
     )
-    totals = delivered.groupBy("received_date").agg(F.count("*").alias("delivered"))
-    missing = F.col("delivered") - F.col("matching") - F.col("differing")
-    return add_up(["received_date"], totals, found).withColumn("missing", missing)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachtally.functions.strict_json import as_integer, as_text, as_wall_clock, parse_object
+from reachtally.functions.strict_json import (
+    as_integer,
+    as_text,
+    as_wall_clock,
+    is_one_object,
+    member_of,
+    parse_sealed,
+)
 from reachtally.sources.tables import ACTIVITIES
 
 ACCEPTED = "ok"
@@ -28,18 +35,17 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     64-bit integer id), `bad_time` (no readable createdAt) and `ok`. The activity columns are null
     unless it is `ok`, and the payload is kept only if it is not. No payload raises an error.
     """
-    body = F.col("body")
+    payload, sealed = F.col("payload"), F.col("sealed")
     columns = [column for column, _ in PAYLOAD_SCHEMA.values()]
     # Behind a generator the text is parsed once; a filter on a plain alias would parse it again.
-    parsed = F.explode(F.array(parse_object(F.col("payload"), PAYLOAD_SCHEMA)))
-    typed = deliveries.withColumn("body", parsed).withColumns(
+    typed = deliveries.withColumn("sealed", F.explode(F.array(parse_sealed(payload)))).withColumns(
         {
-            column: read(body[member]).try_cast(ACTIVITIES.columns[column])
-            for member, (column, read) in PAYLOAD_SCHEMA.items()
+            column: read(member_of(sealed, name)).try_cast(ACTIVITIES.columns[column])
+            for name, (column, read) in PAYLOAD_SCHEMA.items()
         }
     )
     verdict = (
-        F.when(body.isNull(), "bad_json")
+        F.when(~is_one_object(payload, sealed), "bad_json")
         .when(F.col("activity_id").isNull(), "bad_id")
         .when(F.col("createdat").isNull(), "bad_time")
         .otherwise(ACCEPTED)
@@ -48,7 +54,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         "delivery_id",
         "received_at",
         *(F.when(is_accepted(), F.col(column)).alias(column) for column in columns),
-        F.when(~is_accepted(), F.col("payload")).alias("payload"),
+        F.when(~is_accepted(), payload).alias("payload"),
         "verdict",
     )
 

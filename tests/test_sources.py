@@ -30,7 +30,7 @@ PAYLOADS = {
         f'{{"id": 1, {TIME}}}}}',
         f'{{"id": 1, {TIME}}}{{"id": 2}}',
         f'{{"id": 1, {TIME}}}, "more": 1',
-        f'null}}, "map": {{"key": {{"id": 2, {TIME}}}',
+        f'{{"id": 1, {TIME}}}, 7] x',
         f'{{"id": 1, {TIME}}}, {{"id": 2, {TIME}}}',
         f'{{"id": 1, {TIME}}}]',
         f'{{"id": 01, {TIME}}}',
@@ -79,7 +79,7 @@ PAYLOADS = {
         f'{{"id": {2**63 - 1}, {TIME}}}',
         f'{{"id": {-(2**63)}, {TIME}}}',
         f'{{"\\u0069d": 1, {TIME}, "meta": {{"id": "hook", "tags": [1e999]}}}}',
-        f'{{"id": 1, {TIME}, "map": 1, "malformed": "x"}}',
+        f'{{"id": 1, {TIME}, "": {{}}, "big": {"9" * 60}, "small": 1e-400}}',
         f'{{"id": 1, {TIME}, "leadId": "x", "sequenceStep": {2**40}}}',
         '{"id": 1, "createdAt": "2024-02-29 00:00:00.5"}',
     ],
