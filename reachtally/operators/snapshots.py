@@ -19,7 +19,7 @@ from reachtally.rules import X_NUMBERS, Rules
 SEQUENCE_KEY = ["updated_date", "sequence_id"]
 
 
-def snapshot(rows: DataFrame, *dates: date | Column) -> DataFrame:
+def snapshot(rows: DataFrame, *dates: date) -> DataFrame:
     """The rows of the snapshots taken on these dates; no other snapshot stands in."""
     return rows.where(F.col("updated_date").isin(*dates))
 

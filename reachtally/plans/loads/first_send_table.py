@@ -16,7 +16,7 @@ from reachtally.plans.defaults import INCREMENT_START
 from reachtally.rules import DEFAULT_RULES, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES
-from reachtally.sources.workspace import cached, materialise
+from reachtally.sources.workspace import materialise
 
 
 def first_send_table(spark: SparkSession, output_dir: str | None) -> StoredTable:
@@ -42,12 +42,11 @@ def merge_first_sends(
     if not table.version:
         table.replace(arrived.select("*", week))
         return
-    with cached(first_send_changes(table.read(), materialise(arrived))) as changes:
-        vacated = changes.where(present("previous_first_sent")).select(
-            week_ending("previous_first_sent").alias("week_ending")
-        )
-        rows = changes.select(*arrived.columns, week)
-        table.upsert(rows, ["email"], moved_from=table.partitions_of(vacated))
+    changes = materialise(first_send_changes(table.read(), materialise(arrived)))
+    vacated = changes.where(present("previous_first_sent")).select(
+        week_ending("previous_first_sent").alias("week_ending")
+    )
+    table.upsert(changes.select(*arrived.columns, week), ["email"], moved_from=vacated)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

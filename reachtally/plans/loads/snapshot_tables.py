@@ -116,7 +116,7 @@ def action_snapshot_changes(
     if since is None:
         table.replace(snapshot_changes(actions))
     else:
-        dates = table.partitions_of(actions.where(present("updated_date")))
+        dates = [date.fromisoformat(text) for text in table.partitions_of(actions) if text]
         previous = max((day for day in dates if day < since), default=since)
         changes = snapshot_changes(actions.where(F.col("updated_date") >= previous))
         table.replace_partitions(changes, [day for day in dates if day >= since])

@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import WEEK, day_of, on_days, wall_clock
-from reachtally.functions.outreach import is_type, normalised_address, present
+from reachtally.functions.outreach import normalised_address, present
 from reachtally.operators.first_sends import first_campaign_name
 from reachtally.operators.follow_ups import first_replies
 from reachtally.operators.tally import expected_keys
-from reachtally.rules import EMAIL_SENT
 from reachtally.sources.files import Revisions
 from reachtally.sources.tables import ACTIVITIES
 from reachtally.sources.workspace import cached, materialise, output_folder

@@ -1,19 +1,18 @@
 """The weekday and hour at which each campaign's emails are most likely to be answered.
 
-A campaign has too few replies to compare 168 hours of the week on its own. So the effects of the
-hour and of the weekday are learned from all campaigns, each measured against its own reply rate so
-that a good audience is not mistaken for a good time. A campaign's own results in a slot then move
-its estimate as far as their number warrants.
+A campaign has too few replies to compare 168 hours of the week. So the hour and the weekday are
+taken to have separate effects, which are first learned from all campaigns. Each campaign is
+measured against its own reply rate, so that a good audience is not mistaken for a good time. A
+campaign's own results then move the effects as far as their number warrants.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import day_of, is_midnight
-from reachtally.functions.outreach import present
-from reachtally.operators.first_sends import dated_sends
-from reachtally.operators.tally import add_up
-from reachtally.plans.campaigns.funnels import attribute_replies
+from reachtally.functions.outreach import is_type, present
+from reachtally.operators.timelines import path_steps
+from reachtally.rules import EMAIL_REPLIED, EMAIL_SENT
 from reachtally.sources.tables import ACTIVITIES
 from reachtally.sources.workspace import materialise
 
@@ -22,76 +21,63 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # A prior estimate weighs as much as observations in which this many replies were to be expected.
 PRIOR_REPLIES = 50
 
+# Times are ranked by their effect less this many standard errors, or a lucky rare one would win.
+CAUTION = 2
+
 
 def slot_results(activities: DataFrame) -> DataFrame:
     """Per campaign, `weekday` (Monday is 0) and `hour`: the distinct `sends` and those `answered`.
 
-    A reply answers the last email before it. Sends stamped at midnight have lost their time of day,
-    so their hour is null: they count for the campaign, but for no slot.
+    An enrolment's first reply answers the last email of that enrolment. Going by the address would
+    favour the evening, whose sends stay a busy inbox's latest all night. Sends stamped at midnight
+    have lost their time of day, so their hour is null.
     """
-
-    def by_slot(sends: DataFrame, name: str) -> DataFrame:
-        return (
-            sends.where(present("campaignname"))
-            .select("campaignname", "send_id", "sent_at")
-            .distinct()
-            .groupBy(
-                "campaignname",
-                F.weekday(day_of("sent_at")).alias("weekday"),
-                F.when(~is_midnight("sent_at"), F.hour("sent_at")).alias("hour"),
-            )
-            .agg(F.count("*").alias(name))
-        )
-
-    sends = dated_sends(activities).withColumnsRenamed(
-        {"activity_id": "send_id", "createdat": "sent_at"}
+    emails = activities.where(is_type(EMAIL_SENT, EMAIL_REPLIED)).withColumn(
+        "enrolment", F.coalesce("leadid", F.xxhash64("email"))
+    )
+    sends = path_steps(
+        emails, ["campaignname", "enrolment"], "createdat", "type", is_type(EMAIL_REPLIED)
     )
-    return add_up(
-        ["campaignname", "weekday", "hour"],
-        by_slot(sends, "sends"),
-        by_slot(attribute_replies(activities), "answered"),
+    return sends.groupBy(
+        "campaignname",
+        F.weekday(day_of("createdat")).alias("weekday"),
+        F.when(~is_midnight("createdat"), F.hour("createdat")).alias("hour"),
+    ).agg(
+        F.count("*").alias("sends"),
+        F.count_if(F.col("next_value") == EMAIL_REPLIED).alias("answered"),
     )
 
 
 def recommend_slots(results: DataFrame) -> DataFrame:
-    """From `slot_results`, each campaign's best slot among those that any campaign has tried.
+    """From `slot_results`, each campaign's best weekday and hour among those that any has tried.
 
-    `lift` compares the slot with an average one, `expected_reply_rate` applies it to the campaign,
-    and `slot_sends` tells how much of the evidence is the campaign's own. Every window and list
-    here holds at most one entry per hour of the week.
+    `lift` compares that time with an average one, and `expected_reply_rate` applies it to the
+    campaign.
     """
-    campaign = Window.partitionBy("campaignname")
-    own_rate = F.sum("answered").over(campaign) / F.sum("sends").over(campaign)
-    results = results.withColumn("expected", F.col("sends") * own_rate)
-    tried = F.struct(_slot(), F.struct("sends", "answered", "expected"))
-    campaigns = results.groupBy("campaignname").agg(
-        F.sum("sends").alias("sends"),
-        F.sum("answered").alias("answered"),
-        F.map_from_entries(F.collect_list(F.when(present("hour"), tried))).alias("own"),
-    )
-
-    def candidate(pooled: Column) -> Column:
-        own = F.try_element_at("own", pooled["slot"])
-        lift = F.coalesce(_shrunk(own["answered"], own["expected"], pooled["lift"]), pooled["lift"])
-        sends = F.coalesce(own["sends"], F.lit(0))
-        return F.struct(lift.alias("lift"), sends.alias("sends"), pooled["slot"].alias("slot"))
-
     overall_rate = results.agg(F.sum("answered") / F.sum("sends")).scalar()
+    sends, answered, lift = F.col("sends"), F.col("answered"), F.col("lift")
     # A campaign with few sends is taken to be near the overall rate: one reply's worth of it.
-    usual_rate = overall_rate * (F.col("answered") + 1) / (F.col("sends") * overall_rate + 1)
-    best = F.col("best")
+    usual_rate = overall_rate * (answered + 1) / (sends * overall_rate + 1)
+
+    def chosen(factor: str) -> Column:
+        return F.max(F.when(F.col("factor") == factor, F.col("best.level")))
+
     return (
-        campaigns.withColumn("pooled", _pooled_lifts(results).scalar())
-        .withColumn("best", F.array_max(F.transform("pooled", candidate)))
+        _best_levels(_level_results(results))
+        .groupBy("campaignname", "sends", "answered")
+        .agg(
+            F.lit(list(WEEKDAYS))[chosen("weekday")].alias("weekday"),
+            chosen("hour").alias("hour"),
+            F.product("best.effect").alias("lift"),
+        )
         .select(
             "campaignname",
-            F.lit(list(WEEKDAYS))[(best["slot"] / 24).cast("int")].alias("weekday"),
-            (best["slot"] % 24).alias("hour"),
-            best["lift"].alias("lift"),
-            F.least(usual_rate * best["lift"], F.lit(1.0)).alias("expected_reply_rate"),
-            (F.col("answered") / F.col("sends")).alias("current_reply_rate"),
-            "sends",
-            best["sends"].alias("slot_sends"),
+            "weekday",
+            "hour",
+            lift,
+            F.least(usual_rate * lift, F.lit(1.0)).alias("expected_reply_rate"),
+            (answered / sends).alias("current_reply_rate"),
+            sends,
         )
     )
 
@@ -101,26 +87,54 @@ def send_time_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_slots(materialise(slot_results(ACTIVITIES.read(spark, data_dir))))
 
 
-def _pooled_lifts(results: DataFrame) -> DataFrame:
-    """One row listing each tried `slot` with its `lift`: the hour's effect times the weekday's."""
+def _level_results(results: DataFrame) -> DataFrame:
+    """Per campaign and `level` of each `factor`, the results and the replies `expected` of it."""
+    own = Window.partitionBy("campaignname", "factor")
+    own_rate = F.sum("answered").over(own) / F.sum("sends").over(own)
+    kept = ["campaignname", "sends", "answered"]
+    return (
+        results.unpivot(kept, ["weekday", "hour"], "factor", "level")
+        .groupBy("campaignname", "factor", "level")
+        .agg(F.sum("sends").alias("sends"), F.sum("answered").alias("answered"))
+        .withColumn("expected", F.col("sends") * own_rate)
+    )
+
 
-    def effect(factor: str) -> Column:
-        alike = Window.partitionBy(factor)
-        return _shrunk(F.sum("answered").over(alike), F.sum("expected").over(alike), F.lit(1.0))
+def _best_levels(levels: DataFrame) -> DataFrame:
+    """Per campaign and factor, the `best` level and its effect. No list holds over 24 levels."""
+    shared = F.struct(
+        "level",
+        _shrunk(F.sum("answered"), F.sum("expected"), F.lit(1.0)).alias("effect"),
+        (1 - CAUTION / F.sqrt(F.sum("answered") + PRIOR_REPLIES)).alias("discount"),
+    )
+    pooled = (
+        levels.where(present("level"))
+        .groupBy("factor", "level")
+        .agg(shared.alias("shared"))
+        .groupBy("factor")
+        .agg(F.collect_list("shared").alias("pooled"))
+    )
 
+    def candidate(shared: Column) -> Column:
+        own, prior = F.try_element_at("own", shared["level"]), shared["effect"]
+        effect = F.coalesce(_shrunk(own["answered"], own["expected"], prior), prior)
+        return F.struct(
+            effect * shared["discount"], shared["level"].alias("level"), effect.alias("effect")
+        )
+
+    tried = F.when(present("level"), F.struct("level", F.struct("answered", "expected")))
     return (
-        results.where(present("hour"))
-        .groupBy("weekday", "hour")
-        .agg(F.sum("answered").alias("answered"), F.sum("expected").alias("expected"))
-        .select(_slot(), (effect("hour") * effect("weekday")).alias("lift"))
-        .agg(F.collect_list(F.struct("slot", "lift")))
+        levels.groupBy("campaignname", "factor")
+        .agg(
+            F.sum("sends").alias("sends"),
+            F.sum("answered").alias("answered"),
+            F.map_from_entries(F.collect_list(tried)).alias("own"),
+        )
+        .join(F.broadcast(pooled), "factor")
+        .withColumn("best", F.array_max(F.transform("pooled", candidate)))
     )
 
 
 def _shrunk(answered: Column, expected: Column, prior: Column) -> Column:
     """The ratio of answered to expected, drawn towards `prior` (a gamma-Poisson posterior mean)."""
     return (answered + PRIOR_REPLIES * prior) / (expected + PRIOR_REPLIES)
-
-
-def _slot() -> Column:
-    return (F.col("weekday") * 24 + F.col("hour")).alias("slot")

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reachtally.operators.joins import look_up
+from reachtally.operators.tally import stack
 from reachtally.sources.files import Revisions, names_matching
 from reachtally.sources.workspace import output_folder
 
-Dates = Iterable[date | None]
+Dates = Iterable[date | str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -68,9 +69,13 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[date | None]:
-        """The partitions that `rows` belong to: at most one value per calendar day."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions that `rows` belong to: at most one per calendar day.
+
+        They are given as text, since the week of a time like 9999-12-31 ends beyond Python's dates.
+        """
+        values = rows.select(self.partition_by).distinct()
+        return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -86,13 +91,16 @@ class StoredTable:
         """Add `rows` to the table."""
         self._commit(rows, lambda folder: False, None)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], moved_from: Dates = ()) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], moved_from: DataFrame | None = None
+    ) -> None:
         """Let `rows` replace all rows of a split table that have the same non-null keys.
 
         Only the partitions of `rows` are rewritten, and those that their keys are `moved_from`.
-        Nothing is committed if there are none. `rows` are read more than once; cache costly ones.
+        Nothing is committed if there are none. `rows` are read more than once; store costly ones.
         """
-        if partitions := {*self.partitions_of(rows), *moved_from}:
+        touched = rows if moved_from is None else stack(rows, moved_from)
+        if partitions := self.partitions_of(touched):
             others = look_up(self.read(partitions), rows.select(*keys), keys, "left_anti")
             self.replace_partitions(rows.unionByName(others), partitions)
 

@@ -57,6 +57,17 @@ class SourceTable:
         renamed = {found[column][0]: column for column in declared if found[column][0] != column}
         return rows.withColumnsRenamed(renamed).select(*declared)
 
+    def convert(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their declared columns cast to the declared types.
+
+        This is for a source that keeps its times as ISO text or its keys as numbers. It is never
+        applied unasked, since a column that changes its type is more often a fault.
+        """
+        declared = [name for name in rows.columns if name.lower() in self.columns]
+        return rows.withColumns(
+            {name: rows[name].cast(self.columns[name.lower()]) for name in declared}
+        )
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in `data_dir`, as one Parquet file or a folder of them."""
         return f"{data_dir}/{self.name}.parquet"

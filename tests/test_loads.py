@@ -88,6 +88,15 @@ def test_an_amendment_replaces_every_copy_in_any_week(spark, tables, output_dir)
     assert rows_of(again.drop("origin")) == rows_of(after.drop("origin"))
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_merge(spark, tables, output_dir):
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    feed = [delivery({"id": number, "createdAt": when}) for number, when in enumerate(times)]
+    data_dir = tables(deliveries=feed)
+    for origin in ("inserted", "updated"):
+        merged = delivery_upsert(spark, data_dir, output_dir=output_dir)
+        assert rows_of(merged["createdat", "origin"]) == [(at(when), origin) for when in times]
+
+
 def test_overlapping_increments_add_up_to_a_full_computation(spark, awkward_dir, output_dir):
     activities = ACTIVITIES.read(spark, awkward_dir)
     table = first_send_table(spark, output_dir)

@@ -154,25 +154,50 @@ def test_unusual_mixes_rank_first_and_mere_volume_does_not(spark, tables):
     ]
 
 
+def mailings(campaign: str, when: str, sends: int, answered: int) -> list[dict]:
+    """Emails to new addresses at one time, and later replies to some of them."""
+    emails = [f"{campaign} {when} {number}" for number in range(sends)]
+    return [activity(when, "emailsSent", email, campaign) for email in emails] + [
+        activity("2024-07-08 12:00", "emailsReplied", email, campaign)
+        for email in emails[:answered]
+    ]
+
+
 def test_a_good_hour_is_told_from_a_good_audience(spark, tables):
-    reply_shares = {
-        ("cold", "2024-07-02 09:30"): 0.2,
-        ("cold", "2024-07-04 16:30"): 0.05,
-        ("warm", "2024-07-04 16:30"): 0.5,
-        ("warm", "2024-07-05 20:30"): 0.4,
-    }
-    rows = [activity("2024-07-05 20:30", campaign="young"), activity("2024-07-06", campaign="cut")]
-    for (campaign, when), share in reply_shares.items():
-        emails = [f"{campaign} {when} {number}" for number in range(1000)]
-        rows += [activity(when, email=email, campaign=campaign) for email in emails]
-        answered = emails[: int(share * len(emails))]
-        rows += [activity("2024-07-08 12:00", "emailsReplied", email) for email in answered]
+    rows = [
+        *mailings("cold", "2024-07-02 09:30", 1000, 200),
+        *mailings("cold", "2024-07-04 16:30", 1000, 50),
+        *mailings("warm", "2024-07-04 16:30", 1000, 500),
+        *mailings("warm", "2024-07-05 20:30", 1000, 400),
+        *mailings("young", "2024-07-05 20:30", 1, 0),
+        *mailings("cut", "2024-07-06 00:00", 1, 0),
+    ]
     best = send_time_recommendation(spark, tables(activities=rows))
     assert rows_of(best.select("campaignname", "weekday", "hour")) == [
         (campaign, "Tuesday", 9) for campaign in ("cold", "cut", "warm", "young")
     ]
 
 
+def test_a_campaigns_own_evidence_counts_but_a_few_lucky_sends_do_not(spark, tables):
+    rows = [
+        *mailings("usual", "2024-07-02 09:30", 10_000, 2300),
+        *mailings("usual", "2024-07-02 16:30", 10_000, 1700),
+        *mailings("night", "2024-07-02 09:30", 2000, 300),
+        *mailings("night", "2024-07-02 16:30", 2000, 500),
+        *mailings("night", "2024-07-02 03:30", 20, 12),
+    ]
+    best = send_time_recommendation(spark, tables(activities=rows))
+    assert rows_of(best.select("campaignname", "hour")) == [("night", 16), ("usual", 9)]
+
+
+def test_a_reply_is_credited_within_its_enrolment(spark, tables):
+    morning = activity("2024-07-02 09:30", leadid=1)
+    evening = activity("2024-07-02 21:30", leadid=2)
+    reply = activity("2024-07-03 07:00", "emailsReplied", leadid=1)
+    activities = ACTIVITIES.read(spark, tables(activities=[morning, morning, evening, reply]))
+    assert rows_of(slot_results(activities)["hour", "sends", "answered"]) == [(9, 1, 1), (21, 1, 0)]
+
+
 def test_recommended_hours_do_better_on_later_sends(spark, large_sample_dir):
     activities = ACTIVITIES.read(spark, large_sample_dir)
     chosen = recommend_slots(slot_results(activities.where("createdat < '2024-06-16'"))).toPandas()

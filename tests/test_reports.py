@@ -158,6 +158,15 @@ def test_the_rules_choose_the_campaigns_and_accounts(spark, edge_dir):
     assert rows_of(result) == [(1, 0, 1, 0, 0, 1, 0)]
 
 
+def test_sources_with_text_times_and_upper_case_names_can_be_converted(spark, edge_dir):
+    def exported(table):
+        as_text = (f"string({name}) AS {name.upper()}" for name in table.report_columns)
+        return table.convert(table.read(spark, edge_dir).selectExpr(*as_text))
+
+    sources = ReportSources(*map(exported, (ACTIVITIES, ACTIONS, SEQUENCES)))
+    assert rows_of(report_numbers(sources, [WEDNESDAY])) == [(WEDNESDAY, 7, 1, 2, 1, 1, 2, 2)]
+
+
 def test_a_single_word_is_not_mistaken_for_its_letters():
     with pytest.raises(ValueError, match="campaign_words"):
         Rules(campaign_words="Web3")
