@@ -29,15 +29,11 @@ def sequence_keys(sequences: DataFrame) -> DataFrame:
     return sequences.select("updated_date", F.col("uuid").alias("sequence_id"), "twitter_oauth_id")
 
 
-def selected_keys(sequences: DataFrame, rules: Rules) -> DataFrame:
-    """The distinct `updated_date` and `sequence_id` of the sequences of the selected accounts."""
-    is_selected = F.col("twitter_oauth_id").isin(list(rules.accounts))
-    return sequence_keys(sequences).where(is_selected).select(*SEQUENCE_KEY).distinct()
-
-
 def of_selected_accounts(actions: DataFrame, sequences: DataFrame, rules: Rules) -> DataFrame:
     """The actions whose sequence a selected account owns; repeated sequences multiply nothing."""
-    return look_up(actions, selected_keys(sequences, rules), SEQUENCE_KEY, "left_semi")
+    is_selected = F.col("twitter_oauth_id").isin(list(rules.accounts))
+    selected = sequence_keys(sequences).where(is_selected).select(*SEQUENCE_KEY).distinct()
+    return look_up(actions, selected, SEQUENCE_KEY, "left_semi")
 
 
 def with_accounts(actions: DataFrame, sequences: DataFrame) -> DataFrame:
@@ -60,12 +56,8 @@ def lead_flags(actions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def lead_counts(actions: DataFrame, *keys: str) -> DataFrame:
-    """Per key, the distinct leads messaged, those responding, and those who are both.
-
-    Flagging each lead first gives all three exact counts from one shuffle of the leads.
-    """
-    leads = lead_flags(actions, *keys)
+def count_flags(leads: DataFrame, *keys: str) -> DataFrame:
+    """Per key of `lead_flags`, the leads messaged, those responding, and those who are both."""
     return leads.groupBy(*keys).agg(
         F.count_if("messaged").alias("unique_x_dms"),
         F.count_if("responded").alias("x_responses"),
@@ -73,6 +65,11 @@ def lead_counts(actions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def lead_counts(actions: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the three exact counts of distinct leads, from one shuffle of the leads."""
+    return count_flags(lead_flags(actions, *keys), *keys)
+
+
 def x_numbers(
     actions: DataFrame, sequences: DataFrame, run_dates: Sequence[date], rules: Rules
 ) -> DataFrame:

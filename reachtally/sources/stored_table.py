@@ -69,6 +69,10 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
+    def together_with(self, rows: DataFrame, partitions: Dates | None = None) -> DataFrame:
+        """`rows` and what `read` gives, if the table exists yet."""
+        return rows.unionByName(self.read(partitions)) if self.version else rows
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that `rows` belong to: at most one per calendar day.
 

@@ -84,7 +84,10 @@ class SourceTable:
         The files that are there are checked first, as a stream reads a missing column as nulls.
         """
         self.read(spark, data_dir)
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        # By default a file is ignored if it was last changed a week before the newest one.
+        reader = spark.readStream.schema(self.schema).options(
+            maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+        )
         if is_folder(spark, self.path(data_dir)):
             return reader.parquet(self.path(data_dir))
         # The file source refuses the path of a single file, but takes a pattern that matches it.

@@ -84,7 +84,7 @@ def stream_campaign_runs(
 ) -> DataFrame:
     """Keep a table of each tracked campaign's sending runs, which a gap of over 24 hours ends."""
     runs = job_table(spark, output_dir, "live_campaign_runs", partition_by="last_week")
-    activities = ACTIVITIES.stream(spark, data_dir, batch_bytes)
+    activities = ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes)
     update = partial(update_runs, runs, rules)
     run_streams(spark, [each_batch(activities, "append", update, runs)], every)
     return runs.read().drop("last_week")

@@ -1,7 +1,7 @@
 """The scheduled reports at the cost of the new files alone.
 
 `scheduled_monitoring` counts a week and seeks first sends again on every run. This job keeps the
-same seven numbers in the state of three streams, so that a run every five minutes stays affordable
+same seven numbers current with three streams, so that a run every five minutes stays affordable
 however long the history grows.
 """
 
@@ -30,7 +30,10 @@ def stream_monitoring(
     rules: Rules = DEFAULT_RULES,
     on_published: OnPublished = log_publication,
 ) -> DataFrame:
-    """Take in the files that are new since the last run, and publish the run date's reports."""
+    """Take in the files that are new since the last run, and publish the run date's reports.
+
+    As for `stream_x_metrics`, a day's sequences must be there before its actions.
+    """
     output_dir = output_folder(spark, output_dir)
 
     def plan() -> DataFrame:

@@ -79,9 +79,7 @@ def update_new_leads(
     ledger: StoredTable, weeks: StoredTable, states: DataFrame, batch_id: int
 ) -> None:
     """Enter a batch's addresses in the ledger once, and store the weekly counts that follow."""
-    entries = ledger_entries(states)
-    if ledger.version:
-        entries = entries.unionByName(ledger.read())
+    entries = ledger.together_with(ledger_entries(states))
     merged = entries.groupBy("week_ending", "untracked", "email").agg(
         F.min("current").alias("current"), F.sum("arrivals").alias("arrivals")
     )

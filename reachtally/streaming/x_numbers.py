@@ -1,36 +1,45 @@
-"""The two X numbers of each daily snapshot, kept current while its action rows arrive."""
+"""The two X numbers of each daily snapshot, kept current while its action rows arrive.
+
+A snapshot is complete after a few batches and never touched again. So its leads are kept in a table
+split by date and not in the stream's state, and a batch reads only its own dates' leads and
+sequences.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachtally.functions.outreach import is_direct_message, is_response
-from reachtally.operators.joins import stream_semi_join
-from reachtally.operators.snapshots import in_snapshot_week, selected_keys
+from reachtally.operators.snapshots import (
+    count_flags,
+    in_snapshot_week,
+    lead_flags,
+    of_selected_accounts,
+)
 from reachtally.rules import DEFAULT_RULES, X_NUMBERS, Rules
-from reachtally.sources.stored_table import job_table
+from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIONS, DEFAULT_BATCH_BYTES, SEQUENCES
-from reachtally.streaming.running import first_arrivals, run_streams, totals_into
+from reachtally.sources.workspace import output_folder
+from reachtally.streaming.running import each_batch, run_streams
 
 
-def running_x_numbers(
-    actions: DataFrame, sequences: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Per snapshot with a selected action in its week, the distinct leads behind each X number.
+def update_x_numbers(
+    leads: StoredTable, numbers: StoredTable, actions: DataFrame, sequences: DataFrame, rules: Rules
+) -> None:
+    """Merge a batch of actions into their snapshots' `leads`, and count those snapshots again.
 
-    The state is one row per snapshot, number and lead.
+    Merging the same actions twice changes nothing, so a replayed batch is harmless.
     """
-    lead = F.col("lead_id")
-    leads = (
-        stream_semi_join(actions.where(in_snapshot_week()), selected_keys(sequences, rules))
-        .select(
-            "updated_date",
-            F.when(is_direct_message(), lead).alias("unique_x_dms"),
-            F.when(is_response(), lead).alias("x_responses"),
-        )
-        .unpivot("updated_date", X_NUMBERS, "number", "lead_id")
+    current = actions.where(in_snapshot_week())
+    dates = leads.partitions_of(current)
+    is_touched = F.col("updated_date").isin([F.lit(text).cast("date") for text in dates])
+    kept = of_selected_accounts(current, sequences.where(is_touched), rules)
+    merged = (
+        leads.together_with(lead_flags(kept, "updated_date"), dates)
+        .groupBy("updated_date", "lead_id")
+        .agg(F.bool_or("messaged").alias("messaged"), F.bool_or("responded").alias("responded"))
     )
-    counts = (F.count(F.when(F.col("number") == name, lead)).alias(name) for name in X_NUMBERS)
-    return first_arrivals(leads).groupBy("updated_date").agg(*counts)
+    leads.replace_partitions(merged, dates)
+    counts = count_flags(leads.read(dates), "updated_date")
+    numbers.replace_partitions(counts.select("updated_date", *X_NUMBERS), dates)
 
 
 def stream_x_metrics(
@@ -38,16 +47,21 @@ def stream_x_metrics(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    every: str | None = None,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep a table of each snapshot's exact X numbers current as its actions stream in.
 
-    A running stream would never see a new day's sequences, so this job is called again and again
-    instead. A day's sequences must be in place before its actions are.
+    The sequences are read anew for every batch, and must be there before the day's actions.
     """
-    actions = ACTIONS.stream(spark, data_dir, batch_bytes)
-    numbers = running_x_numbers(actions, SEQUENCES.read(spark, data_dir), rules)
-    table = job_table(spark, output_dir, "live_x_numbers")
-    run_streams(spark, [totals_into(numbers, table)])
-    return table.read()
+    output_dir = output_folder(spark, output_dir)
+    leads = job_table(spark, output_dir, "x_leads", partition_by="updated_date")
+    numbers = job_table(spark, output_dir, "live_x_numbers", partition_by="updated_date")
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        update_x_numbers(leads, numbers, batch, SEQUENCES.read(spark, data_dir), rules)
+
+    actions = ACTIONS.for_reports().stream(spark, data_dir, batch_bytes)
+    run_streams(spark, [each_batch(actions, "append", update, numbers)], every)
+    return numbers.read()

@@ -76,7 +76,7 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
         # Under its first name the file is hidden from a stream that is running.
         draft = target / "_draft"
         pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), draft)
-        draft.rename(target / f"part-{next(_ids)}.parquet")
+        draft.rename(target / f"part-{next(_ids):09d}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,6 @@
 """The streams under any arrival order, small batches, stops and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from reachtally.sources.stored_table import job_table
-from reachtally.sources.tables import ACTIONS, SEQUENCES
+from reachtally.sources.tables import ACTIONS, ACTIVITIES, SEQUENCES
 from reachtally.streaming.campaign_runs import stream_campaign_runs
 from reachtally.streaming.delivery_counts import stream_delivery_counts
 from reachtally.streaming.monitoring import stream_monitoring
@@ -78,6 +79,15 @@ def test_a_stop_within_a_batch_loses_nothing(spark, tables, output_dir, job, tab
     assert_matches_sql(job, job(spark, data_dir, output_dir=output_dir), data_dir)
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tables, output_dir):
+    for _ in range(2):
+        data_dir = tables(activities=[activity("2024-08-12 09:00")])
+        for later_file in sorted(Path(ACTIVITIES.path(data_dir)).iterdir())[1:]:
+            os.utime(later_file, (0, 0))
+        weeks = stream_weekly_counts(spark, data_dir, output_dir=output_dir)
+    assert rows_of(weeks) == [(day("2024-08-17"), 2, 0, 0, 0)]
+
+
 def test_late_sends_move_a_lead_and_decide_anew_whether_it_is_new(spark, tables, output_dir):
     steps = [
         (activity("2024-08-12 09:00"), (day("2024-08-17"), 1, 1)),
