@@ -1,6 +1,6 @@
 """How many distinct leads are being mailed, and how they come and go."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import day_of, week_ending
@@ -69,12 +69,18 @@ def lead_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def _active_dates(activities: DataFrame, period: Column) -> DataFrame:
     """Each `date` of a period in which an address was mailed, with the days to its neighbours.
 
-    The window sees one row per address and period, however often the address was mailed.
+    An address's list holds one entry per calendar period, however often the address was mailed.
     """
-    in_order = Window.partitionBy("email").orderBy("date")
-    active = dated_sends(activities).select("email", period.alias("date")).distinct()
-    return active.select(
-        "date",
-        F.datediff("date", F.lag("date").over(in_order)).alias("days_from_previous"),
-        F.datediff(F.lead("date").over(in_order), "date").alias("days_to_next"),
+    dates, position = F.col("dates"), F.col("position")
+    return (
+        dated_sends(activities)
+        .select("email", period.alias("date"))
+        .groupBy("email")
+        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
+        .select(dates, F.posexplode(dates).alias("position", "date"))
+        .select(
+            "date",
+            F.datediff("date", F.get(dates, position - 1)).alias("days_from_previous"),
+            F.datediff(F.get(dates, position + 1), "date").alias("days_to_next"),
+        )
     )

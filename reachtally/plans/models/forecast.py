@@ -34,31 +34,19 @@ def forecast_weeks(
     works on one row per day and type.
     """
     first, last = sunday_of(min(run_dates)) - HISTORY_WEEKS * WEEK, saturday_of(max(run_dates))
-    count, lag = F.col("activities"), F.col("weeks_before")
-    same_week = Window.partitionBy("type", week_ending("activity_date"))
-    days = (
-        daily_counts(activities, first, last, rules)
-        .withColumn("share", F.try_divide(count, F.sum(count).over(same_week)))
-        .withColumn("weeks_before", each_of(range(HISTORY_WEEKS + 1)))
-        .withColumn("activity_date", F.date_add("activity_date", 7 * lag))
-        .where(week_ending("activity_date").isin([saturday_of(day) for day in run_dates]))
-        .groupBy("activity_date", "type")
-        .agg(
-            F.max(F.when(lag == 0, count)).alias("actual"),
-            F.max(F.when(lag == 1, count)).alias("week_before"),
-            F.median(F.when(lag > 0, F.col("share"))).alias("share"),
-        )
-    )
+    days = _with_weekday_history(daily_counts(activities, first, last, rules), run_dates)
 
     share, latest, expected = F.col("share"), F.col("week_before"), F.col("expected")
+    same_week = Window.partitionBy("type", "week_ending")
+    whole_share = F.coalesce(F.try_divide(share, F.sum(share).over(same_week)), F.lit(1 / 7))
+    suggested_volume = F.median(F.try_divide(latest, share)).over(same_week)
     is_outlier = ~latest.between(expected / OUTLIER_FACTOR, expected * OUTLIER_FACTOR) & (
         F.abs(latest - expected) > OUTLIER_DEVIATIONS * F.sqrt(expected + 1)
     )
-    whole_share = F.coalesce(F.try_divide(share, F.sum(share).over(same_week)), F.lit(1 / 7))
     volume = F.sum(F.when(is_outlier, expected).otherwise(latest)).over(same_week)
     return (
         days.withColumn("share", whole_share)
-        .withColumn("expected", share * F.median(F.try_divide(latest, share)).over(same_week))
+        .withColumn("expected", share * suggested_volume)
         .select("activity_date", "type", "actual", (share * volume).alias("forecast"), latest)
     )
 
@@ -95,3 +83,23 @@ def volume_forecast_backtest(
     """Measure the forecast on the weeks before the run date's, to know how far to trust it."""
     past = [run_date - back * WEEK for back in range(1, weeks + 1)]
     return forecast_errors(forecast_weeks(ACTIVITIES.read(spark, data_dir), past, rules))
+
+
+def _with_weekday_history(counts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each day of the run dates' weeks, with its weekday's last count and median past `share`."""
+    count, lag = F.col("activities"), F.col("weeks_before")
+    week = week_ending("activity_date")
+    week_total = F.sum(count).over(Window.partitionBy("type", week))
+    # Each day is handed on to the same weekday of the weeks that it is history for.
+    return (
+        counts.withColumn("share", F.try_divide(count, week_total))
+        .withColumn("weeks_before", each_of(range(HISTORY_WEEKS + 1)))
+        .withColumn("activity_date", F.date_add("activity_date", 7 * lag))
+        .where(week.isin([saturday_of(day) for day in run_dates]))
+        .groupBy("activity_date", "type", week.alias("week_ending"))
+        .agg(
+            F.max(F.when(lag == 0, count)).alias("actual"),
+            F.max(F.when(lag == 1, count)).alias("week_before"),
+            F.median(F.when(lag > 0, F.col("share"))).alias("share"),
+        )
+    )

@@ -9,9 +9,10 @@ from reachtally.functions.dates import DAY, days_from
 from reachtally.functions.outreach import present
 from reachtally.operators.joins import look_up
 from reachtally.operators.snapshots import SEQUENCE_KEY, sequence_keys
-from reachtally.operators.tally import add_up, each_of, expected_keys
+from reachtally.operators.tally import add_up, expected_keys
 from reachtally.plans.defaults import FIRST_RUN_DATE, LATEST_RUN_DATE
 from reachtally.sources.tables import ACTIONS, SEQUENCES
+from reachtally.sources.workspace import materialise
 
 # A snapshot is short if it lost more than one in this many of the previous day's actions.
 TOLERATED_LOSS_ONE_IN = 10
@@ -25,35 +26,40 @@ def assess_snapshots(
     The state is the first that applies of `missing` (either table has no rows), `short` (too many
     of the previous day's actions are gone), `repeated` (an action has several rows) and `ok`.
     """
-    updated_date, age = F.col("updated_date"), F.col("age")
-    # Every row is looked at on its own date, and again on the next to see if its action is lost.
-    ids = (
+    updated_date, seen_on = F.col("updated_date"), F.col("seen_on")
+
+    def row_counts(table: DataFrame, name: str) -> DataFrame:
+        in_range = table.where(updated_date.between(first, last))
+        return in_range.groupBy(updated_date.alias("run_date")).agg(F.count("*").alias(name))
+
+    next_day = F.date_add(updated_date, 1)
+    ids = materialise(
         actions.where(updated_date.between(first - DAY, last))
-        .withColumn("age", each_of([0, 1]))
-        .groupBy(F.date_add(updated_date, age).alias("run_date"), "action_id")
-        .agg(F.count_if(age == 0).alias("rows"), F.max(age).alias("seen_before"))
-        .where(F.col("run_date").between(first, last))
-    )
-    action_counts = ids.groupBy("run_date").agg(
-        F.sum("rows").alias("action_rows"),
-        F.count_if(F.col("rows") > 0).alias("action_ids"),
-        F.count_if(F.col("rows") == 0).alias("lost_ids"),
-        F.sum("seen_before").alias("previous_ids"),
+        .groupBy("action_id")
+        .agg(F.collect_set(updated_date).alias("seen_on"))
+        .select(seen_on, F.explode(seen_on).alias("updated_date"))
+        .groupBy(updated_date)
+        .agg(
+            F.count("*").alias("ids"),
+            F.count_if(~F.array_contains(seen_on, next_day)).alias("gone_next_day"),
+        )
     )
-    sequence_counts = (
-        sequences.where(updated_date.between(first, last))
-        .groupBy(updated_date.alias("run_date"))
-        .agg(F.count("*").alias("sequence_rows"))
+    sizes = add_up(
+        ["run_date"],
+        expected_keys(actions.sparkSession, run_date=days_from(first, last)),
+        row_counts(sequences, "sequence_rows"),
+        row_counts(actions, "action_rows"),
+        ids.select(updated_date, "ids").toDF("run_date", "action_ids"),
+        ids.select(next_day, "gone_next_day", "ids").toDF("run_date", "lost_ids", "previous_ids"),
     )
-    dates = expected_keys(actions.sparkSession, run_date=days_from(first, last))
     state = (
         F.when((F.col("sequence_rows") == 0) | (F.col("action_rows") == 0), "missing")
         .when(F.col("lost_ids") * TOLERATED_LOSS_ONE_IN > F.col("previous_ids"), "short")
         .when(F.col("action_rows") > F.col("action_ids"), "repeated")
         .otherwise("ok")
     )
-    sizes = add_up(["run_date"], dates, sequence_counts, action_counts)
-    return sizes.withColumn("state", state).drop("previous_ids")
+    in_range = sizes.where(F.col("run_date").between(first, last))
+    return in_range.withColumn("state", state).drop("previous_ids")
 
 
 def find_orphans(actions: DataFrame, sequences: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
@@ -65,7 +68,7 @@ def run_streams(
     queries = []
     with ExitStack() as started:
         for stream in streams:
-            with _state_settings(spark):
+            with _STARTING, _state_settings(spark):
                 queries.append(stream.trigger(**trigger).start())
             started.callback(queries[-1].stop)
             if not every:
