@@ -1,6 +1,7 @@
 """Ways to read results, compare them with SQL, and make a job stop midway."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +14,19 @@ from reachtally.sources.files import Revisions
 from tests.rows import TABLES
 
 
+def run_ahead(request, test: Callable, run: Callable) -> Iterator[Callable]:
+    """Start `run` for every selected case of a parametrised test, several at a time.
+
+    Small Spark jobs mostly wait, so this saves most of their time. Yields a function that takes a
+    case's parameters and gives its result.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(4)
+    started = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    yield lambda **case: started[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in order of their values with nulls first."""
     return in_order(tuple(row.values()) for row in result.toArrow().to_pylist())

@@ -3,16 +3,25 @@
 import pytest
 
 from reachtally.jobs import all_jobs, sql_of
-from tests.support import assert_matches_sql, sql_rows
+from tests.support import assert_matches_sql, run_ahead, sql_rows
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def compare(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def run(name: str, folder: str) -> None:
+        assert_matches_sql(JOBS[name], JOBS[name](spark, folders[folder]), folders[folder])
+
+    yield from run_ahead(request, test_job_matches_its_sql, run)
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name], JOBS[name](spark, data_dir), data_dir)
+def test_job_matches_its_sql(compare, name, folder):
+    compare(name=name, folder=folder)
 
 
 @pytest.mark.parametrize("name", JOBS)

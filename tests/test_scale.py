@@ -1,6 +1,7 @@
 """What the jobs read and shuffle, measured from Spark's event log."""
 
 import json
+import os
 import time
 from collections.abc import Callable
 from pathlib import Path
@@ -15,8 +16,9 @@ from reachtally.plans.loads.first_send_table import first_touch_incremental
 from reachtally.plans.reports.metrics import emails_sent
 from reachtally.plans.reports.monitoring import daily_report, scheduled_monitoring
 from reachtally.sources.tables import ACTIONS, ACTIVITIES, DELIVERIES, SEQUENCES
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, run_ahead, settings
 
+JOBS = all_jobs()
 ROWS = 210_000
 HOT_ROWS = ROWS // 3
 
@@ -34,28 +36,33 @@ AS_IF_LARGE = {
 
 def task_metrics(spark: SparkSession, run: Callable[[], DataFrame]) -> list[dict]:
     """The metrics of every task that it takes to run a job and compute its result."""
-    context = spark.sparkContext
+    context, label = spark.sparkContext, uuid4().hex
     [path] = Path(context.getConf().get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
+    with path.open("rb") as log:
+        log.seek(0, os.SEEK_END)
+        context.setLocalProperty("measured", label)
+        run().write.format("noop").mode("append").save()
 
-    def events_so_far() -> list[str]:
-        # The log is written in the background, so it is read until a marked job shows up in it.
-        marker, text = uuid4().hex, ""
-        context.setJobDescription(marker)
+        # The log is written in the background, so it is read until one more job shows up in it.
+        context.setLocalProperty("measured", f"after {label}")
         spark.range(1).collect()
-        context.setJobDescription(None)
-        deadline = time.time() + 60
-        while marker not in text:
+        written, deadline = b"", time.time() + 120
+        while f"after {label}".encode() not in written:
             assert time.time() < deadline
             time.sleep(0.05)
-            text += log.read()
-        return text.splitlines()
+            written += log.read()
 
-    with path.open(errors="replace") as log:
-        log.seek(path.stat().st_size)
-        events_so_far()
-        run().write.format("noop").mode("append").save()
-        ends = (line for line in events_so_far() if '"Event":"SparkListenerTaskEnd"' in line)
-        return [task["Task Metrics"] for task in map(json.loads, ends) if "Task Metrics" in task]
+    def events(kind: str) -> list[dict]:
+        start = f'{{"Event":"SparkListener{kind}"'.encode()
+        return [json.loads(line) for line in written.split(b"\n")[:-1] if line.startswith(start)]
+
+    stages = {
+        stage["Stage Info"]["Stage ID"]
+        for stage in events("StageSubmitted")
+        if stage["Properties"].get("measured") == label
+    }
+    tasks = (task for task in events("TaskEnd") if task["Stage ID"] in stages)
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
 
 
 def rows_read(spark: SparkSession, run: Callable[[], DataFrame]) -> int:
@@ -117,12 +124,22 @@ def skewed_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_no_task_is_handed_a_hot_key(spark, skewed_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        tasks = task_metrics(spark, lambda: all_jobs()[name](spark, skewed_dir))
+@pytest.fixture(scope="module")
+def skewed_tasks(request, spark, skewed_dir):
+    def run(name: str) -> list[dict]:
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE):
+            return task_metrics(session, lambda: JOBS[name](session, skewed_dir))
+
+    yield from run_ahead(request, test_no_task_is_handed_a_hot_key, run)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_task_is_handed_a_hot_key(skewed_tasks, name):
+    tasks = skewed_tasks(name=name)
     largest = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     assert largest < 0.75 * HOT_ROWS
+    assert largest or not name.startswith("stream"), "the stream's own tasks were not measured"
 
 
 def test_a_count_reads_only_its_columns_and_filters_at_the_scan(spark, sample_dir, capsys):
