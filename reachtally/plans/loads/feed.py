@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reachtally.functions.dates import week_ending
 from reachtally.operators.tally import stack
+from reachtally.operators.upsert import upsert
 from reachtally.sources.deliveries import (
     is_accepted,
     latest_deliveries,
@@ -54,7 +55,7 @@ def merge_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
     replaced = materialise(stored_ids.join(delivered, "activity_id", "left_semi"))
     known = replaced.groupBy("activity_id").agg(F.lit("updated").alias("origin"))
     rows = delivered.join(known, "activity_id", "left").fillna({"origin": "inserted"})
-    table.upsert(rows, ["activity_id"], moved_from=replaced)
+    upsert(table, rows, ["activity_id"], moved_from=replaced)
 
 
 def delivery_ingest(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reachtally.functions.dates import saturday_of, wall_clock, week_ending
 from reachtally.functions.outreach import present
 from reachtally.operators.first_sends import first_send_changes, first_sends
+from reachtally.operators.upsert import upsert
 from reachtally.plans.defaults import INCREMENT_START
 from reachtally.rules import DEFAULT_RULES, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
@@ -46,7 +47,7 @@ def merge_first_sends(
     vacated = changes.where(present("previous_first_sent")).select(
         week_ending("previous_first_sent").alias("week_ending")
     )
-    table.upsert(changes.select(*arrived.columns, week), ["email"], moved_from=vacated)
+    upsert(table, changes.select(*arrived.columns, week), ["email"], moved_from=vacated)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reachtally.functions.dates import wall_clock
 from reachtally.operators.campaign_numbers import weekly_numbers
 from reachtally.operators.tally import add_up, each_of, total
+from reachtally.operators.upsert import upsert
 from reachtally.plans.defaults import INCREMENT_START
 from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
@@ -58,7 +59,7 @@ def restate_metrics(
         .withColumn("restated", F.col("value_before") != F.col("value_after"))
     )
     restated = comparison.where("restated").withColumnRenamed("value_after", "value")
-    table.upsert(restated.select(*_METRIC_KEY, "value"), _METRIC_KEY)
+    upsert(table, restated.select(*_METRIC_KEY, "value"), _METRIC_KEY)
     return comparison
 
 

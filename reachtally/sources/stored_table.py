@@ -12,7 +12,7 @@ removed, so a DataFrame keeps showing the version it was read from. One job writ
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
@@ -20,8 +20,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reachtally.operators.joins import look_up
-from reachtally.operators.tally import stack
 from reachtally.sources.files import Revisions, names_matching
 from reachtally.sources.workspace import output_folder
 
@@ -95,19 +93,6 @@ class StoredTable:
         """Add `rows` to the table."""
         self._commit(rows, lambda folder: False, None)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], moved_from: DataFrame | None = None
-    ) -> None:
-        """Let `rows` replace all rows of a split table that have the same non-null keys.
-
-        Only the partitions of `rows` are rewritten, and those that their keys are `moved_from`.
-        Nothing is committed if there are none. `rows` are read more than once; store costly ones.
-        """
-        touched = rows if moved_from is None else stack(rows, moved_from)
-        if partitions := self.partitions_of(touched):
-            others = look_up(self.read(partitions), rows.select(*keys), keys, "left_anti")
-            self.replace_partitions(rows.unionByName(others), partitions)
-
     def unused_folders(self) -> list[str]:
         """The folders that the current version does not read, for a retention job to clear."""
         used = {folder.partition("/")[0] for folder in self._current().folders}

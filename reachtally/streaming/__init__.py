@@ -2,7 +2,8 @@
 
 Rows can be weeks late and must still count, and some are dated far ahead, so no job has a
 watermark. Their state therefore never expires, and is kept on disk: in RocksDB, or in stored tables
-split by date. A job can be stopped at any point and started again with the same `output_dir`.
+split by date. A job can be stopped at any point and started again with the same `output_dir`;
+other `rules` need a new one.
 
 Without `every`, an entry point handles the files that are new since its last call and returns its
 table. With it, such as `every="5 minutes"`, it keeps running.

@@ -58,8 +58,9 @@ def ledger_entries(states: DataFrame) -> DataFrame:
 
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """Per week that holds a first send, its `first_sends` and the `new_leads` among them."""
-    as_counted = ledger.withColumn("count", F.when(present("email"), -1).otherwise(ledger.arrivals))
-    as_corrected = ledger.where(present("email")).select(
+    is_correction = present("email")
+    as_counted = ledger.withColumn("count", F.when(is_correction, -1).otherwise(F.col("arrivals")))
+    as_corrected = ledger.where(is_correction).select(
         week_ending("current.createdat").alias("week_ending"),
         "current.untracked",
         F.lit(1).alias("count"),
@@ -100,7 +101,7 @@ def stream_new_leads(
     output_dir = output_folder(spark, output_dir)
     ledger = job_table(spark, output_dir, "first_send_ledger")
     weeks = job_table(spark, output_dir, "live_new_leads")
-    states = first_send_states(ACTIVITIES.stream(spark, data_dir, batch_bytes), rules)
+    states = first_send_states(ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes), rules)
     update = partial(update_new_leads, ledger, weeks)
     run_streams(spark, [each_batch(states, "update", update, weeks)], every)
     return weeks.read()

@@ -23,6 +23,6 @@ def stream_weekly_counts(
     The stream's state is one row per week, so no week ever needs to be closed.
     """
     weeks = job_table(spark, output_dir, "live_weekly_counts")
-    counts = weekly_counts(ACTIVITIES.stream(spark, data_dir, batch_bytes), rules)
+    counts = weekly_counts(ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes), rules)
     run_streams(spark, [totals_into(counts, weeks)], every)
     return weeks.read()

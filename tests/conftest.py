@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from reachtally.functions.dates import week_ending
 from reachtally.session import build_session
+from reachtally.sources.tables import ACTIONS, ACTIVITIES, DELIVERIES, SEQUENCES
 from tests.rows import awkward_rows, write_tables
 
 
@@ -13,6 +15,7 @@ from tests.rows import awkward_rows, write_tables
 def spark(tmp_path_factory):
     """A local session. Its zone has clock changes of its own, on which no result may depend."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
             for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
         ),
     }
-    session = build_session("local[4]", settings | {"spark.driver.memory": "4g"})
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -49,6 +52,18 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1))
 
 
+@pytest.fixture(scope="session")
+def split_dir(spark, sample_dir, tmp_path_factory):
+    """The sample tables, with the log split by week and the snapshots by date."""
+    folder = str(tmp_path_factory.mktemp("split"))
+    log = ACTIVITIES.read(spark, sample_dir).withColumn("week_ending", week_ending("createdat"))
+    log.write.partitionBy("week_ending").parquet(ACTIVITIES.path(folder))
+    for table in (ACTIONS, SEQUENCES):
+        table.read(spark, sample_dir).write.partitionBy("updated_date").parquet(table.path(folder))
+    DELIVERIES.read(spark, sample_dir).write.parquet(DELIVERIES.path(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Tables without rows."""

@@ -9,16 +9,17 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
 @pytest.fixture(scope="module")
-def compare(request, spark, sample_dir, awkward_dir, empty_dir):
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def compare(request, spark, sample_dir, split_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "split": split_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def run(name: str, folder: str) -> None:
-        assert_matches_sql(JOBS[name], JOBS[name](spark, folders[folder]), folders[folder])
+        same_rows = sample_dir if folder == "split" else folders[folder]
+        assert_matches_sql(JOBS[name], JOBS[name](spark, folders[folder]), same_rows)
 
     yield from run_ahead(request, test_job_matches_its_sql, run)
 
 
-@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("folder", ["sample", "split", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(compare, name, folder):
     compare(name=name, folder=folder)

@@ -10,7 +10,6 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from reachtally.functions.dates import week_ending
 from reachtally.jobs import all_jobs
 from reachtally.plans.loads.first_send_table import first_touch_incremental
 from reachtally.plans.reports.metrics import emails_sent
@@ -156,17 +155,12 @@ def test_the_reports_of_many_dates_scan_the_log_only_twice(spark, sample_dir):
 
 
 def test_with_split_tables_and_stored_first_sends_a_report_reads_one_week(
-    spark, sample_dir, output_dir
+    spark, sample_dir, split_dir, output_dir
 ):
-    log = ACTIVITIES.read(spark, sample_dir).withColumn("week_ending", week_ending("createdat"))
-    log.write.partitionBy("week_ending").parquet(ACTIVITIES.path(output_dir))
-    for table in (ACTIONS, SEQUENCES):
-        rows = table.read(spark, sample_dir)
-        rows.write.partitionBy("updated_date").parquet(table.path(output_dir))
-    first_touch_incremental(spark, output_dir, output_dir=output_dir)
+    first_touch_incremental(spark, split_dir, output_dir=output_dir)
 
     def report() -> DataFrame:
-        return daily_report(spark, output_dir, first_sends_dir=output_dir)
+        return daily_report(spark, split_dir, first_sends_dir=output_dir)
 
     assert_matches_sql(daily_report, report(), sample_dir)
-    assert rows_read(spark, report) < log.count() / 4
+    assert rows_read(spark, report) < ACTIVITIES.read(spark, split_dir).count() / 4

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reachtally.operators.upsert import upsert
 from reachtally.sources.files import Revisions
 from reachtally.sources.stored_table import job_table
 from tests.rows import day
@@ -44,12 +45,12 @@ def test_replacing_a_partition_leaves_the_others_files(table, frame):
 
 
 def test_an_upsert_can_move_a_row_to_another_partition(table, frame):
-    table.upsert(frame((1, "moved", SECOND)), ["id"], moved_from=frame(START[0]))
+    upsert(table, frame((1, "moved", SECOND)), ["id"], moved_from=frame(START[0]))
     assert rows_of(table.read()) == [(1, "moved", SECOND), *START[1:]]
 
 
 def test_an_upsert_of_nothing_commits_nothing(table, frame):
-    table.upsert(frame(), ["id"])
+    upsert(table, frame(), ["id"])
     assert table.version == 1
 
 
