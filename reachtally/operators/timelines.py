@@ -65,6 +65,7 @@ def path_steps(
     """Each key's distinct non-null events before the first that `ends_path`, with the `next_value`.
 
     A key's events are ordered by time, then by value. `next_value` is null after the last one.
+    The sort is fastest with the most distinctive of the `keys` first.
     """
     columns = [*keys, time, value]
 

@@ -36,7 +36,7 @@ def slot_results(activities: DataFrame) -> DataFrame:
         "enrolment", F.coalesce("leadid", F.xxhash64("email"))
     )
     sends = path_steps(
-        emails, ["campaignname", "enrolment"], "createdat", "type", is_type(EMAIL_REPLIED)
+        emails, ["enrolment", "campaignname"], "createdat", "type", is_type(EMAIL_REPLIED)
     )
     return sends.groupBy(
         "campaignname",

@@ -22,7 +22,7 @@ def count_transitions(activities: DataFrame) -> DataFrame:
 
     A path is an enrolment's distinct activities by time and type, up to its first reply.
     """
-    enrolment = ["campaignname", "leadid"]
+    enrolment = ["leadid", "campaignname"]
     steps = path_steps(activities, enrolment, "createdat", "type", ends_path=is_type(*REPLY_TYPES))
     return steps.groupBy("campaignname", "type", F.col("next_value").alias("next_type")).count()
 

@@ -7,7 +7,7 @@ activities loaded by its own time, so its numbers are the same whenever it is ac
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import saturday_of, sunday_of, through_day, wall_clock
@@ -30,45 +30,20 @@ def numbers_by_run(
     sources: ReportSources, run_date: date, run_times: Sequence[time], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per `run_at` with the seven numbers as that run sees them; more runs add no scans."""
-    runs = [wall_clock(datetime.combine(run_date, at)) for at in sorted(set(run_times))]
-    loaded_at = F.col("loaded_at")
+    runs = _moments(run_date, run_times)
     seen = (
         ACTIVITIES.for_reports("loaded_at")
         .check(sources.activities)
-        .where((loaded_at <= runs[-1]) & through_day("createdat", saturday_of(run_date)))
+        .where((F.col("loaded_at") <= runs[-1]) & through_day("createdat", saturday_of(run_date)))
     )
-    counts = (
-        of_weeks(seen, [run_date])
-        .where(is_tracked(rules))
-        .groupBy(F.greatest(loaded_at, runs[0]).alias("loaded_at"))
-        .agg(*type_counts())
-        .withColumn("run_at", each_of(runs))
-        .where(loaded_at <= F.col("run_at"))
-        .drop("loaded_at")
-    )
-
-    # A late send can unmake a new lead between two runs, so each run seeks first sends anew.
-    week_start = wall_clock(sunday_of(run_date))
-    runs_where_new = []
-    for run in runs:
-        sent_at = F.when(loaded_at <= run, F.col("createdat"))
-        is_new = first_is_tracked(sent_at, F.col("tracked")) & (F.min(sent_at) >= week_start)
-        runs_where_new.append(F.when(is_new, run))
-    new_leads = (
-        dated_sends(seen)
-        .withColumn("tracked", is_tracked(rules))
-        .groupBy("email")
-        .agg(F.array(*runs_where_new).alias("runs"))
-        .select(F.explode("runs").alias("run_at"))
-        .dropna()
-        .groupBy("run_at")
-        .agg(F.count("*").alias("new_leads"))
-    )
-
-    x = x_numbers(sources.actions, sources.sequences, [run_date], rules).select(
-        each_of(runs).alias("run_at"), *X_NUMBERS
+    x = x_numbers(sources.actions, sources.sequences, [run_date], rules)
+    numbers = add_up(
+        ["run_at"],
+        expected_keys(sources.spark, run_at=runs),
+        _counts_by_run(of_weeks(seen, [run_date]), runs, rules),
+        _new_leads_by_run(seen, runs, sunday_of(run_date), rules),
+        x.select(each_of(runs).alias("run_at"), *X_NUMBERS),
     )
-    numbers = add_up(["run_at"], expected_keys(sources.spark, run_at=runs), counts, new_leads, x)
     return numbers.select("run_at", *CAMPAIGN_NUMBERS, *X_NUMBERS)
 
 
@@ -80,23 +55,20 @@ class RunLog:
         self._rules = rules
         self._table = StoredTable(sources.spark, path, partition_by="run_date")
 
+    def pending(self, run_date: date, until: time = time.max) -> list[time]:
+        """The times of the day's runs up to `until` that are not stored yet."""
+        stored = self.read(run_date).select("run_at").collect() if self._table.version else []
+        finished = {row.run_at.time() for row in stored}
+        return [at for at in RUN_TIMES if at <= until and at not in finished]
+
     def record(self, run_date: date, run_times: Sequence[time]) -> None:
         """Carry out these runs and store their reports in one commit, replacing earlier ones."""
         reports = numbers_by_run(self._sources, run_date, run_times, self._rules)
         if self._table.version:
-            runs = [wall_clock(datetime.combine(run_date, at)) for at in run_times]
-            reports = reports.unionByName(self.read(run_date).where(~F.col("run_at").isin(runs)))
+            is_repeated = F.col("run_at").isin(_moments(run_date, run_times))
+            reports = reports.unionByName(self.read(run_date).where(~is_repeated))
         self._table.replace_partitions(reports.withColumn("run_date", F.lit(run_date)), [run_date])
 
-    def resume(self, run_date: date, until: time = time.max) -> list[time]:
-        """Carry out the day's runs up to `until` that are not stored yet; return their times."""
-        stored = self.read(run_date).select("run_at").collect() if self._table.version else []
-        finished = {row.run_at.time() for row in stored}
-        pending = [at for at in RUN_TIMES if at <= until and at not in finished]
-        if pending:
-            self.record(run_date, pending)
-        return pending
-
     def read(self, run_date: date) -> DataFrame:
         """The stored reports of a day."""
         return self._table.read([run_date]).drop("run_date")
@@ -107,19 +79,57 @@ def monitoring_restart(
     data_dir: str,
     *,
     run_date: date = DAILY_RUN_DATE,
-    stop_after: time | None = time(0, 25),
+    until: time = RUN_TIMES[-1],
+    runs_per_commit: int = 6,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Complete a day's twelve scheduled runs across a stop, and return their stored reports.
+    """Finish a day's scheduled runs from wherever they stopped, and return their stored reports.
 
-    The runs up to `stop_after` are committed first. A second pass, which knows only what the table
-    holds, then finishes the day, just as a restart after a crash does.
+    The runs up to `until` are carried out in groups, which share their scans and their commit.
+    Each group starts from what the table holds, as a restart does, so a stop costs one group's
+    work at most.
     """
-    sources = ReportSources.read(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/report_runs"
-    if stop_after is not None:
-        RunLog(sources, path, rules).resume(run_date, until=stop_after)
-    restarted = RunLog(sources, path, rules)
-    restarted.resume(run_date)
-    return restarted.read(run_date)
+    log = RunLog(ReportSources.read(spark, data_dir), path, rules)
+    while pending := log.pending(run_date, until):
+        log.record(run_date, pending[:runs_per_commit])
+    return log.read(run_date)
+
+
+def _moments(run_date: date, run_times: Sequence[time]) -> list[Column]:
+    return [wall_clock(datetime.combine(run_date, at)) for at in sorted(set(run_times))]
+
+
+def _counts_by_run(week: DataFrame, runs: Sequence[Column], rules: Rules) -> DataFrame:
+    """Each load's counts, once for every run that sees it; loads before the first run are one."""
+    return (
+        week.where(is_tracked(rules))
+        .groupBy(F.greatest("loaded_at", runs[0]).alias("loaded_at"))
+        .agg(*type_counts())
+        .withColumn("run_at", each_of(runs))
+        .where(F.col("loaded_at") <= F.col("run_at"))
+        .drop("loaded_at")
+    )
+
+
+def _new_leads_by_run(
+    history: DataFrame, runs: Sequence[Column], week_start: date, rules: Rules
+) -> DataFrame:
+    """A late send can unmake a new lead between two runs, so each run seeks first sends anew."""
+
+    def if_new_in(run: Column) -> Column:
+        sent_at = F.when(F.col("loaded_at") <= run, F.col("createdat"))
+        in_week = F.min(sent_at) >= wall_clock(week_start)
+        return F.when(in_week & first_is_tracked(sent_at, F.col("tracked")), run)
+
+    return (
+        dated_sends(history)
+        .withColumn("tracked", is_tracked(rules))
+        .groupBy("email")
+        .agg(F.array(*map(if_new_in, runs)).alias("runs"))
+        .select(F.explode("runs").alias("run_at"))
+        .dropna()
+        .groupBy("run_at")
+        .agg(F.count("*").alias("new_leads"))
+    )

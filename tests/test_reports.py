@@ -249,14 +249,17 @@ def test_stored_first_sends_give_the_same_reports(spark, awkward_dir, output_dir
 
 
 def test_stops_restarts_and_repeats_change_no_stored_run(spark, awkward_dir, output_dir):
-    log = RunLog(ReportSources.read(spark, awkward_dir), f"{output_dir}/runs")
-    assert log.resume(WEDNESDAY, until=time(0, 10)) == list(RUN_TIMES[:3])
-    with stopped_at("runs"):
-        log.resume(WEDNESDAY)
-    assert log.read(WEDNESDAY).count() == 3
-
-    assert log.resume(WEDNESDAY) == list(RUN_TIMES[3:])
-    assert log.resume(WEDNESDAY) == []
+    log = RunLog(ReportSources.read(spark, awkward_dir), f"{output_dir}/report_runs")
+    monitoring_restart(spark, awkward_dir, until=time(0, 10), output_dir=output_dir)
+    with stopped_at("report_runs"):
+        monitoring_restart(spark, awkward_dir, output_dir=output_dir)
+    assert log.pending(WEDNESDAY) == list(RUN_TIMES[3:])
+    with stopped_at("report_runs", committed=True):
+        monitoring_restart(spark, awkward_dir, output_dir=output_dir)
+    assert log.pending(WEDNESDAY) == list(RUN_TIMES[9:])
+
+    finished = monitoring_restart(spark, awkward_dir, output_dir=output_dir)
+    assert_matches_sql(monitoring_restart, finished, awkward_dir)
     log.record(WEDNESDAY, [time(0, 30)])
     assert_matches_sql(monitoring_restart, log.read(WEDNESDAY), awkward_dir)
 
