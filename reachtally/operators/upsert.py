@@ -10,14 +10,15 @@ from reachtally.sources.stored_table import StoredTable
 
 
 def upsert(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], moved_from: DataFrame | None = None
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
 ) -> None:
     """Let `rows` replace all rows of a split table that have the same non-null keys.
 
-    Only the partitions of `rows` are rewritten, and those that their keys are `moved_from`. Nothing
-    is committed if there are none. `rows` are read more than once, so store costly ones first.
+    If a key can move between partitions, pass the keys and partitions of the stored rows that are
+    `replaced`. Only the partitions that gain or lose a row are rewritten, and nothing is committed
+    if there are none. `rows` are read more than once, so store costly ones first.
     """
-    touched = rows if moved_from is None else stack(rows, moved_from)
-    if partitions := table.partitions_of(touched):
-        others = look_up(table.read(partitions), rows.select(*keys), keys, "left_anti")
+    replaced = rows if replaced is None else replaced
+    if partitions := table.partitions_of(stack(rows, replaced)):
+        others = look_up(table.read(partitions), replaced.select(*keys), keys, "left_anti")
         table.replace_partitions(rows.unionByName(others), partitions)

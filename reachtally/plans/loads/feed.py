@@ -55,7 +55,7 @@ def merge_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
     replaced = materialise(stored_ids.join(delivered, "activity_id", "left_semi"))
     known = replaced.groupBy("activity_id").agg(F.lit("updated").alias("origin"))
     rows = delivered.join(known, "activity_id", "left").fillna({"origin": "inserted"})
-    upsert(table, rows, ["activity_id"], moved_from=replaced)
+    upsert(table, rows, ["activity_id"], replaced)
 
 
 def delivery_ingest(

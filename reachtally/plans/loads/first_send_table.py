@@ -44,10 +44,10 @@ def merge_first_sends(
         table.replace(arrived.select("*", week))
         return
     changes = materialise(first_send_changes(table.read(), materialise(arrived)))
-    vacated = changes.where(present("previous_first_sent")).select(
-        week_ending("previous_first_sent").alias("week_ending")
+    replaced = changes.where(present("previous_first_sent")).select(
+        "email", week_ending("previous_first_sent").alias("week_ending")
     )
-    upsert(table, changes.select(*arrived.columns, week), ["email"], moved_from=vacated)
+    upsert(table, changes.select(*arrived.columns, week), ["email"], replaced)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def test_replacing_a_partition_leaves_the_others_files(table, frame):
 
 
 def test_an_upsert_can_move_a_row_to_another_partition(table, frame):
-    upsert(table, frame((1, "moved", SECOND)), ["id"], moved_from=frame(START[0]))
+    upsert(table, frame((1, "moved", SECOND)), ["id"], replaced=frame(START[0]))
     assert rows_of(table.read()) == [(1, "moved", SECOND), *START[1:]]
 
 
