@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -25,8 +25,7 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_of(job: Job) -> str | None:
     """The DuckDB SQL that gives a job's result at its default settings, if it has any."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
