@@ -196,8 +196,8 @@ def _verdicts(
     claims = np.where(shares[:-1].any(0), shares, free_shares)
     claims[-1] = -1
     main = np.where(is_known, claims.argmax(0), len(profiles.languages))
-    # One imagined span, spread over all languages, leaves a very short text in doubt.
-    expected = spans.expected_shares(shares * spans.counts + 1 / len(shares))
+    # A span is judged in the light of the others only, which leaves a very short text in doubt.
+    expected = spans.expected_shares(shares * (spans.counts - 1) + 1 / len(shares))
 
     ranking = np.argsort(-shares.T, axis=1, kind="stable")
     ranked = np.take_along_axis(shares.T, ranking, axis=1)
