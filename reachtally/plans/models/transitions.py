@@ -4,12 +4,13 @@ Each campaign's enrolments are read as paths of a Markov chain over the activity
 in a reply or in silence.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachtally.functions.equations import solve
 from reachtally.functions.outreach import is_type
-from reachtally.operators.tally import total
 from reachtally.operators.timelines import path_steps
 from reachtally.rules import EMAIL_REPLIED, LI_REPLIED
 from reachtally.sources.tables import ACTIVITIES
@@ -31,34 +32,35 @@ def reply_chances(transitions: DataFrame) -> DataFrame:
     """Per campaign and type, its `visits` and the chain's chance of ending in a reply from there.
 
     A type's chance is the mean of what follows its visits, which gives one linear equation per
-    type. A campaign's row holds just these, so its size is set by the number of activity types.
+    type. A task holds just a campaign's counted transitions, however many activities it has.
     """
-    count, next_type = F.col("count"), F.col("next_type")
-    is_reply = next_type.isin(*REPLY_TYPES)
-    onward = F.collect_list(F.when(~is_reply, F.struct(next_type, count)))
-    chains = (
-        transitions.groupBy("campaignname", "type")
-        .agg(
-            F.sum(count).alias("visits"),
-            total(F.when(is_reply, count)).alias("replies"),
-            F.map_from_entries(onward).alias("onward"),
-        )
-        .groupBy("campaignname")
-        .agg(F.collect_list(F.struct("type", "visits", "replies", "onward")).alias("states"))
-    )
 
-    def equation(state: Column) -> Column:
-        def coefficient(other: Column) -> Column:
-            own = F.when(other["type"] == state["type"], state["visits"]).otherwise(0)
-            return own - F.coalesce(F.try_element_at(state["onward"], other["type"]), F.lit(0))
+    def solve(campaign: pa.Table) -> pa.Table:
+        types, counts = campaign["type"].unique(), campaign["count"].to_numpy()
+        rows = pc.index_in(campaign["type"], types).to_numpy()
+        outcomes = pa.concat_arrays([types, pa.array(REPLY_TYPES)])
+        columns = pc.index_in(campaign["next_type"], outcomes).fill_null(len(outcomes)).to_numpy()
+        moves = np.zeros((len(types), len(outcomes) + 1), np.int64)
+        moves[rows, columns] = counts
+        onward, replies, visits = moves[:, : len(types)], moves[:, len(types) : -1], moves.sum(1)
 
-        row = F.array_append(F.transform("states", coefficient), state["replies"])
-        return row.cast("array<double>")
+        # Types from which no path leads to a reply are left out, so their chance is exactly 0.
+        hopeful = replies.any(1)
+        while (reached := ~hopeful & onward[:, hopeful].any(1)).any():
+            hopeful |= reached
+        system, chances = np.diag(visits) - onward, np.zeros(len(types))
+        chances[hopeful] = np.linalg.solve(system[hopeful][:, hopeful], replies[hopeful].sum(1))
+        return pa.table(
+            {
+                "campaignname": campaign["campaignname"][: len(types)],
+                "type": types,
+                "visits": visits,
+                "reply_chance": chances.clip(0, 1),
+            }
+        )
 
-    solved = chains.withColumn("chances", solve(F.transform("states", equation)))
-    return solved.select("campaignname", F.inline(F.arrays_zip("states", "chances"))).select(
-        "campaignname", "states.type", "states.visits", F.col("chances").alias("reply_chance")
-    )
+    result = "campaignname string, type string, visits long, reply_chance double"
+    return transitions.groupBy("campaignname").applyInArrow(solve, result)
 
 
 def reply_chance_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
