@@ -1,19 +1,20 @@
 """How likely a newly mailed lead is to reply within two weeks.
 
-A logistic regression learns from what is known when the first email goes out: the kind of address,
-the campaign and the time. It weighs a fixed number of the commonest such traits, so its size does
-not grow with the data, and Newton's method fits it in a handful of passes.
+The model uses what is known when the first email goes out. A logistic regression weighs the traits
+that many leads share: the time, the shape of the address and the words in the campaign's name.
+Mailboxes, domains and campaigns grow in number with the data, so each has a stored table that
+tells for every value how its leads' smoothed reply rate departs from what was expected of them.
 """
 
 import json
 import logging
+from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from reachtally.functions.dates import WEEK, day_of, on_days, wall_clock
 from reachtally.functions.outreach import normalised_address, present
 from reachtally.operators.first_sends import first_campaign_name
 from reachtally.operators.follow_ups import first_replies
+from reachtally.operators.joins import look_up
 from reachtally.operators.tally import expected_keys
 from reachtally.sources.files import Revisions
 from reachtally.sources.tables import ACTIVITIES
@@ -29,14 +31,25 @@ from reachtally.sources.workspace import cached, materialise, output_folder
 log = logging.getLogger(__name__)
 
 REPLY_WITHIN = 2 * WEEK
+RATED_KEYS = ("mailbox", "domain", "campaignname")
 
-# The model has a weight for this many traits, each of which at least this many leads must share.
-WEIGHTS = 400
-MIN_LEADS_PER_TRAIT = 20
+# Every trait is hashed to one of so many weights; none is left out.
+HASHED_WEIGHTS = 512
 
 # The penalty on the weights: a normal prior with this precision, which more leads outweigh.
 PRIOR_PRECISION = 10.0
 
+# A reply rate is smoothed by so many further leads who reply just as expected.
+PRIOR_LEADS = 50
+
+
+@dataclass(frozen=True)
+class ReplyModel:
+    """The `regression`, and for each rated key a table of its values' `effect` on the log-odds."""
+
+    regression: GeneralizedLinearRegressionModel
+    rates: dict[str, DataFrame]
+
 
 def lead_outcomes(activities: DataFrame) -> DataFrame:
     """One row per mailed `email`: its first send's time and campaign, and whether it `replied`."""
@@ -50,26 +63,34 @@ def lead_outcomes(activities: DataFrame) -> DataFrame:
     )
 
 
-def fit_reply_model(leads: DataFrame) -> PipelineModel:
+def fit_reply_model(leads: DataFrame) -> ReplyModel:
     """Learn from `lead_outcomes` whose two weeks are over."""
     # Laplace's rule: one featureless example of each outcome keeps the fit defined on any input.
     smoothing = expected_keys(leads.sparkSession, replied=[0.0, 1.0], traits=[[]])
-    with cached(leads.select("replied", _traits().alias("traits")).union(smoothing)) as examples:
-        encoding = CountVectorizerModel.from_vocabulary(
-            _common_traits(examples) or ["none"], "traits", "features", binary=True
-        )
+    described = _described(leads).select("replied", "traits", *RATED_KEYS)
+    with cached(_hashed(described.unionByName(smoothing, allowMissingColumns=True))) as examples:
         regression = GeneralizedLinearRegression(
             family="binomial",
             labelCol="replied",
-            predictionCol="score",
+            linkPredictionCol="log_odds",
             regParam=PRIOR_PRECISION / examples.count(),
+        ).fit(examples)
+        judged = materialise(
+            regression.transform(examples).select("replied", "log_odds", *RATED_KEYS)
         )
-        return PipelineModel([encoding, regression.fit(encoding.transform(examples))])
+    rates = {}
+    for key in RATED_KEYS:
+        rates[key] = materialise(_smoothed_rates(judged, key))
+        judged = _with_effect(judged, key, rates[key])
+    return ReplyModel(regression, rates)
 
 
-def score_leads(model: PipelineModel, leads: DataFrame) -> DataFrame:
+def score_leads(model: ReplyModel, leads: DataFrame) -> DataFrame:
     """Add a `score` from 0 to 1 to rows with `email`, `first_email_sent` and `campaignname`."""
-    return model.transform(leads.withColumn("traits", _traits())).select(*leads.columns, "score")
+    judged = model.regression.transform(_hashed(_described(leads)))
+    for key in RATED_KEYS:
+        judged = _with_effect(judged, key, model.rates[key])
+    return judged.select(*leads.columns, _chance().alias("score"))
 
 
 def ranking_quality(scored: DataFrame) -> dict:
@@ -85,22 +106,27 @@ def ranking_quality(scored: DataFrame) -> dict:
 
 
 def save_reply_model(
-    spark: SparkSession, output_dir: str, model: PipelineModel, quality: dict
+    spark: SparkSession, output_dir: str, model: ReplyModel, quality: dict
 ) -> None:
     """Store a model with its quality; it becomes the current one only once it is written whole."""
     name = f"model-{uuid4().hex}"
-    model.save(f"{output_dir}/reply_model/{name}")
+    model.regression.save(f"{output_dir}/reply_model/{name}/regression")
+    for key, rates in model.rates.items():
+        rates.write.parquet(f"{output_dir}/reply_model/{name}/{key}")
     versions = Revisions(spark, f"{output_dir}/reply_model", "json")
     versions.add(versions.latest()[0] + 1, json.dumps({"model": name, "quality": quality}))
 
 
-def load_reply_model(spark: SparkSession, output_dir: str) -> tuple[PipelineModel, dict]:
+def load_reply_model(spark: SparkSession, output_dir: str) -> tuple[ReplyModel, dict]:
     """The current stored model and its quality, for scoring later leads with `score_leads`."""
     _, text = Revisions(spark, f"{output_dir}/reply_model", "json").latest()
     if text is None:
         raise FileNotFoundError(f"no reply model has been stored in {output_dir}")
     record = json.loads(text)
-    return PipelineModel.load(f"{output_dir}/reply_model/{record['model']}"), record["quality"]
+    folder = f"{output_dir}/reply_model/{record['model']}"
+    regression = GeneralizedLinearRegressionModel.load(f"{folder}/regression")
+    rates = {key: spark.read.parquet(f"{folder}/{key}") for key in RATED_KEYS}
+    return ReplyModel(regression, rates), record["quality"]
 
 
 def reply_propensity(
@@ -128,23 +154,48 @@ def reply_propensity(
     return scored.select("email", "first_email_sent", "score")
 
 
-def _common_traits(examples: DataFrame) -> list[str]:
-    counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = counts.where(F.col("count") >= MIN_LEADS_PER_TRAIT).orderBy(F.desc("count"), "trait")
-    return [row.trait for row in common.take(WEIGHTS)]
+def _smoothed_rates(judged: DataFrame, key: str) -> DataFrame:
+    """For every value of `key`, its `leads`, their `reply_rate`, and that rate's `effect`."""
+    expected, leads = F.avg(_chance()), F.count("*")
+    rate = (F.sum("replied") + PRIOR_LEADS * expected) / (leads + PRIOR_LEADS)
+    effect = F.log(F.try_divide(rate * (1 - expected), expected * (1 - rate)))
+    return (
+        judged.where(present(key))
+        .groupBy(key)
+        .agg(leads.alias("leads"), rate.alias("reply_rate"), effect.alias("effect"))
+    )
+
 
+def _with_effect(judged: DataFrame, key: str, rates: DataFrame) -> DataFrame:
+    """`judged` with the effect of each row's value added to its `log_odds`; a new one has none."""
+    joined = look_up(judged, rates.select(key, "effect"), [key], "left")
+    return joined.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect")).drop("effect")
 
-def _traits() -> Column:
+
+def _chance() -> Column:
+    return 1 / (1 + F.exp(-F.col("log_odds")))
+
+
+def _hashed(described: DataFrame) -> DataFrame:
+    hashing = HashingTF(numFeatures=HASHED_WEIGHTS, binary=True)
+    return hashing.setParams(inputCol="traits", outputCol="features").transform(described)
+
+
+def _described(leads: DataFrame) -> DataFrame:
+    """The leads with their `mailbox`, `domain` and `traits`."""
     address = normalised_address()
     mailbox = F.substring_index(address, "@", 1)
     named = {
-        "mailbox": mailbox,
-        "domain": F.substring_index(address, "@", -1),
         "shape": F.regexp_replace(F.regexp_replace(mailbox, r"\p{L}+", "a"), r"\d+", "9"),
-        "campaign": F.col("campaignname"),
         "hour": F.hour("first_email_sent"),
         "weekday": F.dayofweek(day_of("first_email_sent")),
     }
     traits = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in named.items())
     words = F.regexp_extract_all(F.lower("campaignname"), F.lit(r"\p{L}[\p{L}\d]*"), 0)
-    return F.concat(F.array_compact(F.array(*traits)), F.coalesce(words, F.array()))
+    return leads.withColumns(
+        {
+            "mailbox": mailbox,
+            "domain": F.substring_index(address, "@", -1),
+            "traits": F.concat(F.array_compact(F.array(*traits)), F.coalesce(words, F.array())),
+        }
+    )

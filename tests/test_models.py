@@ -100,6 +100,21 @@ def test_reply_scores_ignore_all_that_follows_the_learning_period(spark, tables)
     assert_same_rows(rows_of(reply_propensity(spark, tables(activities=later))), before)
 
 
+def test_the_smallest_of_over_a_thousand_campaigns_moves_its_scores(spark, tables):
+    rows = []
+    for number in range(1_200):
+        name, leads, replies = f"Web3 {number}", *((24, 4) if number else (8, 8))
+        for lead in range(leads):
+            email = f"{number}.{lead}@x"
+            rows.append(activity("2024-06-03 09:00", email=email, campaign=name))
+            rows += [activity("2024-06-04 09:00", "emailsReplied", email)] * (lead < replies)
+        rows.append(activity("2024-07-22 09:00", email=f"{number}.99@x", campaign=name))
+    scored = reply_propensity(spark, tables(activities=rows))
+    scores = {email: score for email, _, score in rows_of(scored)}
+    assert scores.pop("0.99@x") > 0.25
+    assert list(scores.values()) == pytest.approx([1 / 6] * 1_199, abs=0.01)
+
+
 def test_the_forecast_is_close_on_the_coming_week(spark, large_sample_dir):
     days = weekly_volume_forecast(spark, large_sample_dir).toPandas()
     actual = """
