@@ -1,7 +1,7 @@
 """A forecast of a week's daily activity counts, as a yardstick for the daily report.
 
 A day's forecast is its weekday's usual share of a week, times the volume of the latest week. The
-shares are medians over twelve weeks, and an outage or a one-off blast in the latest week is
+shares are medians over `history_weeks`, and an outage or a one-off blast in the latest week is
 replaced by what its other days suggest, so that neither is carried forward.
 """
 
@@ -26,15 +26,19 @@ OUTLIER_DEVIATIONS = 4
 
 
 def forecast_weeks(
-    activities: DataFrame, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES
+    activities: DataFrame,
+    run_dates: Sequence[date],
+    rules: Rules = DEFAULT_RULES,
+    history_weeks: int = HISTORY_WEEKS,
 ) -> DataFrame:
     """Per day of the run dates' weeks and reported type: `actual`, `forecast` and `week_before`.
 
     Each week is forecast from earlier weeks alone. One scan counts the days; all that follows
     works on one row per day and type.
     """
-    first, last = sunday_of(min(run_dates)) - HISTORY_WEEKS * WEEK, saturday_of(max(run_dates))
-    days = _with_weekday_history(daily_counts(activities, first, last, rules), run_dates)
+    first, last = sunday_of(min(run_dates)) - history_weeks * WEEK, saturday_of(max(run_dates))
+    counts = daily_counts(activities, first, last, rules)
+    days = _with_weekday_history(counts, run_dates, history_weeks)
 
     share, latest, expected = F.col("share"), F.col("week_before"), F.col("expected")
     same_week = Window.partitionBy("type", "week_ending")
@@ -66,10 +70,12 @@ def weekly_volume_forecast(
     data_dir: str,
     *,
     run_date: date = DAILY_RUN_DATE,
+    history_weeks: int = HISTORY_WEEKS,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Forecast the daily counts of the run date's week from the weeks before it."""
-    return forecast_weeks(ACTIVITIES.read(spark, data_dir), [run_date], rules).drop("week_before")
+    activities = ACTIVITIES.read(spark, data_dir)
+    return forecast_weeks(activities, [run_date], rules, history_weeks).drop("week_before")
 
 
 def volume_forecast_backtest(
@@ -78,14 +84,18 @@ def volume_forecast_backtest(
     *,
     run_date: date = DAILY_RUN_DATE,
     weeks: int = 12,
+    history_weeks: int = HISTORY_WEEKS,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Measure the forecast on the weeks before the run date's, to know how far to trust it."""
     past = [run_date - back * WEEK for back in range(1, weeks + 1)]
-    return forecast_errors(forecast_weeks(ACTIVITIES.read(spark, data_dir), past, rules))
+    activities = ACTIVITIES.read(spark, data_dir)
+    return forecast_errors(forecast_weeks(activities, past, rules, history_weeks))
 
 
-def _with_weekday_history(counts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def _with_weekday_history(
+    counts: DataFrame, run_dates: Sequence[date], history_weeks: int
+) -> DataFrame:
     """Each day of the run dates' weeks, with its weekday's last count and median past `share`."""
     count, lag = F.col("activities"), F.col("weeks_before")
     week = week_ending("activity_date")
@@ -93,7 +103,7 @@ def _with_weekday_history(counts: DataFrame, run_dates: Sequence[date]) -> DataF
     # Each day is handed on to the same weekday of the weeks that it is history for.
     return (
         counts.withColumn("share", F.try_divide(count, week_total))
-        .withColumn("weeks_before", each_of(range(HISTORY_WEEKS + 1)))
+        .withColumn("weeks_before", each_of(range(history_weeks + 1)))
         .withColumn("activity_date", F.date_add("activity_date", 7 * lag))
         .where(week.isin([saturday_of(day) for day in run_dates]))
         .groupBy("activity_date", "type", week.alias("week_ending"))
