@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reachtally.functions.raw_times import written_time
+
 _WHITE_SPACE = " \t\r\n"
-_WALL_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
 def parse_sealed(text: Column) -> Column:
@@ -40,9 +41,5 @@ def as_integer(member: Column) -> Column:
 
 
 def as_wall_clock(member: Column) -> Column:
-    """A JSON string like `2024-08-20T09:15:00.25` as `timestamp_ntz`; null for any other value.
-
-    A space may stand for the `T`, the fraction is optional, and the date and time must exist.
-    """
-    text = member.try_cast("string")
-    return F.when(text.rlike(_WALL_CLOCK), text.try_cast("timestamp_ntz"))
+    """A JSON string that holds a `written_time`; null for any other value."""
+    return written_time(member.try_cast("string"))

@@ -71,11 +71,15 @@ def rejected_deliveries(parsed: DataFrame) -> DataFrame:
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each activity as its last usable delivery states it; `loaded_at` is when that came."""
+    return latest_accepted(parse_deliveries(deliveries))
+
+
+def latest_accepted(parsed: DataFrame) -> DataFrame:
+    """`latest_deliveries` for deliveries that are parsed already."""
     values = [name for name in ACTIVITIES.columns if name not in ("activity_id", "loaded_at")]
     latest = F.max(F.struct(F.col("received_at").alias("loaded_at"), "delivery_id", *values))
     return (
-        parse_deliveries(deliveries)
-        .where(is_accepted())
+        parsed.where(is_accepted())
         .groupBy("activity_id")
         .agg(latest.alias("latest"))
         .select("activity_id", "latest.*")

@@ -11,6 +11,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isDirectory()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    files, location = _resolve(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a path with wildcards."""
     files, location = _resolve(spark, pattern)

@@ -12,20 +12,22 @@ removed, so a DataFrame keeps showing the version it was read from. One job writ
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reachtally.sources.files import Revisions, names_matching
+from reachtally.sources.files import Revisions, bytes_in, names_matching
 from reachtally.sources.workspace import output_folder
 
 Dates = Iterable[date | str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class _Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batch_id: int = -1
+    notes: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -55,17 +58,19 @@ class StoredTable:
         """The number of changes committed so far; 0 if the table does not exist yet."""
         return self._current().version
 
+    @property
+    def notes(self) -> dict:
+        """What its job last noted about the table, such as how far it has read a source."""
+        return self._current().notes
+
     def read(self, partitions: Dates | None = None) -> DataFrame:
         """The current rows. With `partitions`, no other partition's files are even listed."""
         current = self._current()
         if not current.version:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        folders = current.folders
-        if partitions is not None:
-            folders = filter(_is_among(partitions), folders)
-        schema = StructType.fromJson(current.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+        if partitions is None:
+            return self._read(current, current.folders)
+        return self._read(current, filter(_is_among(partitions), current.folders))
 
     def together_with(self, rows: DataFrame, partitions: Dates | None = None) -> DataFrame:
         """`rows` and what `read` gives, if the table exists yet."""
@@ -89,9 +94,27 @@ class StoredTable:
         """Put `rows` in the place of these partitions, leaving the others' files untouched."""
         self._commit(rows, _is_among(partitions), batch_id)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add `rows` to the table."""
-        self._commit(rows, lambda folder: False, None)
+        self._commit(rows, lambda folder: False, batch_id)
+
+    def note(self, **notes: object) -> None:
+        """Keep these JSON values with the table from now on."""
+        current = self._current()
+        if notes != current.notes:
+            self._add(replace(current, version=current.version + 1, notes=notes))
+
+    def merge_small_files(self, from_writes: int = 2) -> None:
+        """Rewrite as one the small writes of each partition that has at least `from_writes`."""
+        current, by_partition, merged = self._current(), defaultdict(list), set()
+        for folder in current.folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        for folders in by_partition.values():
+            small = list(filter(self._is_small, folders)) if len(folders) >= from_writes else []
+            if len(small) >= from_writes:
+                merged.update(small)
+        if merged:
+            self._commit(self._read(current, merged), lambda folder: folder in merged, None)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version does not read, for a retention job to clear."""
@@ -99,13 +122,19 @@ class StoredTable:
         written = names_matching(self.spark, f"{self.path}/write=*")
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
+    def _read(self, commit: _Commit, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+
+    def _is_small(self, folder: str) -> bool:
+        return bytes_in(self.spark, f"{self.path}/{folder}") < _SMALL_BYTES
+
     def _commit(
         self, rows: DataFrame, supersedes: Callable[[str], bool], batch_id: int | None
     ) -> None:
         current = self._current()
         if batch_id == current.batch_id:
-            # A stream saves its state only while its batch is being computed.
-            rows.write.format("noop").mode("append").save()
             return
         if batch_id is not None and batch_id < current.batch_id:
             raise ValueError(
@@ -118,7 +147,11 @@ class StoredTable:
             schema=rows.schema.jsonValue(),
             folders=kept + self._write(rows),
             batch_id=current.batch_id if batch_id is None else batch_id,
+            notes=current.notes,
         )
+        self._add(commit)
+
+    def _add(self, commit: _Commit) -> None:
         self._commits().add(commit.version, json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame) -> list[str]:

@@ -4,7 +4,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachtally.sources.files import is_folder
+from reachtally.functions.dates import day_of, week_ending
+from reachtally.functions.raw_times import read_time
+from reachtally.sources.files import exists, is_folder, names_matching
+from reachtally.sources.stored_table import StoredTable
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
@@ -20,23 +23,26 @@ class SourceTable:
     Attributes:
         columns: each column with its type.
         report_columns: the columns that the reports read.
-        split_by: a further date column, by which the table's files may be split.
+        split_by: further date columns that the table may have, by which Spark can skip files.
     """
 
     name: str
     columns: dict[str, str]
     report_columns: tuple[str, ...] = ()
-    split_by: str | None = None
+    split_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
         """The declared schema as DDL."""
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    def only(self, *columns: str) -> "SourceTable":
+        """The same table, declared with just these of its columns."""
+        return replace(self, columns={column: self.columns[column] for column in columns})
+
     def for_reports(self, *further: str) -> "SourceTable":
         """The same table, declared with only the reports' columns and any `further` ones."""
-        kept = {column: self.columns[column] for column in (*self.report_columns, *further)}
-        return replace(self, columns=kept)
+        return self.only(*self.report_columns, *further)
 
     def check(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, matched ignoring case; other columns are left out.
@@ -45,7 +51,7 @@ class SourceTable:
             SchemaError: naming the table and every column that is missing or mistyped.
         """
         found = {column.lower(): (column, kind) for column, kind in rows.dtypes}
-        declared = self.columns | ({self.split_by: "date"} if self.split_by in found else {})
+        declared = self.columns | {column: "date" for column in self.split_by if column in found}
         problems = []
         for column, kind in declared.items():
             if column not in found:
@@ -60,13 +66,16 @@ class SourceTable:
     def convert(self, rows: DataFrame) -> DataFrame:
         """`rows` with their declared columns cast to the declared types.
 
-        This is for a source that keeps its times as ISO text or its keys as numbers. It is never
-        applied unasked, since a column that changes its type is more often a fault.
+        This is for a source that keeps its keys as numbers, or its times in a form that `read_time`
+        takes; an unreadable time becomes null. It is never applied unasked, since a column that
+        changes its type is more often a fault.
         """
-        declared = [name for name in rows.columns if name.lower() in self.columns]
-        return rows.withColumns(
-            {name: rows[name].cast(self.columns[name.lower()]) for name in declared}
-        )
+        converted = {
+            name: read_time(rows[name]) if wanted == "timestamp_ntz" else rows[name].cast(wanted)
+            for name, kind in rows.dtypes
+            if (wanted := self.columns.get(name.lower(), kind)) != kind
+        }
+        return rows.withColumns(converted)
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in `data_dir`, as one Parquet file or a folder of them."""
@@ -74,7 +83,7 @@ class SourceTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table in `data_dir`, checked against the declared schema."""
-        return self.check(spark.read.parquet(self.path(data_dir)))
+        return self.check(open_table(spark, data_dir, self.name))
 
     def stream(
         self, spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES
@@ -83,17 +92,44 @@ class SourceTable:
 
         The files that are there are checked first, as a stream reads a missing column as nulls.
         """
-        self.read(spark, data_dir)
+        self.check(spark.read.parquet(self.path(data_dir)))
         # By default a file is ignored if it was last changed a week before the newest one.
         reader = spark.readStream.schema(self.schema).options(
             maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
         )
         if is_folder(spark, self.path(data_dir)):
-            return reader.parquet(self.path(data_dir))
+            return reader.parquet(self.path(data_dir)).select(*self.columns)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table that a name stands for: the first of these that exists.
+
+    1. `<name>.parquet`, a file or a folder;
+    2. `<name>`, a table that a job of this library stored, or plain Parquet;
+    3. a table or view in the session's catalog.
+
+    The first two are sought in `data_dir`, unless the name has a slash and is a path itself.
+    """
+    path = name if "/" in name else f"{data_dir}/{name}"
+    if exists(spark, f"{path}.parquet"):
+        return spark.read.parquet(f"{path}.parquet")
+    if exists(spark, f"{path}/commits"):
+        return StoredTable(spark, path).read()
+    if exists(spark, path) and not names_matching(spark, f"{path}/write=*"):
+        return spark.read.parquet(path)
+    if "/" not in name and spark.catalog.tableExists(name):
+        return spark.table(name)
+    raise FileNotFoundError(f"there is no finished table at {path}, nor one so named in the catalog")
+
+
+def with_split_dates(activities: DataFrame) -> DataFrame:
+    """The activities with the two dates that let jobs skip other weeks and older loads."""
+    dates = {"week_ending": week_ending("createdat"), "load_date": day_of("loaded_at")}
+    return activities.drop(*dates).withColumns(dates)
+
+
 ACTIVITIES = SourceTable(
     "campaign_activities",
     {
@@ -108,7 +144,7 @@ ACTIVITIES = SourceTable(
         "loaded_at": "timestamp_ntz",
     },
     report_columns=("createdat", "type", "email", "campaignname"),
-    split_by="week_ending",
+    split_by=("week_ending", "load_date"),
 )
 
 ACTIONS = SourceTable(

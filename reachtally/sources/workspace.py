@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reachtally-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
-    """`output_dir` if there is one, or else a new folder within the shared folder."""
-    return str(output_dir) if output_dir else f"{shared_folder(spark)}/reachtally-{uuid4().hex}"
+    """`output_dir` if there is one, or else a new folder within the shared folder.
+
+    An application's folders lie together under its id, so they can be cleared once it has ended.
+    """
+    if output_dir:
+        return str(output_dir)
+    return f"{shared_folder(spark)}/reachtally-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -53,3 +58,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='reachtally-')}"

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from reachtally.functions.dates import week_ending
 from reachtally.session import build_session
-from reachtally.sources.tables import ACTIONS, ACTIVITIES, DELIVERIES, SEQUENCES
+from reachtally.sources.tables import ACTIONS, ACTIVITIES, DELIVERIES, SEQUENCES, with_split_dates
 from tests.rows import awkward_rows, write_tables
 
 
@@ -34,16 +33,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(size: str) -> str:
+    """The folder of the sample tables of a size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables of about 28,000 activities."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Ten times as many rows: enough to measure a model or a sketch on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +62,7 @@ def awkward_dir(tmp_path_factory):
 def split_dir(spark, sample_dir, tmp_path_factory):
     """The sample tables, with the log split by week and the snapshots by date."""
     folder = str(tmp_path_factory.mktemp("split"))
-    log = ACTIVITIES.read(spark, sample_dir).withColumn("week_ending", week_ending("createdat"))
+    log = with_split_dates(ACTIVITIES.read(spark, sample_dir))
     log.write.partitionBy("week_ending").parquet(ACTIVITIES.path(folder))
     for table in (ACTIONS, SEQUENCES):
         table.read(spark, sample_dir).write.partitionBy("updated_date").parquet(table.path(folder))

@@ -85,6 +85,17 @@ def test_a_replayed_batch_is_skipped_and_an_older_one_refused(table, frame):
         table.replace(frame(), batch_id=0)
 
 
+def test_merging_small_files_changes_no_row_and_no_lone_partition(table, frame):
+    table.note(source="read to the end")
+    table.append(frame(START[1]), batch_id=7)
+    lone = data_files(table.read([FIRST, None]))
+    table.merge_small_files()
+    table.append(frame(START[1]), batch_id=7)
+    assert rows_of(table.read()) == sorted([*START, START[1]])
+    assert len(data_files(table.read()) - lone) == 1 and lone < data_files(table.read())
+    assert table.notes == {"source": "read to the end"}
+
+
 def test_reading_the_folder_directly_fails_and_does_not_mix_versions(spark, table):
     with pytest.raises(Exception, match="Conflicting directory structures"):
         spark.read.parquet(table.path).collect()
