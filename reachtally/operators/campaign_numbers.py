@@ -28,16 +28,21 @@ def tracked_activities(activities: DataFrame, rules: Rules) -> DataFrame:
     return activities.where(is_tracked(rules) & present("createdat"))
 
 
-def of_weeks(activities: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """The activities in the weeks from the first run date's through the last one's.
+def skip_other_weeks(rows: DataFrame, first: date, last: date | None = None) -> DataFrame:
+    """`rows` without the weeks before `first`'s or after `last`'s, if they have a `week_ending`.
 
-    Spark skips no Parquet data by a `timestamp_ntz` range. A log that is split by `week_ending` is
-    therefore filtered by that column too, and only those weeks of it are read.
+    Spark skips no Parquet data by a `timestamp_ntz` range, so this goes beside any such filter.
     """
-    if "week_ending" in activities.columns:
-        first, last = saturday_of(min(run_dates)), saturday_of(max(run_dates))
-        activities = activities.where(F.col("week_ending").between(first, last))
-    return activities.where(in_weeks_of(run_dates))
+    if "week_ending" not in rows.columns:
+        return rows
+    rows = rows.where(F.col("week_ending") >= saturday_of(first))
+    return rows.where(F.col("week_ending") <= saturday_of(last)) if last else rows
+
+
+def of_weeks(activities: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The activities in the weeks from the first run date's through the last one's."""
+    weeks = skip_other_weeks(activities, min(run_dates), max(run_dates))
+    return weeks.where(in_weeks_of(run_dates))
 
 
 def daily_counts(activities: DataFrame, first: date, last: date, rules: Rules) -> DataFrame:
@@ -94,6 +99,7 @@ def numbers_for_weeks_of(
     run_dates: Sequence[date],
     rules: Rules,
     firsts: DataFrame | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """`weekly_numbers` for the weeks that the run dates span.
 
@@ -102,5 +108,6 @@ def numbers_for_weeks_of(
     if firsts is None:
         history = activities.where(through_day("createdat", saturday_of(max(run_dates))))
         firsts = first_sends(history, rules)
-    weeks = of_weeks(activities, run_dates)
-    return weekly_numbers(weeks, rules, in_weeks_of(run_dates), firsts=firsts)
+    firsts = skip_other_weeks(firsts, min(run_dates), max(run_dates))
+    keep = in_weeks_of(run_dates) if keep is None else in_weeks_of(run_dates) & keep
+    return weekly_numbers(of_weeks(activities, run_dates), rules, keep, firsts=firsts)

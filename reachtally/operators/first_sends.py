@@ -47,9 +47,9 @@ def first_sends(activities: DataFrame, rules: Rules) -> DataFrame:
 def first_send_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The `arrived` first sends that add to or overturn the `known` ones.
 
-    Each comes with `previous_first_sent`, null for an unknown address. `known` is cut down to the
-    arrived addresses first, so it is scanned but not shuffled when those are few enough for Spark
-    to broadcast.
+    Each comes with `previous_first_sent` and `was_new_lead`, null for an unknown address. `known`
+    is cut down to the arrived addresses first, so it is scanned but not shuffled when those are few
+    enough for Spark to broadcast.
     """
     previous = known.join(arrived, "email", "left_semi").select(
         "email",
@@ -59,7 +59,7 @@ def first_send_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     now, before = F.col("first_email_sent"), F.col("previous_first_sent")
     wins_tie = (now == before) & F.col("is_new_lead") & ~F.col("was_new_lead")
     compared = arrived.join(previous, "email", "left")
-    return compared.where(before.isNull() | (now < before) | wins_tie).drop("was_new_lead")
+    return compared.where(before.isNull() | (now < before) | wins_tie)
 
 
 def first_campaigns(activities: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachtally.functions.dates import WEEK, in_weeks_of, week_ending
 from reachtally.functions.outreach import is_tracked, is_type, present, type_counts
+from reachtally.operators.campaign_numbers import of_weeks
 from reachtally.operators.first_sends import first_campaigns
 from reachtally.operators.tally import add_up
 from reachtally.plans.defaults import DAILY_RUN_DATE
@@ -89,8 +90,8 @@ def rank_movers(
     this_week, difference = in_weeks_of([run_date]), F.col("difference")
     by_size = Window.partitionBy("direction").orderBy(F.abs(difference).desc(), "campaignname")
     campaigns = (
-        activities.where(is_type(EMAIL_SENT) & is_tracked(rules))
-        .where(in_weeks_of([run_date - WEEK, run_date]))
+        of_weeks(activities, [run_date - WEEK, run_date])
+        .where(is_type(EMAIL_SENT) & is_tracked(rules))
         .groupBy("campaignname")
         .agg(
             F.count_if(this_week).alias("sent_this_week"),

@@ -1,17 +1,20 @@
 """A stored table of first sends, which spares the reports their scan of all history.
 
-It is split by the week of the first send, so a report reads one partition of it.
+It is split by the week of the first send, so a report reads one partition of it. It notes the
+campaign words that it was built for and how far it has taken in the log. So a merge resumes from
+there, and a reader adds what was loaded since. The log must only grow: an amended send cannot be
+taken back.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachtally.functions.dates import saturday_of, wall_clock, week_ending
+from reachtally.functions.dates import week_ending
 from reachtally.functions.outreach import present
 from reachtally.operators.first_sends import first_send_changes, first_sends
+from reachtally.operators.load_marks import LoadMark, loaded_between
 from reachtally.operators.upsert import upsert
 from reachtally.plans.defaults import INCREMENT_START
 from reachtally.rules import DEFAULT_RULES, Rules
@@ -25,29 +28,67 @@ def first_send_table(spark: SparkSession, output_dir: str | None) -> StoredTable
     return job_table(spark, output_dir, "first_sends", partition_by="week_ending")
 
 
-def read_first_sends(spark: SparkSession, output_dir: str, run_dates: Sequence[date]) -> DataFrame:
-    """The stored first sends that fall in the run dates' weeks."""
-    return first_send_table(spark, output_dir).read(map(saturday_of, run_dates))
+def changes_to(table: StoredTable, increment: DataFrame, rules: Rules) -> DataFrame:
+    """The `first_send_changes` that newly loaded activities bring to a table, if there is one."""
+    arrived = materialise(first_sends(increment, rules))
+    if not table.version:
+        return first_send_changes(arrived.limit(0), arrived)
+    return materialise(first_send_changes(table.read(), arrived))
 
 
-def merge_first_sends(
-    table: StoredTable, increment: DataFrame, rules: Rules = DEFAULT_RULES
-) -> None:
-    """Bring the table up to date from newly loaded activities alone, in one commit.
-
-    Only weeks that gain or lose an address are rewritten. Increments may overlap or be repeated,
-    since a send that was merged before changes nothing.
-    """
-    arrived = first_sends(increment, rules)
-    week = week_ending("first_email_sent").alias("week_ending")
+def apply_changes(table: StoredTable, changes: DataFrame) -> None:
+    """Store `first_send_changes` in one commit, rewriting the weeks that gain or lose an address."""
     if not table.version:
-        table.replace(arrived.select("*", week))
+        table.replace(_as_stored(changes))
         return
-    changes = materialise(first_send_changes(table.read(), materialise(arrived)))
     replaced = changes.where(present("previous_first_sent")).select(
         "email", week_ending("previous_first_sent").alias("week_ending")
     )
-    upsert(table, changes.select(*arrived.columns, week), ["email"], replaced)
+    upsert(table, _as_stored(changes), ["email"], replaced)
+
+
+def merge_first_sends(
+    table: StoredTable, increment: DataFrame, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Merge activities into the table. A send that was merged before changes nothing."""
+    apply_changes(table, changes_to(table, increment, rules))
+
+
+def catch_up(table: StoredTable, activities: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Merge the loads of the log that the table lacks, and only then note how far that was.
+
+    Raises:
+        ValueError: if the table was built for other campaign words.
+    """
+    if table.notes:
+        increment = _mark_of(table, rules).onwards(activities)
+        merge_first_sends(table, increment, rules)
+    else:
+        increment = activities
+        table.replace(_as_stored(first_sends(activities, rules)))
+    table.note(campaign_words=sorted(rules.campaign_words), mark=list(LoadMark.of(increment)))
+
+
+def stored_first_sends(
+    activities: DataFrame, first_sends_dir: str | None, rules: Rules
+) -> DataFrame | None:
+    """The log's first sends by `week_ending`, from the table in a folder; None without a folder.
+
+    If the table is behind the log, the missing loads are added on the fly.
+
+    Raises:
+        FileNotFoundError: if no table has been finished there.
+        ValueError: if the table was built for other campaign words.
+    """
+    if not first_sends_dir:
+        return None
+    table = first_send_table(activities.sparkSession, first_sends_dir)
+    mark = _mark_of(table, rules)
+    stored, increment = table.read(), mark.onwards(activities)
+    if LoadMark.of(increment) == mark:
+        return stored
+    changes = materialise(first_send_changes(stored, materialise(first_sends(increment, rules))))
+    return stored.join(changes, "email", "left_anti").unionByName(_as_stored(changes))
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -67,16 +108,29 @@ def first_touch_incremental(
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Merge the sends loaded since `increment_start` into the stored first-send table.
+    """Merge the sends loaded since the last merge into the stored first-send table.
 
-    If there is no table yet, it is first built from the earlier loads. Returns every address with
-    what the merge did to it.
+    If there is no table yet, it is first built from the loads before `increment_start`. Returns
+    every address with what the merge did to it.
     """
     activities = ACTIVITIES.read(spark, data_dir)
-    is_new = F.col("loaded_at") >= wall_clock(increment_start)
     table = first_send_table(spark, output_dir)
-    if not table.version:
-        merge_first_sends(table, activities.where(~is_new), rules)
+    if not table.notes:
+        catch_up(table, loaded_between(activities, end=increment_start), rules)
     before = table.read()
-    merge_first_sends(table, activities.where(is_new), rules)
+    catch_up(table, activities, rules)
     return merge_outcomes(before, table.read())
+
+
+def _as_stored(firsts: DataFrame) -> DataFrame:
+    week = week_ending("first_email_sent").alias("week_ending")
+    return firsts.select("email", "first_email_sent", "is_new_lead", week)
+
+
+def _mark_of(table: StoredTable, rules: Rules) -> LoadMark:
+    notes = table.notes
+    if not notes:
+        raise FileNotFoundError(f"no first-send table has been finished at {table.path}")
+    if notes["campaign_words"] != sorted(rules.campaign_words):
+        raise ValueError(f"{table.path} was built for the campaign words {notes['campaign_words']}")
+    return LoadMark(*notes["mark"])

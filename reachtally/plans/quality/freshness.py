@@ -1,11 +1,12 @@
 """Gaps in the loading of the activity log, which lower the campaign numbers without any error."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachtally.functions.dates import DAY, day_of, days_from, on_days
+from reachtally.functions.dates import DAY, day_of, days_from
+from reachtally.operators.load_marks import loaded_between
 from reachtally.operators.tally import expected_keys, stack, total
 from reachtally.plans.defaults import FIRST_RUN_DATE, LATEST_RUN_DATE
 from reachtally.sources.tables import ACTIVITIES
@@ -22,7 +23,7 @@ def load_gaps(activities: DataFrame, first: date, last: date) -> DataFrame:
     minutes = F.col("minutes")
     minute_of_day = F.hour("loaded_at") * 60 + F.minute("loaded_at")
     loads = (
-        activities.where(on_days("loaded_at", first - DAY, last - DAY))
+        loaded_between(activities, *(datetime.combine(day, time()) for day in (first - DAY, last)))
         .withColumns({"run_date": F.date_add(day_of("loaded_at"), 1), "minute": minute_of_day})
         .groupBy("run_date", "minute")
         .count()

@@ -11,7 +11,7 @@ from reachtally.operators.campaign_numbers import numbers_for_weeks_of
 from reachtally.operators.snapshots import lead_counts, of_selected_accounts, snapshot
 from reachtally.operators.tally import add_up, expected_keys, total
 from reachtally.plans.defaults import WEEKLY_RUN_DATE
-from reachtally.plans.reports.numbers import ReportSources
+from reachtally.plans.reports.numbers import DEFAULT_TABLES, ReportSources, ReportTables
 from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, X_NUMBERS, Rules
 
 
@@ -55,7 +55,8 @@ def closed_week_summary(
     data_dir: str,
     *,
     run_date: date = WEEKLY_RUN_DATE,
+    tables: ReportTables = DEFAULT_TABLES,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give the seven numbers of the last finished week beside those of the week before it."""
-    return compare_closed_weeks(ReportSources.read(spark, data_dir), run_date, rules)
+    return compare_closed_weeks(ReportSources.read(spark, data_dir, tables), run_date, rules)

@@ -41,19 +41,23 @@ class Report:
         lines = F.format_string("\n".join(map(self._line, self.labels)), *self.labels)
         return numbers.select(*renamed, lines.alias("message"))
 
-    def page(self, numbers: Row) -> str:
-        """The text to publish for one `run_date`: a heading, then a campaign and an X section."""
+    def page(self, numbers: Row, x_owner: str | None = None) -> str:
+        """The text to publish for one `run_date`: a heading, then a campaign and an X section.
+
+        With `x_owner`, the X section says whose accounts it is about.
+        """
 
         def section(names: Sequence[str]) -> str:
             shown = (number for number in self.labels if number in names)
             return "\n".join(self._line(number) % numbers[number] for number in shown)
 
         run_date = numbers.run_date
+        x_heading = f"X ({x_owner})" if x_owner else "X"
         return (
             f"{self.name.capitalize()} outreach report for {run_date} "
             f"(week of {sunday_of(run_date)} to {saturday_of(run_date)})\n\n"
             f"Campaigns:\n{section(CAMPAIGN_NUMBERS)}\n\n"
-            f"X:\n{section(X_NUMBERS)}\n"
+            f"{x_heading}:\n{section(X_NUMBERS)}\n"
         )
 
     def _line(self, number: str) -> str:

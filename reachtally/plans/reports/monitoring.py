@@ -1,18 +1,25 @@
 """The report jobs: check the sources, compute the numbers, publish, and then signal success.
 
 With `first_sends_dir`, the output folder of `first_touch_incremental`, a job takes its new leads
-from the table stored there and does not search all history for first sends.
+from the table stored there and does not search all history for first sends. `tables` names the
+sources, and `x_owner` says in the message whose accounts the X numbers are about.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachtally.plans.defaults import DAILY_RUN_DATE, RUN_DATES, WEEKLY_RUN_DATE
-from reachtally.plans.loads.first_send_table import read_first_sends
+from reachtally.plans.loads.first_send_table import stored_first_sends
 from reachtally.plans.reports.messages import DAILY, WEEKLY, due_reports
-from reachtally.plans.reports.numbers import ReportSources, report_numbers
+from reachtally.plans.reports.numbers import (
+    DEFAULT_TABLES,
+    ReportSources,
+    ReportTables,
+    report_numbers,
+)
 from reachtally.plans.reports.publishing import OnPublished, Publisher, log_publication
 from reachtally.rules import DEFAULT_RULES, Rules
 from reachtally.sources.workspace import output_folder
@@ -25,11 +32,14 @@ def daily_report(
     run_date: date = DAILY_RUN_DATE,
     output_dir: str | None = None,
     first_sends_dir: str | None = None,
+    x_owner: str | None = None,
+    tables: ReportTables = DEFAULT_TABLES,
     rules: Rules = DEFAULT_RULES,
     on_published: OnPublished = log_publication,
 ) -> DataFrame:
     """Publish the daily message: the seven outreach numbers of the run date's week so far."""
-    run = _publisher(spark, data_dir, [run_date], output_dir, first_sends_dir, rules)
+    plan = partial(_numbers, spark, data_dir, [run_date], first_sends_dir, tables, rules)
+    run = Publisher(plan, output_folder(spark, output_dir), x_owner)
     run.publish(DAILY, run_date, on_published)
     return DAILY.render(run.numbers)
 
@@ -41,6 +51,8 @@ def weekly_report(
     run_date: date = WEEKLY_RUN_DATE,
     output_dir: str | None = None,
     first_sends_dir: str | None = None,
+    x_owner: str | None = None,
+    tables: ReportTables = DEFAULT_TABLES,
     rules: Rules = DEFAULT_RULES,
     on_published: OnPublished = log_publication,
 ) -> DataFrame:
@@ -48,7 +60,8 @@ def weekly_report(
 
     On a Monday that week has only begun; `closed_week_summary` covers the one just finished.
     """
-    run = _publisher(spark, data_dir, [run_date], output_dir, first_sends_dir, rules)
+    plan = partial(_numbers, spark, data_dir, [run_date], first_sends_dir, tables, rules)
+    run = Publisher(plan, output_folder(spark, output_dir), x_owner)
     run.publish(WEEKLY, run_date, on_published)
     return WEEKLY.render(run.numbers)
 
@@ -60,6 +73,8 @@ def scheduled_monitoring(
     run_dates: Sequence[date] = RUN_DATES,
     output_dir: str | None = None,
     first_sends_dir: str | None = None,
+    x_owner: str | None = None,
+    tables: ReportTables = DEFAULT_TABLES,
     rules: Rules = DEFAULT_RULES,
     on_published: OnPublished = log_publication,
 ) -> DataFrame:
@@ -68,21 +83,20 @@ def scheduled_monitoring(
     This is what a scheduler calls, usually with one date. Missed dates are not caught up unless
     they are passed. A failed report blocks no other. Returns one row per published report.
     """
-    run = _publisher(spark, data_dir, run_dates, output_dir, first_sends_dir, rules)
+    plan = partial(_numbers, spark, data_dir, run_dates, first_sends_dir, tables, rules)
+    run = Publisher(plan, output_folder(spark, output_dir), x_owner)
     run.publish_due(run_dates, on_published)
     return due_reports(run.numbers)
 
 
-def _publisher(
+def _numbers(
     spark: SparkSession,
     data_dir: str,
     run_dates: Sequence[date],
-    output_dir: str | None,
     first_sends_dir: str | None,
+    tables: ReportTables,
     rules: Rules,
-) -> Publisher:
-    def plan() -> DataFrame:
-        firsts = read_first_sends(spark, first_sends_dir, run_dates) if first_sends_dir else None
-        return report_numbers(ReportSources.read(spark, data_dir), run_dates, rules, firsts)
-
-    return Publisher(plan, output_folder(spark, output_dir))
+) -> DataFrame:
+    sources = ReportSources.read(spark, data_dir, tables)
+    firsts = stored_first_sends(sources.activities, first_sends_dir, rules)
+    return report_numbers(sources, run_dates, rules, firsts)

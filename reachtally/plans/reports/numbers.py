@@ -1,6 +1,7 @@
 """The seven reported numbers for any run dates, computed in one plan."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,31 @@ from reachtally.operators.campaign_numbers import numbers_for_weeks_of
 from reachtally.operators.snapshots import x_numbers
 from reachtally.operators.tally import add_up, each_of, expected_keys
 from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, Rules
-from reachtally.sources.tables import ACTIONS, ACTIVITIES, SEQUENCES
+from reachtally.sources.tables import ACTIONS, ACTIVITIES, SEQUENCES, open_table
+
+
+@dataclass(frozen=True)
+class ReportTables:
+    """The tables that a report job reads, by any names that `open_table` takes.
+
+    With `convert`, columns of other types are converted, such as times kept as text or as numbers
+    since 1970. A row whose time is unreadable then counts in no week.
+    """
+
+    activities: str = ACTIVITIES.name
+    actions: str = ACTIONS.name
+    sequences: str = SEQUENCES.name
+    convert: bool = False
+
+
+DEFAULT_TABLES = ReportTables()
 
 
 class ReportSources:
     """The three tables that the reports read, from files, a catalog or any other Spark source.
 
+    In a log from which addresses were erased, leads are told apart by their `lead_token`.
+
     Raises:
         SchemaError: if a column that the reports read is missing or mistyped.
     """
@@ -25,14 +45,22 @@ class ReportSources:
         ACTIVITIES.for_reports().check(activities)
         ACTIONS.for_reports().check(actions)
         SEQUENCES.for_reports().check(sequences)
+        if "lead_token" in activities.columns:
+            activities = activities.withColumn("email", F.col("lead_token"))
         self.spark = activities.sparkSession
         self.activities, self.actions, self.sequences = activities, actions, sequences
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "ReportSources":
-        """The Parquet tables in `data_dir`."""
-        tables = (ACTIVITIES, ACTIONS, SEQUENCES)
-        return cls(*(spark.read.parquet(table.path(data_dir)) for table in tables))
+    def read(
+        cls, spark: SparkSession, data_dir: str, tables: ReportTables = DEFAULT_TABLES
+    ) -> "ReportSources":
+        """The named tables, by default the three sources in `data_dir`."""
+        names = (tables.activities, tables.actions, tables.sequences)
+        opened = [open_table(spark, data_dir, name) for name in names]
+        if tables.convert:
+            declared = (ACTIVITIES, ACTIONS, SEQUENCES)
+            opened = [source.convert(rows) for source, rows in zip(declared, opened)]
+        return cls(*opened)
 
 
 def report_numbers(

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Publication:
-    """A message in its destination; `is_new` is false if an earlier run had put it there."""
+    """A message in its destination; it `is_new` until `on_published` has once returned for it."""
 
     report: str
     run_date: date
@@ -38,12 +38,16 @@ class Publisher:
     """Writes messages to `<output_dir>/reports/<report>/<run date>/`.
 
     `plan` gives the seven numbers by `run_date`, and is computed once for all messages. A rerun
-    with other numbers adds the next numbered file; one with the same numbers adds nothing.
+    with other numbers adds the next numbered file; one with the same numbers adds nothing. Once
+    `on_published` has returned, an empty `.received` file of that number says so.
     """
 
-    def __init__(self, plan: Callable[[], DataFrame], output_dir: str) -> None:
+    def __init__(
+        self, plan: Callable[[], DataFrame], output_dir: str, x_owner: str | None = None
+    ) -> None:
         self._plan = plan
         self._output_dir = output_dir
+        self._x_owner = x_owner
 
     @cached_property
     def numbers(self) -> DataFrame:
@@ -56,11 +60,10 @@ class Publisher:
     def publish(self, report: Report, run_date: date, on_published: OnPublished) -> None:
         """Publish one report and signal it; if it fails, log the error and raise it."""
         try:
-            publication = self._write(report, run_date)
+            self._hand_over(report, run_date, on_published)
         except Exception:
-            log.exception("%s report for %s failed and was not published", report.name, run_date)
+            log.exception("%s report for %s failed", report.name, run_date)
             raise
-        on_published(publication)
 
     def publish_due(self, run_dates: Sequence[date], on_published: OnPublished) -> None:
         """Publish every report due on these dates, and raise the failures once all were tried."""
@@ -79,12 +82,16 @@ class Publisher:
     def _by_run_date(self) -> dict[date, Row]:
         return {row.run_date: row for row in self.numbers.collect()}
 
-    def _write(self, report: Report, run_date: date) -> Publication:
-        text = report.page(self._by_run_date[run_date])
+    def _hand_over(self, report: Report, run_date: date, on_published: OnPublished) -> None:
+        text = report.page(self._by_run_date[run_date], self._x_owner)
         folder = f"{self._output_dir}/reports/{report.name}/{run_date}"
-        destination = Revisions(self.numbers.sparkSession, folder)
-        revision, published = destination.latest()
-        if is_new := text != published:
+        messages = Revisions(self.numbers.sparkSession, folder)
+        receipts = Revisions(self.numbers.sparkSession, folder, "received")
+        revision, published = messages.latest()
+        if text != published:
             revision += 1
-            destination.add(revision, text)
-        return Publication(report.name, run_date, destination.path_of(revision), text, is_new)
+            messages.add(revision, text)
+        is_new = receipts.latest()[0] < revision
+        on_published(Publication(report.name, run_date, messages.path_of(revision), text, is_new))
+        if is_new:
+            receipts.add(revision, "")

@@ -3,6 +3,7 @@
 Earlier messages were computed with a week key that moves a time to its Saturday but keeps the time
 of day. Compared with the Saturday's date, such a key matches only rows stamped at midnight. The
 reports count whole days; the time-keeping variants exist to reconcile them with those messages.
+Like the reports, each job takes a `first_sends_dir` to spare it the search of all history.
 """
 
 from datetime import date
@@ -11,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import (
-    in_weeks_of,
+    DAY,
+    WEEK,
     is_midnight,
-    saturday_of,
     since_rolling_cutoff,
-    through_day,
     week_ending,
     week_ending_moment,
 )
-from reachtally.operators.campaign_numbers import WeekKey, weekly_numbers
+from reachtally.operators.campaign_numbers import (
+    WeekKey,
+    numbers_for_weeks_of,
+    skip_other_weeks,
+    weekly_numbers,
+)
+from reachtally.operators.first_sends import first_sends
 from reachtally.plans.defaults import DAILY_RUN_DATE
+from reachtally.plans.loads.first_send_table import stored_first_sends
 from reachtally.plans.reports.messages import DAILY
 from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, Rules
 from reachtally.sources.tables import ACTIVITIES
@@ -31,21 +38,28 @@ def recent_weeks(
     run_date: date,
     rules: Rules = DEFAULT_RULES,
     week_key: WeekKey = week_ending,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """The numbers per week key from one week before `run_date` on.
 
     The cutoff is in UTC while weeks follow the local time, and it cuts the first week short.
     """
+    firsts = first_sends(activities, rules) if firsts is None else firsts
+    activities, firsts = (
+        skip_other_weeks(rows, run_date - WEEK - DAY) for rows in (activities, firsts)
+    )
     recent = since_rolling_cutoff("createdat", run_date, rules.local_zone)
-    return weekly_numbers(activities, rules, recent, week_key)
+    return weekly_numbers(activities, rules, recent, week_key, firsts)
 
 
 def midnight_totals(
-    activities: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES
+    activities: DataFrame,
+    run_date: date,
+    rules: Rules = DEFAULT_RULES,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """One row with the week's numbers over midnight rows alone; all null if there is none."""
-    history = activities.where(through_day("createdat", saturday_of(run_date)))
-    week = weekly_numbers(history, rules, in_weeks_of([run_date]) & is_midnight("createdat"))
+    week = numbers_for_weeks_of(activities, [run_date], rules, firsts, is_midnight("createdat"))
     return week.agg(*(F.sum(number).alias(DAILY.column(number)) for number in CAMPAIGN_NUMBERS))
 
 
@@ -54,10 +68,12 @@ def activity_weekly_rollup(
     data_dir: str,
     *,
     run_date: date = DAILY_RUN_DATE,
+    first_sends_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give all five campaign numbers for each week since one week before the run date."""
-    return recent_weeks(ACTIVITIES.for_reports().read(spark, data_dir), run_date, rules)
+    activities, firsts = _sources(spark, data_dir, first_sends_dir, rules)
+    return recent_weeks(activities, run_date, rules, week_ending, firsts)
 
 
 def activity_exact_rollup(
@@ -65,11 +81,12 @@ def activity_exact_rollup(
     data_dir: str,
     *,
     run_date: date = DAILY_RUN_DATE,
+    first_sends_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give the weekly rollup by a week-ending timestamp that keeps the time of day."""
-    activities = ACTIVITIES.for_reports().read(spark, data_dir)
-    return recent_weeks(activities, run_date, rules, week_ending_moment)
+    activities, firsts = _sources(spark, data_dir, first_sends_dir, rules)
+    return recent_weeks(activities, run_date, rules, week_ending_moment, firsts)
 
 
 def activity_totals_as_written(
@@ -77,7 +94,17 @@ def activity_totals_as_written(
     data_dir: str,
     *,
     run_date: date = DAILY_RUN_DATE,
+    first_sends_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give the week's campaign numbers from midnight rows only, as earlier messages did."""
-    return midnight_totals(ACTIVITIES.for_reports().read(spark, data_dir), run_date, rules)
+    activities, firsts = _sources(spark, data_dir, first_sends_dir, rules)
+    return midnight_totals(activities, run_date, rules, firsts)
+
+
+def _sources(
+    spark: SparkSession, data_dir: str, first_sends_dir: str | None, rules: Rules
+) -> tuple[DataFrame, DataFrame | None]:
+    further = ["loaded_at"] if first_sends_dir else []
+    activities = ACTIVITIES.for_reports(*further).read(spark, data_dir)
+    return activities, stored_first_sends(activities, first_sends_dir, rules)

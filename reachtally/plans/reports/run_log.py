@@ -17,7 +17,7 @@ from reachtally.operators.first_sends import dated_sends, first_is_tracked
 from reachtally.operators.snapshots import x_numbers
 from reachtally.operators.tally import add_up, each_of, expected_keys
 from reachtally.plans.defaults import DAILY_RUN_DATE
-from reachtally.plans.reports.numbers import ReportSources
+from reachtally.plans.reports.numbers import DEFAULT_TABLES, ReportSources, ReportTables
 from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, X_NUMBERS, Rules
 from reachtally.sources.stored_table import StoredTable
 from reachtally.sources.tables import ACTIVITIES
@@ -82,6 +82,7 @@ def monitoring_restart(
     until: time = RUN_TIMES[-1],
     runs_per_commit: int = 6,
     output_dir: str | None = None,
+    tables: ReportTables = DEFAULT_TABLES,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Finish a day's scheduled runs from wherever they stopped, and return their stored reports.
@@ -91,7 +92,7 @@ def monitoring_restart(
     work at most.
     """
     path = f"{output_folder(spark, output_dir)}/report_runs"
-    log = RunLog(ReportSources.read(spark, data_dir), path, rules)
+    log = RunLog(ReportSources.read(spark, data_dir, tables), path, rules)
     while pending := log.pending(run_date, until):
         log.record(run_date, pending[:runs_per_commit])
     return log.read(run_date)

@@ -1,9 +1,12 @@
 """Streaming jobs that keep stored tables current as source files arrive.
 
 Rows can be weeks late and must still count, and some are dated far ahead, so no job has a
-watermark. Their state therefore never expires, and is kept on disk: in RocksDB, or in stored tables
-split by date. A job can be stopped at any point and started again with the same `output_dir`;
-other `rules` need a new one.
+watermark. What a job remembers therefore never expires, and is kept in stored tables split by date,
+of which a batch reads and writes only the parts that it touches.
+
+A job can be stopped at any point and started again with the same `output_dir`; other `rules` need a
+new one. A batch stores what follows from its new rows before it stores that it has seen them, and
+under its batch id. So a replay finds either the same rows new or its results already there.
 
 Without `every`, an entry point handles the files that are new since its last call and returns its
 table. With it, such as `every="5 minutes"`, it keeps running.

@@ -12,7 +12,7 @@ from reachtally.rules import DEFAULT_RULES, EMAIL_SENT, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES, DEFAULT_BATCH_BYTES
 from reachtally.sources.workspace import cached
-from reachtally.streaming.running import each_batch, run_streams
+from reachtally.streaming.running import run_stream
 
 
 def sending_days(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -85,6 +85,5 @@ def stream_campaign_runs(
     """Keep a table of each tracked campaign's sending runs, which a gap of over 24 hours ends."""
     runs = job_table(spark, output_dir, "live_campaign_runs", partition_by="last_week")
     activities = ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes)
-    update = partial(update_runs, runs, rules)
-    run_streams(spark, [each_batch(activities, "append", update, runs)], every)
+    run_stream(activities, partial(update_runs, runs, rules), runs, every)
     return runs.read().drop("last_week")

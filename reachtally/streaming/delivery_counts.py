@@ -1,42 +1,48 @@
 """Hourly activity counts straight from the raw feed.
 
-One stream parses each payload once and stores it under its verdict, so that the folders other than
-`verdict=ok` are the quarantine, with whole payloads. A second stream counts the accepted rows.
+Each payload is parsed once. The ids counted so far are kept in a table split by week, of which a
+batch reads only its own weeks, so a retry counts once however long after the first it comes.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from reachtally.functions.dates import hour_start
+from reachtally.functions.dates import hour_start, week_ending
 from reachtally.functions.outreach import is_tracked, present
-from reachtally.operators.tally import add_up
+from reachtally.operators.tally import stack
 from reachtally.rules import DEFAULT_RULES, Rules
-from reachtally.sources.deliveries import is_accepted, parse_deliveries
-from reachtally.sources.stored_table import job_table
+from reachtally.sources.deliveries import is_accepted, parse_deliveries, rejected_deliveries
+from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import DEFAULT_BATCH_BYTES, DELIVERIES
-from reachtally.sources.workspace import output_folder
-from reachtally.streaming.running import first_arrivals, rows_into, run_streams, totals_into
+from reachtally.sources.workspace import materialise, output_folder
+from reachtally.streaming.running import add_counts, add_rows, run_stream
 
-_HOUR_KEY = ["hour_start", "type"]
+_HOUR = ["hour_start", "type"]
+_ACTIVITY = [*_HOUR, "activity_id"]
 
 
-def hourly_counts(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per hour and type, the accepted deliveries of tracked campaigns.
+def update_hourly_counts(
+    seen: StoredTable, hours: StoredTable, parsed: DataFrame, rules: Rules, batch_id: int
+) -> None:
+    """Count a batch's accepted deliveries of tracked campaigns, and then note their ids as `seen`.
 
-    `deliveries` counts retries too. `activities` counts an id once per hour and type, however
-    long after the first delivery a retry comes.
+    `deliveries` counts retries too. `activities` counts an id once per hour and type.
     """
     kept = parsed.where(is_accepted() & is_tracked(rules) & present("type")).select(
-        hour_start("createdat").alias("hour_start"), "type", "activity_id"
+        hour_start("createdat").alias("hour_start"),
+        "type",
+        "activity_id",
+        week_ending("createdat").alias("week_ending"),
     )
-    return add_up(
-        _HOUR_KEY,
-        kept.select(*_HOUR_KEY, F.lit(1).alias("deliveries")),
-        first_arrivals(kept).select(*_HOUR_KEY, F.lit(1).alias("activities")),
+    unseen = kept.distinct()
+    if seen.version:
+        unseen = materialise(unseen.join(seen.read(seen.partitions_of(kept)), _ACTIVITY, "anti"))
+    counts = stack(
+        kept.select(*_HOUR, F.lit(1).alias("deliveries")),
+        unseen.select(*_HOUR, F.lit(1).alias("activities")),
     )
+    add_counts(hours, _HOUR, counts, batch_id)
+    add_rows(seen, unseen, batch_id)
 
 
 def stream_delivery_counts(
@@ -50,18 +56,16 @@ def stream_delivery_counts(
 ) -> DataFrame:
     """Count tracked activities per hour from the feed, retries once and bad deliveries aside."""
     output_dir = output_folder(spark, output_dir)
-    by_verdict = f"{output_dir}/live_deliveries"
+    quarantine = job_table(spark, output_dir, "live_quarantine", partition_by="week_ending")
+    seen = job_table(spark, output_dir, "seen_deliveries", partition_by="week_ending")
     hours = job_table(spark, output_dir, "live_hourly_counts")
-    parsed = parse_deliveries(DELIVERIES.stream(spark, data_dir, batch_bytes))
 
-    def streams() -> Iterator[DataStreamWriter]:
-        yield rows_into(parsed, by_verdict).partitionBy("verdict")
-        # The folder can be read only once the first stream has started.
-        stored = spark.readStream.schema(parsed.schema).option("maxBytesPerTrigger", batch_bytes)
-        yield totals_into(hourly_counts(stored.parquet(by_verdict), rules), hours)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        unread = ("email", "leadid", "sequencestep", "detail")
+        parsed = materialise(parse_deliveries(batch).drop(*unread))
+        rejected = rejected_deliveries(parsed).withColumn("week_ending", week_ending("received_at"))
+        add_rows(quarantine, rejected, batch_id)
+        update_hourly_counts(seen, hours, parsed, rules, batch_id)
 
-    run_streams(spark, streams(), every)
-    if not hours.version:
-        # An empty feed gives the second stream no batch.
-        hours.replace(hourly_counts(spark.createDataFrame([], parsed.schema), rules))
+    run_stream(DELIVERIES.stream(spark, data_dir, batch_bytes), update, hours, every)
     return hours.read()

@@ -1,24 +1,33 @@
 """The scheduled reports at the cost of the new files alone.
 
 `scheduled_monitoring` counts a week and seeks first sends again on every run. This job keeps the
-same seven numbers current with three streams, so that a run every five minutes stays affordable
-however long the history grows.
+same seven numbers current with one stream of activities and one of actions, so that a run every
+five minutes stays affordable however long the history grows.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachtally.functions.outreach import is_direct_message, is_response
+from reachtally.operators.snapshots import (
+    in_snapshot_week,
+    lead_counts,
+    of_selected_accounts,
+    snapshot,
+)
 from reachtally.operators.tally import stack
 from reachtally.plans.defaults import WEEKLY_RUN_DATE
 from reachtally.plans.reports.messages import due_reports
 from reachtally.plans.reports.numbers import numbers_by_run_date
 from reachtally.plans.reports.publishing import OnPublished, Publisher, log_publication
-from reachtally.rules import DEFAULT_RULES, Rules
-from reachtally.sources.workspace import output_folder
-from reachtally.streaming.new_leads import stream_new_leads
-from reachtally.streaming.weekly_counts import stream_weekly_counts
-from reachtally.streaming.x_numbers import stream_x_metrics
+from reachtally.rules import DEFAULT_RULES, X_NUMBERS, Rules
+from reachtally.sources.stored_table import job_table
+from reachtally.sources.tables import ACTIONS, ACTIVITIES, SEQUENCES
+from reachtally.sources.workspace import cached, output_folder
+from reachtally.streaming.new_leads import update_new_leads
+from reachtally.streaming.running import add_rows, run_stream
+from reachtally.streaming.weekly_counts import update_weekly_counts
 
 
 def stream_monitoring(
@@ -27,23 +36,58 @@ def stream_monitoring(
     *,
     run_date: date = WEEKLY_RUN_DATE,
     output_dir: str | None = None,
+    x_owner: str | None = None,
     rules: Rules = DEFAULT_RULES,
     on_published: OnPublished = log_publication,
 ) -> DataFrame:
     """Take in the files that are new since the last run, and publish the run date's reports.
 
-    As for `stream_x_metrics`, a day's sequences must be there before its actions.
+    The files of the three tables may land in any order.
     """
     output_dir = output_folder(spark, output_dir)
 
     def plan() -> DataFrame:
-        counts, new_leads, x = (
-            job(spark, data_dir, output_dir=output_dir, rules=rules)
-            for job in (stream_weekly_counts, stream_new_leads, stream_x_metrics)
-        )
-        by_run_date = x.withColumnRenamed("updated_date", "run_date")
-        return numbers_by_run_date(stack(counts, new_leads), by_run_date, [run_date])
-
-    run = Publisher(plan, output_dir)
+        sequences = snapshot(SEQUENCES.for_reports().read(spark, data_dir), run_date)
+        weeks = _campaign_numbers(spark, data_dir, output_dir, rules)
+        actions = _countable_actions(spark, data_dir, output_dir, run_date)
+        x = lead_counts(of_selected_accounts(actions, sequences, rules), "updated_date")
+        by_run_date = x.select(x["updated_date"].alias("run_date"), *X_NUMBERS)
+        return numbers_by_run_date(weeks, by_run_date, [run_date])
+
+    run = Publisher(plan, output_dir, x_owner)
     run.publish_due([run_date], on_published)
     return due_reports(run.numbers)
+
+
+def _campaign_numbers(
+    spark: SparkSession, data_dir: str, output_dir: str, rules: Rules
+) -> DataFrame:
+    """The weekly counts and new leads, after one read of the new activity files."""
+    counts = job_table(spark, output_dir, "monitored_counts")
+    new_leads = job_table(spark, output_dir, "monitored_new_leads")
+    firsts = job_table(spark, output_dir, "monitored_first_sends", partition_by="week_ending")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            update_weekly_counts(counts, rules, batch, batch_id)
+            update_new_leads(firsts, new_leads, rules, batch, batch_id)
+
+    run_stream(ACTIVITIES.for_reports().stream(spark, data_dir), update, counts)
+    return stack(counts.read(), new_leads.read())
+
+
+def _countable_actions(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date
+) -> DataFrame:
+    """The run date's messages and responses of its own week, after reading the new action files.
+
+    They are kept for all sequences, since a sequence's account may become known only later.
+    """
+    countable = job_table(spark, output_dir, "monitored_actions", partition_by="updated_date")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.where(in_snapshot_week() & (is_direct_message() | is_response()))
+        add_rows(countable, counted.drop("created_at"), batch_id)
+
+    run_stream(ACTIONS.for_reports().stream(spark, data_dir), update, countable)
+    return countable.read([run_date])

@@ -1,10 +1,7 @@
 """Weekly new leads from a stream, corrected when an earlier send arrives late.
 
-The stream's state holds each address's first send. An address is counted once, in the batch that
-first brings it and by the earliest send in that batch: its `initial` send. For the few addresses
-whose `current` first send later turns out to be another, a correction moves the count from the one
-to the other. A batch thus reads its own rows and a ledger of these counts and corrections, and
-never all addresses.
+Each address's first send is kept in a table split by its week. A send that overturns one takes the
+address from that week's counts and gives it to its own, and only those weeks are rewritten.
 """
 
 from functools import partial
@@ -13,79 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import week_ending
-from reachtally.functions.outreach import is_tracked, present
-from reachtally.operators.first_sends import dated_sends
-from reachtally.operators.tally import stack, total
+from reachtally.functions.outreach import present
+from reachtally.plans.loads.first_send_table import apply_changes, changes_to
 from reachtally.rules import DEFAULT_RULES, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES, DEFAULT_BATCH_BYTES
 from reachtally.sources.workspace import output_folder
-from reachtally.streaming.running import each_batch, run_streams
+from reachtally.streaming.running import add_counts, run_stream
 
 
-def first_send_states(activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per `email` of a stream: its `initial` and `current` first send, and if it `just_arrived`."""
-    # Of sends at one instant, a tracked one sorts first.
-    untracked = ~F.coalesce(is_tracked(rules), F.lit(False))
-    sends = dated_sends(activities).select(
-        "email",
-        F.struct("createdat", untracked.alias("untracked")).alias("send"),
-        # In a stream this is the time at which the batch was planned, and a replay keeps it.
-        F.current_timestamp().alias("batch"),
-    )
-    return sends.groupBy("email").agg(
-        F.min(F.struct("batch", "send"))["send"].alias("initial"),
-        F.min("send").alias("current"),
-        (F.min("batch") == F.max("batch")).alias("just_arrived"),
-    )
+def weekly_differences(changes: DataFrame) -> DataFrame:
+    """What each of some `first_send_changes` adds to one week's counts and takes from another's."""
 
-
-def ledger_entries(states: DataFrame) -> DataFrame:
-    """What a batch's `first_send_states` add to the ledger.
-
-    Every entry has the week and the kind of its initial send. Only a correction names its `email`
-    and `current` send, so the `arrivals` of a week all pool in two rows.
-    """
-    is_corrected = F.col("current") != F.col("initial")
-    return states.where(F.col("just_arrived") | is_corrected).select(
-        week_ending("initial.createdat").alias("week_ending"),
-        "initial.untracked",
-        F.when(is_corrected, F.col("email")).alias("email"),
-        F.when(is_corrected, F.col("current")).alias("current"),
-        F.col("just_arrived").cast("long").alias("arrivals"),
-    )
-
-
-def ledger_totals(ledger: DataFrame) -> DataFrame:
-    """Per week that holds a first send, its `first_sends` and the `new_leads` among them."""
-    is_correction = present("email")
-    as_counted = ledger.withColumn("count", F.when(is_correction, -1).otherwise(F.col("arrivals")))
-    as_corrected = ledger.where(is_correction).select(
-        week_ending("current.createdat").alias("week_ending"),
-        "current.untracked",
-        F.lit(1).alias("count"),
-    )
-    return (
-        stack(as_counted, as_corrected)
-        .groupBy("week_ending")
-        .agg(
-            F.sum("count").alias("first_sends"),
-            total(F.when(~F.col("untracked"), F.col("count"))).alias("new_leads"),
+    def counted(sent_at: str, is_new_lead: str, sign: int) -> DataFrame:
+        return changes.where(present(sent_at)).select(
+            week_ending(sent_at).alias("week_ending"),
+            F.lit(sign).alias("first_sends"),
+            (F.col(is_new_lead).cast("int") * sign).alias("new_leads"),
         )
-        .where(F.col("first_sends") > 0)
-    )
+
+    gained = counted("first_email_sent", "is_new_lead", 1)
+    return gained.union(counted("previous_first_sent", "was_new_lead", -1))
 
 
 def update_new_leads(
-    ledger: StoredTable, weeks: StoredTable, states: DataFrame, batch_id: int
+    firsts: StoredTable, weeks: StoredTable, rules: Rules, batch: DataFrame, batch_id: int
 ) -> None:
-    """Enter a batch's addresses in the ledger once, and store the weekly counts that follow."""
-    entries = ledger.together_with(ledger_entries(states))
-    merged = entries.groupBy("week_ending", "untracked", "email").agg(
-        F.min("current").alias("current"), F.sum("arrivals").alias("arrivals")
-    )
-    ledger.replace(merged, batch_id)
-    weeks.replace(ledger_totals(ledger.read()))
+    """Let a batch's sends change the weekly counts, and then the first sends behind them."""
+    changes = changes_to(firsts, batch, rules)
+    add_counts(weeks, ["week_ending"], weekly_differences(changes), batch_id)
+    apply_changes(firsts, changes)
 
 
 def stream_new_leads(
@@ -99,9 +53,8 @@ def stream_new_leads(
 ) -> DataFrame:
     """Keep the weekly new-lead counts current, correcting them when an earlier send comes late."""
     output_dir = output_folder(spark, output_dir)
-    ledger = job_table(spark, output_dir, "first_send_ledger")
+    firsts = job_table(spark, output_dir, "live_first_sends", partition_by="week_ending")
     weeks = job_table(spark, output_dir, "live_new_leads")
-    states = first_send_states(ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes), rules)
-    update = partial(update_new_leads, ledger, weeks)
-    run_streams(spark, [each_batch(states, "update", update, weeks)], every)
-    return weeks.read()
+    activities = ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes)
+    run_stream(activities, partial(update_new_leads, firsts, weeks, rules), weeks, every)
+    return weeks.read().where(F.col("first_sends") > 0)

@@ -1,44 +1,61 @@
-"""Replies matched to the recent emails of their enrolment, whichever of the two arrives first."""
+"""Replies matched to the recent emails of their enrolment, whichever of the two arrives first.
+
+The distinct sends and replies are kept once, in a table split by week. A batch reads its own weeks
+of it and their neighbours, and its work follows its new events and their matches.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.dates import WEEK, week_ending
 from reachtally.functions.outreach import is_type, present
+from reachtally.operators.joins import look_up
+from reachtally.operators.range_pairs import pairs_within
 from reachtally.operators.tally import each_of
 from reachtally.rules import EMAIL_REPLIED, EMAIL_SENT
+from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES, DEFAULT_BATCH_BYTES
-from reachtally.sources.workspace import output_folder
-from reachtally.streaming.running import first_arrivals, rows_into, run_streams
+from reachtally.sources.workspace import materialise, output_folder
+from reachtally.streaming.running import add_rows, run_stream
 
-# A week of an enrolment's sends is spread over this many keys. A change needs a new checkpoint.
-SEND_SALTS = 4
+_EVENT = ["leadid", "activity_id", "createdat", "type"]
 
 
-def match_replies(activities: DataFrame) -> DataFrame:
-    """Each send with each reply of the same `leadid` from 0 to 168 hours after it, inclusive.
+def new_matches(events: DataFrame) -> DataFrame:
+    """Each send with each reply of its `leadid` 0 to 168 hours later, if either of them `is_new`.
 
-    The join is also on the week of the send and on a salt. So a busy enrolment is spread over many
-    tasks, and a reply meets only the sends of its own week and the week before.
+    New sends meet all replies, and known sends meet only the new ones.
     """
+    event = ("leadid", "activity_id", "createdat")
+    sends = events.where(is_type(EMAIL_SENT)).select(*event, "is_new")
+    met = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    replies = events.where(is_type(EMAIL_REPLIED)).select(*event, F.explode(met))
+    return pairs_within(
+        sends.toDF("leadid", "send_id", "sent_at", "is_new_send"),
+        replies.toDF("leadid", "reply_id", "replied_at", "is_new_send"),
+        keys=["leadid", "is_new_send"],
+        times=("sent_at", "replied_at"),
+        span=WEEK,
+    ).drop("is_new_send")
+
 
-    def distinct_events(activity_type: str, *names: str) -> DataFrame:
-        events = activities.where(is_type(activity_type) & present("leadid", "createdat"))
-        return first_arrivals(events.select("leadid", "activity_id", "createdat").toDF(*names))
-
-    sends = (
-        distinct_events(EMAIL_SENT, "leadid", "send_id", "sent_at")
-        .withColumn("week", week_ending("sent_at"))
-        .withColumn("salt", F.pmod(F.hash("send_id", "sent_at"), F.lit(SEND_SALTS)))
-    )
-    reply_week = week_ending("replied_at")
-    replies = (
-        distinct_events(EMAIL_REPLIED, "leadid", "reply_id", "replied_at")
-        .withColumn("week", each_of([reply_week, F.date_sub(reply_week, WEEK.days)]))
-        .withColumn("salt", each_of(range(SEND_SALTS)))
-    )
-    in_time = F.col("replied_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(WEEK))
-    return sends.join(replies, ["leadid", "week", "salt"]).where(in_time).drop("week", "salt")
+def update_matches(
+    seen: StoredTable, matches: StoredTable, batch: DataFrame, batch_id: int
+) -> None:
+    """Store the matches that a batch completes, and then its events that were not `seen` yet."""
+    wanted = is_type(EMAIL_SENT, EMAIL_REPLIED) & present("leadid", "createdat")
+    arrived = materialise(batch.where(wanted).select(*_EVENT).distinct())
+    events = arrived.withColumn("is_new", F.lit(True))
+    if seen.version:
+        known = _known_nearby(seen, arrived).select(*_EVENT, F.lit(False))
+        is_new = F.bool_and("is_new").alias("is_new")
+        events = materialise(events.union(known).groupBy(*_EVENT).agg(is_new))
+    found = new_matches(events)
+    add_rows(matches, found.withColumn("week_ending", week_ending("replied_at")), batch_id)
+    unseen = events.where("is_new").select(*_EVENT, week_ending("createdat").alias("week_ending"))
+    add_rows(seen, unseen, batch_id)
 
 
 def stream_reply_matches(
@@ -50,7 +67,16 @@ def stream_reply_matches(
     batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Match replies to their enrolment's emails of the seven days before, as both arrive."""
-    path = f"{output_folder(spark, output_dir)}/live_reply_matches"
-    matches = match_replies(ACTIVITIES.stream(spark, data_dir, batch_bytes))
-    run_streams(spark, [rows_into(matches, path)], every)
-    return spark.read.schema(matches.schema).parquet(path)
+    output_dir = output_folder(spark, output_dir)
+    seen = job_table(spark, output_dir, "seen_sends_and_replies", partition_by="week_ending")
+    matches = job_table(spark, output_dir, "live_reply_matches", partition_by="week_ending")
+    activities = ACTIVITIES.only(*_EVENT).stream(spark, data_dir, batch_bytes)
+    run_stream(activities, partial(update_matches, seen, matches), matches, every)
+    return matches.read().drop("week_ending")
+
+
+def _known_nearby(seen: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The stored events of the arrived enrolments, from the weeks in which they could match."""
+    weeks = each_of(F.date_add(week_ending("createdat"), 7 * shift) for shift in (-1, 0, 1))
+    nearby = seen.read(seen.partitions_of(arrived.select(weeks.alias("week_ending"))))
+    return look_up(nearby, arrived.select("leadid").distinct(), ["leadid"], "left_semi")

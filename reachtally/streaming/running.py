@@ -1,94 +1,41 @@
-"""Starting the streams, and the sinks and the state that they share."""
+"""Running a stream, and the ways in which its batches change stored tables."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
-from threading import Lock
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
+from reachtally.operators.tally import add_up
 from reachtally.sources.stored_table import StoredTable
-from reachtally.sources.workspace import is_local
 
-# State that never expires must not live on the heap. These apply unless the session sets them.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A partition's small files are merged once so many batches have added to it.
+MERGE_AFTER_BATCHES = 32
 
-_STARTING = Lock()
 
-
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    A stream's `dropDuplicates` combines nothing before its shuffle, so all copies of a row would
-    meet in one task. Each task therefore thins out its own copies first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
-
-
-def each_batch(
-    rows: DataFrame, mode: str, update: Callable[[DataFrame, int], None], table: StoredTable
-) -> DataStreamWriter:
-    """A stream that passes each batch and its id to `update`, with its checkpoint in `table`."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(update)
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
-
-
-def totals_into(totals: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """A stream that keeps `table` equal to an aggregate with a few rows per calendar period."""
-    return each_batch(totals, "complete", lambda rows, _: table.replace(rows), table)
-
-
-def rows_into(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A stream that appends each row exactly once to the Parquet table at `path`."""
-    writer = rows.writeStream.format("parquet")
-    return writer.options(path=path, checkpointLocation=f"{path}/_checkpoint")
-
-
-def run_streams(
-    spark: SparkSession, streams: Iterable[DataStreamWriter], every: str | None = None
+def run_stream(
+    rows: DataFrame,
+    update: Callable[[DataFrame, int], None],
+    table: StoredTable,
+    every: str | None = None,
 ) -> None:
-    """Let the streams handle the files that are there, one after the other.
+    """Pass each batch of `rows` and its id to `update`, keeping the checkpoint with `table`.
 
-    With `every`, they run side by side at that interval until one of them fails or is stopped.
+    This ends with the files that are there or, with `every`, when the stream fails or is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
-    with ExitStack() as started:
-        for stream in streams:
-            with _STARTING, _state_settings(spark):
-                queries.append(stream.trigger(**trigger).start())
-            started.callback(queries[-1].stop)
-            if not every:
-                queries[-1].awaitTermination()
-        while not any(query.awaitTermination(1) for query in queries):
-            continue
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the session can have its own back."""
-    defaults = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Every partition has stores of its own, and 200 of them would swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    writer = rows.writeStream.foreachBatch(update).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        query.stop()
+
+
+def add_counts(table: StoredTable, keys: Sequence[str], counts: DataFrame, batch_id: int) -> None:
+    """Add a batch's counts, once, to a table with a few rows per calendar period."""
+    table.replace(add_up(keys, table.together_with(counts)), batch_id)
+
+
+def add_rows(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, once, to a split table."""
+    table.append(rows, batch_id)
+    table.merge_small_files(MERGE_AFTER_BATCHES)

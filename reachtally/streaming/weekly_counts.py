@@ -1,12 +1,19 @@
 """The reported activity counts, kept current without computing them again every five minutes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachtally.operators.campaign_numbers import weekly_counts
 from reachtally.rules import DEFAULT_RULES, Rules
-from reachtally.sources.stored_table import job_table
+from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIVITIES, DEFAULT_BATCH_BYTES
-from reachtally.streaming.running import run_streams, totals_into
+from reachtally.streaming.running import add_counts, run_stream
+
+
+def update_weekly_counts(weeks: StoredTable, rules: Rules, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch of activities to the counts of their weeks, however old those are."""
+    add_counts(weeks, ["week_ending"], weekly_counts(batch, rules), batch_id)
 
 
 def stream_weekly_counts(
@@ -18,11 +25,8 @@ def stream_weekly_counts(
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep a weekly table of the four reported activity counts current as rows arrive.
-
-    The stream's state is one row per week, so no week ever needs to be closed.
-    """
+    """Keep a weekly table of the four reported activity counts current as rows arrive."""
     weeks = job_table(spark, output_dir, "live_weekly_counts")
-    counts = weekly_counts(ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes), rules)
-    run_streams(spark, [totals_into(counts, weeks)], every)
+    activities = ACTIVITIES.for_reports().stream(spark, data_dir, batch_bytes)
+    run_stream(activities, partial(update_weekly_counts, weeks, rules), weeks, every)
     return weeks.read()

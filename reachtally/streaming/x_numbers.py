@@ -1,8 +1,7 @@
 """The two X numbers of each daily snapshot, kept current while its action rows arrive.
 
 A snapshot is complete after a few batches and never touched again. So its leads are kept in a table
-split by date and not in the stream's state, and a batch reads only its own dates' leads and
-sequences.
+split by date, and a batch reads only its own dates' leads and sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from reachtally.rules import DEFAULT_RULES, X_NUMBERS, Rules
 from reachtally.sources.stored_table import StoredTable, job_table
 from reachtally.sources.tables import ACTIONS, DEFAULT_BATCH_BYTES, SEQUENCES
 from reachtally.sources.workspace import output_folder
-from reachtally.streaming.running import each_batch, run_streams
+from reachtally.streaming.running import run_stream
 
 
 def update_x_numbers(
@@ -54,6 +53,7 @@ def stream_x_metrics(
     """Keep a table of each snapshot's exact X numbers current as its actions stream in.
 
     The sequences are read anew for every batch, and must be there before the day's actions.
+    `stream_monitoring` needs no such order.
     """
     output_dir = output_folder(spark, output_dir)
     leads = job_table(spark, output_dir, "x_leads", partition_by="updated_date")
@@ -63,5 +63,5 @@ def stream_x_metrics(
         update_x_numbers(leads, numbers, batch, SEQUENCES.read(spark, data_dir), rules)
 
     actions = ACTIONS.for_reports().stream(spark, data_dir, batch_bytes)
-    run_streams(spark, [each_batch(actions, "append", update, numbers)], every)
+    run_stream(actions, update, numbers, every)
     return numbers.read()

@@ -15,11 +15,10 @@ from reachtally.streaming.delivery_counts import stream_delivery_counts
 from reachtally.streaming.monitoring import stream_monitoring
 from reachtally.streaming.new_leads import stream_new_leads
 from reachtally.streaming.reply_matches import stream_reply_matches
-from reachtally.streaming.running import STATE_SETTINGS
 from reachtally.streaming.weekly_counts import stream_weekly_counts
 from reachtally.streaming.x_numbers import stream_x_metrics
-from tests.rows import activity, at, awkward_rows, day, delivery
-from tests.support import assert_matches_sql, rows_of, stopped_at
+from tests.rows import action, activity, at, awkward_rows, day, delivery, sequence
+from tests.support import assert_matches_sql, data_files, rows_of, stopped_at
 
 
 def arrivals(parts: int) -> list[dict[str, list[dict]]]:
@@ -51,7 +50,8 @@ def forget_last_batches(output_dir: str) -> None:
         stream_campaign_runs,
     ],
 )
-def test_order_batch_sizes_and_replays_do_not_matter(spark, tables, output_dir, job):
+def test_order_batch_sizes_and_replays_do_not_matter(spark, tables, output_dir, monkeypatch, job):
+    monkeypatch.setattr("reachtally.streaming.running.MERGE_AFTER_BATCHES", 2)
     first, second, third = arrivals(3)
     tables(**first)
     job(spark, tables(**second), output_dir=output_dir, batch_bytes=1)
@@ -64,8 +64,10 @@ def test_order_batch_sizes_and_replays_do_not_matter(spark, tables, output_dir,
 @pytest.mark.parametrize(
     ("job", "table", "committed"),
     [
-        (stream_new_leads, "first_send_ledger", False),
-        (stream_new_leads, "first_send_ledger", True),
+        (stream_new_leads, "live_first_sends", False),
+        (stream_new_leads, "live_first_sends", True),
+        (stream_reply_matches, "seen_sends_and_replies", False),
+        (stream_delivery_counts, "seen_deliveries", False),
         (stream_x_metrics, "live_x_numbers", False),
         (stream_campaign_runs, "live_campaign_runs", False),
     ],
@@ -100,6 +102,17 @@ def test_late_sends_move_a_lead_and_decide_anew_whether_it_is_new(spark, tables,
         assert rows_of(weeks) == [only_week]
 
 
+def test_a_batch_rewrites_only_the_weeks_whose_first_sends_change(spark, tables, output_dir):
+    firsts = job_table(spark, output_dir, "live_first_sends")
+    sends = [activity("2024-05-01 09:00", email="b@x"), activity("2024-08-12 09:00")]
+    stream_new_leads(spark, tables(activities=sends), output_dir=output_dir)
+    before = data_files(firsts.read())
+    sends = [activity("2024-05-02 09:00", email="b@x"), activity("2024-07-01 09:00")]
+    stream_new_leads(spark, tables(activities=sends), output_dir=output_dir)
+    [untouched] = before & data_files(firsts.read())
+    assert "week_ending=2024-05-04" in untouched
+
+
 def test_a_late_send_joins_two_runs_that_are_exactly_a_day_from_it(spark, tables, output_dir):
     apart = tables(activities=[activity("2024-08-10 09:00"), activity("2024-08-12 09:00")])
     assert stream_campaign_runs(spark, apart, output_dir=output_dir).count() == 2
@@ -127,7 +140,20 @@ def test_the_streamed_reports_follow_new_files(spark, tables, output_dir):
         )
         assert_matches_sql(stream_monitoring, result, data_dir)
     assert [signal.report for signal in signals if signal.is_new] == ["daily", "weekly"] * 2
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_actions_count_whenever_their_sequences_land(spark, tables, output_dir):
+    actions = [action("s1", "L1"), action("s2", "L1"), action("s2", "L2", trigger_type="REPLIED")]
+    steps = [
+        ({"actions": [*actions, action("s3", "L3")]}, (0, 0)),
+        ({"sequences": [sequence("s1"), sequence("s3", account=999)]}, (1, 0)),
+        ({"sequences": [sequence("s2"), sequence("s3", snapshot="2024-08-13")]}, (2, 1)),
+    ]
+    for landed, numbers in steps:
+        report = stream_monitoring(
+            spark, tables(**landed), run_date=day("2024-08-14"), output_dir=output_dir
+        )
+        assert rows_of(report.select("unique_x_dms", "x_responses")) == [numbers]
 
 
 def test_with_an_interval_the_feed_is_followed_until_a_stream_stops(spark, tables, output_dir):
@@ -151,5 +177,5 @@ def test_with_an_interval_the_feed_is_followed_until_a_stream_stops(spark, table
                 query.stop()
         assert rows_of(running.result()) == expected
     assert not spark.streams.active
-    quarantine = spark.read.parquet(f"{output_dir}/live_deliveries").where("verdict != 'ok'")
+    quarantine = job_table(spark, output_dir, "live_quarantine").read()
     assert rows_of(quarantine.select("verdict", "payload")) == [("bad_json", "<html>")] * 2
