@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachtally.functions.dates import week_ending
+from reachtally.operators.joins import look_up
+from reachtally.operators.load_marks import LoadMark
 from reachtally.operators.tally import stack
 from reachtally.operators.upsert import upsert
 from reachtally.sources.deliveries import (
@@ -13,7 +14,7 @@ from reachtally.sources.deliveries import (
     rejected_deliveries,
 )
 from reachtally.sources.stored_table import StoredTable, job_table
-from reachtally.sources.tables import ACTIVITIES, DELIVERIES
+from reachtally.sources.tables import ACTIVITIES, DELIVERIES, with_split_dates
 from reachtally.sources.workspace import cached, materialise, output_folder
 
 _SHOWN = ("activity_id", "createdat", "type", "email", "campaignname")
@@ -24,47 +25,70 @@ def ingest_deliveries(
 ) -> None:
     """Add usable deliveries to `accepted` as typed rows, and the others to `quarantine` as sent.
 
-    A delivery that either table holds already is not even parsed, so a repeated or resumed load
-    adds nothing twice. A retry has an id of its own and is kept.
+    The new deliveries are found by their ids alone, and no other is parsed. So a repeated or
+    resumed load adds nothing twice. A retry has an id of its own and is kept.
     """
-    for table in (accepted, quarantine):
-        if table.version:
-            deliveries = deliveries.join(table.read(), "delivery_id", "left_anti")
+    if stored := [table.read() for table in (accepted, quarantine) if table.version]:
+        new_ids = deliveries.select("delivery_id").join(stack(*stored), "delivery_id", "left_anti")
+        deliveries = deliveries.join(materialise(new_ids), "delivery_id", "left_semi")
     with cached(parse_deliveries(deliveries)) as parsed:
         accepted.append(parsed.where(is_accepted()).drop("payload"))
         quarantine.append(rejected_deliveries(parsed))
 
 
 def copy_activities(table: StoredTable, activities: DataFrame) -> None:
-    """Start the merged table, split by `week_ending`, as a copy of the activity log."""
-    table.replace(
-        activities.withColumns({"week_ending": week_ending("createdat"), "origin": F.lit("kept")})
-    )
+    """Start the merged table as a copy of the activity log, or add the loads that it lacks.
+
+    A row that is loaded after its activity was delivered stays out, as the delivery replaces it.
+    """
+    copies = with_split_dates(activities).withColumn("origin", F.lit("kept"))
+    if not table.notes:
+        table.replace(copies)
+        table.note(mark=list(LoadMark.of(activities)))
+        return
+    mark = LoadMark(*table.notes["mark"])
+    reached = LoadMark.of(mark.onwards(activities))
+    if reached > mark:
+        stored, is_copy = table.read(), F.col("origin") == "kept"
+        missing = mark.onwards(copies).exceptAll(mark.onwards(stored).where(is_copy))
+        table.append(missing.join(stored.where(~is_copy), "activity_id", "left_anti"))
+        table.note(mark=list(reached))
 
 
-def merge_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
-    """Let each delivered activity replace all stored rows with its id, in one commit.
+def merge_deliveries(table: StoredTable, delivered: DataFrame) -> None:
+    """Let each of the `latest_deliveries` replace all stored rows with its id, in one commit.
 
-    Its `origin` is `updated` if there were any and `inserted` if not. Only the ids of the whole
-    table are read, and only the weeks that gain or lose a row are rewritten.
+    Its `origin` is `updated` if there were any and `inserted` if not. One that is stored as
+    `updated` with the same values is left out, so only weeks in which something changes are
+    rewritten. Of the copied rows, only the ids are searched.
     """
-    delivered = materialise(
-        latest_deliveries(deliveries).withColumn("week_ending", week_ending("createdat"))
-    )
-    stored_ids = table.read().select("activity_id", "week_ending").distinct()
-    replaced = materialise(stored_ids.join(delivered, "activity_id", "left_semi"))
+    stored = table.read()
+    settled = stored.where(F.col("origin") == "updated")
+    is_same = [delivered[name].eqNullSafe(settled[name]) for name in ACTIVITIES.columns]
+    changed = materialise(with_split_dates(delivered.join(settled, is_same, "left_anti")))
+    stored_ids = stored.select("activity_id", "week_ending")
+    replaced = materialise(look_up(stored_ids, changed, ["activity_id"], "left_semi").distinct())
     known = replaced.groupBy("activity_id").agg(F.lit("updated").alias("origin"))
-    rows = delivered.join(known, "activity_id", "left").fillna({"origin": "inserted"})
+    rows = changed.join(known, "activity_id", "left").fillna({"origin": "inserted"})
     upsert(table, rows, ["activity_id"], replaced)
 
 
+def delivery_tables(spark: SparkSession, output_dir: str) -> tuple[StoredTable, StoredTable]:
+    """The accepted and the quarantined deliveries of an output folder."""
+    accepted = job_table(spark, output_dir, "accepted_deliveries")
+    return accepted, job_table(spark, output_dir, "quarantined_deliveries")
+
+
+def merged_table(spark: SparkSession, output_dir: str | None) -> StoredTable:
+    """The log with the feed merged in, of an output folder."""
+    return job_table(spark, output_dir, "merged_activities", partition_by="week_ending")
+
+
 def delivery_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the raw feed into typed rows, and quarantine the bad deliveries with their reason."""
-    output_dir = output_folder(spark, output_dir)
-    accepted = job_table(spark, output_dir, "accepted_deliveries")
-    quarantine = job_table(spark, output_dir, "quarantined_deliveries")
+    accepted, quarantine = delivery_tables(spark, output_folder(spark, output_dir))
     ingest_deliveries(DELIVERIES.read(spark, data_dir), accepted, quarantine)
     return stack(accepted.read(), quarantine.read()).select("delivery_id", "verdict", *_SHOWN)
 
@@ -73,8 +97,7 @@ def delivery_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into a stored copy of the log, so that new and amended events count once."""
-    table = job_table(spark, output_dir, "merged_activities", partition_by="week_ending")
-    if not table.version:
-        copy_activities(table, ACTIVITIES.read(spark, data_dir))
-    merge_deliveries(table, DELIVERIES.read(spark, data_dir))
+    table = merged_table(spark, output_dir)
+    copy_activities(table, ACTIVITIES.read(spark, data_dir))
+    merge_deliveries(table, latest_deliveries(DELIVERIES.read(spark, data_dir)))
     return table.read().select(*_SHOWN, "origin")

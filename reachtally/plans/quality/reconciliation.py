@@ -5,33 +5,35 @@ from pyspark.sql import functions as F
 
 from reachtally.functions.dates import day_of
 from reachtally.functions.outreach import present
+from reachtally.operators.joins import look_up
 from reachtally.operators.tally import stack
 from reachtally.sources.deliveries import latest_deliveries
 from reachtally.sources.tables import ACTIVITIES, DELIVERIES
+from reachtally.sources.workspace import materialise
 
 
 def reconcile(activities: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per `received_date`, the activities last `delivered` then, by what the log has of them.
 
     An activity is `matching` if a row with its id agrees in every column that the reports read,
-    `differing` if it has rows but none agrees, and otherwise `missing`. Both tables are grouped
-    together instead of being joined, so that the copies of an id combine before they are shuffled.
+    `differing` if it has rows but none agrees, and otherwise `missing`. The log is cut down to the
+    delivered ids before anything is aggregated. Those are stored first, so that Spark knows their
+    size and broadcasts them if it can.
     """
-    columns = ["activity_id", *ACTIVITIES.report_columns]
     logged, agrees = F.col("logged"), F.col("agrees")
-    received = F.max("received_date").alias("received_date")
-    delivered = latest_deliveries(deliveries).withColumn("received_date", day_of("loaded_at"))
-    return (
-        stack(activities.select(*columns), delivered.select(*columns, "received_date"))
-        .groupBy(*columns)
-        .agg(received, F.bool_or(F.isnull("received_date")).alias("logged"))
-        .groupBy("activity_id")
-        .agg(
-            received,
-            F.bool_or(logged).alias("logged"),
-            F.bool_or(logged & present("received_date")).alias("agrees"),
+    values = F.struct(*ACTIVITIES.report_columns)
+    delivered = materialise(
+        latest_deliveries(deliveries).select(
+            "activity_id", day_of("loaded_at").alias("received_date"), values.alias("delivered")
         )
-        .where(present("received_date"))
+    )
+    compared = look_up(activities, delivered, ["activity_id"]).select(
+        "activity_id", "received_date", (values == F.col("delivered")).alias("agrees")
+    )
+    return (
+        stack(compared, delivered.drop("delivered"))
+        .groupBy("activity_id", "received_date")
+        .agg(F.bool_or(present("agrees")).alias("logged"), F.bool_or(agrees).alias("agrees"))
         .groupBy("received_date")
         .agg(
             F.count("*").alias("delivered"),

@@ -5,7 +5,11 @@ import pytest
 from reachtally.operators.first_sends import first_sends
 from reachtally.plans.loads.activity_tables import activity_deduplication, tracked_activity_table
 from reachtally.plans.loads.feed import delivery_ingest, delivery_upsert
-from reachtally.plans.loads.first_send_table import first_send_table, merge_first_sends
+from reachtally.plans.loads.first_send_table import (
+    first_send_table,
+    first_touch_incremental,
+    merge_first_sends,
+)
 from reachtally.plans.loads.snapshot_tables import (
     action_latest_state,
     action_snapshot_changes,
@@ -88,6 +92,29 @@ def test_an_amendment_replaces_every_copy_in_any_week(spark, tables, output_dir)
     assert rows_of(again.drop("origin")) == rows_of(after.drop("origin"))
 
 
+def test_merging_a_feed_again_rewrites_only_what_changes(spark, tables, output_dir):
+    times = {1: "2024-07-01 09:00:00", 2: "2024-08-12 09:00:00"}
+    feed = [delivery({"id": number, "createdAt": when}) for number, when in times.items()]
+    data_dir = tables(activities=[activity(times[1], activity_id=1)], deliveries=feed)
+    table = job_table(spark, output_dir, "merged_activities")
+    first, second = (delivery_upsert(spark, data_dir, output_dir=output_dir) for _ in range(2))
+    [untouched] = data_files(first) & data_files(second)
+    assert f"week_ending={JULY}" in untouched
+    version = table.version
+    delivery_upsert(spark, data_dir, output_dir=output_dir)
+    assert table.version == version
+
+
+def test_later_loads_reach_the_merged_log_unless_a_delivery_replaced_them(spark, tables, output_dir):
+    copied = activity("2024-07-01 09:00")
+    feed = [delivery({"id": 1, "createdAt": "2024-08-12 09:00:00"})]
+    delivery_upsert(spark, tables(activities=[copied], deliveries=feed), output_dir=output_dir)
+    later = [activity("2024-08-13", activity_id=key, loaded_at=at("2024-08-14")) for key in (1, 2)]
+    data_dir = tables(activities=[copied, *later])
+    merged = delivery_upsert(spark, data_dir, output_dir=output_dir)
+    assert_matches_sql(delivery_upsert, merged, data_dir)
+
+
 def test_times_at_the_ends_of_the_calendar_stop_no_merge(spark, tables, output_dir):
     times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
     feed = [delivery({"id": number, "createdAt": when}) for number, when in enumerate(times)]
@@ -114,6 +141,54 @@ def test_overlapping_increments_add_up_to_a_full_computation(spark, awkward_dir,
     assert table.version == 3
 
 
+def test_a_merge_tells_what_it_did_and_never_skips_a_missed_load(spark, tables, output_dir):
+    def send(email: str, when: str, loaded: str) -> dict:
+        return activity(f"2024-08-{when}", email=email, loaded_at=at(f"2024-08-{loaded}"))
+
+    stored = [send(email, "10", "14") for email in ("earlier", "later", "tied")]
+    increment = [send("earlier", "09", "15"), send("later", "11", "15"), send("tied", "10", "15")]
+    merged = first_touch_incremental(
+        spark, tables(activities=[*stored, *increment]), output_dir=output_dir
+    )
+    assert rows_of(merged) == [
+        ("earlier", at("2024-08-09"), at("2024-08-10"), "moved"),
+        ("later", at("2024-08-10"), at("2024-08-10"), "kept"),
+        ("tied", at("2024-08-10"), at("2024-08-10"), "kept"),
+    ]
+
+    data_dir = tables(activities=[send("missed", "16", "16")])
+    merged = first_touch_incremental(
+        spark, data_dir, increment_start=at("2024-08-20"), output_dir=output_dir
+    )
+    changed = merged.where("outcome != 'kept'")
+    assert rows_of(changed) == [("missed", at("2024-08-16"), None, "inserted")]
+
+
+def test_an_events_latest_load_wins_whole_and_ties_go_to_the_greater_values(spark, tables):
+    latest = {"activity_id": 1, "loaded_at": at("2024-08-03")}
+    rows = [
+        activity("2024-08-02", email="z@x", activity_id=1),
+        activity(None, email="z@x", **latest),
+        activity("2024-08-01", email="a@x", campaign="Z", **latest),
+        activity("2024-08-01", email="b@x", campaign=None, **latest),
+    ]
+    first, last = at("2024-08-01"), at("2024-08-03")
+    assert rows_of(activity_deduplication(spark, tables(activities=rows))) == [
+        (1, first, "emailsSent", "b@x", None, last, first, 4)
+    ]
+
+
+def test_a_weeks_change_is_from_the_week_just_before_even_if_that_was_silent(spark, tables):
+    sends = {"07-22": "ab", "07-29": "a", "08-12": "abc"}
+    rows = [activity(f"2024-{when}", email=to) for when, emails in sends.items() for to in emails]
+    weeks = weekly_metric_history(spark, tables(activities=rows))
+    assert rows_of(weeks.select("week_ending", "emails_sent_change", "new_leads_change")) == [
+        (day("2024-07-27"), 2, 2),
+        (day("2024-08-03"), -1, -2),
+        (AUGUST, 3, 1),
+    ]
+
+
 def test_a_restatement_rewrites_only_what_late_rows_changed(spark, tables, output_dir):
     log = [activity("2024-07-01 09:00", email="b@x"), activity("2024-08-12 09:00")]
     weekly_metrics_restatement(spark, tables(activities=log), output_dir=output_dir)
@@ -131,6 +206,22 @@ def test_a_restatement_rewrites_only_what_late_rows_changed(spark, tables, outpu
     assert again.where("restated").isEmpty() and table.version == 2
 
 
+def test_an_actions_last_state_is_one_whole_row_of_its_last_snapshot(spark, tables):
+    last = {"action_id": 1, "snapshot": "2024-08-14"}
+    rows = [
+        action("z", "z", snapshot="2024-08-12", action_id=1, trigger_type="REPLIED"),
+        action("z", "z", status="PENDING", trigger_type="REPLIED", **last),
+        action("z", "z", **last),
+        action("a", "a", trigger_type="NO_REPLY", **last),
+        action("s", "L", snapshot="2024-08-15", action_id=2),
+    ]
+    states = action_latest_state(spark, tables(actions=rows)).drop("created_at", "action_type")
+    assert rows_of(states) == [
+        (1, "a", "a", "SUCCESS", "NO_REPLY", day("2024-08-12"), day("2024-08-14"), 2, False),
+        (2, "s", "L", "SUCCESS", None, day("2024-08-15"), day("2024-08-15"), 1, True),
+    ]
+
+
 def test_an_action_that_skips_a_snapshot_is_removed_and_added_again(spark, tables):
     rows = [
         action("s", "L", snapshot="2024-08-12", action_id=1),
