@@ -9,13 +9,16 @@ from reachtally.functions.dates import days_from
 from reachtally.plans.loads.first_send_table import first_touch_incremental
 from reachtally.plans.reports import metrics, rollups
 from reachtally.plans.reports.closed_week import closed_week_summary
-from reachtally.plans.reports.extracts import new_lead_list
+from reachtally.plans.reports.extracts import first_touch, new_lead_list, selected_actions
+from reachtally.plans.reports.feed_report import feed_to_report
 from reachtally.plans.reports.monitoring import daily_report, scheduled_monitoring, weekly_report
-from reachtally.plans.reports.numbers import ReportSources, report_numbers
+from reachtally.plans.reports.numbers import ReportSources, ReportTables, report_numbers
+from reachtally.plans.reports.redelivery import report_redelivery
 from reachtally.plans.reports.run_log import RUN_TIMES, RunLog, monitoring_restart
 from reachtally.rules import Rules
+from reachtally.sources.stored_table import job_table
 from reachtally.sources.tables import ACTIONS, ACTIVITIES, SEQUENCES, SchemaError
-from tests.rows import action, activity, at, day, sequence, write_tables
+from tests.rows import action, activity, at, day, delivery, sequence, write_tables
 from tests.support import assert_matches_sql, rows_of, stopped_at
 
 WEDNESDAY, MONDAY = day("2024-08-14"), day("2024-08-19")
@@ -242,10 +245,132 @@ def test_a_failed_report_does_not_block_the_other(spark, edge_dir, output_dir):
     assert list(published(output_dir)) == ["weekly/2024-08-19/000000001.txt"]
 
 
+def test_a_message_is_offered_until_its_hook_has_taken_it(spark, edge_dir, output_dir):
+    offered = []
+
+    def post(publication) -> None:
+        offered.append(publication.is_new)
+        if len(offered) == 1:
+            raise ConnectionError("down")
+
+    with pytest.raises(ConnectionError):
+        daily_report(spark, edge_dir, output_dir=output_dir, on_published=post)
+    for _ in range(2):
+        daily_report(spark, edge_dir, output_dir=output_dir, on_published=post)
+    assert offered == [True, True, False] and len(published(output_dir)) == 1
+
+
+def test_a_report_from_named_tables_with_raw_times_and_an_owner(spark, edge_dir, output_dir):
+    milliseconds = "bigint(createdat - TIMESTAMP_NTZ '1970-01-01') * 1000 AS createdat"
+    log = ACTIVITIES.read(spark, edge_dir).selectExpr(milliseconds, "type", "email", "campaignname")
+    log.createOrReplaceTempView("exported_log")
+    named = {"activities": "exported_log", "actions": ACTIONS.path(edge_dir)}
+    with pytest.raises(SchemaError, match="createdat is bigint"):
+        daily_report(spark, edge_dir, tables=ReportTables(**named))
+    with pytest.raises(FileNotFoundError, match="no_such_table"):
+        daily_report(spark, edge_dir, tables=ReportTables(sequences="no_such_table"))
+
+    tables = ReportTables(**named, convert=True)
+    daily_report(spark, edge_dir, output_dir=output_dir, x_owner="Sales team", tables=tables)
+    assert list(published(output_dir).values()) == [DAILY_PAGE.replace("X:", "X (Sales team):")]
+
+
+def test_the_feed_reaches_the_report_once_and_only_after_its_merge(spark, tables, output_dir):
+    sent = {"createdAt": "2024-08-20 09:00:00", "type": "emailsSent", "campaignName": "Web2"}
+    # The first payload amends the lead's only earlier send, and the last is broken on purpose.
+    feed = [sent | {"id": 1, "email": "a@x"}, sent | {"id": 2}, sent | {"id": 2}, "<html>"]
+    log = [activity("2024-07-01 09:00", activity_id=1)]
+    data_dir = tables(activities=log, deliveries=list(map(delivery, feed)))
+    with stopped_at("merged_activities"):
+        feed_to_report(spark, data_dir, output_dir=output_dir)
+    assert not published(output_dir)
+
+    for _ in range(2):
+        numbers = feed_to_report(spark, data_dir, output_dir=output_dir)
+        assert rows_of(numbers) == [(day("2024-08-21"), 2, 0, 1, 0, 0, 0, 0)]
+    assert list(published(output_dir)) == ["daily/2024-08-21/000000001.txt"]
+    quarantine = job_table(spark, output_dir, "quarantined_deliveries").read()
+    assert rows_of(quarantine.select("payload")) == [("<html>",)]
+
+
+def test_a_refused_report_is_posted_again_by_each_run_until_accepted(
+    spark, tables, output_dir, caplog
+):
+    late = activity("2024-08-18 09:00", loaded_at=at("2024-08-19 00:10"))
+    data_dir, inbox = tables(activities=[late]), []
+
+    def destination(post) -> None:
+        if post.report == "daily" and post.run_at.minute < 10:
+            raise ConnectionError("down")
+        inbox.append(post)
+
+    for until in (time(0, 0), time(0, 7), time(0, 55), time(0, 55)):
+        attempts = report_redelivery(
+            spark, data_dir, until=until, output_dir=output_dir, destination=destination
+        )
+    assert rows_of(attempts.select("report", "run_at", "accepted", "emails_sent")) == [
+        ("daily", at("2024-08-19 00:00"), False, 0),
+        ("daily", at("2024-08-19 00:05"), False, 0),
+        ("daily", at("2024-08-19 00:10"), True, 1),
+        ("weekly", at("2024-08-19 00:00"), True, 0),
+    ]
+    assert [post.report for post in inbox] == ["weekly", "daily"]
+    assert "- Total Emails Sent: 1\n" in inbox[1].text
+    assert caplog.text.count("was not accepted") == 2
+
+
 def test_stored_first_sends_give_the_same_reports(spark, awkward_dir, output_dir):
     first_touch_incremental(spark, awkward_dir, output_dir=output_dir)
-    result = scheduled_monitoring(spark, awkward_dir, first_sends_dir=output_dir)
-    assert_matches_sql(scheduled_monitoring, result, awkward_dir)
+    for job in (scheduled_monitoring, rollups.activity_weekly_rollup):
+        assert_matches_sql(job, job(spark, awkward_dir, first_sends_dir=output_dir), awkward_dir)
+
+
+def test_a_report_adds_the_loads_that_stored_first_sends_lack(spark, tables, output_dir):
+    def new_leads(*landed: dict) -> int:
+        data_dir = tables(activities=landed)
+        return daily_report(spark, data_dir, first_sends_dir=output_dir).first().total_unique_leads
+
+    known = [activity("2024-08-12 09:00"), activity("2024-07-01 09:00", email="old@x")]
+    first_touch_incremental(spark, tables(activities=known), output_dir=output_dir)
+    assert new_leads(activity("2024-08-13 09:00", email="in the same load@x")) == 2
+    later = {"loaded_at": at("2024-08-14")}
+    assert new_leads(*(activity("2024-08-13", email=to, **later) for to in ("old@x", "c@x"))) == 3
+    assert new_leads(activity("2024-06-01 09:00", **later)) == 2
+
+
+def test_stored_first_sends_refuse_other_campaign_words(spark, edge_dir, output_dir):
+    first_touch_incremental(spark, edge_dir, output_dir=output_dir)
+    rules = Rules(campaign_words=["Enterprise"])
+    with pytest.raises(ValueError, match="campaign words"):
+        daily_report(spark, edge_dir, first_sends_dir=output_dir, rules=rules)
+    with pytest.raises(ValueError, match="campaign words"):
+        first_touch_incremental(spark, edge_dir, output_dir=output_dir, rules=rules)
+
+
+def test_the_first_touch_is_over_all_campaigns_and_keeps_nulls(spark, tables):
+    rows = [
+        activity("2024-08-12 09:00"),
+        activity("2024-08-05 09:00", campaign=None),
+        activity("2024-08-01 09:00", "emailsOpened"),
+        activity(None, email="A@x"),
+        *(activity(when, email=None) for when in ("2024-08-03 09:00", "2024-08-02 09:00")),
+    ]
+    assert rows_of(first_touch(spark, tables(activities=rows))) == [
+        (None, at("2024-08-02 09:00")),
+        ("A@x", None),
+        ("a@x", at("2024-08-05 09:00")),
+    ]
+
+
+def test_the_selected_actions_are_those_of_any_week_in_the_days_snapshot(spark, edge_dir):
+    week, before = day("2024-08-17"), day("2024-08-10")
+    assert rows_of(selected_actions(spark, edge_dir).select("lead_id", "week_ending")) == [
+        (None, week),
+        ("both", week),
+        ("last week", before),
+        *[("response only", week)] * 2,
+        *[("twice", week)] * 2,
+    ]
 
 
 def test_stops_restarts_and_repeats_change_no_stored_run(spark, awkward_dir, output_dir):
