@@ -1,25 +1,32 @@
 """The command line: `python -m reachtally JOB DATA_DIR [options]`.
 
-A job's options are its keyword parameters, so the two cannot drift apart.
+A job's options are its keyword parameters, so the two cannot drift apart. Dates have no defaults
+here and must be given, as `2024-08-19` or as `today`. `@FILE` reads arguments from a file, one per
+line, which keeps a secret out of the process list.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
-from datetime import date, datetime, time
+from dataclasses import fields, is_dataclass
+from datetime import UTC, date, datetime, time
 from typing import get_args, get_origin
 
-from reachtally.jobs import all_jobs
-from reachtally.rules import Rules
+from reachtally.jobs import Job, all_jobs
 from reachtally.session import build_session
 
+
+def calendar_date(text: str) -> date:
+    """A date in ISO form, or for `today` the current one in UTC, which the schedule follows."""
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
 _READERS = {
     str: str,
     int: int,
     float: float,
-    date: date.fromisoformat,
+    date: calendar_date,
     datetime: datetime.fromisoformat,
     time: time.fromisoformat,
 }
@@ -27,7 +34,9 @@ _READERS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="reachtally", description="Weekly outreach metrics.")
+    parser = argparse.ArgumentParser(
+        prog="reachtally", description="Weekly outreach metrics.", fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(all_jobs().items()):
         about = inspect.getdoc(job)
@@ -35,10 +44,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the source tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.annotation is Rules:
-                for rule in fields(Rules):
-                    _add_option(command, rule.name, rule.type, rule.default)
+        for parameter in _keywords_of(job):
+            if is_dataclass(parameter.annotation):
+                for part in fields(parameter.annotation):
+                    _add_option(command, part.name, part.type, part.default)
             elif not callable(parameter.default):
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
@@ -48,8 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result as Parquet or show the first rows of it."""
     options = vars(build_parser().parse_args(arguments))
     job, destination = options.pop("job"), options.pop("save")
-    if "rules" in inspect.signature(job).parameters:
-        options["rules"] = Rules(**{rule.name: options.pop(rule.name) for rule in fields(Rules)})
+    for parameter in _keywords_of(job):
+        if is_dataclass(group := parameter.annotation):
+            options[parameter.name] = group(*(options.pop(part.name) for part in fields(group)))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reachtally").setLevel(logging.INFO)
@@ -60,14 +70,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _keywords_of(job: Job) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    """Add the option for a parameter of type `T`, `T | None` or `Sequence[T]`."""
+    """Add the option for a parameter of type `bool`, `T`, `T | None` or `Sequence[T]`."""
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     takes_several = get_origin(kind) is Sequence
-    shown = " ".join(map(str, default)) if takes_several else default
-    command.add_argument(
-        f"--{name.replace('_', '-')}",
-        type=_READERS[(get_args(kind) or [kind])[0]],
-        nargs="+" if takes_several else None,
-        default=default,
-        help=None if default is None else f"default: {shown}",
-    )
+    defaults = default if takes_several else [default]
+    reading = {"type": _READERS[(get_args(kind) or [kind])[0]]}
+    if takes_several:
+        reading["nargs"] = "+"
+    if any(isinstance(value, date) for value in defaults):
+        command.add_argument(flag, required=True, **reading)
+    else:
+        shown = None if default is None else f"default: {' '.join(map(str, defaults))}"
+        command.add_argument(flag, default=default, help=shown, **reading)

@@ -1,4 +1,7 @@
-"""The dates that entry points use when given none. No job reads the clock."""
+"""The dates that jobs use when Python code gives none. The command line has no default date.
+
+No job reads the clock.
+"""
 
 from datetime import date, datetime
 

@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,26 @@ from tests.rows import activity, day
 from tests.support import rows_of
 
 
-def test_every_job_is_a_command_with_its_own_defaults():
+def test_every_job_is_a_command_that_has_its_defaults_but_demands_its_dates(capsys):
     parser = build_parser()
     for name, job in all_jobs().items():
-        options = vars(parser.parse_args([name, "tables"]))
         parameters = list(inspect.signature(job).parameters.values())[2:]
+        dated = [each for each in parameters if "datetime.date" in repr(each.default)]
+        given = [f"--{each.name.replace('_', '-')}=2030-01-01" for each in dated]
+        options = vars(parser.parse_args([name, "tables", *given]))
         assert options["job"] is job and name in parser.format_help()
-        assert all(options.get(each.name, each.default) == each.default for each in parameters)
+        changed = [each for each in parameters if options.get(each.name, each.default) != each.default]
+        assert changed == dated
+        if dated:
+            with pytest.raises(SystemExit):
+                parser.parse_args([name, "tables", *given[1:]])
+            assert f"required: {given[0].partition('=')[0]}" in capsys.readouterr().err
+
+
+def test_today_is_the_current_date_in_utc():
+    before = datetime.now(UTC).date()
+    options = build_parser().parse_args(["daily_report", "tables", "--run-date", "today"])
+    assert before <= options.run_date <= datetime.now(UTC).date()
 
 
 def test_a_job_runs_with_the_given_dates_rules_and_folders(spark, tables, output_dir):
