@@ -4,18 +4,28 @@ import json
 import os
 import time
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from reachtally.jobs import all_jobs
-from reachtally.plans.loads.first_send_table import first_touch_incremental
+from reachtally.jobs import all_jobs, sql_of
+from reachtally.plans.loads.first_send_table import (
+    catch_up,
+    first_send_table,
+    first_touch_incremental,
+)
+from reachtally.plans.quality.freshness import load_freshness
+from reachtally.plans.quality.reconciliation import feed_reconciliation
 from reachtally.plans.reports.metrics import emails_sent
 from reachtally.plans.reports.monitoring import daily_report, scheduled_monitoring
-from reachtally.sources.tables import ACTIONS, ACTIVITIES, DELIVERIES, SEQUENCES
-from tests.support import assert_matches_sql, run_ahead, settings
+from reachtally.sources.tables import ACTIONS, ACTIVITIES, DELIVERIES, SEQUENCES, with_split_dates
+from reachtally.sources.workspace import materialise
+from reachtally.streaming.reply_matches import stream_reply_matches
+from tests.rows import activity, at
+from tests.support import assert_matches_sql, rows_of, run_ahead, settings, sql_rows
 
 JOBS = all_jobs()
 ROWS = 210_000
@@ -78,16 +88,27 @@ def skewed_dir(spark, tmp_path_factory):
         "if(id % 3 = 0, 0, id div 12) AS lead",
         "if(id % 3 = 0, 0, id div 120) AS parent",
         "pmod(hash(id), 20) AS draw",
-        "TIMESTAMP_NTZ '2024-08-18' + id * INTERVAL 1 SECOND AS moment",
+        # The times run from the middle of June into the week of the last run date.
+        "TIMESTAMP_NTZ '2024-06-12' + id * INTERVAL 30 SECONDS AS moment",
+        "TIMESTAMP_NTZ '2024-08-11' + id * INTERVAL 4 SECONDS AS recently",
+        "DATE '2024-08-12' + int(pmod(xxhash64(id), 10)) AS snapshot",
     )
+    # The hot enrolment is answered only in its first hour, which keeps its matches few enough.
+    kind = """CASE
+        WHEN draw = 0 AND (lead > 0 OR id < 120) THEN 'emailsReplied'
+        WHEN draw = 1 THEN 'emailsUnsubscribed'
+        WHEN id % 1000 = 1 THEN 'linkedinSent'
+        WHEN id % 1000 = 2 THEN 'linkedinInviteDone'
+        ELSE 'emailsSent'
+    END"""
     columns = {
         ACTIVITIES.name: [
             "row_id AS activity_id",
             "moment AS createdat",
-            "decode(draw, 0, 'emailsReplied', 1, 'emailsUnsubscribed', 'emailsSent') AS type",
+            f"{kind} AS type",
             "lead || '@x' AS email",
             "'Web3 ' || parent AS campaignname",
-            "if(draw = 0 AND lead = 0, NULL, lead) AS leadid",
+            "lead AS leadid",
             "0 AS sequencestep",
             "'' AS detail",
             "moment AS loaded_at",
@@ -96,19 +117,19 @@ def skewed_dir(spark, tmp_path_factory):
             "row_id AS action_id",
             "string(parent) AS sequence_id",
             "string(id) AS lead_id",
-            "moment AS created_at",
+            "recently AS created_at",
             "'SEND_TWITTER_DM' AS action_type",
             "'SUCCESS' AS status",
             "if(draw = 0, 'REPLIED', NULL) AS trigger_type",
             "'' AS message",
-            "DATE '2024-08-21' AS updated_date",
+            "snapshot AS updated_date",
         ],
         SEQUENCES.name: [
             "string(parent) AS uuid",
             "411L AS twitter_oauth_id",
             "'' AS sequence_name",
             "'ACTIVE' AS status",
-            "DATE '2024-08-21' AS updated_date",
+            "snapshot AS updated_date",
         ],
         DELIVERIES.name: [
             "id AS delivery_id",
@@ -124,18 +145,28 @@ def skewed_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def skewed_tasks(request, spark, skewed_dir):
-    def run(name: str) -> list[dict]:
-        session = spark.newSession()
+def skewed_runs(request, spark, skewed_dir, empty_dir):
+    def run(name: str) -> tuple[list[dict], list[tuple], list[tuple]]:
+        session, job, results = spark.newSession(), JOBS[name], []
+
+        def store_result() -> DataFrame:
+            results.append(materialise(job(session, skewed_dir)))
+            return results[0].limit(0)
+
         with settings(session, AS_IF_LARGE):
-            return task_metrics(session, lambda: JOBS[name](session, skewed_dir))
+            tasks = task_metrics(session, store_result)
+        of_nothing = (
+            sql_rows(empty_dir, sql_of(job)) if sql_of(job) else rows_of(job(spark, empty_dir))
+        )
+        return tasks, rows_of(results[0].limit(len(of_nothing) + 1)), of_nothing
 
     yield from run_ahead(request, test_no_task_is_handed_a_hot_key, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_task_is_handed_a_hot_key(skewed_tasks, name):
-    tasks = skewed_tasks(name=name)
+def test_no_task_is_handed_a_hot_key(skewed_runs, name):
+    tasks, found, of_nothing = skewed_runs(name=name)
+    assert found != of_nothing, "the skewed tables gave the job nothing to do"
     largest = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     assert largest < 0.75 * HOT_ROWS
     assert largest or not name.startswith("stream"), "the stream's own tasks were not measured"
@@ -164,3 +195,73 @@ def test_with_split_tables_and_stored_first_sends_a_report_reads_one_week(
 
     assert_matches_sql(daily_report, report(), sample_dir)
     assert rows_read(spark, report) < ACTIVITIES.read(spark, split_dir).count() / 4
+
+
+@pytest.mark.parametrize(
+    ("name", "first_week", "last_week"),
+    [
+        ("emails_sent", "2024-08-17", "2024-08-24"),
+        ("campaign_movers", "2024-08-10", "2024-08-17"),
+        ("weekly_volume_forecast", "2024-05-25", "2024-08-17"),
+        ("activity_weekly_rollup", "2024-08-10", "9999-01-01"),
+        ("activity_exact_rollup", "2024-08-10", "9999-01-01"),
+        ("activity_totals_as_written", "2024-08-17", "2024-08-17"),
+    ],
+)
+def test_a_job_counts_from_its_own_weeks_alone(spark, split_dir, name, first_week, last_week):
+    log = ACTIVITIES.read(spark, split_dir)
+    weeks = log.where(log.week_ending.between(first_week, last_week)).count()
+    search_for_first_sends = log.count() if name.startswith("activity") else 0
+    assert rows_read(spark, lambda: JOBS[name](spark, split_dir)) <= weeks + search_for_first_sends
+
+
+def test_an_increment_and_the_freshness_check_skip_old_loads(spark, sample_dir, tmp_path):
+    data_dir, log = str(tmp_path), with_split_dates(ACTIVITIES.read(spark, sample_dir))
+    log.write.partitionBy("load_date").parquet(ACTIVITIES.path(data_dir))
+    log, table = ACTIVITIES.read(spark, data_dir), first_send_table(spark, f"{data_dir}/output")
+    catch_up(table, log.where("load_date < '2024-08-20'"))
+    addresses, increment = table.read().count(), log.where("load_date >= '2024-08-19'").count()
+
+    def merge() -> DataFrame:
+        catch_up(table, log)
+        return log.limit(0)
+
+    assert rows_read(spark, merge) < 2 * addresses + 3 * increment < log.count()
+    checked = log.where("load_date BETWEEN '2024-08-12' AND '2024-08-21'").count()
+    assert rows_read(spark, lambda: load_freshness(spark, data_dir)) <= checked + 1
+
+
+def test_reconciliation_shuffles_only_delivered_activities(spark, sample_dir):
+    tasks = task_metrics(spark, lambda: feed_reconciliation(spark, sample_dir))
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < 3 * DELIVERIES.read(spark, sample_dir).count()
+
+
+def enrolment(*runs: tuple[str, int]) -> list[dict]:
+    """One enrolment's runs of so many activities of a type, a second apart."""
+    kinds = [kind for kind, count in runs for _ in range(count)]
+    times = (at("2024-08-12") + timedelta(seconds=second) for second in range(len(kinds)))
+    return [activity(str(when), kind, leadid=1) for when, kind in zip(times, kinds)]
+
+
+def test_a_busy_enrolment_without_matches_costs_little(spark, tables):
+    data_dir = tables(activities=enrolment(("emailsReplied", 20_000), ("emailsSent", 20_000)))
+    matches = []
+
+    def match() -> DataFrame:
+        matches.append(stream_reply_matches(spark, data_dir))
+        return matches[0]
+
+    seconds = sum(task["Executor CPU Time"] for task in task_metrics(spark, match)) / 1e9
+    assert matches[0].isEmpty() and seconds < 20
+
+
+def test_a_busy_enrolments_matches_are_made_by_many_tasks(spark, tables, output_dir):
+    data_dir = tables(activities=enrolment(("emailsSent", 2_000), ("emailsReplied", 100)))
+    session = spark.newSession()
+    with settings(session, {"spark.sql.shuffle.partitions": "16"}):
+        tasks = task_metrics(
+            session, lambda: stream_reply_matches(session, data_dir, output_dir=output_dir)
+        )
+    assert stream_reply_matches(spark, data_dir, output_dir=output_dir).count() == 200_000
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 50_000
