@@ -6,7 +6,7 @@ ends with a sparse directory of its blocks' first keys. A lookup is a binary sea
 one range read, and a binary search in that block.
 
     <path>/blocks/<hash>.cdx.gz    blocks, and then their directory
-    <path>/files/                  Parquet: each file's first and last key and its directory's place
+    <path>/files/                  Parquet: each file's range of keys and its directory's place
 """
 
 import gzip
@@ -22,10 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.llm.byte_files import range_reader, write_file
+from reachtally.llm.sizing import parts_for
 
 _FILES = "first binary, last binary, file string, offset long, length long"
 _WANTED = "low binary, high binary, file string, offset long, length long"
-_BLOCKS_PER_FILE = 1024
+_FILE_LINES = 2**20
+# These two bound the list of files, which is broadcast, to about ten megabytes.
+_MAX_FILES = 2**14
+_LISTED_KEY_BYTES = 256
+# No byte of UTF-8 is as high as this one.
+_ABOVE_ALL = b"\xff"
 _URL_PARTS = (
     r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?"
     r"(?<host>[^/?#:]*)(?<port>[^/?#]*)(?<path>[^?#]*)\??(?<query>[^#]*)"
@@ -69,7 +75,8 @@ class CaptureIndex:
         entry = F.to_json(F.struct(*captures.drop("url").columns))
         line = F.concat(capture_key("url", F.col("page_id")), entry).cast("binary")
         # The page id is part of the line, so even the captures of one URL are spread over tasks.
-        lines = captures.select(line.alias("line")).repartitionByRange("line")
+        files = min(parts_for(self.spark, captures.count(), _FILE_LINES), _MAX_FILES)
+        lines = captures.select(line.alias("line")).repartitionByRange(files, "line")
         store = partial(_store, f"{self.path}/blocks", block_lines)
         listings = _map_rows(lines.sortWithinPartitions("line"), store, _FILES)
         listings.write.parquet(f"{self.path}/files")
@@ -78,15 +85,14 @@ class CaptureIndex:
         """The JSON `entry` of each line, once for each of the distinct `prefixes` it begins with.
 
         `prefixes` has one column: a `capture_key`, or any start of one, such as `com,example)` for
-        a host. Only the list of index files is broadcast, an entry for up to a million captures.
-        Each step is rebalanced, so a prefix with many blocks or a block in demand uses many tasks.
+        a host. Each step is rebalanced, so a prefix with many blocks or a block in great demand
+        is shared by many tasks.
         """
         folder = f"{self.path}/blocks"
         listings = self.spark.read.schema(_FILES).parquet(f"{self.path}/files").collect()
         files = self.spark.sparkContext.broadcast(sorted(map(tuple, listings)))
         low = F.col("prefix").cast("binary")
-        # No byte of UTF-8 is as high as this one.
-        bounds = (low.alias("low"), F.concat(low, F.lit(b"\xff")).alias("high"))
+        bounds = (low.alias("low"), F.concat(low, F.lit(_ABOVE_ALL)).alias("high"))
         wanted = prefixes.toDF("prefix").dropna().distinct().select(*bounds)
         directories = _map_rows(wanted, lambda rows: _directories(files.value, rows), _WANTED)
         blocks = _map_rows(_by_location(directories), partial(_blocks, folder), _WANTED)
@@ -94,20 +100,18 @@ class CaptureIndex:
 
 
 def _store(folder: str, block_lines: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Write sorted lines as files of blocks and their directory, and describe each file."""
-    lines = (line for (line,) in rows)
-    blocks = iter(lambda: list(islice(lines, block_lines)), [])
-    while True:
-        content, directory = bytearray(), []
-        for block in islice(blocks, _BLOCKS_PER_FILE):
-            packed = gzip.compress(b"\n".join(block) + b"\n", 6, mtime=0)
-            directory.append((_key_of(block[0]).decode(), len(content), len(packed)))
-            content += packed
-        if not directory:
-            return
+    """Write a task's sorted lines as one file of blocks and their directory, and describe it."""
+    lines, content, directory = (line for (line,) in rows), bytearray(), []
+    for block in iter(lambda: list(islice(lines, block_lines)), []):
+        packed = gzip.compress(b"\n".join(block) + b"\n", 6, mtime=0)
+        directory.append((_key_of(block[0]).decode(), len(content), len(packed)))
+        content += packed
+    if directory:
         footer = gzip.compress(json.dumps(directory).encode(), 6, mtime=0)
         file = write_file(folder, ".cdx.gz", content + footer)
-        yield directory[0][0].encode(), _key_of(block[-1]), file, len(content), len(footer)
+        first, last = directory[0][0].encode(), _key_of(block[-1])
+        keys = first[:_LISTED_KEY_BYTES], last[:_LISTED_KEY_BYTES] + _ABOVE_ALL
+        yield *keys, file, len(content), len(footer)
 
 
 def _directories(files: list[tuple], wanted: Iterator[tuple]) -> Iterator[tuple]:

@@ -17,7 +17,7 @@ from tests.llm.corpus import frame, prose
 LARGE, SMALL = "é" * 500, "x" * 999
 PAGES = [
     *((at, f"http://h{at % 7}.example/{at}", prose(random.Random(at), 200)) for at in range(200)),
-    *((at, "https://www.hot.example/", LARGE) for at in range(200, 300)),
+    *((at, f"https://www.hot.example/{SMALL}", LARGE) for at in range(200, 300)),
     *((at, "http://sub.h1.example/small", SMALL) for at in (300, 301)),
     (-1, None, None),
     (-2, "", ""),
@@ -69,7 +69,7 @@ def test_the_files_are_plain_warc_in_which_revisits_name_their_response(archive)
 
 def test_lookups_by_capture_url_host_and_domain(spark, archive):
     prefixes = [
-        capture_key(F.lit("HTTP://hot.example:80#top")),
+        capture_key(F.lit(f"HTTP://hot.example:80/{SMALL}#top")),
         capture_key(F.lit("http://sub.h1.example/small"), F.lit(301)),
         capture_key(F.lit("http://h2.example/2")),
         *map(F.lit, ["example,h3)", "example,h3)", "example,h1,", "example,h30)", "!", "zzz", None]),
