@@ -32,6 +32,7 @@ def sql_of(job: Job) -> str | None:
 def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
+        and member.__module__.startswith((plans.__name__, streaming.__name__))
         and not member.__name__.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     )

@@ -88,8 +88,8 @@ def skewed_dir(spark, tmp_path_factory):
         "if(id % 3 = 0, 0, id div 12) AS lead",
         "if(id % 3 = 0, 0, id div 120) AS parent",
         "pmod(hash(id), 20) AS draw",
-        # The times run from the middle of June into the week of the last run date.
-        "TIMESTAMP_NTZ '2024-06-12' + id * INTERVAL 30 SECONDS AS moment",
+        # A row a second, for a while on each day from the middle of June to the last run date.
+        "TIMESTAMP_NTZ '2024-06-13' + make_dt_interval(id div 3000, 0, 0, id % 3000) AS moment",
         "TIMESTAMP_NTZ '2024-08-11' + id * INTERVAL 4 SECONDS AS recently",
         "DATE '2024-08-12' + int(pmod(xxhash64(id), 10)) AS snapshot",
     )
@@ -107,7 +107,7 @@ def skewed_dir(spark, tmp_path_factory):
             "moment AS createdat",
             f"{kind} AS type",
             "lead || '@x' AS email",
-            "'Web3 ' || parent AS campaignname",
+            "'Web3 ' || if(draw = 2, -parent, parent) AS campaignname",
             "lead AS leadid",
             "0 AS sequencestep",
             "'' AS detail",
@@ -125,7 +125,7 @@ def skewed_dir(spark, tmp_path_factory):
             "snapshot AS updated_date",
         ],
         SEQUENCES.name: [
-            "string(parent) AS uuid",
+            "string(nullif(parent, 1)) AS uuid",
             "411L AS twitter_oauth_id",
             "'' AS sequence_name",
             "'ACTIVE' AS status",
