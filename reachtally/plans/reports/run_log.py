@@ -6,6 +6,7 @@ activities loaded by its own time, so its numbers are the same whenever it is ac
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from reachtally.functions.dates import saturday_of, sunday_of, through_day, wall
 from reachtally.functions.outreach import is_tracked, type_counts
 from reachtally.operators.campaign_numbers import of_weeks
 from reachtally.operators.first_sends import dated_sends, first_is_tracked
+from reachtally.operators.joins import look_up
 from reachtally.operators.snapshots import x_numbers
 from reachtally.operators.tally import add_up, each_of, expected_keys
 from reachtally.plans.defaults import DAILY_RUN_DATE
@@ -21,27 +23,48 @@ from reachtally.plans.reports.numbers import DEFAULT_TABLES, ReportSources, Repo
 from reachtally.rules import CAMPAIGN_NUMBERS, DEFAULT_RULES, X_NUMBERS, Rules
 from reachtally.sources.stored_table import StoredTable
 from reachtally.sources.tables import ACTIVITIES
-from reachtally.sources.workspace import output_folder
+from reachtally.sources.workspace import materialise, output_folder
 
 RUN_TIMES = tuple(time(0, minute) for minute in range(0, 60, 5))
 
+_LOG = ACTIVITIES.for_reports("loaded_at")
+
+
+def undecided_sends(activities: DataFrame, run_date: date) -> DataFrame:
+    """The sends to the addresses that could be new leads in some run of the day.
+
+    An address that the day's first run already sees mailed in an earlier week never can. This is
+    the only search of all history that the day's runs need.
+    """
+    sends = dated_sends(_LOG.check(activities)).where(
+        through_day("createdat", saturday_of(run_date)) & through_day("loaded_at", run_date)
+    )
+    is_known = F.col("loaded_at") <= wall_clock(run_date)
+    is_old = is_known & (F.col("createdat") < wall_clock(sunday_of(run_date)))
+    old_addresses = sends.where(is_old).select("email").distinct()
+    return look_up(sends.where(~is_old), old_addresses, ["email"], "left_anti")
+
 
 def numbers_by_run(
-    sources: ReportSources, run_date: date, run_times: Sequence[time], rules: Rules = DEFAULT_RULES
+    sources: ReportSources,
+    run_date: date,
+    run_times: Sequence[time],
+    rules: Rules = DEFAULT_RULES,
+    sends: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per `run_at` with the seven numbers as that run sees them; more runs add no scans."""
+    """One row per `run_at` with the seven numbers as that run sees them; more runs add no scans.
+
+    The day's `undecided_sends` can be passed as `sends` if they are known already.
+    """
     runs = _moments(run_date, run_times)
-    seen = (
-        ACTIVITIES.for_reports("loaded_at")
-        .check(sources.activities)
-        .where((F.col("loaded_at") <= runs[-1]) & through_day("createdat", saturday_of(run_date)))
-    )
+    sends = undecided_sends(sources.activities, run_date) if sends is None else sends
+    seen = _LOG.check(sources.activities).where(F.col("loaded_at") <= runs[-1])
     x = x_numbers(sources.actions, sources.sequences, [run_date], rules)
     numbers = add_up(
         ["run_at"],
         expected_keys(sources.spark, run_at=runs),
         _counts_by_run(of_weeks(seen, [run_date]), runs, rules),
-        _new_leads_by_run(seen, runs, sunday_of(run_date), rules),
+        _new_leads_by_run(sends, runs, sunday_of(run_date), rules),
         x.select(each_of(runs).alias("run_at"), *X_NUMBERS),
     )
     return numbers.select("run_at", *CAMPAIGN_NUMBERS, *X_NUMBERS)
@@ -54,6 +77,7 @@ class RunLog:
         self._sources = sources
         self._rules = rules
         self._table = StoredTable(sources.spark, path, partition_by="run_date")
+        self._sends = cache(lambda day: materialise(undecided_sends(sources.activities, day)))
 
     def pending(self, run_date: date, until: time = time.max) -> list[time]:
         """The times of the day's runs up to `until` that are not stored yet."""
@@ -63,7 +87,8 @@ class RunLog:
 
     def record(self, run_date: date, run_times: Sequence[time]) -> None:
         """Carry out these runs and store their reports in one commit, replacing earlier ones."""
-        reports = numbers_by_run(self._sources, run_date, run_times, self._rules)
+        sends = self._sends(run_date)
+        reports = numbers_by_run(self._sources, run_date, run_times, self._rules, sends)
         if self._table.version:
             is_repeated = F.col("run_at").isin(_moments(run_date, run_times))
             reports = reports.unionByName(self.read(run_date).where(~is_repeated))
