@@ -16,7 +16,7 @@ from reachtally.operators.joins import look_up
 from reachtally.rules import EMAIL_UNSUBSCRIBED
 from reachtally.sources.stored_table import job_table
 from reachtally.sources.tables import ACTIVITIES, with_split_dates
-from reachtally.sources.workspace import materialise, output_folder
+from reachtally.sources.workspace import materialise
 
 # The block size of SHA-256, and the two pad bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
@@ -32,7 +32,8 @@ class Tokens:
             raise ValueError("the secret must not be empty")
         key = secret.encode()
         key = hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key
-        padded = [bytes(at ^ pad for at in key.ljust(_BLOCK_BYTES, b"\0")) for pad in _PADS.values()]
+        block = key.ljust(_BLOCK_BYTES, b"\0")
+        padded = [bytes(byte ^ pad for byte in block) for pad in _PADS.values()]
         self._keys = spark.createDataFrame([padded], list(_PADS)).coalesce(1)
 
     def of(self, text: Column) -> Column:

@@ -37,7 +37,7 @@ def changes_to(table: StoredTable, increment: DataFrame, rules: Rules) -> DataFr
 
 
 def apply_changes(table: StoredTable, changes: DataFrame) -> None:
-    """Store `first_send_changes` in one commit, rewriting the weeks that gain or lose an address."""
+    """Store `first_send_changes` in one commit, rewriting only the weeks that they touch."""
     if not table.version:
         table.replace(_as_stored(changes))
         return
@@ -78,10 +78,12 @@ def stored_first_sends(
 
     Raises:
         FileNotFoundError: if no table has been finished there.
-        ValueError: if the table was built for other campaign words.
+        ValueError: if the table was built for other campaign words, or the log was rewritten.
     """
     if not first_sends_dir:
         return None
+    if {"origin", "lead_token"} & set(activities.columns):
+        raise ValueError("stored first sends do not hold for a log with amended or erased rows")
     table = first_send_table(activities.sparkSession, first_sends_dir)
     mark = _mark_of(table, rules)
     stored, increment = table.read(), mark.onwards(activities)

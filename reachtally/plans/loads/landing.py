@@ -36,8 +36,8 @@ class Landing:
         """Bring the table up to date from the source's rows since `start`.
 
         A new table is first loaded with the earlier rows. If the last load started earlier, this
-        one goes back as far. It adds what the table lacks of those rows, repeats included, so it can
-        be stopped or repeated at any point, and it writes only to partitions that gain a row.
+        one goes back as far. It adds what the table lacks of those rows, repeats included, so it
+        can be stopped or repeated at any point, and it writes only to partitions that gain a row.
         """
         if table.notes:
             since = self.arrived_since(min(start, datetime.fromisoformat(table.notes["start"])))

@@ -70,11 +70,13 @@ class SourceTable:
         takes; an unreadable time becomes null. It is never applied unasked, since a column that
         changes its type is more often a fault.
         """
-        converted = {
-            name: read_time(rows[name]) if wanted == "timestamp_ntz" else rows[name].cast(wanted)
-            for name, kind in rows.dtypes
-            if (wanted := self.columns.get(name.lower(), kind)) != kind
-        }
+        converted = {}
+        for name, kind in rows.dtypes:
+            wanted = self.columns.get(name.lower(), kind)
+            if wanted == "timestamp_ntz" and kind in ("string", "int", "bigint"):
+                converted[name] = read_time(rows[name])
+            elif wanted != kind:
+                converted[name] = rows[name].cast(wanted)
         return rows.withColumns(converted)
 
     def path(self, data_dir: str) -> str:
@@ -121,7 +123,7 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
     if "/" not in name and spark.catalog.tableExists(name):
         return spark.table(name)
-    raise FileNotFoundError(f"there is no finished table at {path}, nor one so named in the catalog")
+    raise FileNotFoundError(f"there is no finished table at {path}, nor such a catalog table")
 
 
 def with_split_dates(activities: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import hmac
 from collections import Counter
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,7 +35,8 @@ def test_landed_tables_hold_every_row_once_and_serve_the_reports(spark, tables,
 
 def test_a_later_load_misses_nothing_and_touches_only_its_partitions(spark, tables, output_dir):
     recent = activity("2024-08-15 09:00", loaded_at=at("2024-08-16"))
-    source_landing(spark, tables(activities=[activity("2024-07-01"), recent]), output_dir=output_dir)
+    data_dir = tables(activities=[activity("2024-07-01"), recent])
+    source_landing(spark, data_dir, output_dir=output_dir)
     before = data_files(ACTIVITIES.read(spark, output_dir))
     data_dir = tables(activities=[recent])
     source_landing(spark, data_dir, increment_start=at("2024-08-20"), output_dir=output_dir)
@@ -112,7 +112,8 @@ def erased_by_search(rows: list[dict]) -> list[bool]:
 
 def test_erasure_follows_every_chain_and_changes_no_number(spark, tables, output_dir):
     rows = awkward_rows(seed=5)["activities"]
-    chain = [activity("2024-08-12", email=f"C{n // 2}@x ", leadid=-((n + 3) // 2)) for n in range(40)]
+    links = [{"email": f"C{step // 2}@x ", "leadid": -((step + 3) // 2)} for step in range(40)]
+    chain = [activity("2024-08-12", **link) for link in links]
     rows += [*chain, activity(None, "emailsUnsubscribed", email=None, leadid=-1)]
     rows += [activity(None, "emailsUnsubscribed", email="", leadid=None)]
     data_dir = tables(activities=[row | {"detail": "text"} for row in rows])

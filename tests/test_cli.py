@@ -20,8 +20,8 @@ def test_every_job_is_a_command_that_has_its_defaults_but_demands_its_dates(caps
         given = [f"--{each.name.replace('_', '-')}=2030-01-01" for each in dated]
         options = vars(parser.parse_args([name, "tables", *given]))
         assert options["job"] is job and name in parser.format_help()
-        changed = [each for each in parameters if options.get(each.name, each.default) != each.default]
-        assert changed == dated
+        for each in parameters:
+            assert (options.get(each.name, each.default) != each.default) == (each in dated)
         if dated:
             with pytest.raises(SystemExit):
                 parser.parse_args([name, "tables", *given[1:]])

@@ -105,7 +105,7 @@ def test_merging_a_feed_again_rewrites_only_what_changes(spark, tables, output_d
     assert table.version == version
 
 
-def test_later_loads_reach_the_merged_log_unless_a_delivery_replaced_them(spark, tables, output_dir):
+def test_later_loads_reach_the_merged_log_unless_they_were_delivered(spark, tables, output_dir):
     copied = activity("2024-07-01 09:00")
     feed = [delivery({"id": 1, "createdAt": "2024-08-12 09:00:00"})]
     delivery_upsert(spark, tables(activities=[copied], deliveries=feed), output_dir=output_dir)

@@ -292,6 +292,11 @@ def test_the_feed_reaches_the_report_once_and_only_after_its_merge(spark, tables
     quarantine = job_table(spark, output_dir, "quarantined_deliveries").read()
     assert rows_of(quarantine.select("payload")) == [("<html>",)]
 
+    merged = {"tables": ReportTables(f"{output_dir}/merged_activities"), "run_date": MONDAY}
+    assert daily_report(spark, data_dir, **merged).first().total_emails_sent == 2
+    with pytest.raises(ValueError, match="amended"):
+        daily_report(spark, data_dir, first_sends_dir=output_dir, **merged)
+
 
 def test_a_refused_report_is_posted_again_by_each_run_until_accepted(
     spark, tables, output_dir, caplog
