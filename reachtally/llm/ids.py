@@ -1,9 +1,12 @@
-"""Selecting rows by their ids."""
+"""Selecting rows by their ids, with broadcasts of a bounded size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachtally.llm.sizing import key_set
+from reachtally.sources.workspace import materialise
+
+MAX_BROADCAST_IDS = 200_000
+FILTER_WORDS = 2**17
 
 
 def identified(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -12,16 +15,30 @@ def identified(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return rows.where(row_id.isNotNull()).withColumn(id_column, row_id.cast("long"))
 
 
-def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `chosen`. Texts are shuffled only if those are many."""
-    return _select(docs, chosen, "left_semi")
-
-
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is neither null nor in `rejected`."""
-    return _select(identified(docs), rejected, "left_anti")
-
-
-def _select(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids, _ = key_set(listed.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+    """The documents whose `doc_id` is neither null nor in `rejected`.
+
+    Texts are shuffled only if there are more than `MAX_BROADCAST_IDS` such ids.
+    """
+    docs, ids = identified(docs), materialise(rejected.select("doc_id"))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is in the one column of `keys`, and a few others, without a shuffle.
+
+    What is broadcast is a Bloom filter of at most `FILTER_WORDS` 64-bit words, however many keys
+    there are. It lets through 5% of the other rows at a million keys, and nearly all at 20 million.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, by).cast("int"))
+        for by in (52, 58)
+    )
+    bits = one.bitwiseOR(other)
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (F.col("filter_word") == word) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

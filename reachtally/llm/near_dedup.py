@@ -6,6 +6,7 @@ bucket would be quadratic for a page with a million variants, so it is settled i
 1. Every member is compared with the bucket's most central one. That joins most classes.
 2. In buckets that still hold several classes, only documents of different classes are compared,
    and only if they share one of their rarest shingles, as all similar bags do (Xiao et al., 2008).
+   A parity bitmap rules out most near misses before their texts are fetched (Sandes et al., 2020).
 
 The classes are the same as if all pairs had been compared.
 """
@@ -18,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachtally.llm.arrays import Groups, offsets_of, window_hashes
+from reachtally.llm.arrays import Groups, offsets_of, sums_within, window_hashes
 from reachtally.llm.bag_minhash import Bags, signatures
 from reachtally.llm.blocks import BLOCK_BYTES, TextBlocks
-from reachtally.llm.ids import identified, with_ids
+from reachtally.llm.ids import identified, thinned_to
 from reachtally.llm.texts import Texts, small_batches
 from reachtally.operators.components import connected_components
 from reachtally.operators.joins import look_up
@@ -29,6 +30,7 @@ from reachtally.sources.workspace import materialise
 
 # Filters allow for rounding, so that a pair exactly at the threshold reaches the comparison.
 _MARGIN = 1 - 1e-9
+_PARITY_WORDS = 16
 
 
 def near_duplicate_classes(
@@ -61,14 +63,14 @@ def near_duplicate_classes(
     originals = materialise(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     members = materialise(_bucket_members(signed.join(originals, "doc_id", "left_semi")))
     chosen = members.select("doc_id", "version").distinct()
-    texts = with_ids(docs, members).join(chosen, chosen.columns, "left_semi")
+    texts = thinned_to(docs, members.select("doc_id")).join(chosen, chosen.columns, "left_semi")
     texts = materialise(texts.distinct().drop("version"))
 
     classes = _classes(_verified(_pairs_with_centres(members, threshold), texts, method))
     unsettled = materialise(_unsettled(members, classes))
     if not unsettled.isEmpty():
-        prefixes = _prefixes(materialise(texts.join(unsettled, "doc_id")), method)
-        further = _verified(_pairs_across_classes(prefixes, threshold), texts, method)
+        outlines = _outlines(materialise(texts.join(unsettled, "doc_id")), method)
+        further = _verified(_pairs_across_classes(outlines, threshold), texts, method)
         if not further.isEmpty():
             classes = _classes(further.union(classes))
 
@@ -125,26 +127,32 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     return look_up(members, mixed, ["bucket"]).select("doc_id", "class_id").distinct()
 
 
-def _prefixes(docs: DataFrame, method: "_Method") -> DataFrame:
-    """The rarest shingles of each document that another class holds too.
+def _outlines(docs: DataFrame, method: "_Method") -> DataFrame:
+    """What bounds each document's overlap with those of other classes.
 
-    `rest` is the weight from that shingle on, with shingles ordered by how many documents hold
-    them. A similar bag must share one before `rest` falls below the threshold times the `size`.
+    - `private`: the weight of its shingles that no other class holds.
+    - `parity`: a bitmap in which each of its other shingles flips one bit, as often as it occurs.
+    - `prefix`: the rarest of those shingles, each with the weight from it on in that order as
+      `rest`. A similar bag must share one before `rest` falls below the threshold times the `size`.
     """
     blocks = TextBlocks.of(docs, BLOCK_BYTES, "class_id")
     holders = blocks.pool(method.count_holders, [np.add, np.minimum, np.maximum], key_bytes=6)
-    schema = "shingle long, doc_id long, class_id long, size long, rest long"
-    return materialise(blocks.apply(method.rarest_shingles, schema, holders))
+    schema = (
+        "doc_id long, class_id long, size long, private long, parity array<long>, "
+        "prefix array<struct<shingle: long, rest: long>>"
+    )
+    return materialise(blocks.apply(method.outline, schema, holders))
 
 
-def _pairs_across_classes(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs from different classes whose rarest common shingle leaves room for enough overlap.
+def _pairs_across_classes(outlines: DataFrame, threshold: float) -> DataFrame:
+    """The pairs from different classes whose outlines leave room for enough overlap.
 
-    The smaller bag of such a pair has that shingle very early. Only those entries seek partners,
-    and the entries of a shingle's largest class are never brought together with each other.
+    The smaller bag of such a pair has their rarest common shingle very early. Only those entries
+    seek partners, and the entries of a shingle's largest class never meet each other.
     """
-    needed = threshold / (1 + threshold) * _MARGIN
-    seeks = F.col("rest") >= F.col("size") * (2 * needed)
+    share = threshold / (1 + threshold) * _MARGIN
+    seeks = F.col("rest") >= F.col("size") * (2 * share)
+    prefixes = outlines.select("doc_id", "class_id", "size", F.inline("prefix"))
     by_class = prefixes.groupBy("shingle", "class_id").agg(
         F.count("*").alias("count"), F.min(F.when(seeks, F.col("size"))).alias("smallest")
     )
@@ -154,18 +162,28 @@ def _pairs_across_classes(prefixes: DataFrame, threshold: float) -> DataFrame:
     )
     entries = materialise(
         look_up(prefixes, by_shingle, ["shingle"])
-        .where(F.col("rest") >= (F.col("size") + F.col("smallest")) * needed)
+        .where(F.col("rest") >= (F.col("size") + F.col("smallest")) * share)
         .select(*prefixes.columns, (F.col("class_id") == F.col("main_class")).alias("in_main"))
+        .join(outlines.select("doc_id", "private", "parity"), "doc_id")
     )
+
+    keys = ["shingle", "in_main"]
     sought = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
     seekers = entries.where(seeks).withColumn("in_main", F.explode(sought))
-    partners = entries.select("shingle", "in_main", F.struct(*prefixes.columns).alias("other"))
+    renamed = {name: f"other_{name}" for name in entries.columns if name not in keys}
+    both = F.col("size") + F.col("other_size")
+    flipped = (
+        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]))
+        for word in range(_PARITY_WORDS)
+    )
+    surely_apart = sum(flipped, F.col("private") + F.col("other_private"))
     return (
-        seekers.join(partners, ["shingle", "in_main"])
-        .where(F.col("class_id") != F.col("other.class_id"))
-        .where(F.col("size") <= F.col("other.size"))
-        .where(F.least("rest", "other.rest") >= (F.col("size") + F.col("other.size")) * needed)
-        .select("doc_id", F.col("other.doc_id").alias("other_id"))
+        seekers.join(entries.withColumnsRenamed(renamed), keys)
+        .where(F.col("class_id") != F.col("other_class_id"))
+        .where(F.col("size") <= F.col("other_size"))
+        .where(F.least("rest", "other_rest") >= both * share)
+        .where(both - surely_apart >= both * (2 * share))
+        .select("doc_id", F.col("other_doc_id").alias("other_id"))
     )
 
 
@@ -213,23 +231,28 @@ class _Method:
         extremes = (groups.reduce(how, classes) for how in (np.minimum, np.maximum))
         return groups.pick(bags.shingles), np.column_stack((groups.sizes, *extremes))
 
-    def rarest_shingles(self, block: pa.Table, holders: np.ndarray) -> pa.Table:
-        """The entries of the block's documents as `_prefixes` describes them."""
+    def outline(self, block: pa.Table, holders: np.ndarray) -> pa.Table:
+        """The block's documents as `_outlines` describes them."""
         bags = Bags.of(block["text"], self.shingle_words)
         count, least_class, greatest_class = holders.reshape(-1, 3).T
         shingle, owners = Groups(bags.shingles).numbers(), bags.owners
+        is_shared, hashes = (least_class < greatest_class)[shingle], bags.shingles.view(np.int64)
+        parity, flips = np.zeros((len(block), _PARITY_WORDS), np.int64), bags.weights & is_shared
+        np.bitwise_xor.at(parity, (owners, (hashes >> 6) % _PARITY_WORDS), flips << (hashes & 63))
+
         order = np.lexsort((count[shingle], owners))
         before = offsets_of(bags.weights[order])
         rest = before[bags.offsets[owners + 1]] - before[:-1]
-        is_kept = rest >= bags.sizes[owners] * (self.threshold * _MARGIN)
-        is_kept &= (least_class < greatest_class)[shingle[order]]
-        owners = owners[is_kept]
+        is_kept = is_shared[order] & (rest >= bags.sizes[owners] * (self.threshold * _MARGIN))
+        prefix = pa.record_batch({"shingle": hashes[order[is_kept]], "rest": rest[is_kept]})
+        firsts = offsets_of(is_kept)[bags.offsets]
         return pa.table(
             {
-                "shingle": bags.shingles[order[is_kept]].view(np.int64),
-                "doc_id": block["doc_id"].take(owners),
-                "class_id": block["class_id"].take(owners),
-                "size": bags.sizes[owners],
-                "rest": rest[is_kept],
+                "doc_id": block["doc_id"],
+                "class_id": block["class_id"],
+                "size": bags.sizes,
+                "private": sums_within(bags.weights * ~is_shared, bags.offsets),
+                "parity": list(parity),
+                "prefix": pa.ListArray.from_arrays(firsts, prefix.to_struct_array()),
             }
         )

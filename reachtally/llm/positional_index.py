@@ -5,13 +5,13 @@ term. So it is built without a shuffle, and the list of a frequent word is sprea
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachtally.llm.ids import identified
-from reachtally.llm.sizing import key_set
+from reachtally.llm.ids import identified, thinned_to
 from reachtally.operators.joins import look_up
 from reachtally.sources.workspace import materialise, output_folder
 
@@ -98,12 +98,8 @@ class PositionalIndex:
         return ranked.withColumn("rarity", F.row_number().over(by_count)).drop("count")
 
     def _narrowed(self, *wanted: DataFrame) -> DataFrame:
-        """The postings, thinned out by each `wanted` key column that is small enough for that."""
-        postings = self.postings
-        for keys, is_small in map(key_set, wanted):
-            if is_small:
-                postings = postings.join(keys, keys.columns, "left_semi")
-        return postings
+        """The postings, thinned out before any shuffle to about those in the `wanted` columns."""
+        return reduce(thinned_to, wanted, self.postings)
 
     def _intersect(
         self, matches: DataFrame, terms: DataFrame, first: int, last: Column, slop: int

@@ -1,13 +1,8 @@
-"""Choosing how finely to split work, and when a side of a join may be broadcast."""
+"""Choosing how finely to split work, and dealing the parts to tasks."""
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from reachtally.sources.workspace import materialise
-
-MAX_BROADCAST_KEYS = 200_000
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,11 +15,9 @@ def parts_for(spark: SparkSession, total: int, part_size: int) -> int:
     return max(ceil(total / part_size), shuffle_partitions(spark))
 
 
-def key_set(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """The distinct rows of a numeric key column, and whether they are few enough to broadcast.
+def grouped_in_turn(rows: DataFrame, part: str) -> GroupedData:
+    """`rows` grouped by the number of their `part`, with the parts dealt to the tasks in turn.
 
-    They are stored and counted, and marked for broadcast only up to `MAX_BROADCAST_KEYS`.
+    Hashing so few and so large groups would leave some tasks idle and give others several.
     """
-    stored = materialise(keys.distinct())
-    is_small = stored.count() <= MAX_BROADCAST_KEYS
-    return (F.broadcast(stored) if is_small else stored), is_small
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), part).groupBy(part)

@@ -24,7 +24,8 @@ SCHEMAS = {
 
 def table_of(name: str, rows: list[tuple]) -> pa.Table:
     """The rows, with nulls for any last values left out, beside columns with clashing names."""
-    table = pa.Table.from_pylist([dict(zip(SCHEMAS[name].names, row)) for row in rows], SCHEMAS[name])
+    schema = SCHEMAS[name]
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     for column in CLASHING:
         table = table.append_column(column, pa.repeat("extra", len(rows)))
     return table

@@ -28,9 +28,9 @@ def brute_force(texts: list[list[str]], phrases: list[list[str]], slop: int) ->
     return sorted(result)
 
 
-@pytest.mark.parametrize(("slop", "broadcast_keys"), [(0, 200_000), (2, 0)])
-def test_matches_equal_brute_force(spark, output_dir, monkeypatch, slop, broadcast_keys):
-    monkeypatch.setattr("reachtally.llm.sizing.MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize(("slop", "filter_words"), [(0, 2**17), (2, 1)])
+def test_matches_equal_brute_force(spark, output_dir, monkeypatch, slop, filter_words):
+    monkeypatch.setattr("reachtally.llm.ids.FILTER_WORDS", filter_words)
     rng = random.Random(slop)
     texts = [rng.choices("abcdef", [9, 7, 4, 2, 1, 1], k=rng.randrange(60)) for _ in range(80)]
     phrases = [rng.choices("abcdefg", k=size) for size in (1, 2, 3, 4, 5) * 6] + [["a"] * 4]

@@ -84,14 +84,29 @@ def test_classes_match_brute_force(spark):
     assert at_threshold == rows[-9][0] != below
 
 
-def test_large_families_and_a_common_passage_take_few_comparisons(spark, monkeypatch):
-    rng, compared, verified = random.Random(4), [], near_dedup._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs whose texts are fetched and compared."""
+    counts, verified = [], near_dedup._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
+def test_a_family_of_near_misses_takes_few_comparisons(spark, compared):
+    rng = random.Random(5)
+    base = prose(rng, 400)
+    rows = [(doc_id, edited(rng, base, 8)) for doc_id in range(500)]
+    assert dict(near_duplicate_classes(frame(spark, rows)).collect()) == brute_force(rows)
+    assert sum(compared) < 25 * len(rows)
+
+
+def test_large_families_and_a_common_passage_take_few_comparisons(spark, compared):
+    rng = random.Random(4)
     passage = prose(rng, 165)
     bases = [f"{passage} {prose(rng, 35)}" for _ in range(2)]
     texts = [text for base in bases for text in [base, *(edited(rng, base, 1) for _ in range(499))]]

@@ -44,13 +44,13 @@ def odd_dir(tmp_path_factory):
     quoted = [text.split()[3 : rng.randrange(4, 30)] for _, text in docs[20:60:3]]
     vectors = [[rng.choice([-0.5, 0.0, 0.0004, 0.7]) for _ in range(3)] for _ in range(300)]
     vectors += [None, [1.0, None, 1.0], [float("nan")] * 3, [float("inf")] * 3, [], [0.3]] * 40
-    htmls = [None, "", "x" * 999, "é" * 500, "y" * 4_000]
+    urls, htmls = [None, "http://a.example/"], [None, "", "x" * 999, "é" * 500, "y" * 4_000]
     return write_corpus(
         tmp_path_factory.mktemp("odd"),
         documents=docs,
         benchmark=list(enumerate([None, "", "?!", "AB", *(", ".join(words) for words in quoted)])),
         embeddings=list(zip(range(-1_000, 10**6, 20), vectors)),
-        pages=[(at, rng.choice([None, "http://a.example/"]), rng.choice(htmls)) for at in range(40)],
+        pages=[(at, rng.choice(urls), rng.choice(htmls)) for at in range(40)],
     )
 
 

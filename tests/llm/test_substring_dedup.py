@@ -63,7 +63,7 @@ def test_a_run_of_exactly_one_window_is_found_at_every_alignment(spark):
 
 
 def test_what_stays_keeps_its_white_space_and_other_columns(spark):
-    rows = [(1, " a b\tc\n", "en"), (2, "x\n\na  b c \ty ", "de"), (3, None, None), (4, "a b c", "")]
+    rows = [(1, " a b\tc\n", "en"), (2, "x\n\na  b c \ty ", "de"), (3, None), (4, "a b c", "")]
     cut = remove_repeated_passages(frame(spark, rows), 3, 2, carry=["lang", "block"])
     assert sorted(map(tuple, cut.select("doc_id", "text", "carried.*").collect())) == [
         (1, " a b\tc\n", "en", "extra"),

@@ -1,7 +1,6 @@
 """Branch and bound finds what scoring every vector finds, and scores far fewer."""
 
 import numpy as np
-import pytest
 
 from reachtally.llm.ball_tree import Search, build_nodes
 from reachtally.llm.vector_search import largest_inner_products

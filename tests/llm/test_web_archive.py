@@ -72,7 +72,7 @@ def test_lookups_by_capture_url_host_and_domain(spark, archive):
         capture_key(F.lit(f"HTTP://hot.example:80/{SMALL}#top")),
         capture_key(F.lit("http://sub.h1.example/small"), F.lit(301)),
         capture_key(F.lit("http://h2.example/2")),
-        *map(F.lit, ["example,h3)", "example,h3)", "example,h1,", "example,h30)", "!", "zzz", None]),
+        *map(F.lit, ["example,h3)", "example,h3)", "example,h1,", "example,h30)", "!", "z", None]),
     ]
     found = archive.fetch(spark.range(1).select(F.explode(F.array(*prefixes)))).collect()
     expected = [*range(200, 300), 301, 2, *range(3, 200, 7), 300, 301]
@@ -107,7 +107,7 @@ def test_url_keys(spark):
 
 def test_a_changed_record_is_noticed():
     # These records are deliberately corrupted for the test.
-    record = gzip.decompress(record_bytes(1, "http://a.example/", b"payload", "2024-08-01T00:00:00Z"))
+    record = gzip.decompress(record_bytes(1, None, b"payload", "2024-08-01T00:00:00Z"))
     with pytest.raises(DamagedRecord):
         Record.parse(gzip.compress(record[:-6]))
     changed = Record.parse(gzip.compress(record.replace(b"\npayload", b"\nPAYLOAD")))
