@@ -26,6 +26,8 @@ _FEATURES = 2**_FEATURE_BITS
 _UNSEEN_SHARE = 0.01
 _SPAN_BYTES = 32
 _ITERATIONS = 10
+# Digits, punctuation and line ends belong to no language, and are read as spaces.
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _VERDICT = (
     "lang_pred string, score double, accepted boolean, "
     "mixture array<struct<lang: string, share: double>>"
@@ -62,6 +64,8 @@ def learn_languages(docs: DataFrame, max_languages: int = 256) -> LanguageProfil
     language = pc.index_in(counts["lang"], languages).to_numpy()
     table[language, counts["feature"].to_numpy()] = counts["count"].to_numpy()
     chances = (1 - _UNSEEN_SHARE) * table / table.sum(1, keepdims=True) + _UNSEEN_SHARE / _FEATURES
+    blank, _ = _features(pa.array([""]))
+    chances[:, blank] = 1 / _FEATURES
     return LanguageProfiles(tuple(languages.to_pylist()), np.log(chances).astype(np.float32))
 
 
@@ -100,7 +104,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed trigrams of the texts, lower-cased and set between spaces, and their offsets."""
     margin = " " * (_ORDER - 1)
     padded = Texts.of(pc.binary_join_element_wise(margin, pc.utf8_lower(texts).fill_null(""), ""))
-    closed = Texts(np.append(padded.data, np.frombuffer(margin.encode(), np.uint8)), padded.offsets)
+    letters = padded.data.tobytes().translate(_LETTERS_ONLY) + margin.encode()
+    closed = Texts(np.frombuffer(letters, np.uint8), padded.offsets)
     features = closed.eight_bytes()[: len(padded.data)] & 256**_ORDER - 1
     features *= GOLDEN
     features >>= 64 - _FEATURE_BITS

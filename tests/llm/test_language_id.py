@@ -19,6 +19,7 @@ def writing(seed: int, **words: int) -> str:
 CASES = {
     "pure": writing(1, bb=300),
     "upper case": writing(1, bb=300).upper(),
+    "mostly numbers": writing(1, bb=8) + " 12.34.56.78 +1 (000) 555-0100" * 9,
     "two": writing(2, aa=700, cc=300),
     "three": writing(3, aa=200, bb=500, cc=300),
     "one foreign word": writing(4, aa=200) + " stuv " + writing(5, aa=200),
@@ -72,6 +73,11 @@ def test_an_unlearned_script_is_rejected_and_a_single_letter_is_in_doubt(verdict
     assert ambiguous.accepted and ambiguous.score < 0.9
 
 
+def test_numbers_do_not_count_against_a_text(verdicts):
+    verdict = verdicts["mostly numbers"]
+    assert verdict.accepted and verdict.mixture == [("bb", 1.0)]
+
+
 def test_without_training_text_every_language_is_undetermined(spark):
     docs = frame(spark, [(1, "some words", None)])
     verdict = docs.select(language_of(spark, "text", learn_languages(docs))).first()[0]
