@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -16,6 +17,9 @@ from reachtally.llm.ids import identified
 from reachtally.llm.texts import Texts, small_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_WORDS_PER_CALL = 64
+_PLAIN_WORD = r"^\pL+[[:punct:]]*$"
+_BEFORE_MARKS = r"([a-z])([[:punct:]])"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -32,7 +36,8 @@ def token_pieces(
     """Each document's token ids and then `end_id`, cut into pieces of `max_length` at most.
 
     `by_word` encodes each distinct word of a batch once, which is several times faster. It is right
-    only for a tokenizer that drops white space and lets no token depend on it.
+    only for a BPE tokenizer that lower-cases, drops white space, parts letters from punctuation and
+    marks the ends of words.
 
     Returns `doc_id`, `piece` from 0, the number of ids before it as `start`, its `length`, and its
     `ids` as little-endian unsigned 32-bit numbers. Only a document's last piece can be shorter. A
@@ -47,17 +52,17 @@ def token_pieces(
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_by_word if by_word else _encode
+        encode = _WordEncoder(tokenizer) if by_word else partial(_encode, tokenizer)
         for batch in small_batches(batches, size=2**25, rows=2**16):
-            ids = encode(tokenizer, batch["text"].fill_null(""))
+            ids = encode(batch["text"].fill_null(""))
             yield _pieces(batch["doc_id"], ids, max_length, end_id)
 
     return identified(docs).select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    lists = []
-    for batch in small_batches([pa.record_batch({"text": texts})], rows=512):
+    lists = [pa.array([], pa.list_(pa.uint32()))]
+    for batch in small_batches([pa.record_batch({"text": texts})], size=2**16, rows=512):
         encoded = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
         ids = [encoding.ids for encoding in encoded]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
@@ -65,10 +70,49 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(lists)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+class _WordEncoder:
+    """Encodes texts by looking up the ids of their distinct words."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("only a tokenizer that marks the ends of words can encode by word")
+        self._tokenizer = tokenizer
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        for token, token_id in tokenizer.get_vocab().items():
+            self._ends_word[token_id] = token.endswith(suffix)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return _by_distinct_words(texts, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """`Word,` and `word.` are brought to one form, which leaves a third fewer to encode."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        parted = pc.replace_substring_regex(pc.ascii_lower(words), _BEFORE_MARKS, r"\1 \2")
+        return _by_distinct_words(pc.if_else(is_plain, parted, words), self._encode_forms)
+
+    def _encode_forms(self, forms: pa.Array) -> pa.ListArray:
+        is_letters = pc.utf8_is_alpha(forms).to_numpy(zero_copy_only=False)
+        others = _encode(self._tokenizer, forms.filter(~is_letters))
+        ids = pa.concat_arrays([others, self._encode_together(forms.filter(is_letters))])
+        return ids.take(np.argsort(np.argsort(is_letters, kind="stable"), kind="stable"))
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Most of a word's cost is the call, so many go as one text, to be cut at their ends."""
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ")
+        ids = _encode(self._tokenizer, joined).flatten().to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return _encode(self._tokenizer, words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+
+def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text's words, one after the other; `encode` sees every word only once."""
     words = pc.ascii_split_whitespace(texts)
     firsts, words = words.offsets, words.flatten().dictionary_encode()
-    ids = _encode(tokenizer, words.dictionary).take(words.indices)
+    ids = encode(words.dictionary).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
 

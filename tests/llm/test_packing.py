@@ -6,13 +6,14 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from reachtally.llm.layouts import best_fit_decreasing, plan_layouts, reduce_by_dominance
 from reachtally.llm.packing import assemble_sequences, pack_pieces
 from reachtally.llm.queries import TOKENIZER, packed_sequences, read_table
-from reachtally.llm.tokens import token_pieces, tokenizer_file
+from reachtally.llm.tokens import _WordEncoder, token_pieces, tokenizer_file
 from tests.llm.corpus import frame, repetitive_documents
 
 
@@ -94,7 +95,8 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_sequences_give_back_every_documents_tokens(spark, name, by_word):
     rows = [row for row in repetitive_documents(1) if len(row[1] or "") < 20_000]
-    rows.append((1000, "ΟΔΟΣ İ é ́ it 's 12,5 x\x1cy <|endoftext|>"))
+    rows.append((1000, "ΟΔΟΣ İ é ́ it 's 12,5 x\x1cy <|endoftext|> <|ENDOFTEXT|>"))
+    rows.append((1001, "Word, WORD... it' It's été. Été, a.b x\u00a0y Straße!? ǅ. word"))
     pieces = token_pieces(frame(spark, [*rows, (None, "x")]), tokenizer_file(name), 256, 1, by_word)
     parts = defaultdict(dict)
     for sequence in assemble_sequences(pack_pieces(pieces, 256)).collect():
@@ -110,9 +112,18 @@ def test_sequences_give_back_every_documents_tokens(spark, name, by_word):
     assert parts == expected
 
 
+@pytest.mark.parametrize("letters", ["abS", "aBéÉßs語", "aİΣ\u0301\u0958\u2126"])
+def test_encoding_by_word_equals_encoding_whole_texts(letters):
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+    parts = [*letters * 4, *".,'|<>=1 \n\u00a0\u0338", " ", " ", "<|endoftext|>", "'ll"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2_000)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert _WordEncoder(tokenizer)(pa.array(texts)).to_pylist() == expected
+
+
 def test_repeated_rows_and_a_hot_length_get_a_seat_each(spark):
     rows = [(doc_id // 2, 0, 3 if doc_id % 3 else 7, "x", "y") for doc_id in range(3_000)]
-    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, row string, rank string")
+    pieces = spark.createDataFrame(rows, ["doc_id", "piece", "length", "row", "rank"])
     packed = pack_pieces(pieces, 13).collect()
     assert Counter(tuple(piece)[:5] for piece in packed) == Counter(rows)
     assert assert_gapless(packed, 13) == 1_000
