@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES
 from reachtally.llm.queries import read_table
 from reachtally.sources.workspace import materialise
-from tests.llm.corpus import edited, prose, write_corpus
+from tests.llm.corpus import edited, frame, prose, write_corpus
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -46,3 +46,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {doc_id: row.text for doc_id, row in kept.items()} == dict(enumerate(clean)) | {300: own}
     assert all(row.n_chars == len(row.text) and row.block == "extra" for row in kept.values())
     assert sorted(piece.doc_id for piece in pack(spark, docs, data_dir).collect()) == sorted(left)
+
+
+def test_each_stage_on_its_own_takes_nulls_and_blank_texts(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, benchmark=[(None, None), (1, "")])
+    docs = frame(spark, [(1, None, "aa"), (2, "", None), (3, "some words", "aa"), (None,)])
+    kept = {
+        name: sorted(row.doc_id for row in stage(spark, docs, data_dir).collect())
+        for name, stage in STAGES
+    }
+    assert kept == dict.fromkeys(kept, [1, 2, 3]) | {"language_id": [3], "near_dedup": [1, 3]}

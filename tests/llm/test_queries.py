@@ -1,6 +1,7 @@
 """The whole-table jobs equal their SQL, keep their columns, and accept empty tables."""
 
 import random
+from itertools import product
 
 import duckdb
 import pytest
@@ -32,6 +33,7 @@ COLUMNS = {
     corpus_pipeline.run: "doc_id:bigint piece:int start:bigint length:bigint ids_crc32:bigint "
     "sequence_id:bigint offset:bigint ids:binary",
 }
+EXTREMES = {"blank": [None, " "], "huge": ["xyz é " * 200_000 + "q" * 300_000] * 2}
 
 
 def name_of(job) -> str:
@@ -78,6 +80,25 @@ def on_empty_tables(request, spark, tmp_path_factory):
     yield from run_ahead(request, test_empty_tables_give_the_columns_and_no_rows, run)
 
 
+@pytest.fixture(scope="module")
+def ids_from_extremes(request, spark, tmp_path_factory):
+    def run(job, texts: str) -> set[int]:
+        rows = list(zip((0, 100), EXTREMES[texts]))
+        data_dir = write_corpus(
+            folders[job, texts],
+            documents=[(*row, "aa") for row in rows],
+            benchmark=[(None, None), (1, "ab " * 12)],
+            embeddings=[(row_id, []) for row_id, _ in rows],
+            pages=[(row_id, None, text) for row_id, text in rows],
+            labels=[(0, 1, 0), (100, None, None)],
+        )
+        result = job(spark, data_dir)
+        return {row_id for (row_id,) in result.select(result[0]).distinct().collect()}
+
+    folders = {case: tmp_path_factory.mktemp("extreme") for case in product(COLUMNS, EXTREMES)}
+    yield from run_ahead(request, test_only_blank_or_only_huge_texts_lose_no_row, run)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("job", [job for job in COLUMNS if sql_of(job)], ids=name_of)
 def test_a_job_equals_its_sql(compare, job, tables):
@@ -87,3 +108,9 @@ def test_a_job_equals_its_sql(compare, job, tables):
 @pytest.mark.parametrize("job", COLUMNS, ids=name_of)
 def test_empty_tables_give_the_columns_and_no_rows(on_empty_tables, job):
     assert on_empty_tables(job=job) == (COLUMNS[job], [])
+
+
+@pytest.mark.parametrize("texts", EXTREMES)
+@pytest.mark.parametrize("job", list(COLUMNS)[:-1], ids=name_of)
+def test_only_blank_or_only_huge_texts_lose_no_row(ids_from_extremes, job, texts):
+    assert ids_from_extremes(job=job, texts=texts) == {0, 100}
