@@ -27,7 +27,7 @@ def largest_inner_products(
     k: int = 10,
     skip_own_id: bool = False,
     shard_bytes: int = 16 * 2**20,
-    block_rows: int = 4096,
+    block_rows: int = 2**14,
     leaf_rows: int = 64,
 ) -> DataFrame:
     """For each query, the `k` vectors with which it has the largest inner product.
