@@ -21,6 +21,7 @@ from reachtally.plans.quality.freshness import load_freshness
 from reachtally.plans.quality.reconciliation import feed_reconciliation
 from reachtally.plans.reports.metrics import emails_sent
 from reachtally.plans.reports.monitoring import daily_report, scheduled_monitoring
+from reachtally.rules import CAMPAIGN_NUMBERS
 from reachtally.sources.tables import ACTIONS, ACTIVITIES, DELIVERIES, SEQUENCES, with_split_dates
 from reachtally.sources.workspace import materialise
 from reachtally.streaming.reply_matches import stream_reply_matches
@@ -198,21 +199,38 @@ def test_with_split_tables_and_stored_first_sends_a_report_reads_one_week(
 
 
 @pytest.mark.parametrize(
-    ("name", "first_week", "last_week"),
+    ("name", "first_week", "last_week", "seeks_first_sends"),
     [
-        ("emails_sent", "2024-08-17", "2024-08-24"),
-        ("campaign_movers", "2024-08-10", "2024-08-17"),
-        ("weekly_volume_forecast", "2024-05-25", "2024-08-17"),
-        ("activity_weekly_rollup", "2024-08-10", "9999-01-01"),
-        ("activity_exact_rollup", "2024-08-10", "9999-01-01"),
-        ("activity_totals_as_written", "2024-08-17", "2024-08-17"),
+        *((number, "08-17", "08-24", number == "new_leads") for number in CAMPAIGN_NUMBERS),
+        ("campaign_movers", "08-10", "08-17", False),
+        ("volume_alerts", "03-09", "08-24", False),
+        ("weekly_volume_forecast", "05-25", "08-17", False),
+        ("volume_forecast_backtest", "03-02", "08-10", False),
+        ("activity_weekly_rollup", "08-10", "12-31", True),
+        ("activity_exact_rollup", "08-10", "12-31", True),
+        ("activity_totals_as_written", "08-17", "08-17", True),
+        ("daily_report", "08-17", "08-17", True),
+        ("weekly_report", "08-24", "08-24", True),
+        ("scheduled_monitoring", "08-17", "08-24", True),
+        ("closed_week_summary", "08-10", "08-17", True),
     ],
 )
-def test_a_job_counts_from_its_own_weeks_alone(spark, split_dir, name, first_week, last_week):
+def test_a_job_counts_from_its_own_weeks_alone(
+    spark, split_dir, empty_dir, tmp_path, name, first_week, last_week, seeks_first_sends
+):
+    for table, source in ((ACTIVITIES, split_dir), (ACTIONS, empty_dir), (SEQUENCES, empty_dir)):
+        Path(table.path(tmp_path)).symlink_to(table.path(source))
     log = ACTIVITIES.read(spark, split_dir)
-    weeks = log.where(log.week_ending.between(first_week, last_week)).count()
-    search_for_first_sends = log.count() if name.startswith("activity") else 0
-    assert rows_read(spark, lambda: JOBS[name](spark, split_dir)) <= weeks + search_for_first_sends
+    weeks = log.where(log.week_ending.between(f"2024-{first_week}", f"2024-{last_week}")).count()
+    result_rows = 20
+    allowed = weeks + log.count() * seeks_first_sends + result_rows
+    assert rows_read(spark, lambda: JOBS[name](spark, str(tmp_path))) <= allowed
+
+
+def test_the_streamed_reports_read_each_activity_once(spark, sample_dir):
+    log, *snapshots = (t.read(spark, sample_dir).count() for t in (ACTIVITIES, ACTIONS, SEQUENCES))
+    read = rows_read(spark, lambda: JOBS["stream_monitoring"](spark, sample_dir))
+    assert log < read - sum(snapshots) < 1.6 * log
 
 
 def test_an_increment_and_the_freshness_check_skip_old_loads(spark, sample_dir, tmp_path):
