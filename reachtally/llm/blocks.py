@@ -22,8 +22,9 @@ from pyspark.sql.types import StructType
 
 from reachtally.llm.arrays import Groups, changes, offsets_of
 from reachtally.llm.ids import identified
-from reachtally.llm.sizing import parts_for
+from reachtally.llm.sizing import grouped_in_turn, parts_for
 from reachtally.llm.texts import Texts
+from reachtally.sources.workspace import materialise
 
 BLOCK_BYTES = 6 * 2**20
 
@@ -78,12 +79,12 @@ class TextBlocks:
             known = (_decode(part.sort_by("bucket")["numbers"]) for part in parts)
             return function(ordered, *known)
 
-        blocks = self.rows.toDF(*self.rows.columns).groupBy("block")
+        blocks = grouped_in_turn(self.rows.toDF(*self.rows.columns), "block")
         if not earlier:
             return blocks.applyInArrow(lambda block: run(block, None), schema)
         marked = (earlier[turn].withColumn("turn", F.lit(turn)) for turn in turns)
         replies = reduce(lambda one, other: one.union(other), marked)
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(run, schema)
+        return blocks.cogroup(grouped_in_turn(replies, "block")).applyInArrow(run, schema)
 
     def consult(
         self,
@@ -119,7 +120,7 @@ class TextBlocks:
             return bucket.select(["block", "bucket"]).append_column("numbers", answers)
 
         asked = self.apply(requests, _REQUESTS, *earlier)
-        return asked.groupBy("bucket").applyInArrow(replies, _REPLIES)
+        return grouped_in_turn(asked, "bucket").applyInArrow(replies, _REPLIES)
 
     def pool(
         self,
@@ -161,7 +162,7 @@ class TextBlocks:
             return pa.table({"block": own, "bucket": own, "numbers": numbers})
 
         dealt = self.rows.select("doc_id", "block").join(ids.select("doc_id"), "doc_id", "semi")
-        return dealt.groupBy("block").applyInArrow(replies, _REPLIES)
+        return materialise(dealt.groupBy("block").applyInArrow(replies, _REPLIES))
 
 
 def _block_of_id(count: int) -> Column:
