@@ -48,7 +48,7 @@ class Request:
 
 @dataclass(frozen=True)
 class TextBlocks:
-    """Documents dealt into `count` blocks, which hold `total_bytes` together.
+    """Documents dealt into `count` blocks.
 
     The functions given to its methods take a block, as an Arrow table in order of `doc_id` and
     `text`, and then that block's numbers from each of the `earlier` replies.
@@ -56,7 +56,6 @@ class TextBlocks:
 
     rows: DataFrame
     count: int
-    total_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int, *further: Column | str) -> "TextBlocks":
@@ -65,7 +64,7 @@ class TextBlocks:
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
         total = rows.agg(F.sum(size)).first()[0] or 0
         count = parts_for(docs.sparkSession, total, block_bytes)
-        return cls(rows.withColumn("block", _block_of_id(count)), count, total)
+        return cls(rows.withColumn("block", _block_of_id(count)), count)
 
     def apply(
         self, function: Callable[..., pa.Table], schema: StructType | str, *earlier: DataFrame
@@ -91,13 +90,13 @@ class TextBlocks:
         ask: Callable[..., Request],
         reply: Callable[[np.ndarray, np.ndarray], np.ndarray],
         *earlier: DataFrame,
-        buckets: int,
     ) -> DataFrame:
         """Replies to what each block asks.
 
         `reply` takes the key bytes and the rows of numbers of all items in a bucket, and gives
-        equally many numbers for each item.
+        equally many numbers for each item. There are as many buckets as blocks.
         """
+        buckets = self.count
 
         def requests(block: pa.Table, *known: np.ndarray) -> pa.Table:
             request = ask(block, *known)
@@ -151,7 +150,7 @@ class TextBlocks:
             totals = [groups.reduce(how, column) for how, column in zip(combine, numbers.T)]
             return np.column_stack(totals).take(groups.numbers(), axis=0)
 
-        return self.consult(ask, reply, *earlier, buckets=self.count)
+        return self.consult(ask, reply, *earlier)
 
     def deal(self, ids: DataFrame) -> DataFrame:
         """Replies that tell each block which values of `doc_id` in `ids` belong to it."""

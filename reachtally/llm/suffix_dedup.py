@@ -27,15 +27,16 @@ from reachtally.llm.arrays import (
 )
 from reachtally.llm.blocks import BLOCK_BYTES, Request, TextBlocks
 from reachtally.llm.bwt import END, Transform, merge
-from reachtally.llm.sizing import parts_for
 from reachtally.llm.texts import Texts, span_lists
 
 _RESULT = (
     "doc_id long, kept binary, n_bytes long, n_removed long, "
     "removed array<struct<start: long, end: long>>"
 )
-_BUCKETS_PER_BLOCK = 24
-_SHARD_SYMBOLS = 30_000
+# A bucket is merged in lanes, by some bits of the minimiser, which stay in the processor's cache.
+_LANE_BYTES = 2**16
+_MAX_LANES = 128
+_SHARD_SYMBOLS = 16_000
 _CHUNK_BYTES = 2**15
 # A bucket replies with one bit for each window of a fragment.
 _FRAGMENT_WINDOWS = 32
@@ -61,10 +62,9 @@ def remove_repeated_bytes(
         raise ValueError("min_length must be positive")
     blocks = TextBlocks.of(docs, block_bytes)
     search = _Search(min_length, crowded_from)
-    buckets = parts_for(docs.sparkSession, blocks.total_bytes * _BUCKETS_PER_BLOCK, block_bytes)
     # Mistaking one minimiser for another only adds fragments to compare, so short keys do.
     counts = blocks.pool(search.count_minimisers, [np.add], key_bytes=4)
-    repeats = blocks.consult(search.offer_fragments, search.find_repeats, counts, buckets=buckets)
+    repeats = blocks.consult(search.offer_fragments, search.find_repeats, counts)
     return blocks.apply(search.cut, _RESULT, counts, repeats)
 
 
@@ -91,22 +91,29 @@ class _Search:
         return groups.pick(minimisers), groups.sizes
 
     def offer_fragments(self, block: pa.Table, counts: np.ndarray) -> Request:
-        """The distinct fragments that may hold a repeat, with their sizes and first holders."""
+        """The distinct fragments that may hold a repeat, each with its size, holder and lane."""
         return self._offer(block, counts).request
 
     def find_repeats(self, data: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """For each fragment in a bucket, a bit for each window that an earlier document holds."""
-        sizes, holders = numbers.T
+        sizes, holders, lanes = numbers.T
         fragments, first_holders, same_as = _distinct(Texts(data, offsets_of(sizes)), holders)
+        lane = np.empty(len(first_holders), np.int64)
+        lane[same_as] = lanes % (len(fragments.data) // _LANE_BYTES + 1)
+        strings, counts = fragments.to_arrow(), fragments.sizes - self.length + 1
+        earliest, firsts = np.empty(counts.sum(), np.int64), offsets_of(counts)
+        for chosen in (np.flatnonzero(lane == number) for number in np.unique(lane)):
+            found = self._earliest_holders(Texts.of(strings.take(chosen)), first_holders[chosen])
+            earliest[ranges(firsts[chosen], counts[chosen])] = found
+
         windows = sizes - self.length + 1
-        earliest = self._earliest_holders(fragments, first_holders)
         is_later = earliest[self._places(fragments, same_as)] < np.repeat(holders, windows)
         return np.add.reduceat(is_later << ranges(0, windows), offsets_of(windows)[:-1])
 
     def cut(self, block: pa.Table, counts: np.ndarray, repeats: np.ndarray) -> pa.Table:
         """The block's documents without the windows that earlier ones hold."""
         texts, offer = Texts.of(block["text"]), self._offer(block, counts)
-        sizes, holders = offer.request.numbers.T
+        sizes, holders, _ = offer.request.numbers.T
         windows = sizes - self.length + 1
         is_later = (np.repeat(repeats, windows) >> ranges(0, windows) & 1 == 1)[offer.places]
         owners = owners_of(np.diff(np.searchsorted(offer.starts, texts.offsets)))
@@ -171,7 +178,8 @@ class _Search:
         pieces, holders, same_as = _distinct(pieces, holders[parent[order]])
         piece_routes, piece = np.empty(len(holders), np.uint64), np.empty_like(same_as)
         piece_routes[same_as], piece[order] = routes[order], same_as
-        request = Request(piece_routes, pieces, np.column_stack((pieces.sizes, holders)))
+        lanes = (piece_routes % _MAX_LANES).view(np.int64)
+        request = Request(piece_routes, pieces, np.column_stack((pieces.sizes, holders, lanes)))
         return request, self._places(pieces, piece)
 
     def _places(self, fragments: Texts, chosen: np.ndarray) -> np.ndarray:
