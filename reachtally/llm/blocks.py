@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from reachtally.llm.arrays import Groups, changes, offsets_of
 from reachtally.llm.ids import identified
-from reachtally.llm.sizing import grouped_in_turn, parts_for
-from reachtally.llm.texts import Texts
+from reachtally.llm.sizing import expect_long_texts, grouped_in_turn, parts_for
+from reachtally.llm.texts import Texts, release_memory
 from reachtally.sources.workspace import materialise
 
 BLOCK_BYTES = 6 * 2**20
@@ -32,6 +32,7 @@ _REQUESTS = "block int, bucket int, items long, keys binary, numbers binary"
 _REPLIES = "block int, bucket int, numbers binary"
 # A document also weighs a few bytes for being a row, which bounds a block of empty texts.
 _ROW_BYTES = 32
+_BATCH_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,7 @@ class TextBlocks:
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int, *further: Column | str) -> "TextBlocks":
         """Blocks of about `block_bytes`, with `doc_id`, `text` and any `further` columns."""
+        expect_long_texts(docs.sparkSession)
         rows = identified(docs).select("doc_id", "text", *further)
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
         total = rows.agg(F.sum(size)).first()[0] or 0
@@ -76,7 +78,10 @@ class TextBlocks:
             ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             parts = (replies.filter(pc.equal(replies["turn"], turn)) for turn in turns)
             known = (_decode(part.sort_by("bucket")["numbers"]) for part in parts)
-            return function(ordered, *known)
+            result = function(ordered, *known)
+            release_memory()
+            rows_per_batch = len(result) * _BATCH_BYTES // (result.nbytes + 1) + 1
+            return pa.Table.from_batches(result.to_batches(rows_per_batch), result.schema)
 
         blocks = grouped_in_turn(self.rows.toDF(*self.rows.columns), "block")
         if not earlier:

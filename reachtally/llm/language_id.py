@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.llm.arrays import GOLDEN, offsets_of, owners_of, ranges
+from reachtally.llm.sizing import expect_long_texts
 from reachtally.llm.texts import Texts, small_batches
 
 UNDETERMINED = "und"
@@ -50,6 +51,7 @@ def learn_languages(docs: DataFrame, max_languages: int = 256) -> LanguageProfil
     Raises:
         ValueError: if there are more than `max_languages`, which bounds what is broadcast.
     """
+    expect_long_texts(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     if docs.select("lang").dropna().distinct().count() > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
@@ -87,6 +89,7 @@ def language_of(
     A text that is null or has no letter is `und` with score 0, an empty mixture and not accepted.
     So is every text if no language was learned.
     """
+    expect_long_texts(spark)
     shared = spark.sparkContext.broadcast((profiles.languages, profiles.log_chances))
 
     @F.arrow_udf(_VERDICT)
@@ -114,7 +117,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in small_batches(batches, size=2**22, rows=8192):
+    for batch in small_batches(batches, size=2**21, rows=8192):
         for lang in batch["lang"].unique().to_pylist():
             features, _ = _features(batch["text"].filter(pc.equal(batch["lang"], lang)))
             totals[lang] = totals.get(lang, 0) + np.bincount(features, minlength=_FEATURES)

@@ -23,6 +23,7 @@ from reachtally.llm.arrays import Groups, offsets_of, sums_within, window_hashes
 from reachtally.llm.bag_minhash import Bags, signatures
 from reachtally.llm.blocks import BLOCK_BYTES, TextBlocks
 from reachtally.llm.ids import identified, thinned_to
+from reachtally.llm.sizing import expect_long_texts
 from reachtally.llm.texts import Texts, small_batches
 from reachtally.operators.components import connected_components
 from reachtally.operators.joins import look_up
@@ -51,6 +52,7 @@ def near_duplicate_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    expect_long_texts(docs.sparkSession)
     method = _Method(threshold, shingle_words, bands, band_slots)
     docs = identified(docs).select("doc_id", "text", F.xxhash64("text").alias("version"))
     signed = docs.mapInArrow(

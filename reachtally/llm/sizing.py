@@ -4,6 +4,20 @@ from math import ceil
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+# Spark's own batch sizes suit short rows. With whole documents they come to tens of megabytes a
+# batch, outside the heap too, which an executor then never gives back.
+LONG_TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def expect_long_texts(spark: SparkSession) -> None:
+    """Give the session those `LONG_TEXT_SETTINGS` that it has not set. They change no result."""
+    for name, value in LONG_TEXT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""

@@ -118,3 +118,8 @@ def small_batches(
         parts = offsets_of(np.maximum(sizes, size // rows))[:-1] // size
         for start, end in pairwise([*np.flatnonzero(changes(parts)), len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse, which an idle worker would hold in later stages."""
+    pa.default_memory_pool().release_unused()

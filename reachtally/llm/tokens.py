@@ -14,10 +14,13 @@ from tokenizers import Tokenizer
 
 from reachtally.llm.arrays import offsets_of, owners_of, ranges
 from reachtally.llm.ids import identified
-from reachtally.llm.texts import Texts, small_batches
+from reachtally.llm.sizing import expect_long_texts
+from reachtally.llm.texts import Texts, release_memory, small_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_BATCH_BYTES = 6 * 2**20
 _WORDS_PER_CALL = 64
+_REMEMBERED_BYTES = 2**25
 _PLAIN_WORD = r"^\pL+[[:punct:]]*$"
 _BEFORE_MARKS = r"([a-z])([[:punct:]])"
 
@@ -35,7 +38,7 @@ def token_pieces(
 ) -> DataFrame:
     """Each document's token ids and then `end_id`, cut into pieces of `max_length` at most.
 
-    `by_word` encodes each distinct word of a batch once, which is several times faster. It is right
+    `by_word` encodes each distinct word of a task once, which is several times faster. It is right
     only for a BPE tokenizer that lower-cases, drops white space, parts letters from punctuation and
     marks the ends of words.
 
@@ -43,6 +46,7 @@ def token_pieces(
     `ids` as little-endian unsigned 32-bit numbers. Only a document's last piece can be shorter. A
     null or empty text gives just `end_id`, and rows that repeat an id give their pieces each.
     """
+    expect_long_texts(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -53,13 +57,24 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = _WordEncoder(tokenizer) if by_word else partial(_encode, tokenizer)
-        for batch in small_batches(batches, size=2**25, rows=2**16):
+        for batch in _gathered(small_batches(batches)):
             ids = encode(batch["text"].fill_null(""))
-            yield _pieces(batch["doc_id"], ids, max_length, end_id)
+            yield from small_batches([_pieces(batch["doc_id"], ids, max_length, end_id)], "ids")
+            release_memory()
 
     return identified(docs).select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes, within which most words recur."""
+    for batch in batches:
+        parts, size = [batch], batch.nbytes
+        while size < _BATCH_BYTES and (batch := next(batches, None)) is not None:
+            parts.append(batch)
+            size += batch.nbytes
+        yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     lists = [pa.array([], pa.list_(pa.uint32()))]
     for batch in small_batches([pa.record_batch({"text": texts})], size=2**16, rows=512):
@@ -81,6 +96,7 @@ class _WordEncoder:
         self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         for token, token_id in tokenizer.get_vocab().items():
             self._ends_word[token_id] = token.endswith(suffix)
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         return _by_distinct_words(texts, self._encode_words)
@@ -89,7 +105,20 @@ class _WordEncoder:
         """`Word,` and `word.` are brought to one form, which leaves a third fewer to encode."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
         parted = pc.replace_substring_regex(pc.ascii_lower(words), _BEFORE_MARKS, r"\1 \2")
-        return _by_distinct_words(pc.if_else(is_plain, parted, words), self._encode_forms)
+        return _by_distinct_words(pc.if_else(is_plain, parted, words), self._look_up)
+
+    def _forget(self) -> None:
+        self._forms = pa.array([], pa.string())
+        self._ids = _encode(self._tokenizer, self._forms)
+
+    def _look_up(self, forms: pa.Array) -> pa.ListArray:
+        """The ids of distinct forms; those of earlier batches are remembered, within a bound."""
+        if self._forms.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        unknown = forms.filter(pc.invert(pc.is_in(forms, self._forms)))
+        self._forms = pa.concat_arrays([self._forms, unknown])
+        self._ids = pa.concat_arrays([self._ids, self._encode_forms(unknown)])
+        return self._ids.take(pc.index_in(forms, self._forms))
 
     def _encode_forms(self, forms: pa.Array) -> pa.ListArray:
         is_letters = pc.utf8_is_alpha(forms).to_numpy(zero_copy_only=False)

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reachtally.llm.byte_files import range_reader, write_file
 from reachtally.llm.capture_index import CaptureIndex
 from reachtally.llm.ids import identified
-from reachtally.llm.sizing import shuffle_partitions
+from reachtally.llm.sizing import expect_long_texts, shuffle_partitions
 from reachtally.llm.texts import small_batches
 from reachtally.llm.warc_records import Record, record_bytes
 from reachtally.operators.joins import look_up
@@ -78,6 +78,7 @@ class WebArchive:
         revisits of it. A null or empty URL is recorded as `about:blank`, and what a header cannot
         hold is percent-encoded. Repeated rows get a record each. A time without a zone is UTC.
         """
+        expect_long_texts(self.spark)
         moment = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
         store = partial(_store, f"{self.path}/warc", f"{moment:%Y-%m-%dT%H:%M:%SZ}", file_bytes)
         payload = F.coalesce("html", F.lit("")).cast("binary")

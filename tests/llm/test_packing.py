@@ -113,12 +113,14 @@ def test_sequences_give_back_every_documents_tokens(spark, name, by_word):
 
 
 @pytest.mark.parametrize("letters", ["abS", "aBéÉßs語", "aİΣ\u0301\u0958\u2126"])
-def test_encoding_by_word_equals_encoding_whole_texts(letters):
+def test_encoding_by_word_equals_encoding_whole_texts(letters, monkeypatch):
+    monkeypatch.setattr("reachtally.llm.tokens._REMEMBERED_BYTES", 100_000)
     rng, tokenizer = random.Random(4), Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
     parts = [*letters * 4, *".,'|<>=1 \n\u00a0\u0338", " ", " ", "<|endoftext|>", "'ll"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2_000)]
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert _WordEncoder(tokenizer)(pa.array(texts)).to_pylist() == expected
+    batches = (pa.array(texts[start : start + 200]) for start in range(0, len(texts), 200))
+    assert pa.concat_arrays(list(map(_WordEncoder(tokenizer), batches))).to_pylist() == expected
 
 
 def test_repeated_rows_and_a_hot_length_get_a_seat_each(spark):
