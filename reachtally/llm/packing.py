@@ -7,18 +7,19 @@ tight as one made on a single machine, however the pieces are partitioned.
 
 from collections import Counter
 from itertools import groupby
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachtally.llm.layouts import Layout, plan_layouts
 from reachtally.llm.sizing import parts_for
 from reachtally.sources.workspace import materialise
 
-_TASK_ROWS = 1_000_000
+_TASK_TOKENS = 2**24
+# A piece also weighs a few tokens for being a row, which bounds a slice of very short ones.
+_ROW_TOKENS = 16
 _SLICES_PER_TASK = 4
 _SEATS = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
 
@@ -66,14 +67,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def slices_for(spark: SparkSession, counts: np.ndarray) -> np.ndarray:
+    """Into how many slices the `counts[n]` pieces of each length n are cut for ranking.
+
+    Pieces carry their ids along, so slices are made equal in tokens and not in rows.
+    """
+    tokens = counts * (np.arange(len(counts)) + _ROW_TOKENS)
+    total = int(tokens.sum())
+    slices = parts_for(spark, total, _TASK_TOKENS) * _SLICES_PER_TASK
+    return tokens // (total // slices + 1) + 1
+
+
 def _ranked_within_length(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
     """Each piece as `row`, with its `length` and its `rank` from 0 among those of that length.
 
     A common length is ranked in slices, which are then set one after the other.
     """
-    spark, total = pieces.sparkSession, max(1, int(counts.sum()))
-    slice_rows = ceil(total / parts_for(spark, total, _TASK_ROWS) / _SLICES_PER_TASK)
-    slicing = pa.table({"length": np.arange(len(counts)), "slices": counts // slice_rows + 1})
+    spark = pieces.sparkSession
+    slicing = pa.table({"length": np.arange(len(counts)), "slices": slices_for(spark, counts)})
     lot = F.xxhash64("row.doc_id", "row.piece")
     sliced = (
         pieces.select(F.struct("*").alias("row"), "length")

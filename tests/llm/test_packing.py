@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reachtally.llm.layouts import best_fit_decreasing, plan_layouts, reduce_by_dominance
-from reachtally.llm.packing import assemble_sequences, pack_pieces
+from reachtally.llm.packing import assemble_sequences, pack_pieces, slices_for
 from reachtally.llm.queries import TOKENIZER, packed_sequences, read_table
 from reachtally.llm.tokens import _WordEncoder, token_pieces, tokenizer_file
 from tests.llm.corpus import frame, repetitive_documents
@@ -133,6 +133,14 @@ def test_repeated_rows_and_a_hot_length_get_a_seat_each(spark):
         pack_pieces(pieces, 6)
 
 
+@pytest.mark.parametrize("scale", [10**3, 10**6, 10**9])
+def test_a_slice_of_long_pieces_stays_small_however_many_there_are(spark, scale):
+    counts = counts_of([4096] + [100] * 30 + [1] * 30, 4096) * scale
+    rows = counts / slices_for(spark, counts)
+    assert (rows * np.arange(len(counts))).max() <= min(2**22, 4096 * scale / 4)
+    assert rows.max() <= 2**18
+
+
 def test_the_sample_is_packed_close_to_the_fewest_possible_sequences(spark, sample_dir):
     pieces = packed_sequences(spark, sample_dir).collect()
     assert assert_gapless(pieces, 4096) <= sum(piece.length for piece in pieces) / 4096 + 2
