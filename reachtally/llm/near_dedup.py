@@ -23,6 +23,7 @@ from reachtally.llm.arrays import Groups, offsets_of, sums_within, window_hashes
 from reachtally.llm.bag_minhash import Bags, signatures
 from reachtally.llm.blocks import BLOCK_BYTES, TextBlocks
 from reachtally.llm.ids import identified, thinned_to
+from reachtally.llm.pair_texts import with_both_texts
 from reachtally.llm.sizing import expect_long_texts
 from reachtally.llm.texts import Texts, small_batches
 from reachtally.operators.components import connected_components
@@ -104,7 +105,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: "_Method") -> DataFram
     ids = ("doc_id", "other_id")
     pairs = pairs.where(F.col("doc_id") != F.col("other_id"))
     pairs = pairs.select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct()
-    both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
+    both = with_both_texts(pairs, texts)
     return materialise(both.mapInArrow(method.keep_similar, "doc_id long, other_id long"))
 
 
