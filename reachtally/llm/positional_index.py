@@ -16,6 +16,12 @@ from reachtally.operators.joins import look_up
 from reachtally.sources.workspace import materialise, output_folder
 
 _POSTINGS = "term long, doc_id long, position int"
+# Ids mostly ascend within a term's list, so Parquet is made to store the gaps between them.
+_ENCODING = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#doc_id": "false",
+}
 # No word is empty, so the empty one marks where a document ends.
 _END = ""
 _CANDIDATE = ("phrase_id", "n_terms", "doc_id", "origin")
@@ -43,7 +49,7 @@ class PositionalIndex:
         words = F.concat(words_of("text"), F.array(F.lit(_END)))
         placed = identified(docs).select("doc_id", F.posexplode(words).alias("position", "word"))
         postings = placed.select(F.xxhash64("word").alias("term"), "doc_id", "position")
-        postings.sortWithinPartitions("term").write.parquet(path)
+        postings.sortWithinPartitions("term").write.options(**_ENCODING).parquet(path)
         return cls.open(docs.sparkSession, path)
 
     @classmethod
