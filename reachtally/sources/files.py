@@ -1,5 +1,7 @@
-"""Small text files on any file system that Spark can reach."""
+"""Folders and small text files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,18 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.globStatus(location)]
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder within `parent`, which is removed afterwards with all that it holds."""
+    folder = f"{parent}/scratch-{uuid4().hex}"
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 class Revisions:
     """A folder of numbered text files, each of which appears whole or not at all.
 

@@ -1,15 +1,20 @@
 """Where jobs keep intermediate results, so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachtally.sources.files import temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -37,7 +42,7 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """
     if output_dir:
         return str(output_dir)
-    return f"{shared_folder(spark)}/reachtally-{spark.sparkContext.applicationId}/{uuid4().hex}"
+    return f"{_scratch_folder.get() or _application_folder(spark)}/{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -50,6 +55,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `compute` returns, and remove the intermediate results that it wrote.
+
+    They are removed on failure too, so no other DataFrame made by `compute` may be used afterwards.
+    What it wrote to an `output_dir` stays.
+    """
+    with temporary_folder(spark, _application_folder(spark)) as scratch:
+        before = _scratch_folder.set(scratch)
+        try:
+            rows = compute()
+        finally:
+            _scratch_folder.reset(before)
+        return materialise(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several actions. Their lineage stays, so lost blocks are computed again."""
@@ -60,6 +80,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/reachtally-{spark.sparkContext.applicationId}"
+
+
 @cache
 def _local_folder() -> str:
     return f"file:{tempfile.mkdtemp(prefix='reachtally-')}"
