@@ -3,7 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the source tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
 given, whatever their names. Rows without a `doc_id` go, rows that repeat one are treated as their
-operator says, and no documents give no rows.
+operator says, and no documents give no rows. Signatures and the index are removed as soon as they
+have told which documents go, so that they take no room during the later stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from reachtally.llm.packing import pack_pieces
 from reachtally.llm.positional_index import PositionalIndex
 from reachtally.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
 from reachtally.llm.substring_dedup import remove_repeated_passages
-from reachtally.sources.workspace import materialise
+from reachtally.sources.workspace import keep_only_result, materialise
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +33,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the document with the smallest id in each class of near duplicates."""
-    copies = near_duplicate_classes(docs).where(F.col("doc_id") != F.col("class_id"))
-    return without_ids(docs, copies)
+
+    def copies() -> DataFrame:
+        classes = near_duplicate_classes(docs)
+        return classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+
+    return without_ids(docs, keep_only_result(spark, copies))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +63,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a short one."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    overlap = benchmark_overlap(PositionalIndex.build(docs), benchmark, window=10)
-    return without_ids(docs, overlap.where(F.col("n_hit") > 0))
+
+    def contaminated() -> DataFrame:
+        overlap = benchmark_overlap(PositionalIndex.build(docs), benchmark, window=10)
+        return overlap.where(F.col("n_hit") > 0).select("doc_id")
+
+    return without_ids(docs, keep_only_result(spark, contaminated))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachtally.sources.workspace import materialise
-
 MAX_BROADCAST_IDS = 200_000
 FILTER_WORDS = 2**17
 
@@ -18,9 +16,10 @@ def identified(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is neither null nor in `rejected`.
 
-    Texts are shuffled only if there are more than `MAX_BROADCAST_IDS` such ids.
+    Texts are shuffled only if there are more than `MAX_BROADCAST_IDS` such ids. `rejected` is read
+    twice, so store a costly one first.
     """
-    docs, ids = identified(docs), materialise(rejected.select("doc_id"))
+    docs, ids = identified(docs), rejected.select("doc_id")
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")

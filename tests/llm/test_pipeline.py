@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, drop_contaminated
 from reachtally.llm.queries import read_table
+from reachtally.sources import workspace
 from reachtally.sources.workspace import materialise
 from tests.llm.corpus import edited, frame, prose, write_corpus
 
@@ -56,3 +57,13 @@ def test_each_stage_on_its_own_takes_nulls_and_blank_texts(spark, tmp_path):
         for name, stage in STAGES
     }
     assert kept == dict.fromkeys(kept, [1, 2, 3]) | {"language_id": [3], "near_dedup": [1, 3]}
+
+
+def test_the_index_is_gone_once_it_has_named_the_contaminated(spark, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(shared))
+    data_dir = write_corpus(tmp_path, benchmark=[(1, "a question")])
+    docs = frame(spark, [(1, "here is a question", "aa"), (2, "here is none", "aa")])
+    assert [row.doc_id for row in drop_contaminated(spark, docs, data_dir).collect()] == [2]
+    [stored] = shared.glob("*/*")
+    assert spark.read.parquet(str(stored)).columns == ["doc_id"]
