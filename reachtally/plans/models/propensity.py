@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from reachtally.functions.outreach import normalised_address, present
 from reachtally.operators.first_sends import first_campaign_name
 from reachtally.operators.follow_ups import first_replies
 from reachtally.operators.joins import look_up
-from reachtally.operators.tally import expected_keys
+from reachtally.operators.tally import expected_keys, stack
 from reachtally.sources.files import Revisions
 from reachtally.sources.tables import ACTIVITIES
 from reachtally.sources.workspace import cached, materialise, output_folder
@@ -65,10 +66,8 @@ def lead_outcomes(activities: DataFrame) -> DataFrame:
 
 def fit_reply_model(leads: DataFrame) -> ReplyModel:
     """Learn from `lead_outcomes` whose two weeks are over."""
-    # Laplace's rule: one featureless example of each outcome keeps the fit defined on any input.
-    smoothing = expected_keys(leads.sparkSession, replied=[0.0, 1.0], traits=[[]])
-    described = _described(leads).select("replied", "traits", *RATED_KEYS)
-    with cached(_hashed(described.unionByName(smoothing, allowMissingColumns=True))) as examples:
+    hashed = _hashed(_described(leads)).select("replied", "features", *RATED_KEYS)
+    with cached(stack(hashed, _smoothing_examples(leads.sparkSession))) as examples:
         regression = GeneralizedLinearRegression(
             family="binomial",
             labelCol="replied",
@@ -154,6 +153,16 @@ def reply_propensity(
     return scored.select("email", "first_email_sent", "score")
 
 
+def _smoothing_examples(spark: SparkSession) -> DataFrame:
+    """One all but featureless example of each outcome, which keeps the fit defined on any input.
+
+    The two differ by a trace in every feature. Spark does not penalise a feature that never varies,
+    so an unused weight would make its equations singular and keep the fit from converging.
+    """
+    trace = F.array_repeat(F.col("replied") * 1e-6, HASHED_WEIGHTS)
+    return expected_keys(spark, replied=[0.0, 1.0]).withColumn("features", array_to_vector(trace))
+
+
 def _smoothed_rates(judged: DataFrame, key: str) -> DataFrame:
     """For every value of `key`, its `leads`, their `reply_rate`, and that rate's `effect`."""
     expected, leads = F.avg(_chance()), F.count("*")

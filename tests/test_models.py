@@ -12,6 +12,7 @@ from reachtally.functions.dates import days_from
 from reachtally.plans.models.anomalies import campaign_anomaly_scores
 from reachtally.plans.models.forecast import volume_forecast_backtest, weekly_volume_forecast
 from reachtally.plans.models.propensity import (
+    fit_reply_model,
     lead_outcomes,
     load_reply_model,
     reply_propensity,
@@ -86,6 +87,18 @@ def test_the_reply_model_ranks_later_leads_and_is_kept(spark, large_sample_dir,
     assert set(scored) <= set(rows_of(again.select("email", "first_email_sent", "score")))
 
 
+def test_the_reply_model_converges_in_a_few_passes(spark, large_sample_dir):
+    leads = lead_outcomes(ACTIVITIES.read(spark, large_sample_dir))
+    assert fit_reply_model(leads).regression.summary.numIterations <= 12
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_the_reply_model_converges_with_next_to_no_replies(spark, request, folder):
+    leads = lead_outcomes(ACTIVITIES.read(spark, request.getfixturevalue(folder)))
+    regression = fit_reply_model(leads).regression
+    assert regression.summary.numIterations < regression.getMaxIter()
+
+
 def test_reply_scores_ignore_all_that_follows_the_learning_period(spark, tables):
     rows = [activity("2024-07-20 09:00", email=email, campaign=None) for email in ("", "info@new")]
     rows.append(activity("2024-07-20 09:00", email="ann@new"))
