@@ -1,6 +1,7 @@
 """Sending the few keys that are too large for one task down a path of their own."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from reachtally.sources.workspace import materialise
 
 # A key with more rows than this is never handed to a single task.
 BUSY_ROWS = 20_000
+# The other keys are dealt to so many tasks that each gets about this many rows at most.
+TASK_ROWS = 400_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,13 +28,23 @@ def by_key_size(
     Both must give the same result for a key. The busy keys are found by a count that shuffles only
     hashes, and are stored so that both paths see the same list. Spark broadcasts that list while
     its measured size is under the threshold, and otherwise splits the joins' large partitions.
+
+    `quiet` gets its rows already partitioned by the keys. The same count sets the number of those
+    partitions, so a larger table makes more tasks instead of larger ones.
     """
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("_busy_hash")).count()
-    busy_keys = materialise(sizes.where(F.col("count") > busy_rows).drop("count"))
-    if busy_keys.isEmpty():
-        return quiet(rows)
+    key_hash, size = F.xxhash64(*keys), F.col("count")
+    sizes = rows.groupBy(key_hash.alias("_hash")).count()
+    # All quiet keys are added up in one row without a hash.
+    busy_hash = F.when(size > busy_rows, F.col("_hash")).alias("_busy_hash")
+    totals = materialise(sizes.groupBy(busy_hash).agg(F.sum(size).alias("count")))
+    is_quiet = F.col("_busy_hash").isNull()
+    any_busy, quiet_rows = totals.agg(F.bool_or(~is_quiet), F.sum(F.when(is_quiet, size))).first()
+    fewest_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ceil((quiet_rows or 0) / TASK_ROWS), fewest_tasks)
+    if not any_busy:
+        return quiet(rows.repartition(tasks, *keys))
+    busy_keys = totals.where(~is_quiet).select("_busy_hash")
     is_busy = key_hash == F.col("_busy_hash")
-    return quiet(rows.join(busy_keys, is_busy, "left_anti")).unionByName(
+    return quiet(rows.join(busy_keys, is_busy, "left_anti").repartition(tasks, *keys)).unionByName(
         busy(rows.join(busy_keys, is_busy, "left_semi"))
     )

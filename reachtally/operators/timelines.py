@@ -78,7 +78,7 @@ def path_steps(
         )
 
     def whole(events: DataFrame) -> DataFrame:
-        return follow(events.repartition(*keys).distinct(), *keys).select(*columns, "next_value")
+        return follow(events.distinct(), *keys).select(*columns, "next_value")
 
     def by_minute(events: DataFrame) -> DataFrame:
         steps = _with_minute(events.distinct(), time)
@@ -111,8 +111,7 @@ def fullest_spans(
         so_far = Window.partitionBy(key).orderBy("_second")
         expired = so_far.rangeBetween(Window.unboundedPreceding, -int(length.total_seconds()))
         return (
-            events.repartition(key)
-            .distinct()
+            events.distinct()
             .withColumn("_second", epoch_seconds(time))
             .withColumn("level", F.count("*").over(so_far) - F.count("*").over(expired))
             .transform(_peaks, [key], time, F.count("*").alias("events"))

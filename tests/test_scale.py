@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reachtally.jobs import all_jobs, sql_of
+from reachtally.operators import busy_keys
 from reachtally.plans.loads.first_send_table import (
     catch_up,
     first_send_table,
@@ -255,6 +256,49 @@ def test_reconciliation_shuffles_only_delivered_activities(spark, sample_dir):
     assert shuffled < 3 * DELIVERIES.read(spark, sample_dir).count()
 
 
+@pytest.fixture(scope="module")
+def even_dir(spark, tmp_path_factory):
+    """A made-up log of one week, in which every lead has six activities and few unsubscribe."""
+    folder, leads = str(tmp_path_factory.mktemp("even")), ROWS // 6
+    spark.range(ROWS, numPartitions=8).selectExpr(
+        "id AS activity_id",
+        "TIMESTAMP_NTZ '2024-08-12' + id * INTERVAL 1 SECOND AS createdat",
+        f"""CASE
+            WHEN id < 300 THEN 'emailsUnsubscribed'
+            WHEN id >= {ROWS - 300} THEN 'emailsReplied'
+            ELSE 'emailsSent'
+        END AS type""",
+        f"(id % {leads}) || '@x' AS email",
+        "'Web3' AS campaignname",
+        f"id % {leads} AS leadid",
+        "0 AS sequencestep",
+        "'' AS detail",
+        "TIMESTAMP_NTZ '2024-08-16' AS loaded_at",
+    ).write.parquet(ACTIVITIES.path(folder))
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reply_chance_by_activity",
+        "send_time_recommendation",
+        "reply_attribution",
+        "over_contacted_leads",
+    ],
+)
+def test_a_long_log_is_ordered_by_more_tasks_not_larger_ones(spark, even_dir, monkeypatch, name):
+    task_rows, keys = 10_000, ROWS // 6
+    monkeypatch.setattr(busy_keys, "TASK_ROWS", task_rows, raising=False)
+    session = spark.newSession()
+    # With one reading task, the count of the keys shuffles each key once.
+    with settings(session, {"spark.sql.files.minPartitionNum": "1"}):
+        tasks = task_metrics(session, lambda: JOBS[name](session, even_dir))
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert sum(read) > ROWS
+    assert sum(rows for rows in read if rows > 1.2 * task_rows) <= keys
+
+
 def enrolment(*runs: tuple[str, int]) -> list[dict]:
     """One enrolment's runs of so many activities of a type, a second apart."""
     kinds = [kind for kind, count in runs for _ in range(count)]
