@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in the filter of `look_up_few`, however many keys it holds.
+_FILTER_WORDS = 2**18
+
 
 def look_up(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +22,22 @@ def look_up(
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     left, right = rows.select("*", key_hash), summary.select("*", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def look_up_few(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `look_up` in which few rows find a match, and the others are spared the shuffle.
+
+    A broadcast Bloom filter of bounded size tells which rows cannot match. All others are joined,
+    so the result is exact however full the filter is. Both inputs are read more than once.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 12), F.lit(_FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), bits.bitwiseAND(63).cast("int"))
+        for bits in (key_hash, F.shiftright(key_hash, 6))
+    )
+    mask = first.bitwiseOR(second)
+    words = F.broadcast(summary.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    joined = look_up(rows.join(words, may_match, "left_semi"), summary, keys, "left")
+    return joined.unionByName(rows.join(words, may_match, "left_anti"), allowMissingColumns=True)

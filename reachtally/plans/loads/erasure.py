@@ -6,13 +6,14 @@ also linked by such hashes, so no intermediate result holds an address.
 
 import hashlib
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachtally.functions.outreach import is_type, normalised_address, present
 from reachtally.operators.components import connected_components
-from reachtally.operators.joins import look_up
+from reachtally.operators.joins import look_up, look_up_few
 from reachtally.rules import EMAIL_UNSUBSCRIBED
 from reachtally.sources.stored_table import job_table
 from reachtally.sources.tables import ACTIVITIES, with_split_dates
@@ -43,28 +44,37 @@ class Tokens:
         return F.sha2(F.concat(outer, digest), 256)
 
 
-def erase_opted_out(activities: DataFrame, tokens: Tokens) -> DataFrame:
+def erase_opted_out(
+    activities: DataFrame,
+    tokens: Tokens,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The activities with a `lead_token`, and without `email` and `detail` where `erased`.
 
     A row is erased if it unsubscribes, or if a chain of shared enrolments and normalised addresses
     leads from it to one that does.
+
+    Tokens are longer than the rest of a typical row, so shuffle or sort the result in `arrange`.
+    It gets the cleaned rows, of which only the erased ones have their token yet.
     """
-    address = tokens.of(normalised_address())
-    # A row is known by its address or, failing that, by its enrolment.
-    contact = F.coalesce(address, F.col("leadid").cast("string")).alias("contact")
+    address, token = tokens.of(normalised_address()), tokens.of(F.col("email"))
+    # A row is known by its enrolment, which is short, or failing that by its address.
+    contact = F.coalesce(F.col("leadid").cast("string"), address).alias("contact")
     contacts = materialise(
         activities.groupBy("email", "leadid")
         .agg(F.bool_or(is_type(EMAIL_UNSUBSCRIBED)).alias("opted_out"))
-        .select(contact, "leadid", "opted_out")
+        .select(contact, F.unhex(address).alias("address"), "opted_out")
         .where(present("contact"))
     )
     reached = _linked_to_opt_outs(contacts).withColumn("reached", F.lit(True))
     erased = F.coalesce("reached", is_type(EMAIL_UNSUBSCRIBED), F.lit(False))
     cleaned = {name: F.when(~erased, F.col(name)) for name in ("email", "detail")}
     return (
-        look_up(activities.select("*", contact), reached, ["contact"], "left")
-        .withColumns(cleaned | {"lead_token": tokens.of(F.col("email")), "erased": erased})
+        look_up_few(activities.select("*", contact), reached, ["contact"])
+        .withColumns(cleaned | {"lead_token": F.when(erased, token), "erased": erased})
         .select(*activities.columns, "lead_token", "erased")
+        .transform(arrange)
+        .withColumn("lead_token", F.coalesce("lead_token", token))
     )
 
 
@@ -78,21 +88,24 @@ def lead_erasure(
     """
     tokens = Tokens(spark, secrets.token_hex() if secret is None else secret)
     table = job_table(spark, output_dir, "erased_activities", partition_by="week_ending")
-    table.replace(with_split_dates(erase_opted_out(ACTIVITIES.read(spark, data_dir), tokens)))
+
+    def by_week_and_lead(rows: DataFrame) -> DataFrame:
+        # A token compresses only where its repeats lie together.
+        by_week = table.arrange(with_split_dates(rows))
+        return by_week.sortWithinPartitions("week_ending", "email", "lead_token")
+
+    cleaned = erase_opted_out(ACTIVITIES.read(spark, data_dir), tokens, by_week_and_lead)
+    table.replace(cleaned, arranged=True)
     return table.read().select(*_SHOWN, "lead_token", "erased")
 
 
 def _linked_to_opt_outs(contacts: DataFrame) -> DataFrame:
-    """The distinct values of `contact` that shared enrolments connect to one that `opted_out`."""
-    enrolled = contacts.where(present("leadid"))
-    hubs = enrolled.groupBy("leadid").agg(F.min("contact").alias("hub"), F.count("*").alias("size"))
-    links = look_up(enrolled, hubs.where(F.col("size") > 1), ["leadid"]).select("contact", "hub")
-    linked = connected_components(links).withColumnRenamed("node", "contact")
-    people = materialise(
-        contacts.groupBy("contact")
-        .agg(F.bool_or("opted_out").alias("opted_out"))
-        .join(linked, "contact", "left")
-        .withColumn("component", F.coalesce("component", "contact"))
-    )
-    opted_out = people.where("opted_out").select("component").distinct()
-    return materialise(look_up(people, opted_out, ["component"], "left_semi").select("contact"))
+    """The distinct values of `contact` that shared addresses connect to one that `opted_out`."""
+    mailed = contacts.where(present("address"))
+    hubs = mailed.groupBy("address").agg(F.min("contact").alias("hub"), F.count("*").alias("size"))
+    links = look_up(mailed, hubs.where(F.col("size") > 1), ["address"]).select("contact", "hub")
+    linked = materialise(connected_components(links).withColumnRenamed("node", "contact"))
+    opted_out = contacts.where("opted_out").select("contact").distinct()
+    people = linked.join(opted_out, "contact", "left_semi").select("component").distinct()
+    others = look_up(linked, people, ["component"], "left_semi").select("contact")
+    return materialise(opted_out.union(others).distinct())

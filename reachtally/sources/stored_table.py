@@ -84,9 +84,20 @@ class StoredTable:
         values = rows.select(self.partition_by).distinct()
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._commit(rows, lambda folder: True, batch_id)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """`rows` dealt to the tasks that would write them to this split table."""
+        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        return rows.hint("rebalance", self.partition_by)
+
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, *, arranged: bool = False
+    ) -> None:
+        """Make `rows` the whole table.
+
+        Rows that are `arranged` have been through `arrange` and are not shuffled again, so they
+        keep any order given to them since, and columns added since are never shuffled.
+        """
+        self._commit(rows, lambda folder: True, batch_id, arranged)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Dates, batch_id: int | None = None
@@ -131,7 +142,11 @@ class StoredTable:
         return bytes_in(self.spark, f"{self.path}/{folder}") < _SMALL_BYTES
 
     def _commit(
-        self, rows: DataFrame, supersedes: Callable[[str], bool], batch_id: int | None
+        self,
+        rows: DataFrame,
+        supersedes: Callable[[str], bool],
+        batch_id: int | None,
+        arranged: bool = False,
     ) -> None:
         current = self._current()
         if batch_id == current.batch_id:
@@ -145,7 +160,7 @@ class StoredTable:
         commit = _Commit(
             version=current.version + 1,
             schema=rows.schema.jsonValue(),
-            folders=kept + self._write(rows),
+            folders=kept + self._write(rows, arranged),
             batch_id=current.batch_id if batch_id is None else batch_id,
             notes=current.notes,
         )
@@ -154,14 +169,13 @@ class StoredTable:
     def _add(self, commit: _Commit) -> None:
         self._commits().add(commit.version, json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, arranged: bool) -> list[str]:
         folder = f"write={uuid4().hex}"
         target = f"{self.path}/{folder}"
         if not self.partition_by:
             rows.write.parquet(target)
             return [folder]
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        balanced = rows.hint("rebalance", self.partition_by)
+        balanced = rows if arranged else self.arrange(rows)
         balanced.write.partitionBy(self.partition_by).parquet(target)
         partitions = names_matching(self.spark, f"{target}/{self.partition_by}=*")
         return [f"{folder}/{partition}" for partition in partitions]

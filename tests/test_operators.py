@@ -8,6 +8,7 @@ from itertools import pairwise, zip_longest
 import pytest
 from pyspark.sql import functions as F
 
+from reachtally.operators import joins
 from reachtally.operators.busy_keys import by_key_size
 from reachtally.operators.components import connected_components
 from reachtally.operators.follow_ups import first_follow_ups
@@ -62,6 +63,17 @@ def test_every_row_takes_exactly_one_path(events):
     assert rows_of(result) == in_order((*event, event[0] == "hot") for event in EVENTS)
 
 
+@pytest.mark.parametrize("filter_words", [1, 2**18])
+@pytest.mark.parametrize("known", [[], ["hot", *map(str, range(30, 200))]])
+def test_a_look_up_of_few_is_exact_however_full_its_filter(
+    spark, events, monkeypatch, filter_words, known
+):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    summary = spark.createDataFrame([(key, 1) for key in (*known, None)], "email string, n int")
+    result = joins.look_up_few(events, summary, ["email"])
+    assert rows_of(result) == in_order((*row, 1 if row[0] in known else None) for row in EVENTS)
+
+
 @busy_or_not
 def test_the_latest_event_before_each_row(events, busy_rows):
     timelines, expected = by_key(), []

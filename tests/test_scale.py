@@ -299,6 +299,17 @@ def test_a_long_log_is_ordered_by_more_tasks_not_larger_ones(spark, even_dir, mo
     assert sum(rows for rows in read if rows > 1.2 * task_rows) <= keys
 
 
+def test_erasure_shuffles_the_log_once_and_without_its_tokens(spark, even_dir):
+    session, token_bytes = spark.newSession(), 64 * ROWS
+    values = {"spark.sql.files.minPartitionNum": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(session, values):
+        tasks = task_metrics(session, lambda: JOBS["lead_erasure"](session, even_dir))
+    shuffled = [task["Shuffle Write Metrics"] for task in tasks]
+    assert sum(task["Shuffle Records Written"] for task in shuffled) < 2 * ROWS
+    assert sum(task["Shuffle Bytes Written"] for task in shuffled) < token_bytes
+    assert sum(task["Output Metrics"]["Bytes Written"] for task in tasks) < 0.75 * token_bytes
+
+
 def enrolment(*runs: tuple[str, int]) -> list[dict]:
     """One enrolment's runs of so many activities of a type, a second apart."""
     kinds = [kind for kind, count in runs for _ in range(count)]
