@@ -66,8 +66,9 @@ def merge_deliveries(table: StoredTable, delivered: DataFrame) -> None:
     settled = stored.where(F.col("origin") == "updated")
     is_same = [delivered[name].eqNullSafe(settled[name]) for name in ACTIVITIES.columns]
     changed = materialise(with_split_dates(delivered.join(settled, is_same, "left_anti")))
-    stored_ids = stored.select("activity_id", "week_ending")
-    replaced = materialise(look_up(stored_ids, changed, ["activity_id"], "left_semi").distinct())
+    # Repeats go before the join: they compress so well that Spark would not see a hot id as skew.
+    stored_ids = stored.select("activity_id", "week_ending").distinct()
+    replaced = materialise(look_up(stored_ids, changed, ["activity_id"], "left_semi"))
     known = replaced.groupBy("activity_id").agg(F.lit("updated").alias("origin"))
     rows = changed.join(known, "activity_id", "left").fillna({"origin": "inserted"})
     upsert(table, rows, ["activity_id"], replaced)
